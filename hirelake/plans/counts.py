@@ -1,0 +1,30 @@
+"""What a load reports about its records."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from hirelake.storage import pin
+
+
+@dataclass(frozen=True)
+class LoadCounts:
+    read: int = 0
+    rejected: int = 0
+
+    @property
+    def loaded(self) -> int:
+        return self.read - self.rejected
+
+
+def is_rejected() -> Column:
+    """Whether a record has any `reasons` against it."""
+    return F.array_size("reasons") > 0
+
+
+def stage_records(records: DataFrame) -> tuple[DataFrame, LoadCounts]:
+    """Compute records with their `reasons` once for all outputs of a load, counting them on the way."""
+    seen = Observation()
+    staged = pin(records.observe(seen, F.count("*").alias("read"), F.count_if(is_rejected()).alias("rejected")))
+    return staged, LoadCounts(**seen.get)
