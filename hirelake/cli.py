@@ -1,0 +1,306 @@
+"""The command line: one subcommand per job."""
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hirelake.catalog import named_queries
+from hirelake.lake import Lake, batch_stamp
+from hirelake.models.pay import estimate_pay
+from hirelake.models.profiles import find_profiles
+from hirelake.models.sector import classify_sectors
+from hirelake.operators.balance import union_all
+from hirelake.plans.all_sources import SOURCES, run_all_sources
+from hirelake.plans.api.etl import run_api_etl
+from hirelake.plans.collection.landing import LandingZone
+from hirelake.plans.collection.paging import collect_searches
+from hirelake.plans.files.audit import run_file_audit
+from hirelake.plans.files.sync import sync_stores
+from hirelake.plans.market.curated import publish_postings
+from hirelake.plans.market.report import publish_best_available_report, publish_market_report
+from hirelake.plans.scraping.crawls import PAGE_LIMIT
+from hirelake.plans.scraping.run import load_crawls, scrape_crawls
+from hirelake.plans.warehouse.checks import check_warehouse
+from hirelake.plans.warehouse.database import load_database, read_database
+from hirelake.plans.warehouse.facts import load_skill_facts
+from hirelake.plans.warehouse.tables import Warehouse
+from hirelake.plans.web.enriched import load_web_jobs
+from hirelake.plans.web.etl import SOURCE_FOLDERS, Outputs, run_web_etl
+from hirelake.plans.web.searches import land_records, run_search_merge
+from hirelake.session import build_session
+from hirelake.sinks.database import Database
+from hirelake.sinks.files import FORMATS, write_records
+from hirelake.sources.files import LOCAL, REMOTE, read_store
+from hirelake.sources.searches import read_requests
+from hirelake.sources.tables import read_table, stream_table
+from hirelake.sources.vocabulary import builtin_skill_terms
+from hirelake.storage import exists
+from hirelake.streaming import offers, postings
+
+# The JDBC properties that are taken from the environment, so that they stay out of the process list.
+JDBC_ENVIRONMENT = {"user": "HIRELAKE_JDBC_USER", "password": "HIRELAKE_JDBC_PASSWORD", "driver": "HIRELAKE_JDBC_CLASS"}
+
+
+@dataclass(frozen=True)
+class Run:
+    """The session and the arguments of one call, with the inputs and outputs that they name."""
+
+    spark: SparkSession
+    args: argparse.Namespace
+
+    @property
+    def lake(self) -> Lake:
+        return Lake(self.spark, self.args.lake)
+
+    @property
+    def data_dir(self) -> str:
+        if not self.args.data:
+            raise SystemExit("This job reads input tables; name their folder with --data.")
+        return self.args.data
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    def stream(self, name: str) -> DataFrame:
+        return stream_table(self.spark, self.data_dir, name)
+
+    def has_table(self, name: str) -> bool:
+        return bool(self.args.data) and exists(self.spark, f"{self.args.data}/{name}.parquet")
+
+    def files(self) -> DataFrame:
+        roots = {LOCAL: self.args.local_store, REMOTE: self.args.remote_store}
+        stores = [read_store(self.spark, root, store) for store, root in roots.items() if root]
+        return union_all(stores) if stores else self.table("lake_files")
+
+    def skill_terms(self) -> DataFrame:
+        return self.table("skill_terms") if self.has_table("skill_terms") else builtin_skill_terms(self.spark)
+
+    def warehouse(self) -> Warehouse:
+        """The lake's warehouse, which starts from the input tables if there are any."""
+        names = ("jobs", "skills", "job_skills")
+        return Warehouse(self.lake, *map(self.table, names if all(map(self.has_table, names)) else ()))
+
+    def outputs(self) -> Outputs:
+        return Outputs(
+            warehouse=None if self.args.skip_warehouse else self.warehouse(),
+            lake_snapshot=not self.args.skip_snapshot,
+            local_copy=Lake(self.spark, self.args.local_copy) if self.args.local_copy else None,
+            snapshot_format=self.args.format,
+        )
+
+    def database(self) -> Database:
+        properties = {name: os.environ[variable] for name, variable in JDBC_ENVIRONMENT.items() if variable in os.environ}
+        return Database(self.spark, self.args.jdbc_url, properties)
+
+
+def api_etl(run: Run) -> None:
+    """Load the raw API files of a date range into the warehouse, or export them as CSV."""
+    args = run.args
+    end = args.end or args.day or _today()
+    run_api_etl(run.files(), run.lake, args.start or end, end, warehouse=not args.skip_warehouse, csv=args.csv)
+
+
+def web_etl(run: Run) -> None:
+    """Load the raw scraped files of one source."""
+    run_web_etl(run.files(), run.skill_terms(), run.lake, run.args.source, run.args.batch, run.outputs())
+
+
+def all_sources(run: Run) -> int:
+    """Load several sources, keeping their failures apart."""
+    args = run.args
+    inputs = run.files(), run.skill_terms(), run.lake, run.warehouse()
+    outcomes = run_all_sources(*inputs, args.day or _today(), args.sources, args.start, args.end)
+    outcomes.show()
+    return outcomes.where("status = 'failed'").count()
+
+
+def crawl(run: Run) -> None:
+    """Turn stored crawls into records, load them, and report on the warehouse."""
+    args = run.args
+    if args.action in ("scrape", "all"):
+        pages = run.table("search_pages"), run.table("job_pages")
+        page_limit = PAGE_LIMIT if args.page_limit is None else args.page_limit
+        scrape_crawls(*pages, run.lake, page_limit, args.keywords, args.locations)
+    if args.action in ("etl", "all"):
+        load_crawls(run.skill_terms(), run.lake, args.batch, run.outputs())
+    if args.action in ("analyze", "all"):
+        publish_market_report(*run.warehouse().read(), run.lake)
+
+
+def search(run: Run) -> None:
+    """Run the configured searches over the offers and land their result pages."""
+    requests = read_requests(run.spark, run.args.requests) if run.args.requests else run.table("search_requests")
+    collect_searches(run.table("api_offers"), requests, run.lake, run.args.batch, run.args.page_limit)
+
+
+def collect(run: Run) -> None:
+    """Land the API collection of one day, of a range, or of all days."""
+    args = run.args
+    LandingZone(run.lake).collect(run.table("api_offers"), args.day or args.start, args.day or args.end, force=args.force)
+
+
+def land(run: Run) -> None:
+    """Land the scraped records as one envelope per search and save time."""
+    land_records(run.table("web_postings"), run.lake)
+
+
+def merge(run: Run) -> None:
+    """Merge the results of several searches into one set of postings."""
+    run_search_merge(run.table("web_postings"), run.lake, run.args.name, run.args.keywords, run.args.locations)
+
+
+def publish(run: Run) -> None:
+    """Refresh the enriched web postings, the skill facts and the curated postings."""
+    inputs = run.table("api_offers"), run.table("web_postings"), run.skill_terms()
+    load_web_jobs(run.table("web_postings"), run.lake, run.args.batch)
+    load_skill_facts(*inputs, run.lake)
+    publish_postings(*inputs, run.lake)
+
+
+def report(run: Run) -> None:
+    """Write the market report from a database, the warehouse, or else the newest snapshot."""
+    tables = read_database(run.database()) if run.args.jdbc_url else run.warehouse().read()
+    lines = publish_best_available_report(tables, run.files, run.lake)
+    lines.orderBy("section", lines["n"].desc()).show(100, truncate=False)
+
+
+def database(run: Run) -> None:
+    """Load the warehouse into a relational database."""
+    if not run.args.jdbc_url:
+        raise SystemExit("Name the database with --jdbc-url.")
+    load_database(*run.warehouse().read(), run.database(), run.lake)
+
+
+def check(run: Run) -> int:
+    """Check the warehouse's keys, and fail if any is breached."""
+    return int(not check_warehouse(*run.warehouse().read(), run.lake).isEmpty())
+
+
+def audit(run: Run) -> None:
+    """Count the raw files by status, and quarantine the corrupt ones."""
+    run_file_audit(run.files(), run.lake).groupBy("store", "status").count().show()
+
+
+def upload(run: Run) -> None:
+    """Copy the local store's new and changed files to the lake's remote store."""
+    sync_stores(run.files(), run.lake).groupBy("action").count().show()
+
+
+STREAMS: dict[str, Callable[[Run], object]] = {
+    "api-files": lambda run: offers.ingest_api_files(run.stream("lake_files"), run.lake),
+    "new-offers": lambda run: offers.pass_new_offers(run.stream("api_offers"), run.lake),
+    "collection": lambda run: offers.count_collection(run.stream("api_offers"), run.lake),
+    "matches": lambda run: offers.record_search_matches(run.stream("api_offers"), run.table("search_requests"), run.lake),
+    "spells": lambda run: offers.follow_listing_spells(run.stream("api_offers"), run.lake),
+    "skill-demand": lambda run: postings.track_skill_demand(run.stream("web_postings"), run.skill_terms(), run.lake),
+    "warehouse": lambda run: postings.keep_warehouse_current(
+        run.stream("web_postings"), run.skill_terms(), run.warehouse(), run.lake
+    ),
+}
+
+MODELS: dict[str, Callable[[Run], DataFrame]] = {
+    "sector": lambda run: classify_sectors(run.table("web_postings"), run.lake, run.args.batch),
+    "pay": lambda run: estimate_pay(run.table("api_offers"), run.lake, run.args.batch),
+    "profiles": lambda run: find_profiles(*run.warehouse().read(), run.lake),
+}
+
+
+def stream(run: Run) -> None:
+    """Process what a streaming job has not seen yet, then stop."""
+    STREAMS[run.args.stream](run)
+
+
+def train(run: Run) -> None:
+    """Train a model and export its predictions."""
+    _export(run, MODELS[run.args.model](run), run.args.model)
+
+
+def query(run: Run) -> None:
+    """Run a named query over the input tables and export its result."""
+    _export(run, named_queries()[run.args.query](run.spark, run.data_dir), run.args.query)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    switch = {"action": "store_true"}
+    options = {
+        "--lake": {"required": True, "help": "root folder of everything that is written"},
+        "--data": {"help": "folder of the input tables"},
+        "--local-store": {"help": "folder of local raw files, in place of the lake_files table"},
+        "--remote-store": {"help": "folder of remote raw files, in place of the lake_files table"},
+        "--day": {**day, "help": "the day of the run"},
+        "--start": {**day, "help": "first day of the range"},
+        "--end": {**day, "help": "last day of the range"},
+        "--force": {**switch, "help": "replace what was collected on these days"},
+        "--csv": {**switch, "help": "export the enriched offers as CSV"},
+        "--skip-warehouse": {**switch, "help": "leave the warehouse alone"},
+        "--skip-snapshot": {**switch, "help": "write no snapshot to the lake"},
+        "--local-copy": {"metavar": "FOLDER", "help": "also write the snapshot under this folder"},
+        "--format": {"choices": FORMATS, "default": "json"},
+        "--batch": {"default": batch_stamp(), "help": "label of this run's outputs; the time by default"},
+        "--source": {"choices": SOURCE_FOLDERS, "default": "web"},
+        "--sources": {"nargs": "+", "choices": SOURCES, "default": SOURCES},
+        "--action": {"choices": ("scrape", "etl", "analyze", "all"), "default": "all"},
+        "--keywords": {"nargs": "+", "default": (), "help": "only the searches for these keywords"},
+        "--locations": {"nargs": "+", "default": (), "help": "only the searches in these locations"},
+        "--page-limit": {"type": int, "help": "most result pages per search"},
+        "--requests": {"metavar": "FILE", "help": "JSON list of requests, in place of the search_requests table"},
+        "--name": {"default": "all_searches", "help": "name of the merged output"},
+        "--jdbc-url": {"help": "address of a relational database"},
+        "stream": {"choices": STREAMS},
+        "model": {"choices": MODELS},
+        "query": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    }
+    stores, days = "--local-store --remote-store", "--day --start --end"
+    outputs = "--batch --skip-warehouse --skip-snapshot --local-copy --format"
+    commands = {
+        api_etl: f"{stores} {days} --skip-warehouse --csv",
+        web_etl: f"{stores} --source {outputs}",
+        all_sources: f"{stores} {days} --sources",
+        crawl: f"--action --keywords --locations --page-limit {outputs}",
+        search: "--requests --page-limit --batch",
+        collect: f"{days} --force",
+        land: "",
+        merge: "--keywords --locations --name",
+        publish: "--batch",
+        report: f"{stores} --jdbc-url",
+        database: "--jdbc-url",
+        check: "",
+        audit: stores,
+        upload: stores,
+        stream: "stream",
+        train: "model --batch --format",
+        query: "query --batch --format",
+    }
+    parser = argparse.ArgumentParser(prog="hirelake", description="Collect, clean, load and analyse job postings.")
+    subparsers = parser.add_subparsers(required=True, metavar="JOB")
+    for command, names in commands.items():
+        summary = inspect.getdoc(command)
+        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        subparser.set_defaults(command=command)
+        for name in ("--lake", "--data", *names.split()):
+            subparser.add_argument(name, **options[name])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("hirelake").setLevel(logging.INFO)
+    return args.command(Run(SparkSession.getActiveSession() or build_session(), args)) or 0
+
+
+def _export(run: Run, rows: DataFrame, name: str) -> None:
+    folder = run.lake.exports(f"{name}/{run.args.batch}")
+    write_records(rows, folder, run.args.format)
+    print(folder)
+
+
+def _today() -> date:
+    return datetime.now(UTC).date()

@@ -1,4 +1,7 @@
-"""What is derived from each API offer: clean texts, salary, classes and keywords."""
+"""What is derived from each API offer: clean texts, salary, classes and keywords.
+
+Redelivered sightings are exact copies, so each named query drops them from its narrower result.
+"""
 
 from collections.abc import Iterable
 
@@ -11,8 +14,7 @@ from hirelake.functions.keywords import KEYWORD_FLAGS, TECHNOLOGY_KEYWORDS, find
 from hirelake.functions.labels import contract_category, experience_level
 from hirelake.functions.salary import salary_columns
 from hirelake.functions.text import strip_markup
-from hirelake.operators.balance import spread
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import spread_table
 
 TEXT_FIELDS = ("intitule", "description", "lieu", "entreprise")
 CLEAN_COLUMNS = tuple(f"{name}_clean" for name in TEXT_FIELDS)
@@ -57,26 +59,21 @@ def enrich_offers(offers: DataFrame, keywords: Iterable[str] = TECHNOLOGY_KEYWOR
 
 def api_offer_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting's text fields without markup, and its dates as days."""
-    cleaned = with_clean_fields(flat_sightings(_sightings(spark, data_dir)))
+    cleaned = with_clean_fields(flat_sightings(spread_table(spark, data_dir, "api_offers")))
     return cleaned.select("sighting_id", "id", *CLEAN_COLUMNS, *DATE_COLUMNS).distinct()
 
 
 def api_salary_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting's minimum and maximum salary, with periodicity and currency."""
-    return with_salary(_sightings(spark, data_dir)).select("sighting_id", *SALARY_COLUMNS).distinct()
+    return with_salary(spread_table(spark, data_dir, "api_offers")).select("sighting_id", *SALARY_COLUMNS).distinct()
 
 
 def api_offer_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sighting's contract category and experience level."""
-    return with_classes(_sightings(spark, data_dir)).select("sighting_id", *CLASS_COLUMNS).distinct()
+    return with_classes(spread_table(spark, data_dir, "api_offers")).select("sighting_id", *CLASS_COLUMNS).distinct()
 
 
 def api_keyword_flags(spark: SparkSession, data_dir: str, keywords: Iterable[str] = TECHNOLOGY_KEYWORDS) -> DataFrame:
     """The technology keywords in each sighting's description, with flags for the six main ones."""
-    flagged = with_keywords(_sightings(spark, data_dir), strip_markup("description"), keywords)
+    flagged = with_keywords(spread_table(spark, data_dir, "api_offers"), strip_markup("description"), keywords)
     return flagged.select("sighting_id", "extracted_keywords", "keyword_count", *KEYWORD_FLAGS).distinct()
-
-
-def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Redelivered rows are exact copies, so each query drops them from its narrower result.
-    return spread(read_table(spark, data_dir, "api_offers"), "sighting_id")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.common import empty_if_null, or_default
 from hirelake.functions.dates import file_stamp
-from hirelake.functions.text import underscored
 from hirelake.lake import Lake, batch_stamp
 from hirelake.operators.ranking import leading_rows
 from hirelake.plans.collection.search import search_offers
@@ -67,11 +66,12 @@ def result_pages(sightings: DataFrame, requests: DataFrame, page_limit: int | No
         .agg((F.min("rank") - 1).alias("range_start"), in_order.alias("resultats"))
     )
     range_end = F.col("range_start") + F.array_size("resultats") - 1
-    label = underscored(or_default("keywords", "all")), file_stamp(F.current_timestamp()), "page_no"
+    keywords = F.translate(or_default("keywords", "all"), " /", "__")
+    label = keywords, file_stamp(F.current_timestamp()), "request_id", "page_no"
     return envelopes.withColumns(
         {
             "Content-Range": F.format_string("offres %d-%d/%d", "range_start", range_end, "total_matches"),
-            "file_name": F.format_string("offers_%s_%s_p%d.json", *label),
+            "file_name": F.format_string("offers_%s_%s_r%d_p%d.json", *label),
             "collected_at": F.current_timestamp(),
         }
     )

@@ -37,7 +37,8 @@ def frequent_competences(sightings: DataFrame, min_share: float = 0.0045) -> Dat
         F.expr(f"approx_top_k_accumulate(label, {_TRACKED_LABELS})").alias("sketch"), F.count("*").alias("mentions")
     )
     most_labels = min(int(2 / min_share), _TRACKED_LABELS)
-    merged = sketches.agg(
+    # Grouped, the merge yields no row where there is no sketch; a global one would fail.
+    merged = sketches.groupBy(F.col("mentions") > 0).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_LABELS}), {most_labels})").alias("top"),
         F.sum("mentions").alias("total_mentions"),
     )

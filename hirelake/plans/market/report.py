@@ -1,5 +1,7 @@
 """The job-market report, and the dashboard's key figures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,10 +67,13 @@ def publish_market_report(jobs: DataFrame, skills: DataFrame, job_skills: DataFr
     return publish_report(build_report(jobs, sound_links(jobs, skills, job_skills)), lake, REPORT_NAME)
 
 
-def publish_best_available_report(warehouse: Warehouse, files: DataFrame, lake: Lake) -> DataFrame:
-    """Report on the warehouse; if it is empty, on the newest remote snapshot; failing that, on the local one."""
-    if not warehouse.jobs.read().isEmpty():
-        return publish_market_report(*warehouse.read(), lake)
+def publish_best_available_report(
+    tables: tuple[DataFrame, DataFrame, DataFrame], open_files: Callable[[], DataFrame], lake: Lake
+) -> DataFrame:
+    """Report on the warehouse `tables`; without jobs, on the newest remote snapshot; failing that, the local one."""
+    if not tables[0].isEmpty():
+        return publish_market_report(*tables, lake)
+    files = open_files()
     jobs = pin(newest_snapshot(files, REMOTE))
     if jobs.isEmpty():
         jobs = pin(newest_snapshot(files, LOCAL))
@@ -111,7 +116,7 @@ def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market report for an empty warehouse, which falls back on the newest processed snapshot."""
     lake = Lake.fresh(spark)
-    return publish_best_available_report(Warehouse(lake), read_table(spark, data_dir, "lake_files"), lake)
+    return publish_best_available_report(Warehouse(lake).read(), lambda: read_table(spark, data_dir, "lake_files"), lake)
 
 
 def market_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:

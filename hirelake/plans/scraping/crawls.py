@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import DAY_MICROS
 from hirelake.functions.urls import absolute_link
-from hirelake.operators.balance import spread
 from hirelake.operators.picks import last_per_key
 from hirelake.pages.fields import parsed_pages
 from hirelake.pages.selectors import all_texts, attribute_values
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, spread_table
 from hirelake.storage import pin
 
 PAGE_LIMIT = 10
@@ -66,26 +65,21 @@ def links_to_fetch(search_pages: DataFrame, job_pages: DataFrame) -> DataFrame:
     return due.select("url", reason.alias("reason"), "last_listed", "last_fetched", "crawls", "failures")
 
 
-def stored_pages(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """`search_pages` or `job_pages`, spread over the cores for parsing."""
-    return spread(read_table(spark, data_dir, table), "page_id")
-
-
 def search_link_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct posting links on each stored result page."""
-    return harvest_links(stored_pages(spark, data_dir, "search_pages")).select("page_id", "url", "crawl_id", "page_no")
+    return harvest_links(spread_table(spark, data_dir, "search_pages")).select("page_id", "url", "crawl_id", "page_no")
 
 
 def search_crawl_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many result pages each crawl should read, and the outcome of every page."""
-    logged = crawl_log(stored_pages(spark, data_dir, "search_pages"))
+    logged = crawl_log(spread_table(spark, data_dir, "search_pages"))
     links = F.zeroifnull(F.array_size("links")).cast("bigint").alias("links")
     return logged.select("crawl_id", "page_no", "attempts", links, "planned_pages", "outcome")
 
 
 def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting links whose page still has to be fetched, or fetched again."""
-    return links_to_fetch(stored_pages(spark, data_dir, "search_pages"), read_table(spark, data_dir, "job_pages"))
+    return links_to_fetch(spread_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "job_pages"))
 
 
 def _outcome() -> Column:

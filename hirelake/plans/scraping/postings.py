@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.pages import recovery
 from hirelake.pages.fields import FULL_LAYOUT, NAMED_LAYOUT, Layout, extract_fields
-from hirelake.plans.scraping.crawls import stored_pages
+from hirelake.sources.tables import spread_table
 
 
 def page_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def page_publication_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, data_dir: str, layout: Layout = NAMED_LAYOUT) -> DataFrame:
-    return extract_fields(stored_pages(spark, data_dir, "job_pages"), layout)
+    return extract_fields(spread_table(spark, data_dir, "job_pages"), layout)
 
 
 def _with_origin(spark: SparkSession, data_dir: str, name: str, attempts: recovery.Attempts) -> DataFrame:

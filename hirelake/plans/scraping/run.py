@@ -12,13 +12,13 @@ from hirelake.pages import recovery
 from hirelake.pages.fields import NAMED_LAYOUT, Layout, extract_fields
 from hirelake.plans.counts import LoadCounts
 from hirelake.plans.market.report import publish_market_report
-from hirelake.plans.scraping.crawls import PAGE_LIMIT, crawl_log, stored_pages
+from hirelake.plans.scraping.crawls import PAGE_LIMIT, crawl_log
 from hirelake.plans.warehouse.tables import Warehouse, warehouse_tables
 from hirelake.plans.web.etl import Outputs, load_records
 from hirelake.plans.web.searches import SEARCH, of_searches
 from hirelake.schemas import PLACEHOLDERS
 from hirelake.sinks.envelopes import envelope_stem, land_envelopes, pack_envelopes, read_envelopes
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, spread_table
 from hirelake.storage import pin
 
 CRAWLS_ZONE = "web_crawls"
@@ -94,4 +94,4 @@ def scrape_load_report(spark: SparkSession, data_dir: str, page_limit: int = 3)
 
 
 def _crawl_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return stored_pages(spark, data_dir, "search_pages"), stored_pages(spark, data_dir, "job_pages")
+    return spread_table(spark, data_dir, "search_pages"), spread_table(spark, data_dir, "job_pages")

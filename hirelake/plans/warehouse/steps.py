@@ -9,16 +9,10 @@ from hirelake.lake import Lake, batch_stamp
 from hirelake.parallel import run_together
 from hirelake.plans.counts import LoadCounts, stage_records
 from hirelake.plans.warehouse.tables import Warehouse, former_id, warehouse_tables, with_skill_names
-from hirelake.plans.web.clean import (
-    accepted_records,
-    prepare_records,
-    rejected_records,
-    web_records,
-    with_description_skills,
-)
+from hirelake.plans.web.clean import accepted_records, prepare_records, rejected_records, with_description_skills
 from hirelake.schemas import JOB_FIELDS
 from hirelake.sinks.files import quarantine, write_records
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, spread_table
 from hirelake.storage import pin
 
 log = logging.getLogger(__name__)
@@ -39,7 +33,7 @@ def split_records(records: DataFrame, lake: Lake, batch: str) -> tuple[DataFrame
 
 def jobs_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped records that are too long for the warehouse's columns, with the reasons."""
-    rejected, _ = split_records(web_records(spark, data_dir).distinct(), Lake.fresh(spark), batch_stamp())
+    rejected, _ = split_records(spread_table(spark, data_dir, "web_postings").distinct(), Lake.fresh(spark), batch_stamp())
     return rejected.select("record_id", "url", "reasons")
 
 
@@ -47,7 +41,7 @@ def jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the scraped records into the jobs by url, and tell what happened to each job."""
     earlier = read_table(spark, data_dir, "jobs")
     warehouse = Warehouse(Lake.fresh(spark), jobs=earlier)
-    warehouse.merge_jobs(accepted_records(prepare_records(web_records(spark, data_dir))), ["record_id"])
+    warehouse.merge_jobs(accepted_records(prepare_records(spread_table(spark, data_dir, "web_postings"))), ["record_id"])
     action = F.when(F.isnull("old_id"), "inserted").when(F.isnull("record_id"), "kept").otherwise("updated")
     jobs = warehouse.jobs.read().withColumn("old_id", former_id(earlier))
     return jobs.select("id", "old_id", "record_id", action.alias("action"), *JOB_FIELDS, "created_at")
@@ -56,7 +50,7 @@ def jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def skills_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the skills found in the scraped records that the skills table lacks."""
     earlier = read_table(spark, data_dir, "skills")
-    found = with_description_skills(web_records(spark, data_dir), read_table(spark, data_dir, "skill_terms"))
+    found = with_description_skills(spread_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms"))
     names = pin(found.select(F.explode_outer("skills").alias("name")).distinct()).dropna()
     warehouse = Warehouse(Lake.fresh(spark), skills=earlier)
     warehouse.add_skills(names.select(F.array("name").alias("skills")))
@@ -66,7 +60,7 @@ def skills_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_skills_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the scraped records and list every link between a job and a skill, old or new."""
-    found = with_description_skills(web_records(spark, data_dir), read_table(spark, data_dir, "skill_terms"))
+    found = with_description_skills(spread_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms"))
     prepared = pin(prepare_records(found).select("record_id", "collected_at", *JOB_FIELDS, "skills", "reasons"))
     warehouse = Warehouse(Lake.fresh(spark), *warehouse_tables(spark, data_dir))
     warehouse.load(accepted_records(prepared), ["record_id"], mentions=prepared)

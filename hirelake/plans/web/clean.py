@@ -1,4 +1,7 @@
-"""Cleaning and standardising scraped postings, record by record."""
+"""Cleaning and standardising scraped postings, record by record.
+
+Redelivered records are exact copies, so each named query drops them from its narrower result.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +11,8 @@ from hirelake.functions.dates import parse_instant
 from hirelake.functions.labels import contract_label, experience_band, posting_source, warehouse_contract
 from hirelake.functions.salary import salary_wording
 from hirelake.functions.text import strip_symbols, without_placeholder
-from hirelake.operators.balance import spread
 from hirelake.operators.dictionary import with_skills
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, spread_table
 
 TEXT_FIELDS = ("title", "company", "location", "description")
 
@@ -58,25 +60,20 @@ def rejected_records(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.array_size("reasons") > 0).select("original.*", "reasons")
 
 
-def web_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scraped records, spread over the cores. Redelivered records are still among them, as exact copies."""
-    return spread(read_table(spark, data_dir, "web_postings"), "record_id")
-
-
 def web_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's title, company, location and description without markup and symbols."""
-    return with_clean_texts(web_records(spark, data_dir)).select("record_id", *TEXT_FIELDS).distinct()
+    return with_clean_texts(spread_table(spark, data_dir, "web_postings")).select("record_id", *TEXT_FIELDS).distinct()
 
 
 def web_record_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's standard contract type, source and scrape time."""
-    standard = with_standard_fields(web_records(spark, data_dir))
+    standard = with_standard_fields(spread_table(spark, data_dir, "web_postings"))
     return standard.select("record_id", "contract_type", "source", "scraped_at", "date_invalid").distinct()
 
 
 def web_skill_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary's technical skills and languages in each record's description."""
-    found = with_description_skills(web_records(spark, data_dir), read_table(spark, data_dir, "skill_terms"))
+    found = with_description_skills(spread_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms"))
     return found.select("record_id", "skills").distinct()
 
 

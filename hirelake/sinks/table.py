@@ -119,6 +119,8 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         if batch_id is not None and self.holds(batch_id):
+            # The rows are stored already, but a stream saves its state only while they are computed.
+            rows.write.format("noop").mode("append").save()
             return
         number = max((int(folder["number"]) for folder in self._folders()), default=0) + 1
         name = f"{number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")

@@ -27,6 +27,18 @@ def read_store(spark: SparkSession, root: str, store: str) -> DataFrame:
     )
 
 
+def read_landed(spark: SparkSession, zone: str, folder: str) -> DataFrame:
+    """Envelopes that were landed one per line, as remote files of `folder` that the loads can read."""
+    lines = spark.read.option("recursiveFileLookup", True).text(zone)
+    return lines.select(
+        F.xxhash64("value").alias("file_id"),
+        F.lit(REMOTE).alias("store"),
+        F.concat(F.lit(folder), F.get_json_object("value", "$.file_name")).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def is_json_under(folder: str) -> Column:
     """Whether a file is a `.json` file at any depth of a folder."""
     return F.col("path").startswith(folder) & F.col("path").endswith(".json")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hirelake.functions.common import is_filled
+from hirelake.operators.balance import spread
 from hirelake.operators.picks import first_per_key, last_per_key
 from hirelake.schemas import TABLES
 
@@ -12,6 +13,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for costly work on each row: a short one is dealt out to all cores by its first column."""
+    rows = read_table(spark, data_dir, name)
+    return spread(rows, rows.columns[0])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream of the files that appear in it."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)

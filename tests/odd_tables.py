@@ -189,7 +189,7 @@ def _posting_file(random: Random) -> object:
 def _files(random: Random) -> list[dict]:
     stamps = ["20250101", "20250623", "20250630", "20250701", "20250299", "202501011", "20241231_20250102", "x"]
     contents = {}
-    for number in range(150):
+    for number in range(400):
         folder = random.choice(["raw/api", "raw/api", "raw/api/old", "raw/web", "raw/web/old", "raw/agency", "raw/apis"])
         keywords = random.choice(["all", "Data_Engineer", "c++", "a_20250101"])
         name = f"offers_{keywords}_{random.choice(stamps)}{random.choice(['_p1.json'] * 6 + ['.json', '_p1.JSON'])}"

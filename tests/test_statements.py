@@ -2,33 +2,13 @@
 
 import pytest
 
-from hirelake.plans import all_sources
-from hirelake.plans.api import enrich, quality
-from hirelake.plans.api import etl as api_etl
-from hirelake.plans.collection import landing, monitoring, paging, search
-from hirelake.plans.files import audit, sync
-from hirelake.plans.market import curated, duplicates, lifecycle, report, salaries, skills
-from hirelake.plans.warehouse import checks, database, facts, steps
-from hirelake.plans.web import clean, enriched, searches
-from hirelake.plans.web import etl as web_etl
-from hirelake.plans.web import report as web_report
+from hirelake.catalog import named_queries
 from hirelake.statements import statement_names
-from hirelake.streaming import offers, postings
 from tests.helpers import assert_matches_statement
 
-MODULES = (
-    *(enrich, api_etl, quality, clean, web_etl, enriched, searches, web_report, all_sources, audit, sync),
-    *(search, paging, landing, monitoring, steps, checks, facts, database),
-    *(report, skills, salaries, lifecycle, duplicates, curated, offers, postings),
-)
-QUERIES = [
-    function
-    for module in MODULES
-    for name, function in vars(module).items()
-    if name in statement_names() and function.__module__ == module.__name__ and "data_dir" in function.__annotations__
-]
-
-every_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+STATED = {name: query for name, query in named_queries().items() if name in statement_names()}
+
+every_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
 
 
 @every_query
