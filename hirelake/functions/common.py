@@ -1,5 +1,6 @@
 """Small building blocks shared by the other expression modules."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
@@ -33,11 +34,21 @@ def or_default(text: ColumnOrName, default: str) -> Column:
     return F.coalesce(null_if_empty(text), F.lit(default))
 
 
+def text_list(texts: Iterable[str]) -> Column:
+    """A constant list of texts. It reaches Spark as one value, where `lit` would send each text by itself."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def or_no_items(texts: ColumnOrName) -> Column:
     """A list of texts, empty where it is null."""
     return F.coalesce(texts, F.array().cast("array<string>"))
 
 
+def look_up(key: Column, table: Mapping[str, int]) -> Column:
+    """The number that a small constant table has for a key; null for any other key."""
+    return F.create_map(*(F.lit(part) for entry in table.items() for part in entry))[key]
+
+
 def capture(text: ColumnOrName, pattern: str) -> Column:
     """The first group of the pattern's first match; null without a match."""
     return null_if_empty(F.regexp_extract(text, pattern, 1))

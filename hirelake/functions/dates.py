@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import ColumnOrName
+from hirelake.functions.common import ColumnOrName, look_up
 
 SECOND_MICROS = 1_000_000
 DAY_MICROS = 86_400 * SECOND_MICROS
@@ -67,8 +67,8 @@ def relative_instant(text: ColumnOrName, seen_at: ColumnOrName) -> Column:
     """Resolve a French "il y a 2 semaines" against the moment it was read; null for other texts."""
     pattern = rf"{RELATIVE_MARKER} (\d{{1,3}}) ({'|'.join(DAYS_PER_UNIT)})"
     lowered = F.lower(text)
-    unit_days = F.create_map(*(F.lit(part) for entry in DAYS_PER_UNIT.items() for part in entry))
-    days = F.regexp_extract(lowered, pattern, 1).try_cast("bigint") * unit_days[F.regexp_extract(lowered, pattern, 2)]
+    count, unit = (F.regexp_extract(lowered, pattern, group) for group in (1, 2))
+    days = count.try_cast("bigint") * look_up(unit, DAYS_PER_UNIT)
     return F.timestamp_micros(F.unix_micros(seen_at) - days * DAY_MICROS)
 
 

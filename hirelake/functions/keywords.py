@@ -1,28 +1,30 @@
 """Finding listed terms in a text as whole words.
 
 A term needs a word boundary at both ends: a letter, number or underscore on exactly one side. So
-`ai` is not in `délai`, and `c++` is in `c++17` but not in `c++ et java`.
+`ai` is not in `délai`, and `c++` is in `c++17` but not in `c++ et java`. A list of terms becomes one
+regular expression, so a text is read once unless terms that can overlap must all be found.
 """
 
 import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import ColumnOrName, empty_if_null
+from hirelake.functions.common import ColumnOrName, empty_if_null, text_list
 
 # The technologies sought in API offers: languages, frameworks, databases, cloud, data and operations.
 TECHNOLOGY_KEYWORDS = (
-    *("python", "java", "javascript", "c++", "c#", "php", "ruby", "swift"),
-    *("django", "flask", "spring", "react", "angular", "vue", "laravel"),
-    *("sql", "postgresql", "mysql", "mongodb", "oracle", "sqlite"),
-    *("aws", "azure", "gcp", "cloud"),
-    *("data science", "machine learning", "deep learning", "ai", "big data"),
-    *("devops", "docker", "kubernetes", "jenkins", "git", "ci/cd"),
-)
+    "python, java, javascript, c++, c#, php, ruby, swift, "
+    "django, flask, spring, react, angular, vue, laravel, "
+    "sql, postgresql, mysql, mongodb, oracle, sqlite, "
+    "aws, azure, gcp, cloud, "
+    "data science, machine learning, deep learning, ai, big data, "
+    "devops, docker, kubernetes, jenkins, git, ci/cd"
+).split(", ")
 
 # The keywords that have a 0/1 column of their own.
 KEYWORD_FLAGS = {
@@ -36,14 +38,16 @@ KEYWORD_FLAGS = {
 
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
-# Java looks behind by whole code points only if the pattern holds one beyond U+FFFF; U+10000 is a letter.
-_WORD = f"[{WORD_CHARACTERS}\U00010000]"
+_WORD = f"[{WORD_CHARACTERS}]"
+
+# Java looks behind in UTF-16 units, and a rare letter takes two of them.
+_WORD_BEHIND = f"{_WORD}{{1,2}}"
 
 
 def find_keywords(text: ColumnOrName, keywords: Iterable[str] = TECHNOLOGY_KEYWORDS) -> Column:
     """The keywords that occur in a text, whatever its case, in the order of the list."""
     terms = _distinct_terms(keyword.lower() for keyword in keywords)
-    return F.array_intersect(_texts(terms), _matches(text, _independent_patterns(terms)))
+    return F.array_intersect(text_list(terms), _matches(text, _overlapping_patterns(terms)))
 
 
 def find_skills(text: ColumnOrName, competing: Iterable[str], independent: Iterable[str]) -> Column:
@@ -52,18 +56,23 @@ def find_skills(text: ColumnOrName, competing: Iterable[str], independent: Itera
     `competing` terms are read from left to right without overlap, and the one listed first wins a
     position: `power bi` hides its `bi`. `independent` terms are each sought on their own.
     """
-    patterns = _independent_patterns(_distinct_terms(independent))
-    if rivals := _distinct_terms(competing):
-        patterns.append(f"{_first_characters(rivals)}({_any_term(rivals)})")
+    together, apart = _distinct_terms(competing), []
+    taken = {piece for term in together for piece in _pieces(term)}
+    for term in _distinct_terms(independent):
+        # A single word that no competing term holds can neither hide one nor be hidden, and shares their pass.
+        (together if _pieces(term) == [term] and term not in taken else apart).append(term)
+    patterns = _overlapping_patterns(apart)
+    if together:
+        patterns.append(f"{_possible_start(together)}({_any_term(together)})")
     return F.sort_array(F.array_distinct(_matches(text, patterns)))
 
 
 def _matches(text: ColumnOrName, patterns: Sequence[str]) -> Column:
     lowered = F.lower(empty_if_null(text))
-    return F.concat(_texts([]), *(F.regexp_extract_all(lowered, F.lit(pattern), 1) for pattern in patterns))
+    return F.concat(text_list([]), *(F.regexp_extract_all(lowered, F.lit(pattern), 1) for pattern in patterns))
 
 
-def _independent_patterns(terms: Sequence[str]) -> list[str]:
+def _overlapping_patterns(terms: Sequence[str]) -> list[str]:
     """As few passes as find every term.
 
     A look-ahead lets matches overlap, so only terms that can start at the same position, such as
@@ -72,9 +81,16 @@ def _independent_patterns(terms: Sequence[str]) -> list[str]:
     known = set(terms)
     passes = defaultdict(list)
     for term in terms:
-        boundaries = (end for end in range(1, len(term)) if _is_word(term[end - 1]) != _is_word(term[end]))
-        passes[sum(term[:end] in known for end in boundaries)].append(term)
-    return [f"{_first_characters(group)}(?=({_any_term(group)}))" for group in passes.values()]
+        passes[sum(beginning in known for beginning in accumulate(_pieces(term)))].append(term)
+    return [f"{_possible_start(group)}(?=({_any_term(group)}))" for group in passes.values()]
+
+
+def _possible_start(terms: Sequence[str]) -> str:
+    """Two cheap tests that rule out most positions before the costly Unicode ones are made."""
+    firsts = sorted({term[0] for term in terms})
+    symbols = re.escape("".join(first for first in firsts if not _is_word(first)))
+    inside_word = f"[a-z](?![{symbols}])" if symbols else "[a-z]"
+    return f"(?<!{inside_word})(?=[{re.escape(''.join(firsts))}])"
 
 
 def _any_term(terms: Sequence[str]) -> str:
@@ -84,22 +100,19 @@ def _any_term(terms: Sequence[str]) -> str:
         endings[term[0]].append(re.escape(term[1:]) + (f"(?!{_WORD})" if _is_word(term[-1]) else f"(?={_WORD})"))
     starts = defaultdict(list)
     for first, rests in endings.items():
-        boundary = f"(?<!{_WORD})" if _is_word(first) else f"(?<={_WORD})"
+        boundary = f"(?<!{_WORD_BEHIND})" if _is_word(first) else f"(?<={_WORD_BEHIND})"
         starts[boundary].append(f"{re.escape(first)}(?:{'|'.join(rests)})")
     return "|".join(f"{boundary}(?:{'|'.join(branches)})" for boundary, branches in starts.items())
 
 
-def _first_characters(terms: Sequence[str]) -> str:
-    return f"(?=[{re.escape(''.join(sorted({term[0] for term in terms})))}])"
-
-
 def _distinct_terms(terms: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(term for term in terms if term))
 
 
-def _is_word(character: str) -> bool:
-    return character == "_" or unicodedata.category(character)[0] in "LN"
+def _pieces(term: str) -> list[str]:
+    """A term cut at its word boundaries: `ci/cd` gives `ci`, `/` and `cd`."""
+    return ["".join(run) for _, run in groupby(term, _is_word)]
 
 
-def _texts(values: list[str]) -> Column:
-    return F.lit(values).cast("array<string>")
+def _is_word(character: str) -> bool:
+    return character == "_" or unicodedata.category(character)[0] in "LN"

@@ -10,6 +10,7 @@ from hirelake.functions.common import (
     first_label,
     is_filled,
     let,
+    look_up,
     or_default,
 )
 from hirelake.functions.text import trim_white_space
@@ -63,16 +64,10 @@ def salary_columns(text: ColumnOrName) -> dict[str, Column]:
     }
 
 
-def yearly_pay(text: ColumnOrName) -> Column:
-    """The middle of the advertised range in euros per year; null without a positive amount in euros."""
-
-    def per_year(salary: Column) -> Column:
-        minimum = salary["min_salary"]
-        middle = F.coalesce((minimum + salary["max_salary"]) / 2, minimum)
-        periods = F.create_map(*(F.lit(part) for entry in PERIODS_PER_YEAR.items() for part in entry))
-        return F.when((salary["currency"] == "EUR") & (minimum > 0), middle * periods[salary["salary_periodicity"]])
-
-    return let(F.struct(*(column.alias(name) for name, column in salary_columns(text).items())), per_year)
+def yearly_pay(min_salary: Column, max_salary: Column, salary_periodicity: Column, currency: Column) -> Column:
+    """The middle of a range from `salary_columns`, in euros per year; null without a positive amount in euros."""
+    middle = F.coalesce((min_salary + max_salary) / 2, min_salary)
+    return F.when((currency == "EUR") & (min_salary > 0), middle * look_up(salary_periodicity, PERIODS_PER_YEAR))
 
 
 def salary_wording(text: ColumnOrName) -> Column:

@@ -10,17 +10,21 @@ from hirelake.functions.common import ColumnOrName, null_if_empty
 from hirelake.schemas import PLACEHOLDERS
 
 _TAG = r"<[^>\n]*+>"
+
+# Passes over letters and over a single space before one, which are most of a text and need no replacing.
+_NOT_PLAIN_PROSE = r"(?!\p{L})(?! \p{L})"
+
 _SHA256_HEX_LENGTH = 64
 
 
 def strip_markup(text: ColumnOrName) -> Column:
     """Replace each run of tags and white space by one space. Entities, case and accents stay."""
-    return F.trim(F.regexp_replace(text, rf"(?U)(?:\s|{_TAG})++", " "))
+    return F.trim(F.regexp_replace(text, rf"(?U){_NOT_PLAIN_PROSE}(?:\s|{_TAG})++", " "))
 
 
 def strip_symbols(text: ColumnOrName) -> Column:
     """Like `strip_markup`, but keep only letters, numbers and the characters `_ . / , -`."""
-    return F.trim(F.regexp_replace(text, rf"(?:{_TAG}|[^\p{{L}}\p{{N}}_./,-])++", " "))
+    return F.trim(F.regexp_replace(text, rf"{_NOT_PLAIN_PROSE}(?:{_TAG}|[^\p{{L}}\p{{N}}_./,-])++", " "))
 
 
 def trim_white_space(text: ColumnOrName) -> Column:

@@ -22,6 +22,16 @@ def absolute_link(href: Column, page_url: ColumnOrName) -> Column:
     return F.substring_index(F.when(from_root, F.concat(origin, href)).otherwise(href), "?", 1)
 
 
+def search_url(base: ColumnOrName, query: ColumnOrName, location: ColumnOrName, page_no: ColumnOrName) -> Column:
+    """The address of one result page of the job board. An empty query or location is left out."""
+
+    def parameter(name: str, value: ColumnOrName) -> Column:
+        return F.concat(F.lit(f"{name}="), F.replace(F.url_encode(null_if_empty(value)), F.lit("+"), F.lit("%20")))
+
+    parameters = parameter("query", query), parameter("aroundQuery", location), F.format_string("page=%d", page_no)
+    return F.concat(F.substring_index(base, "?", 1), F.lit("?"), F.concat_ws("&", *parameters))
+
+
 def title_slug(url: ColumnOrName) -> Column:
     """The title part of an address that ends in `{title}_{town}_{code}`."""
     return F.substring_index(last_segment(url), "_", 1)
@@ -32,5 +42,5 @@ def company_slug(url: ColumnOrName) -> Column:
 
 
 def unslug(slug: ColumnOrName) -> Column:
-    """`data-engineer` as `Data Engineer`; null for an empty slug."""
-    return F.initcap(F.replace(null_if_empty(slug), F.lit("-"), F.lit(" ")))
+    """`data-engineer` as `Data Engineer`."""
+    return F.initcap(F.replace(slug, F.lit("-"), F.lit(" ")))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.labels import contract_category, experience_level
 from hirelake.functions.places import department
-from hirelake.functions.salary import yearly_pay
 from hirelake.lake import Lake, batch_stamp
 from hirelake.models.common import TEST_FROM, time_split, traits, words
 from hirelake.parallel import run_together
+from hirelake.plans.api.enrich import with_yearly_pay
 from hirelake.sinks.files import publish_report
 from hirelake.sources.tables import current_offers, read_table
 from hirelake.storage import pin
@@ -57,8 +57,8 @@ def predict_pay(model: PipelineModel, offers: DataFrame) -> DataFrame:
 def estimate_pay(sightings: DataFrame, lake: Lake, batch: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """Train on the earlier offers, save the model, report its error on the later ones, and score all."""
     current = with_pay_terms(current_offers(sightings, *FEATURE_COLUMNS, "salaire", "fetched_at"))
-    stated = current.withColumn("stated", yearly_pay("salaire"))
-    paid = stated.withColumn("pay", F.when(F.col("stated").between(LOWEST_PAY, HIGHEST_PAY), F.col("stated")))
+    pay = F.col("pay")
+    paid = with_yearly_pay(current).withColumn("pay", F.when(pay.between(LOWEST_PAY, HIGHEST_PAY), pay))
     offers = pin(paid.select("id", time_split("pay", "fetched_at", test_from).alias("split"), "pay", "terms"))
     train = offers.where(F.col("split") == "train")
     if train.isEmpty():
@@ -66,11 +66,12 @@ def estimate_pay(sightings: DataFrame, lake: Lake, batch: str, test_from: dateti
 
     model = train_pay_model(train)
     scored = predict_pay(model, offers).drop("terms")
-    test = scored.where(F.col("split") == "test").withColumn("median", train.agg(F.percentile_approx("pay", 0.5)).scalar())
+    median = train.agg(F.percentile_approx("pay", 0.5)).scalar()
+    test = scored.where(F.col("split") == "test").withColumn("median", median)
     errors = test.agg(
         F.count("*").alias("test_offers"),
-        F.avg(F.abs(F.col("pay") - F.col("predicted_pay"))).alias("mean_absolute_error"),
-        F.avg(F.abs(F.col("pay") - F.col("median"))).alias("baseline_error"),
+        F.avg(F.abs(pay - F.col("predicted_pay"))).alias("mean_absolute_error"),
+        F.avg(F.abs(pay - F.col("median"))).alias("baseline_error"),
     )
     run_together(
         lake.spark,
@@ -80,6 +81,12 @@ def estimate_pay(sightings: DataFrame, lake: Lake, batch: str, test_from: dateti
     return scored
 
 
+def score_offers(sightings: DataFrame, lake: Lake, trained_batch: str) -> DataFrame:
+    """Each current offer's `predicted_pay` by the model that an earlier batch saved."""
+    model = PipelineModel.load(lake.models(f"pay/{trained_batch}"))
+    return predict_pay(model, with_pay_terms(current_offers(sightings, *FEATURE_COLUMNS))).select("id", "predicted_pay")
+
+
 def salary_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated yearly pay of every current offer, beside its stated one if it has any."""
     return estimate_pay(read_table(spark, data_dir, "api_offers"), Lake.fresh(spark), batch_stamp())

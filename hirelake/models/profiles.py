@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.lake import Lake
-from hirelake.operators.ranking import top_per_group
-from hirelake.plans.warehouse.tables import sound_links, warehouse_tables
+from hirelake.operators.ranking import ranked_list, top_per_group
+from hirelake.plans.warehouse.links import sound_links
 from hirelake.session import task_count
 from hirelake.sinks.files import publish_report
+from hirelake.sources.tables import warehouse_tables
 from hirelake.storage import pin
 
 PROFILES = 8
@@ -24,7 +25,8 @@ def group_jobs(links: DataFrame, profiles: int = PROFILES, seed: int = 42) -> Da
     jobs = pin(links.groupBy(F.col("job_id").alias("id")).agg(F.sort_array(F.collect_list("skill")).alias("skills")))
     if jobs.isEmpty():
         return jobs.withColumn("profile", F.lit(0))
-    points = jobs.groupBy("skills").count().repartition(task_count(jobs.sparkSession), "skills").sortWithinPartitions("skills")
+    weighted = jobs.groupBy("skills").count()
+    points = weighted.repartition(task_count(jobs.sparkSession), "skills").sortWithinPartitions("skills")
     encoder = CountVectorizer(inputCol="skills", outputCol="features", binary=True).fit(jobs)
     search = KMeans(k=profiles, seed=seed, weightCol="count", predictionCol="profile", maxIter=10, tol=0.01)
     return search.fit(encoder.transform(points)).transform(encoder.transform(jobs)).drop("features")
@@ -36,7 +38,7 @@ def describe_profiles(grouped: DataFrame, top: int = 5) -> DataFrame:
     top_skills = (
         top_per_group(counts, ["profile"], [F.desc("count"), "skill"], top)
         .groupBy("profile")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "skill")))["skill"].alias("top_skills"))
+        .agg(ranked_list("rank", "skill").alias("top_skills"))
     )
     return grouped.groupBy("profile").agg(F.count("*").alias("jobs")).join(top_skills, "profile")
 

@@ -63,6 +63,13 @@ def classify_sectors(records: DataFrame, lake: Lake, batch: str, test_from: date
     return scored
 
 
+def score_postings(records: DataFrame, lake: Lake, trained_batch: str) -> DataFrame:
+    """Each posting's `predicted` sector by the model that an earlier batch saved."""
+    model = PipelineModel.load(lake.models(f"sector/{trained_batch}"))
+    postings = current_postings(records, "title", "company", "description")
+    return predict_sectors(model, postings).select("url", "predicted")
+
+
 def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted sector of every scraped posting, beside its stated one if it has any."""
     return classify_sectors(read_table(spark, data_dir, "web_postings"), Lake.fresh(spark), batch_stamp())

@@ -1,7 +1,6 @@
 """Keeping work evenly spread: hot keys, small sides and short inputs."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,13 +17,8 @@ BROADCAST_ROWS = 100_000
 LITERAL_ROWS = 2_000
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name. A column that a part lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all cores, ahead of costly work per row.
+    """Spread a scan with fewer splits than cores over all cores, ahead of costly work per row.
 
     A large input already has enough splits and is not shuffled.
     """
@@ -56,7 +50,11 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
-    """Join rows to a lookup with one row per key, dealing each heavy key out to many tasks by `salt_by`."""
+    """Join rows to a lookup with one row per key, spreading each heavy key over many tasks by `salt_by`.
+
+    Adaptive execution splits a skewed join by itself, but not if one side was just aggregated on the
+    join keys, as such a lookup usually is. Only the lookup rows of heavy keys are copied.
+    """
     heavy = heavy_groups(rows, keys)
     if heavy is None:
         return rows.join(lookup, list(keys), how)

@@ -1,12 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges
-never grow in number, and a chain of any length shrinks in logarithmically many passes.
+never grow in number, and a chain of any length shrinks in logarithmically many passes. A node's
+neighbours are never gathered in one task, so hubs of any size are fine.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.balance import salted_join
 from hirelake.storage import pin
 
 
@@ -22,19 +24,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
+    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on its lowest neighbour."""
-    moved = links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left")
+    moved = salted_join(links, _lowest_neighbours(links, "low"), ["low"], salt_by="high", how="left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    moved = links.join(_lowest_neighbours(links), F.col("high") == F.col("node"))
+    moved = salted_join(links, _lowest_neighbours(links, "high"), ["high"], salt_by="low")
     leaf = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(leaf.alias("high"), F.col("lowest").alias("low")).distinct()
 

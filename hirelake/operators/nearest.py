@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import SECOND_MICROS
-from hirelake.operators.balance import union_all
+from hirelake.operators.frames import union_all
 from hirelake.operators.ordered import following, measure_groups, previous, running_total
 from hirelake.storage import pin
 
@@ -50,7 +50,9 @@ def nearest_in_time(probes: DataFrame, targets: DataFrame, max_gap_seconds: int)
 
 def _time_line(probes: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
     at = F.unix_micros("at")
-    instants = targets.groupBy("key", at.alias("at")).agg(F.min("target").alias("target"), F.count("*").alias("targets"))
+    instants = targets.groupBy("key", at.alias("at")).agg(
+        F.min("target").alias("target"), F.count("*").alias("targets")
+    )
     offsets = {_OPENS: -reach, _PROBE: 0, _CLOSES: reach}
     marks = [F.struct((at + offset).alias("at"), F.lit(kind).alias("kind")) for kind, offset in offsets.items()]
     return union_all(

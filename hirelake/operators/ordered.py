@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hirelake.operators.balance import heavy_groups, union_all
+from hirelake.operators.balance import heavy_groups
+from hirelake.operators.frames import union_all
 from hirelake.session import task_count
 from hirelake.storage import pin
 
@@ -20,7 +21,11 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function over `column` that can be put together from slices."""
+    """A window function over `column` that can be put together from slices.
+
+    `within_slice` is its value for a row within that row's slice. `slice_summary` reduces a slice to one
+    value, `from_other_slices` turns those values into each slice's correction, and `combine` applies it.
+    """
 
     column: str
     within_slice: Callable[[str, WindowSpec], Column]
@@ -50,7 +55,7 @@ def following(column: str) -> Measure:
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add `measures` to every row. Without `keys`, all rows form one group.
+    """Add `measures` to every row, within its group and in `order`. Without `keys`, all rows form one group.
 
     `rows` is read more than once, so pin it first if it is costly.
     """
@@ -79,10 +84,8 @@ def with_measures(part: DataFrame, keys: Sequence[str], order: Sequence[str], **
         *(each.slice_summary(each.column, F.struct(*order)).alias(name) for name, each in measures.items())
     )
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    carried = summaries.select(
-        F.struct(*cell).alias("_cell"),
-        F.struct(*(each.from_other_slices(name, slices).alias(name) for name, each in measures.items())).alias("_carry"),
-    )
+    carry = F.struct(*(each.from_other_slices(name, slices).alias(name) for name, each in measures.items()))
+    carried = summaries.select(F.struct(*cell).alias("_cell"), carry.alias("_carry"))
     corrected = {name: each.combine(F.col(name), F.col("_carry")[name]) for name, each in measures.items()}
     joined = measured.join(F.broadcast(carried), F.struct(*cell) == F.col("_cell"), "left")
     return joined.withColumns(corrected).drop("_cell", "_carry")

@@ -1,4 +1,4 @@
-"""Counting values, taking the first rows of groups, and handing out ids."""
+"""Counting values, and taking the first rows of groups."""
 
 from collections.abc import Mapping, Sequence
 
@@ -36,10 +36,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return ranked.where(F.col("rank") <= limit)
 
 
+def ranked_list(rank: str, value: ColumnOrName) -> Column:
+    """An aggregate that lists a group's values in the order of their `rank`, for groups of a bounded size."""
+    entry = F.named_struct(F.lit("rank"), rank, F.lit("value"), value)
+    return F.sort_array(F.collect_list(entry))["value"]
+
+
 def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """Up to thousands of first rows of each group, with their `rank` and the whole `group_size`.
 
-    Each group is dealt out to many tasks, and only their leaders meet for the final ranking.
+    Each group is spread over many tasks, and only their leaders meet for the final ranking.
     """
     salt = F.pmod(F.xxhash64(*order), F.lit(min(task_count(rows.sparkSession), _MOST_SALTS)))
     share = Window.partitionBy(*keys, "_salt")
@@ -52,21 +58,3 @@ def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], lim
     size = F.sum(F.when(F.col("_place") == 1, F.col("_share"))).over(group)
     ranked = leaders.withColumns({"rank": F.row_number().over(group.orderBy(*order)), "group_size": size})
     return ranked.where(F.col("rank") <= limit).drop("_salt", "_place", "_share")
-
-
-def highest_id(table: DataFrame) -> Column:
-    """The greatest `id` of a table as a scalar subquery, and at least 0."""
-    return table.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
-
-
-def with_new_ids(rows: DataFrame, key: Sequence[str], above: Column) -> DataFrame:
-    """Give rows with a unique `key` a unique `id` greater than `above`.
-
-    The rows are hashed into lanes that count on their own and interleave. That needs no global
-    order, leaves few gaps, and gives the same ids when a task is retried.
-    """
-    lanes = 8 * task_count(rows.sparkSession)
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
-    numbered = laned.withColumn("id", place * lanes + F.col("_lane") + 1)
-    return numbered.withColumn("id", F.col("id") + above).drop("_lane")

@@ -1,13 +1,15 @@
 """Flatten an HTML page into its visible text and a list of its elements.
 
-This is the library's only Python code that runs per row: Spark has no HTML parser. It follows the
-browsers' rules for comments, scripts, entities, void elements and omitted end tags. Everything
+This is the library's only Python code that runs per row, because Spark has no HTML parser. It follows
+the browsers' rules for comments, scripts, entities, void elements and omitted end tags. Everything
 that is done with the result is a Spark expression.
 """
 
 import html
 import re
 import sys
+from collections.abc import Callable, Collection
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,12 +24,16 @@ ELEMENT = pa.struct(
         ("tag", pa.string()),
         ("attributes", pa.map_(pa.string(), pa.string())),
         ("own_text", pa.string()),
-        *((name, pa.int32()) for name in ("number", "parent", "last", "nth_child", "nth_of_type", "start", "length")),
+        *((name, pa.int32()) for name in ("start", "length", "number", "last", "parent", "nth_child", "nth_of_type")),
         ("last_child", pa.bool_()),
     ]
 )
 PAGE = pa.struct([("text", pa.string()), ("elements", pa.list_(ELEMENT))])
 
+# A tag, or `*` for any, and a text that an attribute value must contain.
+Clue = tuple[str, str]
+EVERY_ELEMENT = (("*", ""),)
+
 # Tags that do not break a line of text.
 INLINE = frozenset("a b em i span strong time".split())
 
@@ -40,8 +46,7 @@ _BLOCKS = _HEADINGS | frozenset(
 )
 _SCOPES = frozenset("caption object table td th template".split())
 _TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
-_FOREIGN = frozenset(("svg", "math"))
-_IN_HEAD = frozenset(("base", "link", "meta", "title"))
+_IN_HEAD = frozenset("base link meta title".split())
 
 # For a start tag: the open elements that it ends, and those that shield them from it.
 _ENDS = {
@@ -53,31 +58,31 @@ _ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
-_SPACE = r"\t\n\f\r "
-_TAG_REST = rf"""(?:[^>=]++|=[{_SPACE}]*+(?:"[^"]*+"?|'[^']*+'?|[^{_SPACE}>]*+))*+"""
-_TOKEN = re.compile(
-    rf"""
-    (?P<text>(?:[^<]++|<(?![a-z/!?]))++)
-    | <(?P<hidden>script|style)(?=[{_SPACE}/>]){_TAG_REST}>.*?(?:</(?P=hidden)(?=[{_SPACE}/>])[^>]*+>?|\Z)
-    | <(?P<plain>title|textarea)(?=[{_SPACE}/>]){_TAG_REST}>(?P<content>.*?)(?=</(?P=plain)[{_SPACE}/>]|\Z)
-    | <(?P<tag>/?[a-z][^{_SPACE}/>]*+)(?P<rest>{_TAG_REST})>
-    | <!--(?:-?>|.*?(?:--!?>|\Z))
-    | </?[a-z].* | <[^>]*+>?
-    """,
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+_MARKUP = re.compile(
+    rf"""<(?i:
+        (script|style|title|textarea)(?=[\s/>]){_TAG_REST}>(.*?)(?=</\1[\s/>]|\Z)  # an element without inner tags
+        | (/?[a-z][^\s/>]*+)({_TAG_REST})>                                         # a start or end tag
+        | !--(?:-?>|.*?(?:--!?>|\Z))                                               # a comment
+        | /?[a-z].* | [!?/][^>]*+>?                                                # a cut-off tag, a declaration
+    )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(rf"""([^{_SPACE}/][^{_SPACE}/=]*)(?:[{_SPACE}]*=[{_SPACE}]*(?:"([^"]*)"|'([^']*)'|([^{_SPACE}]*)))?""")
+_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\d{1,32}|#[xX][0-9a-fA-F]{1,32}|[A-Za-z0-9]+)[;=]?")
 
-_PAGES_PER_CHUNK = 200
+# The most pages that are held as Python objects at one time.
+_CHUNK = 50
 
 
-def parse_page(source: Column | str) -> Column:
-    """A column of non-null HTML as a struct of the body's `text` and its `elements`."""
+def parse_page(source: Column | str, clues: Collection[Clue] = EVERY_ELEMENT) -> Column:
+    """A column of non-null HTML as a struct of the body's `text` and those of its `elements` that fit a clue."""
 
     def parse(sources: pa.Array) -> pa.Array:
-        chunks = (sources.slice(start, _PAGES_PER_CHUNK) for start in range(0, len(sources) or 1, _PAGES_PER_CHUNK))
-        return pa.concat_arrays([pa.array(map(flatten, chunk.to_pylist()), PAGE) for chunk in chunks])
+        # The pages of one site repeat most of their tags.
+        read_attributes = lru_cache(4096)(partial(attributes_if_wanted, clues=clues))
+        chunks = (sources.slice(start, _CHUNK).to_pylist() for start in range(0, len(sources) or 1, _CHUNK))
+        return pa.concat_arrays(pa.array([flatten(page, read_attributes) for page in chunk], PAGE) for chunk in chunks)
 
     # Sent by value, this module need not be installed on the executors.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,49 +90,65 @@ def parse_page(source: Column | str) -> Column:
     return F.arrow_udf(parse, from_arrow_type(PAGE)).asNondeterministic()(source)
 
 
-def flatten(source: str) -> tuple[str, list[tuple]]:
-    page = _Page()
-    for text, _, plain, content, tag, rest in _TOKEN.findall(source):
-        if text:
-            page.add_text(text)
-        elif tag.startswith("/"):
+def attributes_if_wanted(tag: str, rest: str, clues: Collection[Clue] = EVERY_ELEMENT) -> list[tuple] | None:
+    """The attributes in the `rest` of a start tag; None if the element fits no clue."""
+    found = {}
+    for name, *values in _ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), _ENTITY.sub(_attribute_entity, "".join(values)))
+    if "class" in found:
+        found["class"] = re.sub(r"[\t\n\f\r]", " ", found["class"])
+    values = "".join(found.values())
+    return list(found.items()) if any(name in ("*", tag) and text in values for name, text in clues) else None
+
+
+def flatten(source: str, read_attributes: Callable = attributes_if_wanted) -> tuple[str, list[tuple]]:
+    """One page as a value of the type `PAGE`."""
+    page = _Page(read_attributes)
+    parts = iter(_MARKUP.split(source))
+    page.add_text(next(parts))
+    for raw_tag, raw_text, tag, rest, text in zip(*[parts] * 5, strict=True):
+        if tag and tag[0] == "/":
             page.end_tag(tag[1:].lower())
         elif tag:
             page.start_tag(tag.lower(), rest)
-        elif plain and page.start_tag(plain.lower(), ""):
-            page.add_text(content)
+        elif raw_tag and raw_tag.lower() in ("title", "textarea") and page.start_tag(raw_tag.lower(), ""):
+            page.add_text(raw_text)
+        if text:
+            page.add_text(text)
     return page.finish()
 
 
 class _Element:
-    __slots__ = ("tag", "attributes", "number", "parent", "start", "end", "last", "texts", "children", "tags", "place")
+    attributes, own_text, children, nth_child, nth_of_type = None, "", 0, 1, 1
 
-    def __init__(self, tag: str, attributes: list, number: int, parent: "_Element | None", start: int):
-        self.tag, self.attributes, self.number, self.parent = tag, attributes, number, parent
-        self.start = self.end = start
-        self.last = number
-        self.texts, self.children, self.tags, self.place = "", 0, {}, (1, 1)
-        if parent:
-            parent.children += 1
-            parent.tags[tag] = parent.tags.get(tag, 0) + 1
-            self.place = (parent.children, parent.tags[tag])
+    def __init__(self, tag: str, number: int, parent: "_Element | None", start: int):
+        self.tag, self.number, self.parent, self.start = tag, number, parent, start
+
+    def as_row(self, text: str) -> tuple:
+        start = self.start + (self.end > self.start and text[self.start] in " \n")
+        parent, siblings = (self.parent.number, self.parent.children) if self.parent else (-1, 1)
+        extent = start + 1, self.end - start, self.number, self.last
+        place = parent, self.nth_child, self.nth_of_type, self.nth_child == siblings
+        return self.tag, self.attributes, " ".join(self.own_text.split()), *extent, *place
 
 
 class _Page:
     """Collects a page's text, with white space collapsed, and the stretch of it that each element covers."""
 
-    def __init__(self):
-        self.elements = [_Element("body", [], 0, None, 0)]
-        self.open = self.elements.copy()
-        self.open_tags = {"body": 1}
+    def __init__(self, read_attributes: Callable):
+        self.read_attributes = read_attributes
+        self.elements = [_Element("body", 0, None, 0)]
+        self.open, self.open_tags, self.of_type = self.elements.copy(), {"body": 1}, {}
         self.pieces, self.size, self.gap = [], 0, ""
+        self.start_tag("body", "")
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = _ENTITY.sub(lambda entity: html.unescape(entity[0]), text)
-        self.open[-1].texts += text
-        if text[:1].isspace():
-            self.gap = self.gap or " "
+        if self.open[-1].attributes is not None:
+            self.open[-1].own_text += text
+        if not self.gap and text[:1].isspace():
+            self.gap = " "
         if words := " ".join(text.split()):
             piece = self.gap + words if self.size else words
             self.pieces.append(piece)
@@ -135,25 +156,20 @@ class _Page:
             self.gap = " " if text[-1].isspace() else ""
 
     def start_tag(self, tag: str, rest: str) -> bool:
-        """Open an element, and tell whether it belongs to the body."""
-        if tag == "body":
-            self.elements[0].attributes = _attributes(rest)
+        """Open an element, and tell whether it lies inside the body."""
         if tag in ("html", "head", "body") or (tag in _IN_HEAD and len(self.elements) == 1):
+            if tag == "body":
+                self.elements[0].attributes = self.read_attributes(tag, rest)
             return False
         if tag in _ENDS:
             self._close(*_ENDS[tag])
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and self.open_tags.get("p"):
             self._close(("p",), _SCOPES)
-            if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
-                self._pop()
-        if tag not in INLINE:
-            self.gap = "\n"
-        element = _Element(tag, _attributes(rest) if rest else [], len(self.elements), self.open[-1], self.size)
-        self.elements.append(element)
-        closes_itself = rest.endswith("/") and (tag in _FOREIGN or any(map(self.open_tags.get, _FOREIGN)))
-        if tag not in _VOID and not closes_itself:
-            self.open.append(element)
-            self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
+        if tag in _HEADINGS and self.open[-1].tag in _HEADINGS:
+            self._pop()
+        self._push(tag).attributes = self.read_attributes(tag, rest)
+        if tag in _VOID or (rest.endswith("/") and any(map(self.open_tags.get, ("svg", "math")))):
+            self._pop()
         return True
 
     def end_tag(self, tag: str) -> None:
@@ -163,10 +179,8 @@ class _Page:
             self._pop()
         elif tag in _TABLE_PARTS:
             self._close((tag,), ("table",))
-        elif tag in _BLOCKS:
-            self._close(_HEADINGS if tag in _HEADINGS else (tag,), _SCOPES)
         else:
-            self._close((tag,), _BLOCKS)
+            self._close(_HEADINGS if tag in _HEADINGS else (tag,), _SCOPES if tag in _BLOCKS else _BLOCKS)
         if tag in ("p", "br"):
             self.gap = "\n"
 
@@ -174,21 +188,26 @@ class _Page:
         while self.open:
             self._pop()
         text = "".join(self.pieces)
-        rows = []
-        for each in self.elements:
-            start = each.start + (each.end > each.start and text[each.start] in " \n")
-            parent, siblings = (each.parent.number, each.parent.children) if each.parent else (-1, 1)
-            position = (each.number, parent, each.last, *each.place, start + 1, each.end - start)
-            rows.append((each.tag, each.attributes, " ".join(each.texts.split()), *position, each.place[0] == siblings))
-        return text, rows
-
-    def _close(self, tags, shields) -> None:
+        return text, [element.as_row(text) for element in self.elements if element.attributes is not None]
+
+    def _close(self, tags: Collection[str], shields: Collection[str]) -> None:
         """End the innermost open element of `tags`, unless one of `shields` is open inside it."""
-        if not any(map(self.open_tags.get, tags)):
-            return
-        nearest = next(each for each in reversed(self.open) if each.tag in tags or each.tag in shields)
-        while nearest.tag in tags and self._pop() is not nearest:
-            pass
+        if any(map(self.open_tags.get, tags)):
+            nearest = next(each for each in reversed(self.open) if each.tag in tags or each.tag in shields)
+            while nearest.tag in tags and self._pop() is not nearest:
+                pass
+
+    def _push(self, tag: str) -> _Element:
+        parent = self.open[-1]
+        element = _Element(tag, len(self.elements), parent, self.size)
+        element.nth_child = parent.children = parent.children + 1
+        element.nth_of_type = self.of_type[parent, tag] = self.of_type.get((parent, tag), 0) + 1
+        self.elements.append(element)
+        self.open.append(element)
+        self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
+        if tag not in INLINE:
+            self.gap = "\n"
+        return element
 
     def _pop(self) -> _Element:
         element = self.open.pop()
@@ -199,15 +218,6 @@ class _Page:
         return element
 
 
-def _attributes(rest: str) -> list[tuple[str, str]]:
-    found = {}
-    for name, *values in _ATTRIBUTE.findall(rest):
-        found.setdefault(name.lower(), _ENTITY.sub(_attribute_entity, "".join(values)))
-    if "class" in found:
-        found["class"] = re.sub(f"[{_SPACE}]", " ", found["class"])
-    return list(found.items())
-
-
 def _attribute_entity(entity: re.Match) -> str:
     """In an attribute only whole entity names count, so `?a=1&copy=2` stays an address."""
     written = entity[0]

@@ -1,144 +1,19 @@
-"""Where a posting page keeps its fields."""
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+"""Reading the raw fields of posting pages."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.common import let, null_if_empty
-from hirelake.pages.elements import parse_page
-from hirelake.pages.selectors import all_texts, attribute_values, first_text
+from hirelake.pages.layouts import NAMED_LAYOUT, Layout
+from hirelake.pages.selectors import all_texts, attribute_values, first_text, parsed_pages
 
 # Shorter texts are teasers or headings, not descriptions.
 MIN_DESCRIPTION_LENGTH = 51
 MIN_SECTION_LENGTH = 201
 SIMILAR_OFFERS_HEADING = "Offres similaires"
 
-
-@dataclass(frozen=True)
-class Layout:
-    """For each field, and for the description, the selectors to try in turn."""
-
-    fields: Mapping[str, Sequence[str]]
-    description: Sequence[str]
-
-
-def _marked(test_id: str, css_class: str, tag: str = "div") -> tuple[str, str]:
-    return f"{tag}[data-testid='{test_id}']", f"{tag}.{css_class}"
-
-
-def _after(label: str, tag: str = "div") -> str:
-    return f"//{tag}[contains(text(), '{label}')]/following-sibling::{tag}"
-
-
-def _in_header(position: str) -> tuple[str, str]:
-    return f".sc-dmqHEX div:{position}", f".wui-text--subtitle:{position}"
-
-
-def _in_info_box(place: int) -> str:
-    return f"//div[contains(@class, 'JobViewInfos')]/div[{place}]"
-
-
-# The board's selectors that name a field outright, by test id, class or label.
-NAMED_LAYOUT = Layout(
-    fields={
-        "title": _marked("job-title", "job-title", "h1"),
-        "company": _marked("job-company-name", "company-name"),
-        "location": (*_marked("job-location", "location"), _after("Lieu")),
-        "contract_type": (*_marked("job-contract-type", "contract-type"), _after("Type de contrat")),
-        "category": (_after("Secteur"), *_marked("job-category", "category")),
-        "experience": (_after("Expérience"), *_marked("job-experience", "experience")),
-        "salary": (*_marked("job-salary", "salary"), _after("Salaire")),
-        "date_text": _marked("job-publication-date", "publication-date"),
-    },
-    description=(
-        *_marked("job-description", "job-description"),
-        "div[class*='Description']",
-        "div[class*='MarkdownText']",
-        "div[class*='job-sections']",
-    ),
-)
-
-# All of the board's selectors, with its generated class names and the positions in its header and info box.
-FULL_LAYOUT = Layout(
-    fields={
-        "title": (
-            *_marked("job-title", "job-title", "h1"),
-            "h1.sc-dmqHEX",
-            "h1.wui-heading--lg",
-            "//h1[contains(@class, 'JobViewTitle')]",
-        ),
-        "company": (
-            "div[data-testid='job-company-name']",
-            "a[data-testid='company-link']",
-            "div.sc-beqWaB a",
-            "div.company-name",
-            "a[href*='/companies/']",
-        ),
-        "location": (
-            *_marked("job-location", "location"),
-            "div[class*='Location']",
-            *_in_header("nth-child(1)"),
-            _after("Lieu"),
-            _after("Lieu", "p"),
-            _in_info_box(1),
-        ),
-        "contract_type": (
-            *_marked("job-contract-type", "contract-type"),
-            "div[class*='ContractType']",
-            *_in_header("nth-child(2)"),
-            _after("Type de contrat"),
-            _after("Type de contrat", "p"),
-            _in_info_box(2),
-        ),
-        "category": (
-            "//div[contains(text(), 'Secteur') or contains(text(), 'Catégorie')]/following-sibling::div",
-            *_marked("job-category", "category"),
-            *_in_header("nth-child(2)"),
-            _in_info_box(2),
-        ),
-        "experience": (
-            _after("Expérience"),
-            *_marked("job-experience", "experience"),
-            *_in_header("nth-child(3)"),
-            _in_info_box(3),
-        ),
-        "salary": (
-            *_marked("job-salary", "salary"),
-            "div[class*='Salary']",
-            *_in_header("last-child"),
-            _after("Salaire"),
-            _after("Rémunération"),
-            _after("Salaire", "p"),
-            _in_info_box(4),
-            *_in_header("nth-child(3)"),
-            _in_info_box(3),
-        ),
-        "date_text": (
-            *_marked("job-publication-date", "publication-date"),
-            ".sc-dmqHEX time",
-            ".wui-text--caption",
-            "//div[contains(text(), 'Publiée')]",
-            "//div[contains(text(), 'Postée')]",
-            "//time",
-        ),
-    },
-    description=(
-        *_marked("job-description", "job-description"),
-        "div[class*='Description']",
-        ".sc-dmqHEX div.MarkdownText",
-        ".wui-text--body div.MarkdownText",
-        "div[class*='MarkdownText']",
-        "div[class*='job-sections']",
-        "div.wui-rich-text",
-    ),
-)
-
-
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """The successful fetches, with their `html` replaced by the parsed `page`."""
-    return pages.where(F.isnotnull("html")).withColumn("page", parse_page("html")).drop("html")
+_SECTIONS = "main section"
+_TIMES = "time"
 
 
 def extract_fields(pages: DataFrame, layout: Layout = NAMED_LAYOUT) -> DataFrame:
@@ -149,16 +24,16 @@ def extract_fields(pages: DataFrame, layout: Layout = NAMED_LAYOUT) -> DataFrame
     """
     fields = {name: first_text(selectors) for name, selectors in layout.fields.items()}
     sections = F.filter(
-        all_texts("main section"),
+        all_texts(_SECTIONS),
         lambda text: (F.length(text) >= MIN_SECTION_LENGTH) & ~text.startswith(SIMILAR_OFFERS_HEADING),
     )
     others = {
         "body_text": F.col("page.text"),
-        "time_attribute": null_if_empty(F.get(attribute_values("time", "datetime"), 0)),
+        "time_attribute": null_if_empty(F.get(attribute_values(_TIMES, "datetime"), 0)),
         "marked_description": F.coalesce(*map(_description_at, layout.description)),
         "section_description": F.get(sections, 0),
     }
-    return parsed_pages(pages).withColumns({**fields, **others}).drop("page")
+    return parsed_pages(pages, [*layout.selectors, _SECTIONS, _TIMES]).withColumns(fields | others).drop("page")
 
 
 def _description_at(selector: str) -> Column:

@@ -4,12 +4,12 @@ The functions read the columns of `extract_fields`. Most return their attempts i
 the name of the place where it looks; `recovered` and `with_origin` pick the first that succeeds.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import capture, contains_any, first_label, let
+from hirelake.functions.common import contains_any, first_label, let, null_if_empty, text_list
 from hirelake.functions.dates import RELATIVE_MARKER, iso_text, relative_instant
 from hirelake.functions.labels import contract_label
 from hirelake.functions.salary import salary_mention, salary_wording
@@ -75,25 +75,25 @@ def description_attempts() -> Attempts:
 def location_attempts() -> Attempts:
     field, url = F.col("location"), F.lower("url")
     is_usable = (F.length(field) > 2) & ~field.rlike(_DIGIT) & ~contains_any(F.lower(field), NOT_A_LOCATION)
+    spellings = list(dict.fromkeys(name for city in CITIES for name in (city, city.replace("-", " "))))
 
     def after_label(label: str) -> Column:
-        passage = capture(F.lower("body_text"), rf"(?U){label}\s*:?\s*([^\n,]+)")
-        return _first_city(passage, lambda text, city: text.contains(city) | text.contains(F.translate(city, "-", " ")))
+        passage = F.regexp_extract(F.lower("body_text"), rf"(?U){label}\s*:?\s*([^\n,]+)", 1)
+        return _first_city_in(passage, spellings)
 
-    segments = F.translate(url, "_", "/")
     title_pieces = F.when(F.col("title").contains("_"), F.split(F.lower("title"), "_"))
     return {
         "field": F.when(is_usable, field),
-        "url": _first_city(segments, lambda text, city: text.contains(F.concat(F.lit("/"), city))),
-        "slug": _first_city(title_slug(url), F.contains),
+        "url": _first_city_in(url, CITIES, after="[_/]"),
+        "slug": _first_city_in(title_slug(url), CITIES),
         "text": F.coalesce(after_label("lieu"), after_label("localisation")),
-        "title": _first_city(title_pieces, F.array_contains),
+        "title": _first_city_among(title_pieces, CITIES),
     }
 
 
 def contract_attempts() -> Attempts:
     field = F.col("contract_type")
-    passage = capture(F.lower("body_text"), r"(?U)type de contrat\s*:?\s*([^\n]+)")
+    passage = F.regexp_extract(F.lower("body_text"), r"(?U)type de contrat\s*:?\s*([^\n]+)", 1)
     return {
         "field": F.when(~contains_any(F.lower(field), NOT_A_CONTRACT), contract_label(field)),
         "text": let(passage, lambda text: F.when(contains_any(text, CONTRACT_WORDS), contract_label(text))),
@@ -120,15 +120,16 @@ def with_repaired_names(fields: DataFrame) -> DataFrame:
     located = fields.withColumns(
         {
             "location": recovered(location_attempts()),
-            "company": F.coalesce("company", unslug(company_slug("url"))),
-            "slug_title": unslug(title_slug("url")),
+            "company": F.coalesce("company", null_if_empty(unslug(company_slug("url")))),
+            "slug_title": null_if_empty(unslug(title_slug("url"))),
         }
     )
     titled = located.withColumn("title", let(F.split(F.coalesce("title", "slug_title"), "_"), _without_codes))
     is_city = F.lower("title").isin(TITLE_CITIES)
+    slug_differs = F.lower("slug_title") != F.lower("title")
     repaired = {
         "location": F.coalesce("location", F.when(is_city, F.col("title"))),
-        "title": F.coalesce(F.when(is_city & (F.lower("slug_title") != F.lower("title")), F.col("slug_title")), "title"),
+        "title": F.when(is_city & slug_differs, F.col("slug_title")).otherwise(F.col("title")),
     }
     return titled.withColumns(repaired).drop("slug_title")
 
@@ -143,10 +144,10 @@ def _without_codes(pieces: Column) -> Column:
     return F.when(F.array_size(kept) > 0, F.array_join(kept, " ")).otherwise(F.get(pieces, 0))
 
 
-def _first_city(subject: Column, names: Callable[[Column, Column], Column]) -> Column:
-    """The first listed city that the subject names, written out."""
+def _first_city_in(text: Column, cities: Sequence[str], after: str = "") -> Column:
+    """The first listed city that occurs in a text, right `after` that pattern."""
+    return _first_city_among(F.regexp_extract_all(text, F.lit(f"{after}(?=({'|'.join(cities)}))"), 1), cities)
 
-    def search(bound: Column) -> Column:
-        return F.when(F.isnotnull(bound), F.get(F.filter(F.lit(CITIES), lambda city: names(bound, city)), 0))
 
-    return unslug(let(subject, search))
+def _first_city_among(names: Column, cities: Sequence[str]) -> Column:
+    return unslug(F.get(F.array_intersect(text_list(cities), names), 0))

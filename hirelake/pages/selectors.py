@@ -1,4 +1,4 @@
-"""CSS and XPath selectors as Spark expressions over a parsed page in the column `page`.
+"""CSS and XPath selectors as Spark expressions over the column `page` that `parsed_pages` adds.
 
 CSS: tags, `.class`, `#id`, `[attribute]` with `=`, `*=`, `^=` or `$=`, `:first-child`, `:last-child`,
 `:nth-child(n)`, `:nth-of-type(n)`, and the combinators space, `>`, `+` and `~`.
@@ -8,63 +8,69 @@ with `@attribute='value'` and `contains(@attribute or text(), 'value')` joined b
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.pages.elements import Clue, parse_page
+
 # How an element `e` must lie relative to an element `found` by the step before.
 _DESCENDANT = "e.number > found.number AND e.number <= found.last"
 _CHILD = "e.parent = found.number"
 _LATER_SIBLING = "e.parent = found.parent AND e.number > found.number"
 _NEXT_SIBLING = "e.parent = found.parent AND e.nth_child = found.nth_child + 1"
-_RELATIONS = {
-    "": _DESCENDANT,
-    ">": _CHILD,
-    "~": _LATER_SIBLING,
-    "+": _NEXT_SIBLING,
-    "//": _DESCENDANT,
-    "/": _CHILD,
-    "/following-sibling::": _LATER_SIBLING,
-}
+_COMBINATORS = {"": _DESCENDANT, ">": _CHILD, "~": _LATER_SIBLING, "+": _NEXT_SIBLING}
+_AXES = {"//": _DESCENDANT, "/": _CHILD, "/following-sibling::": _LATER_SIBLING}
 
 _NAME = r"([\w-]+)"
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
 _BRACKETS = rf"""\[(?:{_QUOTED}|[^]'"])*\]"""
-_CSS_STEP = re.compile(rf"\s*([>+~]?)\s*((?:{_BRACKETS}|[^\s>+~[])+)")
+_CSS_STEP = re.compile(rf"\s*([>+~]?)\s*(?=[^\s>+~])([\w*-]*)((?:{_BRACKETS}|[^\s>+~[])*)")
 _XPATH_STEP = re.compile(rf"(//|/following-sibling::|/)([\w*-]+)(?:\[(\d+)\])?((?:{_BRACKETS})*)")
+_CSS_CLUE = re.compile(r"""(?:(?:[.#]|\[[\w-]+[*^$]?=['"]?)([\w/-]*))?""")
 _COMPARISONS = {"=": "equal_null", "*=": "contains", "^=": "startswith", "$=": "endswith"}
 
-_Rules = Sequence[tuple[str, Callable[..., str]]]
-
-_CSS_RULES: _Rules = (
-    (r"([\w*-]+)", lambda tag: "true" if tag == "*" else f"e.tag = '{tag.lower()}'"),
-    (rf"\.{_NAME}", lambda name: f"contains(concat(' ', e.attributes['class'], ' '), ' {name} ')"),
-    (rf"#{_NAME}", lambda name: f"e.attributes['id'] = '{name}'"),
-    (rf"\[{_NAME}\]", lambda name: f"e.attributes['{name}'] IS NOT NULL"),
-    (
-        rf"\[{_NAME}([*^$]?=)({_QUOTED}|[\w-]+)\]",
-        lambda name, sign, value: f"{_COMPARISONS[sign]}(e.attributes['{name}'], {_literal(value)})",
-    ),
-    (r":nth-child\((\d+)\)", lambda place: f"e.nth_child = {place}"),
-    (r":nth-of-type\((\d+)\)", lambda place: f"e.nth_of_type = {place}"),
-    (r":first-child", lambda: "e.nth_child = 1"),
-    (r":last-child", lambda: "e.last_child"),
-)
-
-_XPATH_RULES: _Rules = (
-    (rf"contains\(text\(\),\s*({_QUOTED})\)", lambda value: f"contains(e.own_text, {_literal(value)})"),
-    (rf"contains\(@{_NAME},\s*({_QUOTED})\)", lambda name, value: f"contains(e.attributes['{name}'], {_literal(value)})"),
-    (rf"@{_NAME}\s*=\s*({_QUOTED})", lambda name, value: f"e.attributes['{name}'] = {_literal(value)}"),
-    (rf"@{_NAME}", lambda name: f"e.attributes['{name}'] IS NOT NULL"),
-    (r"\s+(and|or)\s+", str.upper),
-    (r"\[", lambda: "AND ("),
-    (r"\]", lambda: ")"),
-)
+# Each part of a step, with the SQL that tests an element `e` for it.
+_CSS_TESTS = {
+    rf"\.{_NAME}": lambda name: f"AND contains(concat(' ', e.attributes['class'], ' '), ' {name} ')",
+    rf"#{_NAME}": lambda name: f"AND e.attributes['id'] = '{name}'",
+    rf"\[{_NAME}\]": lambda name: f"AND e.attributes['{name}'] IS NOT NULL",
+    rf"\[{_NAME}([*^$]?=)({_QUOTED}|[\w-]+)\]": lambda name, sign, value: f"AND {_compared(name, sign, value)}",
+    r":nth-child\((\d+)\)": lambda place: f"AND e.nth_child = {place}",
+    r":nth-of-type\((\d+)\)": lambda place: f"AND e.nth_of_type = {place}",
+    r":first-child": lambda: "AND e.nth_child = 1",
+    r":last-child": lambda: "AND e.last_child",
+}
+_XPATH_TESTS = {
+    rf"contains\(text\(\),\s*({_QUOTED})\)": lambda value: f"contains(e.own_text, {_literal(value)})",
+    rf"contains\(@{_NAME},\s*({_QUOTED})\)": lambda name, value: _compared(name, "*=", value),
+    rf"@{_NAME}\s*=\s*({_QUOTED})": lambda name, value: _compared(name, "=", value),
+    rf"@{_NAME}": lambda name: f"e.attributes['{name}'] IS NOT NULL",
+    r"\s+(and|or)\s+": str.upper,
+    r"\[": lambda: "AND (",
+    r"\]": lambda: ")",
+}
 
 _TEXT = "e -> substring(page.text, e.start, e.length)"
 
 
+class _Step(NamedTuple):
+    relation: str
+    test: str
+    clue: Clue
+
+
+def parsed_pages(pages: DataFrame, selectors: Iterable[str]) -> DataFrame:
+    """The successful fetches, with their `html` replaced by a `page` to which these selectors can be applied.
+
+    The page holds only the elements that some step of a selector might match.
+    """
+    clues = {step.clue for selector in selectors for step in _steps(selector)}
+    return pages.where(F.isnotnull("html")).withColumn("page", parse_page("html", sorted(clues))).drop("html")
+
+
 def first_text(selectors: Iterable[str]) -> Column:
     """The first non-empty text, trying the selectors in turn and each in document order; else null."""
     firsts = [f"get({_matching(selector, 'e.length > 0')}, 0)" for selector in selectors]
@@ -83,47 +89,53 @@ def attribute_values(selector: str, name: str) -> Column:
 
 def _matching(selector: str, condition: str) -> str:
     """SQL for the array of the elements that match a selector and meet a further condition."""
-    *steps, (last_relation, last_test) = _steps(selector.strip())
-    matched = None
-    for relation, test in [*steps, (last_relation, f"{last_test} AND {condition}")]:
-        if matched is None:
-            matched = f"filter(page.elements, e -> {test})"
-        else:
-            related = f"filter(page.elements, e -> {test} AND exists(earlier, found -> {relation}))"
-            matched = f"transform(array({matched}), earlier -> if(size(earlier) = 0, earlier, {related}))[0]"
-    return matched
-
-
-def _steps(selector: str) -> list[tuple[str, str]]:
-    """Each step's relation to the step before, and its test of an element."""
-    if not selector.startswith("//"):
-        found = _pieces(selector, _CSS_STEP)
-        return [(_RELATIONS[sign], " AND ".join(_translate(compound, _CSS_RULES))) for sign, compound in found]
-    steps = []
-    for axis, tag, place, predicates in _pieces(selector, _XPATH_STEP):
-        if place and _RELATIONS[axis] == _LATER_SIBLING:
-            raise ValueError(f"A position among following siblings is not supported: {selector!r}")
-        compound = f"{tag}:nth-of-type({place})" if place else tag
-        tests = [" AND ".join(_translate(compound, _CSS_RULES)), *_translate(predicates, _XPATH_RULES)]
-        steps.append((_RELATIONS[axis], " ".join(tests)))
-    return steps
-
-
-def _pieces(selector: str, step: re.Pattern) -> list[tuple[str, ...]]:
-    if not selector or step.sub("", selector):
+    first, *others = _steps(selector)
+    matched = f"filter(page.elements, e -> {first.test})"
+    for step in others:
+        related = f"filter(page.elements, e -> {step.test} AND exists(earlier, found -> {step.relation}))"
+        matched = f"transform(array({matched}), earlier -> if(size(earlier) = 0, earlier, {related}))[0]"
+    return f"filter({matched}, e -> {condition})"
+
+
+def _steps(selector: str) -> list[_Step]:
+    selector = selector.strip()
+    pattern, read_step = (_XPATH_STEP, _xpath_step) if selector.startswith("//") else (_CSS_STEP, _css_step)
+    if not selector or pattern.sub("", selector):
         raise ValueError(f"Unsupported selector: {selector!r}")
-    return step.findall(selector)
+    return [read_step(*parts) for parts in pattern.findall(selector)]
 
 
-def _translate(text: str, rules: _Rules) -> list[str]:
+def _css_step(combinator: str, tag: str, parts: str) -> _Step:
+    tag = tag.lower() or "*"
+    test = f"{_has_tag(tag)} {_to_sql(parts, _CSS_TESTS)}"
+    return _Step(_COMBINATORS[combinator], test, clue=(tag, _CSS_CLUE.match(parts)[1] or ""))
+
+
+def _xpath_step(axis: str, tag: str, place: str, predicates: str) -> _Step:
+    if place and _AXES[axis] == _LATER_SIBLING:
+        raise ValueError("A position among following siblings is not supported.")
+    position = f"AND e.nth_of_type = {place}" if place else ""
+    test = f"{_has_tag(tag.lower())} {position} {_to_sql(predicates, _XPATH_TESTS)}"
+    return _Step(_AXES[axis], test, clue=(tag.lower(), ""))
+
+
+def _to_sql(text: str, tests: Mapping[str, Callable[..., str]]) -> str:
     if not text:
-        return []
-    for pattern, to_sql in rules:
+        return ""
+    for pattern, test in tests.items():
         if match := re.match(pattern, text):
-            return [to_sql(*match.groups()), *_translate(text[match.end() :], rules)]
+            return f"{test(*match.groups())} {_to_sql(text[match.end() :], tests)}"
     raise ValueError(f"Unsupported part of a selector: {text!r}")
 
 
+def _has_tag(tag: str) -> str:
+    return "true" if tag == "*" else f"e.tag = '{tag}'"
+
+
+def _compared(attribute: str, sign: str, value: str) -> str:
+    return f"{_COMPARISONS[sign]}(e.attributes['{attribute}'], {_literal(value)})"
+
+
 def _literal(value: str) -> str:
     bare = value[1:-1] if value[0] in "'\"" else value
     return "'" + bare.replace("\\", "\\\\").replace("'", "\\'") + "'"

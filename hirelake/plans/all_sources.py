@@ -4,13 +4,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.lake import Lake
 from hirelake.parallel import run_together
 from hirelake.plans.api.etl import PERIOD_END, run_api_etl
-from hirelake.plans.warehouse.tables import Warehouse, warehouse_tables
+from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.plans.web.etl import SOURCE_FOLDERS, Outputs, run_web_etl
 from hirelake.sources.tables import read_table
 
@@ -18,13 +19,21 @@ log = logging.getLogger(__name__)
 
 SOURCES = ("api", *SOURCE_FOLDERS)
 DEFAULT_RANGE = timedelta(days=7)
-OUTCOME = "source string, status string, records_read bigint, records_rejected bigint, records_loaded bigint"
+
+
+class Outcome(NamedTuple):
+    """How the load of one source went."""
+
+    source: str
+    status: str
+    records_read: int = 0
+    records_rejected: int = 0
+    records_loaded: int = 0
 
 
 def run_all_sources(
     files: DataFrame,
     skill_terms: DataFrame,
-    lake: Lake,
     warehouse: Warehouse,
     run_day: date,
     sources: Sequence[str] = SOURCES,
@@ -35,10 +44,11 @@ def run_all_sources(
 
     The dates apply to the API's files, and default to the week up to `run_day`.
     """
-    if unknown := set(sources) - set(SOURCES):
-        raise ValueError(f"Unknown sources: {', '.join(sorted(unknown))}")
+    if not sources or set(sources) - set(SOURCES):
+        raise ValueError(f"Choose the sources from {', '.join(SOURCES)}.")
+    lake = warehouse.lake
 
-    def load(source: str) -> tuple:
+    def load(source: str) -> Outcome:
         try:
             if source == "api":
                 counts = run_api_etl(files, lake, start or run_day - DEFAULT_RANGE, end or run_day)
@@ -46,19 +56,19 @@ def run_all_sources(
                 counts = run_web_etl(files, skill_terms, lake, source, f"{run_day:%Y%m%d}", Outputs(warehouse))
         except Exception:
             log.exception("The load of %s failed", source)
-            return source, "failed", 0, 0, 0
-        return source, "ok" if counts.read else "empty", counts.read, counts.rejected, counts.loaded
+            return Outcome(source, "failed")
+        return Outcome(source, "ok" if counts.read else "empty", counts.read, counts.rejected, counts.loaded)
 
-    def load_in_turn(lane: Sequence[str]) -> list[tuple]:
+    def load_in_turn(lane: Sequence[str]) -> list[Outcome]:
         return [load(source) for source in lane if source in sources]
 
     # The scraped sources write to the same tables and so take turns; the API has a table of its own.
     lanes = run_together(lake.spark, *(partial(load_in_turn, lane) for lane in (["api"], list(SOURCE_FOLDERS))))
-    return lake.spark.createDataFrame([outcome for lane in lanes for outcome in lane], OUTCOME)
+    return lake.spark.createDataFrame(pa.Table.from_pylist([outcome._asdict() for lane in lanes for outcome in lane]))
 
 
 def all_sources_etl_run(spark: SparkSession, data_dir: str, run_day: date = PERIOD_END) -> DataFrame:
     """Load the API's last week and all scraped files, and report the counts per source."""
-    lake = Lake.fresh(spark)
+    warehouse = Warehouse.fresh(spark, data_dir)
     files, skill_terms = read_table(spark, data_dir, "lake_files"), read_table(spark, data_dir, "skill_terms")
-    return run_all_sources(files, skill_terms, lake, Warehouse(lake, *warehouse_tables(spark, data_dir)), run_day)
+    return run_all_sources(files, skill_terms, warehouse, run_day)

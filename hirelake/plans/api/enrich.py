@@ -12,7 +12,7 @@ from hirelake.functions.common import ColumnOrName
 from hirelake.functions.dates import written_day
 from hirelake.functions.keywords import KEYWORD_FLAGS, TECHNOLOGY_KEYWORDS, find_keywords
 from hirelake.functions.labels import contract_category, experience_level
-from hirelake.functions.salary import salary_columns
+from hirelake.functions.salary import salary_columns, yearly_pay
 from hirelake.functions.text import strip_markup
 from hirelake.sources.tables import spread_table
 
@@ -35,10 +35,17 @@ def with_clean_fields(offers: DataFrame) -> DataFrame:
 
 
 def with_salary(offers: DataFrame) -> DataFrame:
+    """Add the four columns that are read from the salary text."""
     return offers.withColumns(salary_columns("salaire"))
 
 
+def with_yearly_pay(offers: DataFrame) -> DataFrame:
+    """Add the salary columns, and `pay` in euros per year, by which offers can be compared."""
+    return with_salary(offers).withColumn("pay", yearly_pay(*map(F.col, SALARY_COLUMNS)))
+
+
 def with_classes(offers: DataFrame) -> DataFrame:
+    """Add the standard contract category and the experience level."""
     return offers.withColumns(
         {"contract_type_std": contract_category("type_contrat"), "experience_level": experience_level("description")}
     )

@@ -12,9 +12,10 @@ from hirelake.functions.dates import utc_midnight
 from hirelake.lake import Lake
 from hirelake.parallel import run_together
 from hirelake.plans.api.enrich import DATE_COLUMNS, enrich_offers
-from hirelake.plans.counts import LoadCounts, is_rejected, stage_records
+from hirelake.plans.staging import LoadCounts, is_rejected, stage_records
 from hirelake.schemas import API_SOURCE
-from hirelake.sinks.files import quarantine, read_records, write_records
+from hirelake.sinks.files import read_records, write_records
+from hirelake.sinks.quarantine import quarantine
 from hirelake.sinks.table import Table
 from hirelake.sources.api_files import choose_api_files, open_api_files, read_offers, unreadable_api_files
 from hirelake.sources.tables import read_table
@@ -32,6 +33,8 @@ API_JOBS = """
     date_actualisation timestamp, keyword_count int, has_python int, has_java int, has_javascript int,
     has_sql int, has_aws int, has_machine_learning int, etl_timestamp timestamp, source string
 """
+
+# The widths of the table's text columns.
 API_JOB_LIMITS = {"id": 100, "intitule": 255, "entreprise_clean": 255, "lieu_travail": 255, "type_contrat": 50}
 
 EXPORT = """
@@ -43,10 +46,12 @@ EXPORT = """
 
 
 def api_jobs_table(lake: Lake) -> Table:
+    """The warehouse's table of enriched offers."""
     return Table(lake.spark, lake.warehouse("api_jobs"), API_JOBS, key=["id"])
 
 
 def export_folder(lake: Lake, start: date) -> str:
+    """Where the CSV of a range that begins on `start` is delivered."""
     return lake.exports(f"api_offers_{start:%Y%m%d}")
 
 
@@ -65,31 +70,41 @@ def as_api_jobs(enriched: DataFrame) -> DataFrame:
 def run_api_etl(
     files: DataFrame, lake: Lake, start: date, end: date, *, warehouse: bool = True, csv: bool = False
 ) -> LoadCounts:
-    """Enrich the offers of the files dated `start` to `end`, and deliver them to the chosen outputs.
+    """Enrich the offers of the files dated `start` to `end`, and deliver them to the chosen outputs."""
+    csv_folder = export_folder(lake, start) if csv else None
+    opened = open_api_files(files, start, end)
+    return load_api_files(opened, lake, _label(start, end), warehouse=warehouse, csv_folder=csv_folder)
+
+
+def load_api_files(
+    files: DataFrame, lake: Lake, batch: str, *, warehouse: bool = True, csv_folder: str | None = None
+) -> LoadCounts:
+    """Enrich the offers of all these files once, and deliver them to the chosen outputs.
 
-    In the warehouse, an offer replaces the stored one with its id, so ranges may overlap and a run
+    In the warehouse, an offer replaces the stored one with its id, so batches may overlap and a run
     may be repeated. Offers too long for its columns go to the quarantine; the CSV takes them all.
     """
-    opened = open_api_files(files, start, end)
-    checked = enrich_offers(read_offers(opened)).withColumn("lieu_travail", F.col("lieu"))
-    limits = API_JOB_LIMITS if warehouse else {}
+    enriched = enrich_offers(read_offers(files)).withColumn("lieu_travail", F.col("lieu"))
+    checked = enriched.withColumn("reasons", length_breaches(API_JOB_LIMITS if warehouse else {}))
     (offers, counts), _ = run_together(
         lake.spark,
-        lambda: stage_records(checked.withColumn("reasons", length_breaches(limits))),
-        lambda: _quarantine_files(opened, lake, start, end),
+        lambda: stage_records(checked),
+        lambda: quarantine(unreadable_api_files(files), lake, "api_files", batch),
     )
-    outputs = []
+    steps = []
     if warehouse:
-        outputs.append(lambda: api_jobs_table(lake).merge(as_api_jobs(offers.where(~is_rejected()))))
-        outputs.append(lambda: quarantine(offers.where(is_rejected()), lake, f"api_offers/{_label(start, end)}"))
-    if csv:
-        outputs.append(lambda: write_records(offers.to(StructType.fromDDL(EXPORT)), export_folder(lake, start), "csv"))
-    run_together(lake.spark, *outputs)
-    log.info("API offers %s to %s: %d read, %d rejected, %d loaded", start, end, counts.read, counts.rejected, counts.loaded)
+        steps.append(lambda: api_jobs_table(lake).merge(as_api_jobs(offers.where(~is_rejected()))))
+        steps.append(lambda: quarantine(offers.where(is_rejected()), lake, "api_offers", batch))
+    if csv_folder:
+        steps.append(lambda: write_records(offers.to(StructType.fromDDL(EXPORT)), csv_folder, "csv"))
+    run_together(lake.spark, *steps)
+    log.info("API batch %s: %s", batch, counts)
     return counts
 
 
-def api_file_selection(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+def api_file_selection(
+    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
     """The raw API files that a load of the period would read, each file name once."""
     return choose_api_files(read_table(spark, data_dir, "lake_files"), start, end)
 
@@ -97,7 +112,7 @@ def api_file_selection(spark: SparkSession, data_dir: str, start: date = PERIOD_
 def api_files_read(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
     """The period's raw API files as flat offers, the first occurrence of each id."""
     opened = open_api_files(read_table(spark, data_dir, "lake_files"), start, end)
-    _quarantine_files(opened, Lake.fresh(spark), start, end)
+    quarantine(unreadable_api_files(opened), Lake.fresh(spark), "api_files", _label(start, end))
     return read_offers(opened)
 
 
@@ -108,16 +123,14 @@ def api_etl_load(spark: SparkSession, data_dir: str, start: date = PERIOD_START,
     return api_jobs_table(lake).read()
 
 
-def api_etl_csv_export(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+def api_etl_csv_export(
+    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
     """Export the period's enriched offers as CSV without touching the warehouse, and read them back."""
     lake = Lake.fresh(spark)
     run_api_etl(read_table(spark, data_dir, "lake_files"), lake, start, end, warehouse=False, csv=True)
     return read_records(spark, export_folder(lake, start), StructType.fromDDL(EXPORT), "csv")
 
 
-def _quarantine_files(opened: DataFrame, lake: Lake, start: date, end: date) -> None:
-    quarantine(unreadable_api_files(opened), lake, f"api_files/{_label(start, end)}")
-
-
 def _label(start: date, end: date) -> str:
-    return f"range={start:%Y%m%d}-{end:%Y%m%d}"
+    return f"{start:%Y%m%d}-{end:%Y%m%d}"

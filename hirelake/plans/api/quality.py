@@ -10,8 +10,9 @@ from hirelake.functions.common import is_filled, percent
 from hirelake.functions.keywords import KEYWORD_FLAGS
 from hirelake.functions.text import shorten
 from hirelake.operators.ranking import tally_sections, top_per_group
-from hirelake.plans.api.enrich import enrich_offers, flat_sightings
+from hirelake.plans.api.enrich import DATE_COLUMNS, TEXT_FIELDS, enrich_offers, flat_sightings
 from hirelake.plans.api.etl import API_JOBS, as_api_jobs
+from hirelake.schemas import UNSPECIFIED
 from hirelake.sources.tables import first_offers, read_table
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def extract_profile(sightings: DataFrame, top: int = 10) -> DataFrame:
     offers = first_offers(flat_sightings(sightings), "type_contrat_libelle", "lieu", "competences")
     sections = {
         "contract": F.array("type_contrat_libelle"),
-        "place": F.array(F.coalesce("lieu", F.lit("Non spécifié"))),
+        "place": F.array(F.coalesce("lieu", F.lit(UNSPECIFIED))),
         "competence": F.col("competences.libelle"),
     }
     total = sightings.where(is_filled("id")).agg(F.count_distinct("id")).scalar()
@@ -68,13 +69,14 @@ def sample_offers(sightings: DataFrame, size: int = 1000, seed: int = 42) -> Dat
     ids = sightings.where(is_filled("id")).select("id").distinct()
     drawn = ids.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(size)
     offers = first_offers(sightings.join(drawn, "id", "left_semi"), "intitule", "entreprise", "description")
-    return offers.withColumns({"entreprise": shorten("entreprise.nom", 100), "description": shorten("description", 150)})
+    shortened = {"entreprise": shorten("entreprise.nom", 100), "description": shorten("description", 150)}
+    return offers.withColumns(shortened)
 
 
 def api_transform_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract, experience and technology shares and salary coverage of the enriched offers."""
-    fields = ("intitule", "description", "lieu", "entreprise", "type_contrat", "salaire")
-    offers = first_offers(flat_sightings(read_table(spark, data_dir, "api_offers")), *fields, "date_creation", "date_actualisation")
+    sightings = flat_sightings(read_table(spark, data_dir, "api_offers"))
+    offers = first_offers(sightings, *TEXT_FIELDS, *DATE_COLUMNS, "type_contrat", "salaire")
     return quality_report(as_api_jobs(enrich_offers(offers)))
 
 

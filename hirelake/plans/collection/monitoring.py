@@ -3,19 +3,19 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.common import is_filled, or_default
 from hirelake.functions.dates import utc_month
 from hirelake.functions.text import fingerprint, is_blank, underscored
 from hirelake.functions.urls import last_segment
-from hirelake.operators.balance import union_all
+from hirelake.operators.frames import union_all
 from hirelake.operators.ordered import group_total, measure_groups, previous, running_total
 from hirelake.plans.api.etl import PERIOD_END, PERIOD_START
 from hirelake.schemas import PLACEHOLDERS
 from hirelake.sources.files import API_FOLDER, LOCAL, REMOTE
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, spread_table
 from hirelake.storage import pin
 
 # The raw fields whose completeness is measured, and where their text lies.
@@ -83,21 +83,21 @@ def completeness(
 ) -> DataFrame:
     """Per month and field, how many values are null, blank, a placeholder or filled, and how many differ."""
 
-    def classified(name: str, source: str):
-        kind = F.when(F.isnull(source), "null").when(is_blank(source), "blank")
-        if name in placeholders:
-            kind = kind.when(F.col(source) == placeholders[name], "placeholder")
-        return F.struct(F.lit(name).alias("field"), kind.otherwise("filled").alias("kind"), F.col(source).alias("value"))
+    def compact(source: str) -> Column:
+        # Long texts travel as hashes, and blank ones as the empty text.
+        return F.when(is_blank(source), "").otherwise(fingerprint(source))
 
-    # Long texts travel as hashes. Blank ones are emptied first, so that they are still recognised.
-    values = [F.when(is_blank(source), "").otherwise(fingerprint(source)).alias(name) for name, source in fields.items()]
-    once = rows.select(row_id, utc_month(seen_at).alias("month"), *values).distinct()
-    cells = once.select("month", F.inline(F.array(*(classified(name, name) for name in fields))))
-    per_value = cells.groupBy("month", "field", "kind", "value").count()
-
-    def rows_of(kind: str):
+    def rows_of(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0))
 
+    values = (compact(source).alias(name) for name, source in fields.items())
+    once = rows.select(row_id, utc_month(seen_at).alias("month"), *values).distinct()
+    counts = once.unpivot("month", list(fields), "field", "value").groupBy("month", "field", "value").count()
+
+    kind = F.when(F.isnull("value"), "null").when(F.col("value") == "", "blank")
+    for name, placeholder in placeholders.items():
+        kind = kind.when((F.col("field") == name) & (F.col("value") == placeholder), "placeholder")
+    per_value = counts.withColumn("kind", kind.otherwise("filled"))
     return per_value.groupBy("month", "field").agg(
         *(rows_of(kind).alias(f"n_{kind}") for kind in ("null", "blank", "placeholder", "filled")),
         F.count_if(F.col("kind") == "filled").alias("n_distinct"),
@@ -105,7 +105,9 @@ def completeness(
     )
 
 
-def collection_calendar(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
+def collection_calendar(
+    spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
     """For each configured search and day, whether it was collected and in which store."""
     requests, files = read_table(spark, data_dir, "search_requests"), read_table(spark, data_dir, "lake_files")
     return collected_days(requests, files, start, end)
@@ -123,6 +125,6 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         "web_postings": ("record_id", "collected_at", RECORD_FIELDS, PLACEHOLDERS),
     }
     return union_all(
-        completeness(read_table(spark, data_dir, name), *how).select(F.lit(name).alias("table_name"), "*")
+        completeness(spread_table(spark, data_dir, name), *how).select(F.lit(name).alias("table_name"), "*")
         for name, how in measured.items()
     )

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from hirelake.functions.common import empty_if_null, or_default
 from hirelake.functions.dates import file_stamp
 from hirelake.lake import Lake, batch_stamp
-from hirelake.operators.ranking import leading_rows
+from hirelake.operators.ranking import leading_rows, ranked_list
+from hirelake.plans.api.etl import api_jobs_table, load_api_files
 from hirelake.plans.collection.search import search_offers
-from hirelake.sinks.files import deliver
+from hirelake.plans.staging import LoadCounts
+from hirelake.sinks.files import current_folder, deliver
+from hirelake.sources.files import API_FOLDER, read_landed
 from hirelake.sources.tables import current_offers, read_table
 
 log = logging.getLogger(__name__)
@@ -53,7 +56,6 @@ def result_pages(sightings: DataFrame, requests: DataFrame, page_limit: int | No
 
     results = search_offers(offers, requests).select("request_id", "keywords", "id", (pages * PAGE_SIZE).alias("reach"))
     paged = leading_rows(results, ["request_id"], ["id"], most_pages * PAGE_SIZE).where("rank <= reach")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "offer")))["offer"]
     envelopes = (
         paged.join(offers.select("id", _service_form().alias("offer")), "id")
         .groupBy(
@@ -63,7 +65,7 @@ def result_pages(sightings: DataFrame, requests: DataFrame, page_limit: int | No
             F.col("group_size").alias("total_matches"),
             (F.col("group_size") > F.col("reach")).alias("truncated"),
         )
-        .agg((F.min("rank") - 1).alias("range_start"), in_order.alias("resultats"))
+        .agg((F.min("rank") - 1).alias("range_start"), ranked_list("rank", "offer").alias("resultats"))
     )
     range_end = F.col("range_start") + F.array_size("resultats") - 1
     keywords = F.translate(or_default("keywords", "all"), " /", "__")
@@ -84,11 +86,19 @@ def collect_searches(
     seen = Observation()
     offers = F.zeroifnull(F.sum(F.array_size("resultats"))).alias("offers")
     pages = result_pages(sightings, requests, page_limit).observe(seen, F.count("*").alias("pages"), offers)
-    landed = deliver(pages, lake.raw(f"api_pages/{batch}"))
+    landed = deliver(pages, _pages_folder(lake, batch))
     log.info("Collected %(offers)d offers on %(pages)d pages", seen.get)
     return landed
 
 
+def load_collected_pages(lake: Lake, batch: str) -> LoadCounts:
+    """Load the offers on the pages that one collection landed into the warehouse."""
+    folder = current_folder(lake.spark, _pages_folder(lake, batch))
+    if folder is None:
+        raise FileNotFoundError(f"No collection has landed pages as batch {batch}.")
+    return load_api_files(read_landed(lake.spark, folder, API_FOLDER), lake, batch)
+
+
 def api_search_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every configured search, land its result pages, and list the offer ids on each page."""
     sightings, requests = read_table(spark, data_dir, "api_offers"), read_table(spark, data_dir, "search_requests")
@@ -97,6 +107,19 @@ def api_search_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("request_id", "page_no", "range_start", ids, "total_matches", "truncated")
 
 
+def api_collect_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every configured search, land its pages, load them, and return the table of enriched offers."""
+    sightings, requests = read_table(spark, data_dir, "api_offers"), read_table(spark, data_dir, "search_requests")
+    lake, batch = Lake.fresh(spark), batch_stamp()
+    collect_searches(sightings, requests, lake, batch)
+    load_collected_pages(lake, batch)
+    return api_jobs_table(lake).read()
+
+
+def _pages_folder(lake: Lake, batch: str) -> str:
+    return lake.raw(f"api_pages/{batch}")
+
+
 def _service_form() -> Column:
     members = (F.col(column).alias(member) for member, column in OFFER_MEMBERS.items())
     return F.struct(*members, F.col("origine_offre").cast("struct<urlOrigine: string>").alias("origineOffre"))

@@ -12,6 +12,9 @@ from hirelake.functions.places import distance_km, town, valid_coordinates
 from hirelake.functions.text import name_key
 from hirelake.operators.balance import broadcast_if_small
 from hirelake.operators.dictionary import with_phrases
+from hirelake.operators.frames import unnest
+from hirelake.operators.ranking import leading_rows
+from hirelake.schemas import UNSPECIFIED
 from hirelake.sources.tables import current_offers, read_table
 
 SEARCHED_COLUMNS = ("intitule", "description", "lieu_travail")
@@ -21,9 +24,7 @@ def keyword_hits(offers: DataFrame, requests: DataFrame) -> DataFrame:
     """Each offer with each request whose keywords, if any, are in its title or description, ignoring case."""
     asked = requests.withColumn("phrase", F.lower(empty_if_null("keywords")))
     found = with_phrases(offers, ["intitule", "description"], asked.select("phrase"))
-    # A plain explode would make Spark search each offer a second time, to filter out empty lists.
-    hits = found.withColumn("phrase", F.explode_outer("phrases"))
-    return hits.join(broadcast_if_small(asked), "phrase").drop("phrase", "phrases")
+    return unnest(found, "phrases", "phrase").join(broadcast_if_small(asked), "phrase").drop("phrase")
 
 
 def is_in_town() -> Column:
@@ -49,13 +50,33 @@ def search_offers(offers: DataFrame, requests: DataFrame) -> DataFrame:
     return keyword_hits(offers, requests).where(is_near)
 
 
+def first_results(sightings: DataFrame, requests: DataFrame, shown: int = 5) -> DataFrame:
+    """The first few results of each request by offer id, with the number of all its results."""
+    details = "entreprise", "type_contrat", "date_creation", "origine_offre"
+    offers = current_offers(sightings, *SEARCHED_COLUMNS, *details)
+    results = search_offers(offers, requests).select(
+        "request_id",
+        "id",
+        "intitule",
+        F.coalesce("entreprise.nom", F.lit(UNSPECIFIED)).alias("entreprise"),
+        F.coalesce("lieu_travail.libelle", F.lit(UNSPECIFIED)).alias("lieu"),
+        "type_contrat",
+        "date_creation",
+        "origine_offre.url_origine",
+    )
+    leading = leading_rows(results, ["request_id"], ["id"], shown)
+    numbers = F.col("rank").alias("result_no"), F.col("group_size").alias("total_matches")
+    return leading.select("request_id", *numbers, *results.drop("request_id").columns)
+
+
 def demand_by_sector(offers: DataFrame, requests: DataFrame) -> DataFrame:
     """Per sector: the offers that any of its keywords find, those that no other sector finds, and their employers."""
     with_sector = requests.where(F.isnotnull("sector"))
     hits = keyword_hits(offers, with_sector.where(is_filled("keywords")))
-    per_offer = hits.groupBy("id", name_key("entreprise.nom").alias("employer")).agg(F.collect_set("sector").alias("sectors"))
     demand = (
-        per_offer.withColumn("sector", F.explode("sectors"))
+        hits.groupBy("id", name_key("entreprise.nom").alias("employer"))
+        .agg(F.collect_set("sector").alias("sectors"))
+        .withColumn("sector", F.explode("sectors"))
         .groupBy("sector")
         .agg(
             F.count("*").alias("offers"),
@@ -81,6 +102,11 @@ def offer_radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.where(F.col("distance_km") <= F.col("distance")).select("request_id", "id", "distance_km")
 
 
+def search_result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five results of each configured search, to see whether it finds what it is meant to."""
+    return first_results(read_table(spark, data_dir, "api_offers"), read_table(spark, data_dir, "search_requests"))
+
+
 def sector_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current offers and their employers counted by sector, a sector being a set of search keywords."""
     offers = current_offers(read_table(spark, data_dir, "api_offers"), "intitule", "description", "entreprise")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.documents import parse_array, parse_object
 from hirelake.lake import Lake
-from hirelake.sinks.files import quarantine
+from hirelake.sinks.quarantine import quarantine
 from hirelake.sources.files import AGENCY_FOLDER, API_FOLDER, WEB_FOLDER
 from hirelake.sources.tables import read_table
 from hirelake.storage import pin
@@ -36,7 +36,8 @@ def audit_files(files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     counted = parsed.withColumn("records", F.when(is_api, F.array_size("root.resultats")).otherwise(postings))
-    return counted.withColumns({"size_bytes": F.octet_length("content").cast("bigint"), "status": status}).drop("root", "listed")
+    size = F.octet_length("content").cast("bigint")
+    return counted.withColumns({"size_bytes": size, "status": status}).drop("root", "listed")
 
 
 def run_file_audit(files: DataFrame, lake: Lake) -> DataFrame:

@@ -59,11 +59,10 @@ def group_vacancies(sightings: DataFrame) -> DataFrame:
     led = pin(led.withColumn("node", F.coalesce("link_leader", "wording_leader", "id")))
 
     components = connected_components(led.select("link_leader", "wording_leader").toDF("a", "b"))
-    nodes = led.groupBy("node").count().join(components, "node", "left")
-    nodes = nodes.withColumn("vacancy_id", F.coalesce("component", "node"))
-    sizes = nodes.groupBy("vacancy_id").agg(F.sum("count").alias("vacancy_size"))
-    vacancies = salted_join(led, nodes.join(sizes, "vacancy_id"), ["node"], salt_by="id")
-    return vacancies.select("id", "vacancy_id", "vacancy_size")
+    placed = salted_join(led, components, ["node"], salt_by="id", how="left")
+    members = placed.select("id", F.coalesce("component", "node").alias("vacancy_id"))
+    sizes = members.groupBy("vacancy_id").agg(F.count("*").alias("vacancy_size"))
+    return salted_join(members, sizes, ["vacancy_id"], salt_by="id").select("id", "vacancy_id", "vacancy_size")
 
 
 def cross_source_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from hirelake.functions.common import is_filled, labels_that_apply, or_no_items
 from hirelake.functions.dates import utc_date
 from hirelake.functions.labels import contract_category
 from hirelake.functions.text import fingerprint, name_key
-from hirelake.operators.balance import union_all
+from hirelake.operators.frames import union_all
 from hirelake.operators.intervals import stock_changes
 from hirelake.operators.ordered import (
     following,
@@ -17,7 +17,7 @@ from hirelake.operators.ordered import (
     split_heavy_groups,
     with_measures,
 )
-from hirelake.operators.ranking import top_per_group
+from hirelake.operators.ranking import ranked_list, top_per_group
 from hirelake.sources.tables import current_offers, read_table
 from hirelake.storage import pin
 
@@ -73,7 +73,7 @@ def employer_profiles(sightings: DataFrame, titles: int = 3) -> DataFrame:
     top_titles = (
         top_per_group(title_counts, ["employer"], [F.desc("count"), "intitule"], titles)
         .groupBy("employer")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "intitule")))["intitule"].alias("top_titles"))
+        .agg(ranked_list("rank", "intitule").alias("top_titles"))
     )
     profiles = totals.join(peaks, "employer").join(top_titles, "employer", "left")
     return profiles.withColumn("top_titles", or_no_items("top_titles"))

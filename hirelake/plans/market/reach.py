@@ -32,9 +32,15 @@ def market_reach(sightings: DataFrame) -> DataFrame:
 
 def frequent_competences(sightings: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The competences whose estimated share of all mentions reaches `min_share`, by a frequent-items sketch."""
-    labels = current_offers(sightings, "competences").select(F.explode(F.array_compact("competences.libelle")).alias("label"))
-    sketches = labels.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group").agg(
-        F.expr(f"approx_top_k_accumulate(label, {_TRACKED_LABELS})").alias("sketch"), F.count("*").alias("mentions")
+    offers = current_offers(sightings, "competences")
+    labels = offers.select(F.explode(F.array_compact("competences.libelle")).alias("label"))
+    sketches = (
+        labels.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(label, {_TRACKED_LABELS})").alias("sketch"),
+            F.count("*").alias("mentions"),
+        )
     )
     most_labels = min(int(2 / min_share), _TRACKED_LABELS)
     # Grouped, the merge yields no row where there is no sketch; a global one would fail.

@@ -9,13 +9,14 @@ from hirelake.functions.common import null_if_empty, percent
 from hirelake.functions.dates import utc_month
 from hirelake.functions.places import place
 from hirelake.lake import Lake
-from hirelake.operators.balance import union_all
+from hirelake.operators.frames import union_all
 from hirelake.operators.ranking import commonest, tally, tally_sections
-from hirelake.plans.warehouse.tables import Warehouse, named_links, sound_links, warehouse_tables
+from hirelake.plans.warehouse.links import named_links, sound_links
+from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.sinks.files import publish_report
 from hirelake.sources.files import LOCAL, REMOTE
 from hirelake.sources.snapshots import newest_snapshot
-from hirelake.sources.tables import read_table
+from hirelake.sources.tables import read_table, warehouse_tables
 from hirelake.storage import pin
 
 TOP_PLACES = 15
@@ -86,9 +87,9 @@ def key_figures(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame) -> Da
     Only the counts per company and per skill are multiplied by the cube, not the jobs and links.
     """
     dimensions = ["month", "source", "contract_type"]
-    described = jobs.withColumns({"job_id": F.col("id"), "month": utc_month("scraped_at")})
-    by_company = described.groupBy(*dimensions, null_if_empty("company").alias("company")).agg(F.count("*").alias("jobs"))
-    links = named_links(skills, job_skills).join(described, "job_id")
+    described = jobs.withColumns({"month": utc_month("scraped_at"), "company": null_if_empty("company")})
+    by_company = described.groupBy(*dimensions, "company").agg(F.count("*").alias("jobs"))
+    links = named_links(skills, job_skills).join(described.withColumnRenamed("id", "job_id"), "job_id")
     by_skill = links.groupBy(*dimensions, "skill_id").agg(F.count("*").alias("links"))
 
     # Each bit of `rolled_up` blanks one dimension, the highest bit the first.
@@ -115,8 +116,8 @@ def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market report for an empty warehouse, which falls back on the newest processed snapshot."""
-    lake = Lake.fresh(spark)
-    return publish_best_available_report(Warehouse(lake).read(), lambda: read_table(spark, data_dir, "lake_files"), lake)
+    lake, files = Lake.fresh(spark), read_table(spark, data_dir, "lake_files")
+    return publish_best_available_report(Warehouse(lake).read(), lambda: files, lake)
 
 
 def market_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:

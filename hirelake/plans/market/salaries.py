@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.keywords import find_keywords
 from hirelake.functions.places import department
-from hirelake.functions.salary import yearly_pay
 from hirelake.functions.text import strip_markup
 from hirelake.operators.quantiles import describe_groups
-from hirelake.plans.api.enrich import CLASS_COLUMNS, flat_sightings, with_classes, with_salary
+from hirelake.plans.api.enrich import CLASS_COLUMNS, flat_sightings, with_classes, with_salary, with_yearly_pay
 from hirelake.sources.tables import current_offers, read_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -21,7 +20,7 @@ RANK_ERROR = 0.001
 def pay_benchmarks(sightings: DataFrame) -> DataFrame:
     """The mean and the exact quartiles of yearly pay per contract category and experience level."""
     offers = with_classes(current_offers(sightings, "type_contrat", "description", "salaire"))
-    described = describe_groups(offers.withColumn("pay", yearly_pay("salaire")), CLASS_COLUMNS, "pay", QUARTILES)
+    described = describe_groups(with_yearly_pay(offers), CLASS_COLUMNS, "pay", QUARTILES)
     return described.withColumnsRenamed({"rows": "offers", "values": "paid_offers", "mean": "mean_pay"})
 
 
@@ -37,7 +36,7 @@ def pay_by_keyword(sightings: DataFrame) -> DataFrame:
 def pay_range_by_department(sightings: DataFrame) -> DataFrame:
     """Low, middle and high yearly pay per department, from quantile sketches of bounded size."""
     offers = current_offers(flat_sightings(sightings), "lieu", "salaire")
-    pays = offers.select(department("lieu").alias("department"), yearly_pay("salaire").alias("pay"))
+    pays = with_yearly_pay(offers).withColumn("department", department("lieu"))
     estimates = F.percentile_approx("pay", list(PAY_RANGE.values()), int(1 / RANK_ERROR))
     sketched = pays.groupBy("department").agg(F.count("pay").alias("paid_offers"), estimates.alias("estimates"))
     named = (F.get("estimates", index).alias(name) for index, name in enumerate(PAY_RANGE))

@@ -7,7 +7,8 @@ from hirelake.functions.dates import utc_month
 from hirelake.functions.places import place
 from hirelake.operators.ranking import commonest, tally
 from hirelake.plans.market.report import TOP_PLACES, TOP_SKILLS
-from hirelake.plans.warehouse.tables import named_links, warehouse_tables
+from hirelake.plans.warehouse.links import named_links
+from hirelake.sources.tables import warehouse_tables
 from hirelake.storage import pin
 
 

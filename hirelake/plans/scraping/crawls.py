@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import DAY_MICROS
-from hirelake.functions.urls import absolute_link
-from hirelake.operators.picks import last_per_key
-from hirelake.pages.fields import parsed_pages
-from hirelake.pages.selectors import all_texts, attribute_values
+from hirelake.functions.urls import absolute_link, search_url
+from hirelake.operators.frames import unnest
+from hirelake.operators.picks import first_per_key, last_per_key
+from hirelake.pages.selectors import all_texts, attribute_values, parsed_pages
+from hirelake.plans.web.searches import SEARCH
 from hirelake.sources.tables import read_table, spread_table
 from hirelake.storage import pin
 
@@ -25,12 +26,18 @@ def read_result_pages(search_pages: DataFrame) -> DataFrame:
         F.concat(*map(all_texts, PAGE_LABELS)), lambda text: F.when(text.rlike(r"\A\d+\z"), text.cast("double"))
     )
     found = {"links": F.array_distinct(links), "last_page": F.array_max(labels)}
-    return parsed_pages(search_pages).withColumns(found).drop("page")
+    return parsed_pages(search_pages, [POSTING_LINKS, *PAGE_LABELS]).withColumns(found).drop("page")
 
 
 def harvest_links(search_pages: DataFrame) -> DataFrame:
     """One row per fetched result page and link on it, as `url`."""
-    return read_result_pages(search_pages).withColumn("url", F.explode_outer("links")).dropna(subset="url")
+    return unnest(read_result_pages(search_pages), "links", "url")
+
+
+def crawl_searches(search_pages: DataFrame) -> DataFrame:
+    """Each crawl with the search that it pages through, the `url` of its first fetch and when it `started_at`."""
+    in_time = ["fetched_at", "page_id"]
+    return first_per_key(search_pages, ["crawl_id"], in_time, [*SEARCH, "url"], started_at=F.min("fetched_at"))
 
 
 def crawl_log(search_pages: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
@@ -65,6 +72,18 @@ def links_to_fetch(search_pages: DataFrame, job_pages: DataFrame) -> DataFrame:
     return due.select("url", reason.alias("reason"), "last_listed", "last_fetched", "crawls", "failures")
 
 
+def result_pages_to_fetch(search_pages: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
+    """The planned result pages that a crawl lacks, with their addresses. Without page 1 there is no plan but that."""
+    logged = crawl_log(search_pages, page_limit)
+    plans = logged.groupBy("crawl_id").agg(F.greatest(F.max("planned_pages"), F.lit(1)).alias("last_page"))
+    planned = plans.join(crawl_searches(search_pages), "crawl_id")
+    pages = planned.withColumn("page_no", F.explode(F.sequence(F.lit(1), "last_page")))
+    due = pages.join(logged, ["crawl_id", "page_no"], "left").where(F.isnull("links")).fillna({"attempts": 0})
+    url = search_url("url", "search_query", "search_location", "page_no")
+    reason = F.when(F.col("attempts") > 0, "failed").otherwise("never_tried")
+    return due.select("crawl_id", "page_no", url.alias("url"), reason.alias("reason"), "attempts")
+
+
 def search_link_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct posting links on each stored result page."""
     return harvest_links(spread_table(spark, data_dir, "search_pages")).select("page_id", "url", "crawl_id", "page_no")
@@ -82,6 +101,11 @@ def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return links_to_fetch(spread_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "job_pages"))
 
 
+def search_page_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result pages that each crawl still has to fetch, with the address to ask for."""
+    return result_pages_to_fetch(spread_table(spark, data_dir, "search_pages"))
+
+
 def _outcome() -> Column:
     return (
         F.when(F.isnull("links"), "failed")

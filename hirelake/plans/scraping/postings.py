@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.pages import recovery
-from hirelake.pages.fields import FULL_LAYOUT, NAMED_LAYOUT, Layout, extract_fields
+from hirelake.pages.fields import extract_fields
+from hirelake.pages.layouts import FULL_LAYOUT, NAMED_LAYOUT, Layout
 from hirelake.sources.tables import spread_table
 
 

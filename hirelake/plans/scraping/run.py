@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.labels import experience_band
 from hirelake.lake import Lake, batch_stamp
-from hirelake.operators.picks import first_per_key, last_per_key
+from hirelake.operators.picks import last_per_key
 from hirelake.pages import recovery
-from hirelake.pages.fields import NAMED_LAYOUT, Layout, extract_fields
-from hirelake.plans.counts import LoadCounts
+from hirelake.pages.fields import extract_fields
+from hirelake.pages.layouts import NAMED_LAYOUT, Layout
 from hirelake.plans.market.report import publish_market_report
-from hirelake.plans.scraping.crawls import PAGE_LIMIT, crawl_log
-from hirelake.plans.warehouse.tables import Warehouse, warehouse_tables
+from hirelake.plans.scraping.crawls import PAGE_LIMIT, crawl_log, crawl_searches
+from hirelake.plans.staging import LoadCounts
+from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.plans.web.etl import Outputs, load_records
-from hirelake.plans.web.searches import SEARCH, of_searches
+from hirelake.plans.web.searches import of_searches
 from hirelake.schemas import PLACEHOLDERS
 from hirelake.sinks.envelopes import envelope_stem, land_envelopes, pack_envelopes, read_envelopes
 from hirelake.sources.tables import read_table, spread_table
@@ -56,13 +57,12 @@ def scrape_crawls(
     found = crawl_log(search_pages, page_limit).where(F.col("outcome") == "found")
     links = found.select("crawl_id", "page_no", F.explode("links").alias("url"))
     # Pages are reduced to their fields where they are read, so no HTML goes through these shuffles.
-    pages = last_per_key(
-        posting_records(job_pages, layout), ["crawl_id", "url"], ["fetched_at", "page_id"], ["fetched_at", *PLACEHOLDERS]
-    )
-    crawls = first_per_key(search_pages, ["crawl_id"], ["fetched_at", "page_id"], SEARCH, saved_at=F.min("fetched_at"))
-    named = crawls.withColumn("file_name", F.format_string("%s_c%d.json", envelope_stem("saved_at"), "crawl_id"))
-    records = links.join(named, "crawl_id").join(pages, ["crawl_id", "url"]).withColumnRenamed("fetched_at", "collected_at")
-    envelopes = pack_envelopes(pin(records), ["page_no", "url"], [*LOAD_ORDER, *PLACEHOLDERS])
+    fetches = posting_records(job_pages, layout).withColumnRenamed("fetched_at", "collected_at")
+    pages = last_per_key(fetches, ["crawl_id", "url"], ["collected_at", "page_id"], ["collected_at", *PLACEHOLDERS])
+    file_name = F.format_string("%s_c%d.json", envelope_stem("saved_at"), "crawl_id")
+    crawls = crawl_searches(search_pages).withColumnRenamed("started_at", "saved_at").withColumn("file_name", file_name)
+    records = pin(links.join(crawls.drop("url"), "crawl_id").join(pages, ["crawl_id", "url"]))
+    envelopes = pack_envelopes(records, ["page_no", "url"], [*LOAD_ORDER, *PLACEHOLDERS])
     land_envelopes(envelopes, lake, CRAWLS_ZONE)
 
 
@@ -86,8 +86,8 @@ def web_scrape_run(spark: SparkSession, data_dir: str, page_limit: int = PAGE_LI
 
 def scrape_load_report(spark: SparkSession, data_dir: str, page_limit: int = 3) -> DataFrame:
     """Scrape the stored crawls, load them into the warehouse, and return the market report over it."""
-    lake = Lake.fresh(spark)
-    warehouse = Warehouse(lake, *warehouse_tables(spark, data_dir))
+    warehouse = Warehouse.fresh(spark, data_dir)
+    lake = warehouse.lake
     scrape_crawls(*_crawl_tables(spark, data_dir), lake, page_limit)
     load_crawls(read_table(spark, data_dir, "skill_terms"), lake, batch_stamp(), Outputs(warehouse))
     return publish_market_report(*warehouse.read(), lake)

@@ -1,4 +1,4 @@
-"""What a load reports about its records."""
+"""Staging the checked records of a load for its outputs, and counting them."""
 
 from dataclasses import dataclass
 
@@ -10,6 +10,8 @@ from hirelake.storage import pin
 
 @dataclass(frozen=True)
 class LoadCounts:
+    """What a load reports about its records."""
+
     read: int = 0
     rejected: int = 0
 
@@ -17,6 +19,9 @@ class LoadCounts:
     def loaded(self) -> int:
         return self.read - self.rejected
 
+    def __str__(self) -> str:
+        return f"{self.read} read, {self.rejected} rejected, {self.loaded} loaded"
+
 
 def is_rejected() -> Column:
     """Whether a record has any `reasons` against it."""

@@ -1,32 +1,26 @@
-"""Health checks: the warehouse's own rules, and the summary of verification runs."""
+"""The rules that the warehouse's keys must keep."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import percent
 from hirelake.lake import Lake
-from hirelake.operators.balance import broadcast_if_small, union_all
-from hirelake.plans.warehouse.tables import warehouse_tables
-from hirelake.sinks.files import deliver, publish_report
-from hirelake.sources.tables import read_table
+from hirelake.operators.frames import union_all
+from hirelake.plans.warehouse.links import LINK, checked_links
+from hirelake.sinks.files import publish_report
+from hirelake.sources.tables import warehouse_tables
 from hirelake.storage import pin
 
 RULES = ("missing_job", "missing_skill", "repeated_url")
-STATUSES = ("success", "warning", "failed", "not_tested")
 
 
 def integrity_breaches(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame) -> DataFrame:
     """Links without their job or skill, and jobs whose url already belongs to a lower id."""
+    orphans = checked_links(jobs, skills, job_skills).select(F.explode("reasons").alias("problem"), *LINK)
     with_url = jobs.where(F.isnotnull("url")).select(F.col("id").alias("job_id"), "url")
     owners = with_url.groupBy("url").agg(F.min("job_id").alias("job_id"))
-    found = (
-        job_skills.join(jobs.select(F.col("id").alias("job_id")), "job_id", "left_anti"),
-        job_skills.join(broadcast_if_small(skills.select(F.col("id").alias("skill_id"))), "skill_id", "left_anti"),
-        # Matching on the id keeps the jobs of one much-repeated url apart.
-        with_url.select("job_id").join(owners, "job_id", "left_anti"),
-    )
-    labelled = (rows.withColumn("problem", F.lit(rule)) for rule, rows in zip(RULES, found, strict=True))
-    return union_all(labelled).select("problem", "job_id", "skill_id")
+    # Matching on the id keeps the jobs of one much-repeated url apart.
+    repeats = with_url.select("job_id").join(owners, "job_id", "left_anti")
+    return union_all([orphans, repeats.withColumn("problem", F.lit("repeated_url"))])
 
 
 def rule_results(breaches: DataFrame) -> DataFrame:
@@ -36,17 +30,6 @@ def rule_results(breaches: DataFrame) -> DataFrame:
     return results.withColumn("status", F.when(F.col("breaches") > 0, "failed").otherwise("success"))
 
 
-def summarise_checks(check_runs: DataFrame) -> DataFrame:
-    """Each run with a `summary` of its checks by status, and the checks themselves as `details`."""
-    statuses = F.coalesce("checks.status", F.array())
-    total = F.array_size(statuses)
-    counts = {status: total - F.array_size(F.array_remove(statuses, status)) for status in STATUSES}
-    rate = F.concat(percent(counts["success"], total, 1).cast("string"), F.lit("%"))
-    figures = {"total": total, **counts, "other": total - sum(counts.values()), "success_rate": rate}
-    summary = F.struct(*(column.alias(name) for name, column in figures.items()))
-    return check_runs.select("check_run_id", "checked_at", summary.alias("summary"), F.col("checks").alias("details"))
-
-
 def check_warehouse(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame, lake: Lake) -> DataFrame:
     """Write the report of the rules, and return the single breaches."""
     breaches = pin(integrity_breaches(jobs, skills, job_skills))
@@ -57,9 +40,3 @@ def check_warehouse(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame, l
 def warehouse_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of the warehouse's foreign keys and of the uniqueness of urls."""
     return check_warehouse(*warehouse_tables(spark, data_dir), Lake.fresh(spark))
-
-
-def check_run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each verification run's checks counted by status, with its success rate."""
-    runs = deliver(summarise_checks(read_table(spark, data_dir, "check_runs")), Lake.fresh(spark).reports("check_runs"))
-    return runs.select("check_run_id", "checked_at", "summary.*")

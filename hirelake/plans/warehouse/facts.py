@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.lake import Lake
-from hirelake.operators.ranking import highest_id, with_new_ids
+from hirelake.operators.frames import unnest
+from hirelake.operators.numbering import highest_id, with_new_ids
 from hirelake.plans.web.clean import with_description_skills
 from hirelake.schemas import API_SOURCE, BOARD_SOURCE
 from hirelake.sinks.table import Table
@@ -19,8 +20,7 @@ def load_skill_facts(sightings: DataFrame, records: DataFrame, skill_terms: Data
     offers = first_offers(sightings, "description").select(F.lit(API_SOURCE), "id", "description")
     postings = current_postings(records, "description").select(F.lit(BOARD_SOURCE), "url", "description")
     described = with_description_skills(offers.union(postings).toDF("source", "job_key", "description"), skill_terms)
-    # A plain explode would make Spark search each description a second time, to filter out empty lists.
-    facts = described.select("source", "job_key", F.explode_outer("skills").alias("skill")).dropna(subset="skill")
+    facts = unnest(described, "skills", "skill").select(FACT_KEY)
 
     table = Table(lake.spark, lake.warehouse("job_skill_facts"), FACTS)
     stored = table.read()

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.lake import Lake, batch_stamp
+from hirelake.operators.frames import unnest
 from hirelake.parallel import run_together
-from hirelake.plans.counts import LoadCounts, stage_records
-from hirelake.plans.warehouse.tables import Warehouse, former_id, warehouse_tables, with_skill_names
-from hirelake.plans.web.clean import accepted_records, prepare_records, rejected_records, with_description_skills
+from hirelake.plans.staging import LoadCounts, is_rejected, stage_records
+from hirelake.plans.warehouse.links import LINK, checked_links, named_links, with_skill_names
+from hirelake.plans.warehouse.tables import Warehouse, former_id
+from hirelake.plans.web.clean import accepted_records, prepare_records, records_with_skills, rejected_records
 from hirelake.schemas import JOB_FIELDS
-from hirelake.sinks.files import quarantine, write_records
-from hirelake.sources.tables import read_table, spread_table
+from hirelake.sinks.files import write_records
+from hirelake.sinks.quarantine import quarantine
+from hirelake.sources.tables import read_table, spread_table, warehouse_tables
 from hirelake.storage import pin
 
 log = logging.getLogger(__name__)
@@ -24,8 +27,8 @@ def split_records(records: DataFrame, lake: Lake, batch: str) -> tuple[DataFrame
     rejected = rejected_records(prepared)
     run_together(
         lake.spark,
-        lambda: quarantine(rejected, lake, f"records/batch={batch}"),
-        lambda: write_records(accepted_records(prepared), lake.processed(f"accepted_records/batch={batch}")),
+        lambda: quarantine(rejected, lake, "records", batch),
+        lambda: write_records(accepted_records(prepared), lake.processed(f"accepted_records/{batch}")),
     )
     log.info("Batch %s: %d records accepted, %d rejected", batch, counts.loaded, counts.rejected)
     return rejected, counts
@@ -33,15 +36,18 @@ def split_records(records: DataFrame, lake: Lake, batch: str) -> tuple[DataFrame
 
 def jobs_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped records that are too long for the warehouse's columns, with the reasons."""
-    rejected, _ = split_records(spread_table(spark, data_dir, "web_postings").distinct(), Lake.fresh(spark), batch_stamp())
+    records = spread_table(spark, data_dir, "web_postings").distinct()
+    rejected, _ = split_records(records, Lake.fresh(spark), batch_stamp())
     return rejected.select("record_id", "url", "reasons")
 
 
 def jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the scraped records into the jobs by url, and tell what happened to each job."""
     earlier = read_table(spark, data_dir, "jobs")
+    records = accepted_records(prepare_records(spread_table(spark, data_dir, "web_postings")))
     warehouse = Warehouse(Lake.fresh(spark), jobs=earlier)
-    warehouse.merge_jobs(accepted_records(prepare_records(spread_table(spark, data_dir, "web_postings"))), ["record_id"])
+    warehouse.merge_jobs(records, ["record_id"])
+
     action = F.when(F.isnull("old_id"), "inserted").when(F.isnull("record_id"), "kept").otherwise("updated")
     jobs = warehouse.jobs.read().withColumn("old_id", former_id(earlier))
     return jobs.select("id", "old_id", "record_id", action.alias("action"), *JOB_FIELDS, "created_at")
@@ -50,32 +56,27 @@ def jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def skills_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the skills found in the scraped records that the skills table lacks."""
     earlier = read_table(spark, data_dir, "skills")
-    found = with_description_skills(spread_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms"))
-    names = pin(found.select(F.explode_outer("skills").alias("name")).distinct()).dropna()
+    names = pin(unnest(records_with_skills(spark, data_dir), "skills", "name").select("name").distinct())
     warehouse = Warehouse(Lake.fresh(spark), skills=earlier)
-    warehouse.add_skills(names.select(F.array("name").alias("skills")))
+    warehouse.add_skills(names)
+
     skills = warehouse.skills.read().join(names.withColumn("in_batch", F.lit(True)), "name", "left")
-    return skills.select("name", "id", former_id(earlier).alias("old_id"), "category", F.isnotnull("in_batch").alias("in_batch"))
+    return skills.select("name", "id", former_id(earlier).alias("old_id"), "category", "in_batch").fillna(False)
 
 
 def job_skills_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the scraped records and list every link between a job and a skill, old or new."""
-    found = with_description_skills(spread_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms"))
-    prepared = pin(prepare_records(found).select("record_id", "collected_at", *JOB_FIELDS, "skills", "reasons"))
-    warehouse = Warehouse(Lake.fresh(spark), *warehouse_tables(spark, data_dir))
+    prepared = pin(prepare_records(records_with_skills(spark, data_dir)).drop("original"))
+    warehouse = Warehouse.fresh(spark, data_dir)
     warehouse.load(accepted_records(prepared), ["record_id"], mentions=prepared)
 
     jobs, skills, links = warehouse.read()
-    old_links = warehouse.job_skills.initial.select("job_id", "skill_id", F.lit(True).alias("was_there"))
-    described = (
-        links.join(skills.select(F.col("id").alias("skill_id"), F.col("name").alias("skill")), "skill_id", "left")
-        .join(jobs.select(F.col("id").alias("job_id"), "url", F.lit(True).alias("has_job")), "job_id", "left")
-        .join(old_links, ["job_id", "skill_id"], "left")
-    )
-    if not described.where(F.isnull("has_job") | F.isnull("skill")).isEmpty():
+    if not checked_links(jobs, skills, links).where(is_rejected()).isEmpty():
         raise RuntimeError("The load left a link without its job or its skill.")
-    old_job_id = former_id(warehouse.jobs.initial, "job_id").alias("old_job_id")
-    return described.select("job_id", "skill_id", old_job_id, "url", "skill", F.isnull("was_there").alias("is_new"))
+    old_links = warehouse.job_skills.initial.withColumn("is_new", F.lit(False))
+    urls = jobs.select(F.col("id").alias("job_id"), former_id(warehouse.jobs.initial).alias("old_job_id"), "url")
+    described = named_links(skills, links).join(old_links, LINK, "left").join(urls, "job_id")
+    return described.select(*LINK, "old_job_id", "url", "skill", "is_new").fillna({"is_new": True})
 
 
 def jobs_with_skills(spark: SparkSession, data_dir: str) -> DataFrame:

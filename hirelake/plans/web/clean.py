@@ -12,6 +12,7 @@ from hirelake.functions.labels import contract_label, experience_band, posting_s
 from hirelake.functions.salary import salary_wording
 from hirelake.functions.text import strip_symbols, without_placeholder
 from hirelake.operators.dictionary import with_skills
+from hirelake.plans.staging import is_rejected
 from hirelake.sources.tables import read_table, spread_table
 
 TEXT_FIELDS = ("title", "company", "location", "description")
@@ -48,16 +49,23 @@ def prepare_records(records: DataFrame) -> DataFrame:
     """
     kept = records.withColumn("original", F.struct(*records.columns))
     checked = with_standard_fields(with_clean_texts(kept)).withColumn("reasons", length_breaches(RECORD_LIMITS))
-    return checked.withColumn("original", F.when(F.array_size("reasons") > 0, F.col("original")))
+    return checked.withColumn("original", F.when(is_rejected(), F.col("original")))
 
 
 def accepted_records(prepared: DataFrame) -> DataFrame:
-    return prepared.where(F.array_size("reasons") == 0).drop("original", "reasons")
+    """The cleaned records that fit the warehouse."""
+    return prepared.where(~is_rejected()).drop("original", "reasons")
 
 
 def rejected_records(prepared: DataFrame) -> DataFrame:
     """The refused records as they came in, with their `reasons`."""
-    return prepared.where(F.array_size("reasons") > 0).select("original.*", "reasons")
+    return prepared.where(is_rejected()).select("original.*", "reasons")
+
+
+def records_with_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scraped records of a folder of input tables, with the `skills` of its dictionary."""
+    records = spread_table(spark, data_dir, "web_postings")
+    return with_description_skills(records, read_table(spark, data_dir, "skill_terms"))
 
 
 def web_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +81,7 @@ def web_record_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_skill_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary's technical skills and languages in each record's description."""
-    found = with_description_skills(spread_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms"))
-    return found.select("record_id", "skills").distinct()
+    return records_with_skills(spark, data_dir).select("record_id", "skills").distinct()
 
 
 def web_contract_label(spark: SparkSession, data_dir: str) -> DataFrame:

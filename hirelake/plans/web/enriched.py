@@ -12,7 +12,7 @@ from hirelake.parallel import run_together
 from hirelake.plans.api.enrich import with_keywords
 from hirelake.plans.web.clean import accepted_records, prepare_records, rejected_records
 from hirelake.schemas import BOARD_SOURCE
-from hirelake.sinks.files import quarantine
+from hirelake.sinks.quarantine import quarantine
 from hirelake.sinks.table import Table
 from hirelake.sources.tables import current_postings, read_table
 from hirelake.storage import pin
@@ -42,13 +42,20 @@ def enrich_postings(postings: DataFrame) -> DataFrame:
 def load_web_jobs(records: DataFrame, lake: Lake, batch: str) -> Table:
     """Merge the last record of each url into the table. The id is a hash of the url, so it never changes."""
     prepared = pin(prepare_records(enrich_postings(current_postings(records, *records.columns))))
-    renamed = accepted_records(prepared).withColumnsRenamed({"description": "description_clean", "scraped_at": "scrape_date"})
-    rows = renamed.withColumns({"id": F.sha2("url", 256), "etl_timestamp": F.current_timestamp(), "source": F.lit(BOARD_SOURCE)})
+    rows = accepted_records(prepared).withColumns(
+        {
+            "id": F.sha2("url", 256),
+            "description_clean": F.col("description"),
+            "scrape_date": F.col("scraped_at"),
+            "etl_timestamp": F.current_timestamp(),
+            "source": F.lit(BOARD_SOURCE),
+        }
+    )
     table = Table(lake.spark, lake.warehouse("web_jobs"), WEB_JOBS, key=["id"])
     run_together(
         lake.spark,
         lambda: table.merge(rows),
-        lambda: quarantine(rejected_records(prepared), lake, f"web_jobs/batch={batch}"),
+        lambda: quarantine(rejected_records(prepared), lake, "web_jobs", batch),
     )
     return table
 

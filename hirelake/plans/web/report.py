@@ -1,4 +1,4 @@
-"""Who recruits on the job board, where, on which contracts and for which skills."""
+"""Reports on the scraped postings: who recruits, and what a load of the raw files would bring in."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from hirelake.functions.common import null_if_empty
 from hirelake.functions.labels import contract_label
 from hirelake.lake import Lake, batch_stamp
-from hirelake.operators.balance import union_all
+from hirelake.operators.frames import union_all
 from hirelake.operators.ranking import tally_sections, top_per_group
-from hirelake.plans.web.clean import with_description_skills
+from hirelake.plans.web.clean import prepare_records, with_description_skills
+from hirelake.plans.web.etl import SOURCE_FOLDERS
 from hirelake.schemas import PLACEHOLDERS
 from hirelake.sinks.files import publish_report
+from hirelake.sources.posting_files import open_posting_files, read_postings
 from hirelake.sources.tables import current_postings, read_table
 from hirelake.storage import pin
 
@@ -39,6 +41,28 @@ def employer_report(records: DataFrame, skill_terms: DataFrame, top: int = 10) -
     )
 
 
+def batch_summary(files: DataFrame, skill_terms: DataFrame, source: str, top: int = 10) -> DataFrame:
+    """A dry run of a source's load: its postings, and their commonest contracts, sources, skills and faults."""
+    postings = read_postings(open_posting_files(files, SOURCE_FOLDERS[source]))
+    sections = {
+        "total": F.array(F.lit("postings")),
+        "contract": F.array("contract_type"),
+        "source": F.array("source"),
+        "skill": F.col("skills"),
+        "rejected": F.col("reasons"),
+    }
+    counts = tally_sections(prepare_records(with_description_skills(postings, skill_terms)), sections)
+    return top_per_group(counts, ["section"], [F.desc("n"), "item"], top).drop("rank")
+
+
+def web_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the raw files of the job board and of the agency hold once cleaned, without loading them."""
+    files, skill_terms = read_table(spark, data_dir, "lake_files"), read_table(spark, data_dir, "skill_terms")
+    return union_all(
+        batch_summary(files, skill_terms, source).select(F.lit(source).alias("feed"), "*") for source in SOURCE_FOLDERS
+    )
+
+
 def web_employer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employers, places, contracts and skills of the scraped postings."""
     report = employer_report(read_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms"))

@@ -17,12 +17,17 @@ PLACEHOLDERS = {
     "publication_date": "Date non disponible",
 }
 
+# What reports show for an API offer that names no employer or place.
+UNSPECIFIED = "Non spécifié"
+
 # The members of a raw scraped posting; all are text.
 POSTING_FIELDS = ("url", *PLACEHOLDERS, "source", "scraped_at")
 
 # What the warehouse keeps of a cleaned posting.
 JOB_FIELDS = ("title", "company", "location", "contract_type", "description", "url", "source", "scraped_at")
 
+WAREHOUSE_TABLES = ("jobs", "skills", "job_skills")
+
 TABLES = {
     "api_offers": """
         sighting_id bigint, run_id bigint, request_id bigint, file_name string, page_no int, pos int,

@@ -6,20 +6,40 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The steps of a load share much of their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These apply only where neither the caller nor `spark-submit` has set them.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the step after it then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Text is costly per byte, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+# A local disk is listed faster by a loop than by a job.
+LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+# The streams remember every key that they have seen, which outgrows the heap.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. No result depends on these settings, the time zone included."""
     builder = SparkSession.builder.appName("hirelake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in (DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS)).items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

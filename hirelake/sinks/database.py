@@ -55,10 +55,11 @@ class Database:
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """Read a table in ranges of the indexed number column `split_by`."""
-        options = dict(self.properties)
+        options = {**self.properties, "fetchsize": str(BATCH_ROWS)}
         extent = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) extent"
         low, high = self.spark.read.jdbc(self.url, extent, properties=options).first()
-        rows = self.spark.read.jdbc(self.url, table, split_by, low or 0, high or 0, self.connections, properties=options)
+        ranges = split_by, low or 0, high or 0, self.connections
+        rows = self.spark.read.jdbc(self.url, table, *ranges, properties=options)
         rows = rows.toDF(*(name.lower() for name in rows.columns))
         return rows.limit(0) if low is None else rows
 

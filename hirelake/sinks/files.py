@@ -1,7 +1,4 @@
-"""Delivering rows as JSON or CSV.
-
-Each function writes one named output of a job, and a repeated run replaces that output.
-"""
+"""Delivering rows as JSON or CSV. Each delivery is a new version of its output and replaces the one before."""
 
 import uuid
 
@@ -10,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from hirelake.lake import Lake
+from hirelake.operators.frames import empty_frame
+from hirelake.sinks.versions import live_versions, write_version
 
 _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -25,6 +24,8 @@ FORMATS = {
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # A file with line breaks inside its cells can only be read by one task, so files are kept short.
+        "maxRecordsPerFile": "100000",
     },
 }
 
@@ -34,43 +35,46 @@ def check_format(file_format: str) -> None:
         raise ValueError(f"Cannot write {file_format!r}; choose one of {', '.join(FORMATS)}.")
 
 
-def write_records(rows: DataFrame, path: str, file_format: str = "json") -> None:
-    """Write UTF-8 files with ISO dates. In CSV, lists and structs are written as JSON text."""
+def write_records(rows: DataFrame, output: str, file_format: str = "json") -> str:
+    """Write UTF-8 files with ISO dates, and return their folder. In CSV, lists and structs are JSON text."""
     check_format(file_format)
     if file_format == "csv":
         rows = rows.withColumns({field.name: F.to_json(field.name, FORMATS["json"]) for field in _nested(rows.schema)})
-    rows.write.mode("overwrite").format(file_format).options(**FORMATS[file_format]).save(path)
+    return write_version(rows.sparkSession, rows.write.format(file_format).options(**FORMATS[file_format]), output)
+
+
+def current_folder(spark: SparkSession, output: str) -> str | None:
+    """The folder with the files of an output's last complete delivery; None before the first."""
+    return next((version.path for version in live_versions(spark, output)), None)
 
 
-def read_records(spark: SparkSession, path: str, schema: StructType, file_format: str = "json") -> DataFrame:
-    """Read what `write_records` wrote."""
+def read_records(spark: SparkSession, output: str, schema: StructType, file_format: str = "json") -> DataFrame:
+    """Read the last complete delivery of `write_records`; no rows if there is none."""
     check_format(file_format)
+    folder = current_folder(spark, output)
+    if folder is None:
+        return empty_frame(spark, schema)
     reader = spark.read.format(file_format).options(**FORMATS[file_format], mode="FAILFAST")
     if file_format == "json":
-        return reader.schema(schema).load(path)
+        return reader.schema(schema).load(folder)
     nested = _nested(schema)
     flat = StructType([StructField(field.name, StringType()) if field in nested else field for field in schema])
     # An empty cell is null and "" the empty text. Spark keeps them apart only if its null marker is neither.
-    rows = reader.schema(flat).option("nullValue", uuid.uuid4().hex).load(path)
+    rows = reader.schema(flat).option("nullValue", uuid.uuid4().hex).load(folder)
     return rows.withColumns({field.name: F.from_json(field.name, field.dataType, _INSTANTS) for field in nested})
 
 
-def deliver(rows: DataFrame, path: str, file_format: str = "json") -> DataFrame:
+def deliver(rows: DataFrame, output: str, file_format: str = "json") -> DataFrame:
     """Write rows and return them as read back."""
-    write_records(rows, path, file_format)
-    return read_records(rows.sparkSession, path, rows.schema, file_format)
+    write_records(rows, output, file_format)
+    return read_records(rows.sparkSession, output, rows.schema, file_format)
 
 
 def publish_report(report: DataFrame, lake: Lake, name: str) -> DataFrame:
-    """Write a report as JSON with its generation time, and return it as read back."""
+    """Write a report as JSON with its generation time, in place of the last one, and return it as read back."""
     stamped = report.hint("rebalance").withColumn("generated_at", F.current_timestamp())
     return deliver(stamped, lake.reports(name)).drop("generated_at")
 
 
-def quarantine(rejected: DataFrame, lake: Lake, name: str) -> None:
-    """Set unusable files or records aside whole, so that they can be repaired and loaded again."""
-    rejected.write.mode("overwrite").parquet(lake.quarantine(name))
-
-
 def _nested(schema: StructType) -> list[StructField]:
     return [field for field in schema if not isinstance(field.dataType, AtomicType)]

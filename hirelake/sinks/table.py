@@ -1,32 +1,28 @@
-"""A Parquet table whose writes take effect whole or not at all.
+"""A typed Parquet table whose writes take effect whole or not at all.
 
-Every write goes to a new numbered folder and counts once Spark has put its `_SUCCESS` marker there.
-A `full` folder holds the whole table; the `part` folders after it hold only new or changed rows, so
-a small batch does not rewrite a large table. Nothing is overwritten or removed. A table has one
-writer at a time.
+A merge writes only the new and changed rows, so a small batch does not rewrite a large table. Where a
+transactional table format is installed, this class is the one place to swap it in.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.operators.balance import union_all
+from hirelake.operators.frames import empty_frame, union_all
 from hirelake.operators.picks import last_per_key
-from hirelake.storage import child_names, exists
+from hirelake.sinks.versions import FULL, PART, Version, live_versions, write_version
 
-# After this many parts, the next merge writes the whole table again, which keeps reads simple.
-MOST_PARTS = 12
-
-_FOLDER = re.compile(r"(?P<number>\d{8})-(?P<kind>full|part)(?:-batch(?P<batch>\d+))?")
+# After this many parts, the next merge first folds them into a full version, which keeps reads fast.
+MOST_PARTS = 30
 
 
 @dataclass(frozen=True)
 class Table:
-    """A typed table at `path`, created by its first write.
+    """A table at `path`, created by its first write.
 
     `key` names the non-null columns by which `merge` matches rows. The later row of a key wins,
     unless `combine` is given to fold stored and new rows together, key by key. `initial` is what
@@ -41,99 +37,73 @@ class Table:
     initial: DataFrame | None = None
     partition_by: Sequence[str] = ()
 
+    @cached_property
+    def struct(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
     @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).fieldNames()
+        return self.struct.fieldNames()
 
     def read(self) -> DataFrame:
         """The table as of its last complete write. Later writes do not change the returned rows."""
-        base, parts = self._state()
-        if not parts:
-            return self._empty() if base is None else base
-        if not self.key:
-            added = self._scan(*parts)
-            return added if base is None else base.unionByName(added)
-        touched = self._scan(*parts).select(*self.key)
-        earlier = [base.join(touched, list(self.key), "left_semi")] if self.combine else []
-        changed = self._reduce([*earlier, *map(self._scan, parts)])
-        return base.join(touched, list(self.key), "left_anti").unionByName(changed).select(*self.columns)
+        live = live_versions(self.spark, self.path)
+        if not live:
+            return empty_frame(self.spark, self.struct) if self.initial is None else self._typed(self.initial)
+        if len(live) == 1 or not self.key:
+            return self._scan(live).select(*self.columns)
+
+        # Only the keys that the parts touch are worked on; the other rows of the full version pass through.
+        base, parts = self._scan(live[:1]), self._scan(live[1:])
+        key = list(self.key)
+        if self.combine:
+            changed = self.combine(parts.unionByName(base.join(parts, key, "left_semi")))
+        elif len(live) == 2:
+            changed = parts
+        else:
+            changed = last_per_key(parts, key, [F.col("_metadata.file_path")], self.columns)
+        return base.join(parts, key, "left_anti").unionByName(changed).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "full", None)
+        """Put `rows` in place of everything that the table holds."""
+        self._write(rows, FULL)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to a table without a key."""
-        if self.initial is not None and not self._live():
-            self._write(union_all([self.initial, rows]), "full", batch_id)
-        else:
-            self._write(rows, "part", batch_id)
+        """Add rows to a table without a key. A micro-batch that comes again under its `batch_id` adds nothing."""
+        self._add(rows, batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update rows: one per key, or already folded by `combine`."""
-        base, parts = self._state()
-        if self._live() and len(parts) < MOST_PARTS:
-            self._write(rows, "part", batch_id)
-        else:
-            layers = [] if base is None else [base]
-            self._write(self._reduce([*layers, *map(self._scan, parts), self._typed(rows)]), "full", batch_id)
-
-    def holds(self, batch_id: int) -> bool:
-        """Whether the last write was this micro-batch, which a stream repeats after a stop."""
-        live = self._live()
-        return bool(live) and live[-1]["batch"] == str(batch_id)
-
-    def obsolete_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which a retention job may drop once no reader uses them."""
-        live = [folder[0] for folder in self._live()]
-        earlier = [folder[0] for folder in self._folders() if live and folder[0] < live[-1]]
-        return [f"{self.path}/{name}" for name in earlier if name not in live]
-
-    def _folders(self) -> list[re.Match]:
-        return [folder for folder in map(_FOLDER.fullmatch, child_names(self.spark, self.path)) if folder]
-
-    def _live(self) -> list[re.Match]:
-        """The last complete full write, if any, and the complete parts after it."""
-        live = []
-        for folder in reversed(self._folders()):
-            if exists(self.spark, f"{self.path}/{folder[0]}/_SUCCESS"):
-                live.insert(0, folder)
-                if folder["kind"] == "full":
-                    break
-        return live
-
-    def _state(self) -> tuple[DataFrame | None, list[str]]:
-        live = self._live()
-        parts = [folder[0] for folder in live if folder["kind"] == "part"]
-        if len(parts) < len(live):
-            return self._scan(live[0][0]), parts
-        return None if self.initial is None else self._typed(self.initial), parts
-
-    def _reduce(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """One row per key from layers of rows, oldest first."""
-        if len(layers) == 1:
-            return layers[0]
-        if self.combine:
-            return self.combine(union_all(layers))
-        stacked = union_all(layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers))
-        return last_per_key(stacked, self.key, ["_layer"], self.columns)
+        self._add(rows, batch_id)
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        if batch_id is not None and self.holds(batch_id):
+    def _add(self, rows: DataFrame, batch_id: int | None) -> None:
+        live = live_versions(self.spark, self.path)
+        if not live:
+            self._write(self._on_top_of_initial(self._typed(rows)), FULL, batch_id)
+        elif batch_id is not None and live[-1].batch_id == batch_id:
             # The rows are stored already, but a stream saves its state only while they are computed.
             rows.write.format("noop").mode("append").save()
-            return
-        number = max((int(folder["number"]) for folder in self._folders()), default=0) + 1
-        name = f"{number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
-        writer = self._typed(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        else:
+            if self.key and len(live) > MOST_PARTS:
+                self.replace(self.read())
+            self._write(rows, PART, batch_id)
+
+    def _on_top_of_initial(self, rows: DataFrame) -> DataFrame:
+        if self.initial is None:
+            return rows
+        layers = self._typed(self.initial), rows
+        stacked = union_all(layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers))
+        if self.combine:
+            return self.combine(stacked)
+        return last_per_key(stacked, self.key, ["_layer"], self.columns) if self.key else stacked
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> None:
+        writer = self._typed(rows).write.format("parquet").partitionBy(*self.partition_by)
+        write_version(self.spark, writer, self.path, kind, batch_id)
 
-    def _scan(self, *names: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
-        return rows.select(*self.columns) if self.partition_by else rows
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        return self.spark.read.schema(self.struct).parquet(*(version.path for version in versions))
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their order and types; those that the rows lack are null."""
-        return rows.to(StructType.fromDDL(self.schema))
-
-    def _empty(self) -> DataFrame:
-        return self._typed(self.spark.range(0).limit(0).select())
+        return rows.to(self.struct)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.storage import qualified
+from hirelake.storage import absolute_path
 
 LOCAL = "local"
 REMOTE = "remote"
@@ -13,18 +13,22 @@ WEB_FOLDER = "raw/web/"
 AGENCY_FOLDER = "raw/agency/"
 PROCESSED_FOLDER = "processed/"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_store(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Every non-empty file under a folder on any Hadoop file system, with its path relative to it."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    prefix = qualified(spark, root).rstrip("/") + "/"
-    return found.select(
-        F.xxhash64(F.lit(store), "path").alias("file_id"),
-        F.lit(store).alias("store"),
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("content"),
-    )
+    """Every non-empty file under a folder on any Hadoop file system, with its path relative to it.
+
+    A filter on the path is applied to the listing, so the files that it rules out are never opened.
+    """
+    return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root, store)
+
+
+def stream_store(spark: SparkSession, root: str, store: str, files_per_batch: int = 100_000) -> DataFrame:
+    """Like `read_store`, as a stream of the files that appear under the folder."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    found = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(root)
+    return _as_files(found, root, store)
 
 
 def read_landed(spark: SparkSession, zone: str, folder: str) -> DataFrame:
@@ -48,3 +52,18 @@ def is_listed_in(folder: str) -> Column:
     """Whether a load sees a JSON file: the remote store is listed by prefix, the local one without subfolders."""
     directly_inside = F.locate("/", "path", len(folder) + 1) == 0
     return is_json_under(folder) & ((F.col("store") == REMOTE) | ((F.col("store") == LOCAL) & directly_inside))
+
+
+def _as_files(found: DataFrame, root: str, store: str) -> DataFrame:
+    # Only this column lets Spark prune the listing. It holds a URI, in which a plus sign is not a space.
+    uri = F.col("_metadata.file_path")
+    encoded = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
+    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    prefix = absolute_path(found.sparkSession, root).rstrip("/") + "/"
+    return found.select(
+        F.xxhash64(F.lit(store), uri).alias("file_id"),
+        F.lit(store).alias("store"),
+        F.substr(absolute, F.lit(len(prefix) + 1)).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("content"),
+    )

@@ -17,4 +17,5 @@ def newest_snapshot(files: DataFrame, store: str) -> DataFrame:
     newest = snapshots.agg(F.max_by("file_id", F.struct("modified_at", "path", "file_id"))).scalar()
     listed = snapshots.where(F.col("file_id") == newest).select(F.explode(parse_array("content", JOB)).alias("job"))
     jobs = listed.where(F.isnotnull("job")).select("job.*")
-    return jobs.withColumns({"scraped_at": parse_instant("scraped_at"), "skills": or_no_items(F.array_compact("skills"))})
+    typed = {"scraped_at": parse_instant("scraped_at"), "skills": or_no_items(F.array_compact("skills"))}
+    return jobs.withColumns(typed)

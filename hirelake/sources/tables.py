@@ -1,20 +1,44 @@
 """The input tables, and the rows of them that stand for one offer or one posting."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hirelake.functions.common import is_filled
 from hirelake.operators.balance import spread
 from hirelake.operators.picks import first_per_key, last_per_key
-from hirelake.schemas import TABLES
+from hirelake.schemas import TABLES, WAREHOUSE_TABLES
+from hirelake.storage import exists
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def missing_inputs(spark: SparkSession, data_dir: str) -> list[str]:
+    """The tables that a folder lacks, and the columns that its tables lack and that would be read as null."""
+    missing = []
+    for name, schema in TABLES.items():
+        if exists(spark, table_path(data_dir, name)):
+            stored = spark.read.parquet(table_path(data_dir, name)).columns
+            missing += [f"{name}.{column}" for column in StructType.fromDDL(schema).names if column not in stored]
+        else:
+            missing.append(name)
+    return missing
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `{data_dir}/{name}.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def warehouse_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`jobs`, `skills` and `job_skills` as a folder of input tables holds them."""
+    return tuple(read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES)
 
 
 def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly work on each row: a short one is dealt out to all cores by its first column."""
+    """Read a table for costly work on each row: a short one is spread over all cores by its first column."""
     rows = read_table(spark, data_dir, name)
     return spread(rows, rows.columns[0])
 

@@ -29,10 +29,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its file system's scheme."""
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme and host."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.makeQualified(location).toUri().getPath()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.lake import Lake
 
 
-def drain(
-    stream: DataFrame, lake: Lake, name: str, write_batch: Callable[[DataFrame, int], None]
-) -> None:
+def drain(stream: DataFrame, lake: Lake, name: str, write_batch: Callable[[DataFrame, int], None]) -> None:
     """Hand what the stream holds now to `write_batch`, micro-batch by micro-batch, then stop.
 
     Progress is kept in the lake under `name`, so the next call goes on from there. After a stop the

@@ -9,8 +9,8 @@ from hirelake.lake import Lake
 from hirelake.operators.intervals import merge_spells
 from hirelake.operators.picks import first_per_key
 from hirelake.parallel import run_together
-from hirelake.plans.collection.search import is_in_town, keyword_hits
-from hirelake.sinks.files import quarantine
+from hirelake.plans.collection.search import SEARCHED_COLUMNS, is_in_town, keyword_hits
+from hirelake.sinks.quarantine import quarantine
 from hirelake.sinks.table import Table
 from hirelake.sources.api_files import offer_occurrences, unreadable_api_files
 from hirelake.sources.files import API_FOLDER, is_json_under
@@ -25,7 +25,9 @@ FILE_OFFERS = """
     type_contrat string
 """
 NEW_OFFERS = "id string, sighting_id bigint, fetched_at timestamp, intitule string"
-DAILY_COUNTS = "day date, request_id bigint, sightings bigint, offers bigint, missing_ids bigint, last_fetched timestamp"
+DAILY_COUNTS = """
+    day date, request_id bigint, sightings bigint, offers bigint, missing_ids bigint, last_fetched timestamp
+"""
 MATCHES = "request_id bigint, id string, first_matched timestamp, last_matched timestamp"
 SPELLS = "id string, first_seen timestamp, last_seen timestamp, sightings bigint"
 
@@ -39,7 +41,7 @@ def ingest_api_files(files: DataFrame, lake: Lake) -> Table:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         run_together(
             batch.sparkSession,
-            lambda: quarantine(unreadable_api_files(batch), lake, f"streamed_api_files/batch={batch_id}"),
+            lambda: quarantine(unreadable_api_files(batch), lake, "streamed_api_files", str(batch_id)),
             lambda: table.merge(earliest(offer_occurrences(batch)), batch_id),
         )
 
@@ -102,12 +104,14 @@ def record_search_matches(sightings: DataFrame, requests: DataFrame, lake: Lake)
         )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hits = keyword_hits(batch, requests.where(is_filled("keywords"))).where(is_in_town())
-        seen = F.col("fetched_at")
-        table.merge(widest(hits.withColumns({"first_matched": seen, "last_matched": seen})), batch_id)
+        # Most sightings repeat an earlier text, which then needs searching only once.
+        seen = F.min("fetched_at").alias("first_matched"), F.max("fetched_at").alias("last_matched")
+        texts = batch.groupBy("id", *SEARCHED_COLUMNS).agg(*seen)
+        hits = keyword_hits(texts, requests.where(is_filled("keywords"))).where(is_in_town())
+        table.merge(widest(hits), batch_id)
 
     table = Table(lake.spark, lake.streams("search_matches/matches"), MATCHES, key=key, combine=widest)
-    searched = sightings.where(is_filled("id")).select("id", "fetched_at", "intitule", "description", "lieu_travail")
+    searched = sightings.where(is_filled("id")).select("id", "fetched_at", *SEARCHED_COLUMNS)
     drain(searched, lake, "search_matches", write_batch)
     return table
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from hirelake.functions.common import is_filled
 from hirelake.functions.dates import utc_date
 from hirelake.lake import Lake
-from hirelake.operators.balance import spread, union_all
+from hirelake.operators.balance import spread
+from hirelake.operators.frames import union_all, unnest
 from hirelake.parallel import run_together
-from hirelake.plans.warehouse.tables import Warehouse, loaded_jobs, warehouse_tables
+from hirelake.plans.warehouse.tables import Warehouse, loaded_jobs
 from hirelake.plans.web.clean import accepted_records, prepare_records, rejected_records, with_description_skills
-from hirelake.sinks.files import quarantine
+from hirelake.sinks.quarantine import quarantine
 from hirelake.sinks.table import Table
 from hirelake.sources.tables import read_table, stream_table
 from hirelake.storage import cached
@@ -22,7 +23,7 @@ SKILL_DEMAND = "window_start date, skill string, postings bigint"
 SKILL_DAYS = "url string, skill string, day date"
 
 
-def keep_warehouse_current(records: DataFrame, skill_terms: DataFrame, warehouse: Warehouse, lake: Lake) -> None:
+def keep_warehouse_current(records: DataFrame, skill_terms: DataFrame, warehouse: Warehouse) -> None:
     """Merge each micro-batch into the warehouse. The highest `record_id` of a url wins whenever it arrives."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -30,11 +31,11 @@ def keep_warehouse_current(records: DataFrame, skill_terms: DataFrame, warehouse
             accepted = accepted_records(prepared)
             run_together(
                 batch.sparkSession,
-                lambda: quarantine(rejected_records(prepared), lake, f"streamed_records/batch={batch_id}"),
+                lambda: quarantine(rejected_records(prepared), warehouse.lake, "streamed_records", str(batch_id)),
                 lambda: warehouse.load(accepted, ["record_id"], mentions=accepted),
             )
 
-    drain(records, lake, "warehouse", write_batch)
+    drain(records, warehouse.lake, "warehouse", write_batch)
 
 
 def track_skill_demand(records: DataFrame, skill_terms: DataFrame, lake: Lake) -> Table:
@@ -53,8 +54,8 @@ def track_skill_demand(records: DataFrame, skill_terms: DataFrame, lake: Lake) -
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         found = with_description_skills(spread(batch, "record_id"), skill_terms)
-        mentions = found.select("url", F.explode_outer("skills").alias("skill"), utc_date("collected_at").alias("day"))
-        with cached(mentions.dropna(subset="skill").distinct()) as arrived:
+        mentions = unnest(found, "skills", "skill").select("url", "skill", utc_date("collected_at").alias("day"))
+        with cached(mentions.distinct()) as arrived:
             # The counts go first: once the days are remembered, they would no longer look new.
             demand.merge(add_up(_windows_gained(arrived, remembered.read())), batch_id)
             remembered.append(arrived, batch_id)
@@ -66,10 +67,9 @@ def track_skill_demand(records: DataFrame, skill_terms: DataFrame, lake: Lake) -
 
 def stream_jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep jobs, skills and links up to date from the stream of scraped records, and return the jobs."""
-    lake = Lake.fresh(spark)
-    warehouse = Warehouse(lake, *warehouse_tables(spark, data_dir))
+    warehouse = Warehouse.fresh(spark, data_dir)
     records, skill_terms = stream_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms")
-    keep_warehouse_current(records, skill_terms, warehouse, lake)
+    keep_warehouse_current(records, skill_terms, warehouse)
     return loaded_jobs(warehouse)
 
 
@@ -86,8 +86,7 @@ def _windows_gained(arrived: DataFrame, remembered: DataFrame) -> DataFrame:
     days = union_all([arrived, nearby.withColumnRenamed("day", "earlier_day")])
     gained = F.array_except(_window_starts(F.collect_set("day")), _window_starts(F.collect_set("earlier_day")))
     per_mention = days.groupBy("url", "skill").agg(gained.alias("gained"))
-    windows = per_mention.select(F.explode_outer("gained").alias("window_start"), "skill", F.lit(1).alias("postings"))
-    return windows.dropna(subset="window_start")
+    return unnest(per_mention, "gained", "window_start").withColumn("postings", F.lit(1))
 
 
 def _window_starts(days: Column) -> Column:

@@ -6,7 +6,7 @@ from hirelake.lake import Lake
 from hirelake.operators import balance
 from hirelake.schemas import TABLES
 from hirelake.session import build_session
-from tests.helpers import write_tables
+from tests.helpers import SMALL_GROUP_ROWS, write_tables
 from tests.odd_tables import odd_tables
 
 
@@ -52,5 +52,4 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def small_groups_are_heavy(monkeypatch):
-    """Send test-sized groups down the paths that exist for groups too large for one task."""
-    monkeypatch.setattr(balance, "HEAVY_GROUP_ROWS", 5)
+    monkeypatch.setattr(balance, "HEAVY_GROUP_ROWS", SMALL_GROUP_ROWS)

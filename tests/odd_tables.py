@@ -11,14 +11,48 @@ from hirelake.schemas import PLACEHOLDERS
 from tests.helpers import at
 
 TITLES = [
-    *("Data Engineer", "Data Engineer", " data  ENGINEER ", "Développeur C++ (H/F)", "Développeur c (h-f)"),
-    *("<b>Chef</b> de projet", "", " ", None, "é" * 255, "é" * 256, "🚲" * 200, "#1, \"lead\"", "Œuvre"),
+    "Data Engineer",
+    "Data Engineer",
+    " data  ENGINEER ",
+    "Développeur C++ (H/F)",
+    "Développeur c (h-f)",
+    "<b>Chef</b> de projet",
+    "",
+    " ",
+    None,
+    "é" * 255,
+    "é" * 256,
+    "🚲" * 200,
+    "#1, \"lead\"",
+    "Œuvre",
 ]
 COMPANIES = ["Acme", "Acme", " ACME ", "Àcmé", "Zèbre & Fils", "", " ", None, "x" * 300, "\U0001d400lpha", "￮"]
-PLACES = ["69 - Lyon", "69 - Lyon", "Lyon", " 75  -  Paris ", "A - B - C", " - Nice", "75001", "Île-de-France", "", None]
+PLACES = [
+    "69 - Lyon",
+    "69 - Lyon",
+    "Lyon",
+    " 75  -  Paris ",
+    "A - B - C",
+    " - Nice",
+    "75001",
+    "Île-de-France",
+    "",
+    None,
+]
 CONTRACTS = [
-    *("CDI", "cdd puis CDI", "Intérim", "INTERIM", "indépendant", "Volontariat international", " part-time"),
-    *("été", "Apprentissage", "temps plein", "", None, "c" * 51),
+    "CDI",
+    "cdd puis CDI",
+    "Intérim",
+    "INTERIM",
+    "indépendant",
+    "Volontariat international",
+    " part-time",
+    "été",
+    "Apprentissage",
+    "temps plein",
+    "",
+    None,
+    "c" * 51,
 ]
 DESCRIPTIONS = [
     "Python, SQL Server et Power BI; react native. Anglais courant, 13 ans",
@@ -34,28 +68,94 @@ DESCRIPTIONS = [
     None,
 ]
 SALARIES = [
-    *("Mensuel de 2500.0 Euros à 3000.0 Euros", "De 30 000 € à 35 000 € par an", "1.234,56 € ou 2000 €"),
-    *("2000 euros ou 1.234,5 euros", "12,5€ de l'heure", "$60500 annuel", "2500£ ou 3000$", "0 €", "45k€", "1,5K par mois"),
-    *("Salaire : 69 à 74 k€ brut", "40-45K€", "Fixe, 31.5 K", "1 5k", "2,k", "0,0004k", "4,35 k €", " Selon Profil "),
-    *(" ", "", None),
+    "Mensuel de 2500.0 Euros à 3000.0 Euros",
+    "De 30 000 € à 35 000 € par an",
+    "1.234,56 € ou 2000 €",
+    "2000 euros ou 1.234,5 euros",
+    "12,5€ de l'heure",
+    "$60500 annuel",
+    "2500£ ou 3000$",
+    "0 €",
+    "45k€",
+    "1,5K par mois",
+    "Salaire : 69 à 74 k€ brut",
+    "40-45K€",
+    "Fixe, 31.5 K",
+    "1 5k",
+    "2,k",
+    "0,0004k",
+    "4,35 k €",
+    " Selon Profil ",
+    " ",
+    "",
+    None,
 ]
 DATES = [
-    *("2025-03-09T02:30:00", "2025-3-9 2:3:4.5+02:00", "2025-01-31T23:59:59.123456Z", "31/12/2024", "1/2/2025 3:4:5"),
-    *("31/02/2025", "2025-02-30", "2025-01-01T24:00:00", "2025-01-01T10:00", " 2025-01-01", "2025-01-01\n", "1899-12-31"),
-    *("il y a 2 semaines", "Publiée IL Y A 1 an", "il y a 1000 jours", "hier", "", None),
+    "2025-03-09T02:30:00",
+    "2025-3-9 2:3:4.5+02:00",
+    "2025-01-31T23:59:59.123456Z",
+    "31/12/2024",
+    "1/2/2025 3:4:5",
+    "31/02/2025",
+    "2025-02-30",
+    "2025-01-01T24:00:00",
+    "2025-01-01T10:00",
+    " 2025-01-01",
+    "2025-01-01\n",
+    "1899-12-31",
+    "il y a 2 semaines",
+    "Publiée IL Y A 1 an",
+    "il y a 1000 jours",
+    "hier",
+    "",
+    None,
 ]
 URLS = [
     *(f"https://www.jobboard.example/fr/companies/acme/jobs/poste-{n}_lyon" for n in range(25)),
-    *("https://EMPLOI-PUBLIC.example/1", "https://x.example/a", "https://x.example/a ", "u" * 513, "", None, None),
+    "https://EMPLOI-PUBLIC.example/1",
+    "https://x.example/a",
+    "https://x.example/a ",
+    "u" * 513,
+    "",
+    None,
+    None,
 ]
 KEYWORDS = ["data engineer", "DATA", "c++", "100%_x", "a 20250101", "junior", "", None]
 TERMS = [
-    *(("SQL Server", "tech"), ("sql", "tech"), ("bi", "tech"), ("power bi", "tech"), ("react", "tech")),
-    *(("react native", "tech"), ("c++", "tech"), ("c#", "tech"), (".net", "tech"), ("python", "tech"), ("", "tech")),
-    *(("Python", "tech"), ("aws", "tech"), ("java", "other"), ("disponible", "tech"), ("anglais", "language")),
-    *(("français", "language"), ("français langue", "language"), ("langue étrangère", "language"), ("server", "language")),
+    ("SQL Server", "tech"),
+    ("sql", "tech"),
+    ("bi", "tech"),
+    ("power bi", "tech"),
+    ("react", "tech"),
+    ("react native", "tech"),
+    ("c++", "tech"),
+    ("c#", "tech"),
+    (".net", "tech"),
+    ("python", "tech"),
+    ("", "tech"),
+    ("Python", "tech"),
+    ("aws", "tech"),
+    ("java", "other"),
+    ("disponible", "tech"),
+    ("anglais", "language"),
+    ("français", "language"),
+    ("français langue", "language"),
+    ("langue étrangère", "language"),
+    ("server", "language"),
+]
+BROKEN_JSON = [
+    None,
+    "",
+    "null",
+    "3",
+    '"text"',
+    "<html>",
+    '{"resultats": [{"id": "cut',
+    "{} {}",
+    "{}, {}",
+    "[] x",
+    "{'jobs': []}",
 ]
-BROKEN_JSON = [None, "", "null", "3", '"text"', "<html>", '{"resultats": [{"id": "cut', "{} {}", "{}, {}", "[] x", "{'jobs': []}"]
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -176,21 +276,26 @@ def _api_file(random: Random) -> object:
         return random.choice([None, 7, '{"id": "text"}']) if random.random() < 0.08 else _sparse(random, members)
 
     offers = [offer() for _ in range(random.randrange(9))]
-    return random.choice([*[{"resultats": offers}] * 6, {"message": "error"}, {"resultats": "[]"}, [{"resultats": offers}]])
+    envelope = {"resultats": offers}
+    return random.choice([*[envelope] * 6, {"message": "error"}, {"resultats": "[]"}, [envelope]])
 
 
 def _posting_file(random: Random) -> object:
-    postings = [_sparse(random, _posting(random)) if random.random() < 0.9 else random.choice([None, 1]) for _ in range(5)]
+    postings = [
+        _sparse(random, _posting(random)) if random.random() < 0.9 else random.choice([None, 1]) for _ in range(5)
+    ]
     metadata = {"query": "data", "location": None, "total_jobs": random.choice([5, 5.0, 4, "4", None])}
     single = _sparse(random, _posting(random))
-    return random.choice([{"metadata": metadata, "jobs": postings}, {"jobs": postings}, postings, single, {"jobs": []}, [], {}])
+    envelope = {"metadata": metadata, "jobs": postings}
+    return random.choice([envelope, {"jobs": postings}, postings, single, {"jobs": []}, [], {}])
 
 
 def _files(random: Random) -> list[dict]:
     stamps = ["20250101", "20250623", "20250630", "20250701", "20250299", "202501011", "20241231_20250102", "x"]
+    folders = ["raw/api", "raw/api", "raw/api/old", "raw/web", "raw/web/old", "raw/agency", "raw/apis"]
     contents = {}
     for number in range(400):
-        folder = random.choice(["raw/api", "raw/api", "raw/api/old", "raw/web", "raw/web/old", "raw/agency", "raw/apis"])
+        folder = random.choice(folders)
         keywords = random.choice(["all", "Data_Engineer", "c++", "a_20250101"])
         name = f"offers_{keywords}_{random.choice(stamps)}{random.choice(['_p1.json'] * 6 + ['.json', '_p1.JSON'])}"
         store = random.choice(["local", "remote"])
@@ -198,10 +303,11 @@ def _files(random: Random) -> list[dict]:
         content = json.dumps(document, indent=random.choice([None, 2]), ensure_ascii=number % 2 == 0)
         is_broken = random.random() < 0.2 or (store, folder) == ("remote", "raw/agency")
         contents[store, f"{folder}/{name}"] = random.choice(BROKEN_JSON) if is_broken else f"\n {content}\n"
+    variants = ("2024-05-01T10:00:00Z", ["sql", None, "sql"]), ("junk", "sql"), ("2024-02-03", None)
     snapshot = [
         {"location": place, "contract_type": "CDI", "scraped_at": scraped_at, "skills": skills}
         for place in PLACES
-        for scraped_at, skills in (("2024-05-01T10:00:00Z", ["sql", None, "sql"]), ("junk", "sql"), ("2024-02-03", None))
+        for scraped_at, skills in variants
     ]
     contents["local", "processed/a/1.json"] = json.dumps([*snapshot, 5])
     contents["remote", "processed/a/1.json"] = json.dumps(snapshot[:2])
@@ -238,7 +344,8 @@ def _result_page(random: Random, number: int) -> dict:
     ]
     labels = ["2", " 3 ", "<b>4</b>", "0", "99999999999999999999", "2 3", "٣", "suivant"]
     links = "".join(pick(forms).format(pick(PAGE_PATHS)) for _ in range(pick([0, 3, 8, 8])))
-    pager = "".join(f"<li class='{pick(['ui-Pagination', 'pagination', 'PAGINATION'])}'>{pick(labels)}</li>" for _ in range(2))
+    classes = ["ui-Pagination", "pagination", "PAGINATION"]
+    pager = "".join(f"<li class='{pick(classes)}'>{pick(labels)}</li>" for _ in range(2))
     return {
         "page_id": number,
         "crawl_id": random.randrange(8),
@@ -253,13 +360,27 @@ def _result_page(random: Random, number: int) -> dict:
 def _posting_page(random: Random, number: int) -> dict:
     pick = random.choice
     fields = {
-        ("job-company-name", "company-name", "Entreprise"): ["Acme &amp; Fils", "<span>Ac</span><b>me</b><br>SAS", "&nbsp;"],
+        ("job-company-name", "company-name", "Entreprise"): [
+            "Acme &amp; Fils",
+            "<span>Ac</span><b>me</b><br>SAS",
+            "&nbsp;",
+        ],
         ("job-location", "location", "Lieu"): ["Lyon", "69 - Aix en Provence", "CDI", "Pa", "Le Mans, Paris", "Évry"],
-        ("job-contract-type", "contract-type", "Type de contrat"): ["Intérim", "Prise de poste : mai", "Permanent", "autre"],
+        ("job-contract-type", "contract-type", "Type de contrat"): [
+            "Intérim",
+            "Prise de poste : mai",
+            "Permanent",
+            "autre",
+        ],
         ("job-category", "category", "Secteur"): ["Santé", "<div class=icon></div> Conseil <!-- x -->", ""],
         ("job-experience", "experience", "Expérience"): ["&gt; 10", "< 1 an", "4 ans"],
         ("job-salary", "salary", "Salaire"): ["45K €", "à voir", "30 k - 40 K", "38.5 K", "2 500 € brut / mois", "1"],
-        ("job-publication-date", "publication-date", "Date"): ["Il y a 3 jours", "il y a un mois", "hier", "il y a 0 an"],
+        ("job-publication-date", "publication-date", "Date"): [
+            "Il y a 3 jours",
+            "il y a un mois",
+            "hier",
+            "il y a 0 an",
+        ],
     }
     forms = [
         '<div data-testid="{0}">{3}</div>',
@@ -272,15 +393,17 @@ def _posting_page(random: Random, number: int) -> dict:
         '<script>let a = "<div class={1}>{3}</div>";</script>',
         "",
     ]
-    titles = ["Data_H F_A12_Lyon", "Paris", "TOURS", "12_34", "Chef_nimes", "Alternance  Data", "_", "Dev\n<em>Ops</em>", ""]
+    titles = ["Data_H F_A12_Lyon", "Paris", "TOURS", "12_34", "Chef_nimes"]
+    titles += ["Alternance  Data", "_", "Dev\n<em>Ops</em>", ""]
     prose = f"<p>{'mot ' * pick([2, 12, 13, 50, 51])}</p>"
+    prose_classes = ["JobDescription", "job-description", "a job-sections", "x", "x"]
     blocks = [
         f"<h1 {pick(['class=job-title', 'data-testid=job-title', 'id=x'])}>{pick(titles)}</h1>",
         *(pick(forms).format(*names, pick(values)) for names, values in fields.items()),
         pick(["", "<time>x</time>", '<time datetime="">x</time>', '<time datetime="2025-01-01">x</time>']),
         pick(["", "<p>Localisation : près de Saint-Denis</p>", "<p>RÉMUNÉRATION 41k</p>"]),
         f"<section><h2>Offres similaires</h2>{prose}</section>",
-        f"<section><div class='{pick(['JobDescription', 'job-description', 'a job-sections', 'x', 'x'])}'>{prose}</div></section>",
+        f"<section><div class='{pick(prose_classes)}'>{prose}</div></section>",
         pick(["", "<div class=MarkdownText>un<div class=MarkdownText>deux " + "é" * 20 + "</div></div>"]),
     ]
     random.shuffle(blocks)
@@ -325,5 +448,6 @@ def _request(random: Random, number: int) -> dict:
 
 def _check_run(random: Random, number: int) -> dict:
     statuses = ["success", "success", "SUCCESS", "warning", "failed", "not_tested", None]
-    checks = [random.choice([None, *({"name": "n", "status": status} for status in statuses)]) for _ in range(number % 17)]
+    choices = [None, *({"name": "n", "status": status} for status in statuses)]
+    checks = [random.choice(choices) for _ in range(number % 17)]
     return {"check_run_id": number, "checked_at": _moment(random), "checks": None if number == 1 else checks}

@@ -106,10 +106,11 @@ def raw_fields(root):
 
 def description(root):
     divs = list(root.descendants("div"))
+    class_parts = "Description", "MarkdownText", "job-sections"
     groups = [
         [div for div in divs if div.attribute("data-testid") == "job-description"],
         [div for div in divs if "job-description" in div.attribute("class").split()],
-        *([div for div in divs if part in div.attribute("class")] for part in ("Description", "MarkdownText", "job-sections")),
+        *([div for div in divs if part in div.attribute("class")] for part in class_parts),
     ]
     joined = ["\n".join(div.text() for div in group if div.text()) for group in groups]
     sections = [section.text() for main in root.descendants("main") for section in main.descendants("section")]
@@ -121,13 +122,16 @@ def description(root):
 
 def location(fields, body, url):
     stated, url, pieces = fields["location"] or "", url.lower(), (fields["title"] or "").lower().split("_")
-    passages = [first(re.findall(rf"{label}\s*:?\s*([^\n,]+)", body.lower())) or "" for label in ("lieu", "localisation")]
+    labels = "lieu", "localisation"
+    passages = [first(re.findall(rf"{label}\s*:?\s*([^\n,]+)", body.lower())) or "" for label in labels]
     is_usable = len(stated) > 2 and not re.search(r"\d|cdi|cdd|stage|alternance|type de contrat", stated.lower())
     return first_attempt(
         field=stated if is_usable else None,
         url=first(unslug(city) for city in CITIES if f"_{city}" in url or f"/{city}" in url),
         slug=first(unslug(city) for city in CITIES if city in url.split("/")[-1].split("_")[0]),
-        text=first(unslug(city) for text in passages for city in CITIES if city in text or city.replace("-", " ") in text),
+        text=first(
+            unslug(city) for text in passages for city in CITIES if city in text or city.replace("-", " ") in text
+        ),
         title=first(unslug(city) for city in CITIES if len(pieces) > 1 and city in pieces),
     )
 

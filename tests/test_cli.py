@@ -1,20 +1,27 @@
 """The command line, from folders of raw files and from input tables."""
 
 import json
-from pathlib import Path
 
 import pytest
 
 from hirelake.cli import main
 from hirelake.plans.api.etl import api_jobs_table
-from hirelake.plans.scraping.run import scrape_load_report
-from hirelake.plans.warehouse.tables import Warehouse, with_skill_names
-from tests.helpers import assert_matches_statement, assert_same_rows, files_under, rows_of, stored_rows
-
-
-def write_file(path: Path, content: str) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(content)
+from hirelake.plans.scraping.run import scrape_load_report, scraped_records
+from hirelake.plans.warehouse.links import with_skill_names
+from hirelake.plans.warehouse.tables import Warehouse
+from hirelake.sinks.quarantine import read_quarantine
+from hirelake.sinks.table import Table
+from hirelake.sources.tables import read_table
+from hirelake.streaming.offers import FILE_OFFERS
+from tests.helpers import (
+    assert_matches_statement,
+    assert_same_rows,
+    delivered_json,
+    files_under,
+    rows_of,
+    stored_rows,
+    write_file,
+)
 
 
 def test_api_load_from_folders_equals_the_load_from_the_table(odd_dir, lake, tmp_path):
@@ -39,17 +46,63 @@ def test_crawl_stages_one_by_one_and_then_again_equal_a_single_run(spark, odd_di
     for actions in (["scrape", "etl", "analyze"], ["all"]):
         for action in actions:
             main(["crawl", "--lake", lake.root, "--data", odd_dir, "--page-limit", "3", "--action", action])
-        report = spark.read.json(lake.reports("market"))
+        report = delivered_json(spark, lake.reports("market"))
         assert "generated_at" in report.columns
         assert_same_rows(rows_of(report.drop("moment", "generated_at")), expected)
 
 
 def test_search_takes_its_requests_from_a_json_list(spark, data_dir, lake, tmp_path):
-    write_file(tmp_path / "requests.json", json.dumps([{"keywords": "souffleur de verre"}, {"keywords": None}], indent=2))
-    options = ["--requests", str(tmp_path / "requests.json"), "--page-limit", "2", "--batch", "one"]
+    requests = [{"keywords": "souffleur de verre"}, {"keywords": None}]
+    write_file(tmp_path / "requests.json", json.dumps(requests, indent=2))
+    options = ["--requests", str(tmp_path / "requests.json"), "--page-limit", "2", "--batch", "one", "--load"]
     main(["search", "--lake", lake.root, "--data", data_dir, *options])
-    pages = spark.read.json(lake.raw("api_pages/one"))
+    pages = delivered_json(spark, lake.raw("api_pages/one"))
     assert sorted(pages.select("request_id", "page_no").collect()) == [(2, 1), (2, 2)]
+    assert api_jobs_table(lake).read().count() + read_quarantine(lake, "api_offers").count() == 300
+
+
+def test_crawl_takes_other_selectors_from_a_file(odd_dir, lake, tmp_path):
+    write_file(tmp_path / "selectors.json", json.dumps({"category": ["section > h2"]}))
+    options = ["--action", "scrape", "--selectors", str(tmp_path / "selectors.json")]
+    main(["crawl", "--lake", lake.root, "--data", odd_dir, *options])
+    assert {row.category for row in scraped_records(lake).collect()} == {"Offres similaires"}
+
+
+def test_files_are_streamed_from_a_folder_as_they_land(spark, lake, tmp_path, capsys):
+    def land(name, content):
+        write_file(tmp_path / "store/raw/api" / name, content)
+        main(["stream", "api-files", "--lake", lake.root, "--remote-store", str(tmp_path / "store")])
+        offers = Table(spark, lake.streams("api_files/offers"), FILE_OFFERS, key=["id"]).read()
+        return sorted(offers.select("id", "file_name").collect())
+
+    assert land("é 1.json", '{"resultats": [{"id": "a"}]}') == [("a", "é 1.json")]
+    assert land("2.json", '{"resultats": [{"id": "b"}]}') == [("a", "é 1.json"), ("b", "2.json")]
+    # A made-up file that is cut off.
+    assert len(land("3.json", '{"resultats": [')) == 2
+    main(["rejects", "streamed_api_files", "--lake", lake.root])
+    assert [row.path for row in spark.read.json(capsys.readouterr().out.strip()).collect()] == ["raw/api/3.json"]
+
+
+def test_a_saved_model_scores_without_training(spark, odd_dir, lake):
+    folders = ["--lake", lake.root, "--data", odd_dir]
+    main(["train", "pay", *folders, "--batch", "one"])
+    main(["score", "pay", *folders, "--trained", "one", "--batch", "two"])
+    exports = (delivered_json(spark, lake.exports(f"pay/{batch}")) for batch in ("one", "two"))
+    assert_same_rows(*(rows_of(export.select("id", "predicted_pay")) for export in exports))
+
+
+def test_missing_tables_and_columns_fail_the_input_check(spark, odd_dir, tmp_path, capsys):
+    assert main(["check-inputs", "--data", odd_dir]) == 0
+    read_table(spark, odd_dir, "skills").drop("category").write.parquet(str(tmp_path / "skills.parquet"))
+    assert main(["check-inputs", "--data", str(tmp_path)]) == 1
+    assert {"missing: jobs", "missing: skills.category"} < set(capsys.readouterr().out.splitlines())
+
+
+def test_failed_health_checks_fail_the_run_and_are_reported(spark, odd_dir, lake):
+    assert main(["health", "--lake", lake.root, "--data", odd_dir, "--batch", "one"]) == 1
+    (run,) = delivered_json(spark, lake.reports("health/one")).collect()
+    assert run.summary.total == len(run.details) == 9
+    assert run.summary.failed == sum(check.status == "failed" for check in run.details) > 0
 
 
 @pytest.mark.parametrize(

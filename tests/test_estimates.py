@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from statistics import mean, median
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hirelake.models import pay, profiles, sector
@@ -13,9 +12,9 @@ from hirelake.models.common import TEST_FROM
 from hirelake.plans.api.quality import offer_sample_preview, sample_offers
 from hirelake.plans.market.reach import approx_market_reach, approx_top_competences
 from hirelake.plans.market.salaries import approx_salary_quantiles
-from hirelake.sources.tables import current_offers, current_postings, read_table
+from hirelake.sources.tables import read_table
 from hirelake.statements import statement
-from tests.helpers import assert_same_rows, at, rows_of, sql_result, table
+from tests.helpers import assert_same_rows, at, delivered_json, rows_of, sql_result, table
 
 DEPARTMENT = "if(contains(lieu, ' - '), trim(split_part(lieu, ' - ', 1), ' '), 'unknown')"
 
@@ -72,7 +71,8 @@ def test_pay_quantiles_are_within_one_percent_of_their_rank(spark, folder):
     """
     exact = {row["department"]: row["pays"] for row in sql_result(folder, sql).to_pylist()}
     estimates = rows_of(approx_salary_quantiles(spark, folder))
-    assert {row["department"]: row["paid_offers"] for row in estimates} == {name: len(pays) for name, pays in exact.items()}
+    sizes = {name: len(pays) for name, pays in exact.items()}
+    assert {row["department"]: row["paid_offers"] for row in estimates} == sizes
     for row in estimates:
         pays = exact[row["department"]]
         for name, fraction in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9)):
@@ -96,13 +96,13 @@ def test_sector_model_beats_the_baseline_and_scores_again_from_disk(spark, large
     rows = rows_of(sector.classify_sectors(records, lake, "one"))
     commonest = Counter(row["label"] for row in rows if row["split"] == "train").most_common(1)[0][0]
     test = [row for row in rows if row["split"] == "test"]
-    accuracy, baseline = mean(row["label"] == row["predicted"] for row in test), mean(row["label"] == commonest for row in test)
+    accuracy = mean(row["label"] == row["predicted"] for row in test)
+    baseline = mean(row["label"] == commonest for row in test)
     assert accuracy >= baseline + 0.4
-    report = spark.read.json(lake.reports("sector_model/one")).first()
+    report = delivered_json(spark, lake.reports("sector_model/one")).first()
     assert (report.accuracy, report.baseline_accuracy) == pytest.approx((accuracy, baseline))
 
-    saved = PipelineModel.load(lake.models("sector/one"))
-    again = sector.predict_sectors(saved, current_postings(records, "title", "company", "description"))
+    again = sector.score_postings(records, lake, "one")
     assert dict(again.select("url", "predicted").collect()) == {row["url"]: row["predicted"] for row in rows}
 
 
@@ -111,26 +111,28 @@ def test_pay_model_beats_the_baseline_and_scores_again_from_disk(spark, data_dir
     rows = rows_of(pay.estimate_pay(sightings, lake, "one"))
     middle = median(row["pay"] for row in rows if row["split"] == "train")
     test = [row for row in rows if row["split"] == "test"]
-    error, baseline = mean(abs(row["pay"] - row["predicted_pay"]) for row in test), mean(abs(row["pay"] - middle) for row in test)
+    error = mean(abs(row["pay"] - row["predicted_pay"]) for row in test)
+    baseline = mean(abs(row["pay"] - middle) for row in test)
     assert error <= 0.8 * baseline
-    report = spark.read.json(lake.reports("pay_model/one")).first()
+    report = delivered_json(spark, lake.reports("pay_model/one")).first()
     assert (report.mean_absolute_error, report.baseline_error) == pytest.approx((error, baseline), rel=0.01)
 
-    offers = pay.with_pay_terms(current_offers(sightings, *pay.FEATURE_COLUMNS))
-    again = pay.predict_pay(PipelineModel.load(lake.models("pay/one")), offers)
+    again = pay.score_offers(sightings, lake, "one")
     assert dict(again.select("id", "predicted_pay").collect()) == {row["id"]: row["predicted_pay"] for row in rows}
 
 
 def test_held_out_labels_do_not_reach_the_sector_model(spark, odd_dir, lake):
     is_later = F.col("collected_at") >= TEST_FROM
-    changed = read_table(spark, odd_dir, "web_postings").withColumn("category", F.when(is_later, "Autre").otherwise(F.col("category")))
+    category = F.when(is_later, "Autre").otherwise(F.col("category"))
+    changed = read_table(spark, odd_dir, "web_postings").withColumn("category", category)
     results = sector.sector_classifier(spark, odd_dir), sector.classify_sectors(changed.repartition(3), lake, "two")
     assert_same_rows(*(rows_of(result.select("url", "predicted")) for result in results))
 
 
 def test_held_out_salaries_do_not_reach_the_pay_model(spark, odd_dir, lake):
     is_later = F.col("fetched_at") >= TEST_FROM
-    changed = read_table(spark, odd_dir, "api_offers").withColumn("salaire", F.when(is_later, "9000 €").otherwise(F.col("salaire")))
+    salary = F.when(is_later, "9000 €").otherwise(F.col("salaire"))
+    changed = read_table(spark, odd_dir, "api_offers").withColumn("salaire", salary)
     results = pay.salary_estimator(spark, odd_dir), pay.estimate_pay(changed.repartition(3), lake, "two")
     assert_same_rows(*(rows_of(result.select("id", "predicted_pay")) for result in results))
 
@@ -153,7 +155,8 @@ def skill_sets(folder):
 
 def test_profiles_cover_the_linked_jobs_and_repeat(spark, folder):
     sets, rows = skill_sets(folder), rows_of(profiles.job_profile_clusters(spark, folder))
-    assert sorted((row["id"], row["skill_count"]) for row in rows) == sorted((job, len(ids)) for job, ids in sets.items())
+    sizes = sorted((job, len(ids)) for job, ids in sets.items())
+    assert sorted((row["id"], row["skill_count"]) for row in rows) == sizes
     assert {row["profile"] for row in rows} <= set(range(8))
     assert len({(sets[row["id"]], row["profile"]) for row in rows}) == len(set(sets.values()))
     assert_same_rows(rows_of(profiles.job_profile_clusters(spark, folder)), rows)
@@ -162,7 +165,8 @@ def test_profiles_cover_the_linked_jobs_and_repeat(spark, folder):
 @pytest.mark.parametrize("tables", ["data_dir", "large_data_dir"])
 def test_profiles_are_tighter_than_one_group(spark, request, tables):
     def cost(members):
-        return sum(count * (1 - count / len(members)) for count in Counter(id for ids in members for id in ids).values())
+        counts = Counter(skill for skills in members for skill in skills)
+        return sum(count * (1 - count / len(members)) for count in counts.values())
 
     folder = request.getfixturevalue(tables)
     sets, groups = skill_sets(folder), defaultdict(list)

@@ -9,7 +9,10 @@ from hirelake.functions.documents import parse_object
 
 EXAMPLES = {
     "strip_markup": (text.strip_markup, {" a<b>c</b>  d\n": "a c d", "1 <\n2> 3": "1 < 2> 3", None: None}),
-    "strip_symbols": (text.strip_symbols, {"Développé à <b>Lyon</b> (C++)": "Développé à Lyon C", "a_b./,-": "a_b./,-"}),
+    "strip_symbols": (
+        text.strip_symbols,
+        {"Développé à <b>Lyon</b> (C++)": "Développé à Lyon C", "a_b./,-": "a_b./,-"},
+    ),
     "fold": (text.fold, {" Été - L'Œil ": "ete l il", "İÅ": "ia"}),
     "shorten": (lambda value: text.shorten(value, 3), {"abc": "abc", "abcd": "abc...", None: None}),
     "salary_columns": (
@@ -23,15 +26,33 @@ EXAMPLES = {
             "": (None, None, None, "EUR"),
         },
     ),
-    "yearly_pay": (salary.yearly_pay, {"2000 € à 3000 €": 30000.0, "Horaire 10 €": 18200.0, "9$": None, "0 €": None}),
+    "yearly_pay": (
+        lambda value: salary.yearly_pay(**salary.salary_columns(value)),
+        {"2000 € à 3000 €": 30000.0, "Horaire 10 €": 18200.0, "9$": None, "0 €": None},
+    ),
     "salary_wording": (
         salary.salary_wording,
-        {"1,5K par mois": "1500 €", "4,35k": "4350 €", "40-45K€": "40-45k€", " Selon Profil ": "Selon Profil", "": None},
+        {
+            "1,5K par mois": "1500 €",
+            "4,35k": "4350 €",
+            "40-45K€": "40-45k€",
+            " Selon Profil ": "Selon Profil",
+            "": None,
+        },
+    ),
+    "contract_label": (
+        labels.contract_label,
+        {"Volontariat international": "Stage", "CDD puis CDI": "CDI", "éTÉ": "Été"},
     ),
-    "contract_label": (labels.contract_label, {"Volontariat international": "Stage", "CDD puis CDI": "CDI", "éTÉ": "Été"}),
     "warehouse_contract": (labels.warehouse_contract, {"Intérim": "AUTRE", "interim": "INTERIM", None: "NON SPECIFIE"}),
-    "experience_level": (labels.experience_level, {"13 ans d'expertise": "MID", "Expertise": "EXPERT", None: "NOT_SPECIFIED"}),
-    "experience_band": (labels.experience_band, {"12 ans": "2-3 ans", "4 Ans": "4 Ans", "Expérience non spécifiée": None}),
+    "experience_level": (
+        labels.experience_level,
+        {"13 ans d'expertise": "MID", "Expertise": "EXPERT", None: "NOT_SPECIFIED"},
+    ),
+    "experience_band": (
+        labels.experience_band,
+        {"12 ans": "2-3 ans", "4 Ans": "4 Ans", "Expérience non spécifiée": None},
+    ),
     "remote_policy": (
         labels.remote_policy,
         {"Pas de télétravail": "ON_SITE", "Full remote": "FULL_REMOTE", "Télétravail 2 j": "HYBRID", "Bureau": None},
@@ -56,6 +77,13 @@ EXAMPLES = {
     ),
     "place": (places.place, {"75 - Paris": "-", "Paris 13e": "Paris", "75001": None}),
     "file_date": (urls.file_date, {"a_20250103_20250104_p1.json": "20250103", "x_20250103.json": None}),
+    "search_url": (
+        lambda value: urls.search_url(F.lit("/jobs?page=1"), value, F.lit("Le Mans"), F.lit(2)),
+        {
+            "c++ & é": "/jobs?query=c%2B%2B%20%26%20%C3%A9&aroundQuery=Le%20Mans&page=2",
+            "": "/jobs?aroundQuery=Le%20Mans&page=2",
+        },
+    ),
     "percent": (lambda value: percent(value.cast("int"), F.lit(800), 2), {"1": 0.13, "800": 100.0}),
     # Made-up documents, some deliberately corrupted.
     "parse_object": (

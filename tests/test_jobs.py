@@ -13,24 +13,25 @@ from hirelake.plans import all_sources
 from hirelake.plans.api.etl import api_jobs_table, export_folder, run_api_etl
 from hirelake.plans.api.quality import missing_columns
 from hirelake.plans.collection.landing import LandingZone
-from hirelake.plans.collection.paging import collect_searches
-from hirelake.plans.counts import LoadCounts
+from hirelake.plans.collection.paging import collect_searches, load_collected_pages
 from hirelake.plans.files.sync import sync_stores
 from hirelake.plans.market.curated import publish_postings
+from hirelake.plans.staging import LoadCounts
 from hirelake.plans.warehouse.checks import check_warehouse
 from hirelake.plans.warehouse.database import load_database, read_database
 from hirelake.plans.warehouse.facts import load_skill_facts
-from hirelake.plans.warehouse.tables import Warehouse, loaded_jobs, warehouse_tables
+from hirelake.plans.warehouse.tables import Warehouse, loaded_jobs
 from hirelake.plans.web.enriched import load_web_jobs
-from hirelake.plans.web.etl import Outputs, read_snapshot, run_web_etl
+from hirelake.plans.web.etl import Outputs, run_web_etl
 from hirelake.plans.web.searches import run_search_merge, web_raw_landing
 from hirelake.sinks import envelopes
 from hirelake.sinks.database import Database
+from hirelake.sinks.files import current_folder
+from hirelake.sinks.quarantine import read_quarantine
+from hirelake.sinks.snapshots import read_snapshot
 from hirelake.sinks.table import Table
-from hirelake.sources.api_files import read_offers
-from hirelake.sources.files import API_FOLDER, read_landed
-from hirelake.sources.tables import read_table
-from tests.helpers import assert_matches_statement, assert_same_rows, at, files_under, rows_of, table
+from hirelake.sources.tables import read_table, warehouse_tables
+from tests.helpers import assert_matches_statement, assert_same_rows, at, delivered_json, files_under, rows_of, table
 
 
 def stop(*_, **__):
@@ -62,20 +63,20 @@ def web_inputs(spark, odd_dir):
     return read_table(spark, odd_dir, "lake_files"), read_table(spark, odd_dir, "skill_terms")
 
 
-def test_api_loads_merge_by_id_and_quarantine_the_rest(spark, api_files, lake):
+def test_api_loads_merge_by_id_and_quarantine_the_rest(api_files, lake):
     counts = [run_api_etl(api_files, lake, date(2025, 1, day), date(2025, 1, day)) for day in (1, 2, 2, 3)]
     assert counts == [LoadCounts(3, 1), LoadCounts(2, 0), LoadCounts(2, 0), LoadCounts(0, 0)]
     titles = api_jobs_table(lake).read().select("id", "intitule").collect()
     assert sorted(titles) == [("a", "new"), ("b", "kept"), ("d", "added")]
-    rejected = spark.read.parquet(lake.quarantine("api_offers"))
+    rejected = read_quarantine(lake, "api_offers")
     assert rejected.select("id", "reasons").collect() == [("c", ["intitule_too_long"])]
-    assert [row.content for row in spark.read.parquet(lake.quarantine("api_files")).collect()] == ['{"resultats": [']
+    assert [row.content for row in read_quarantine(lake, "api_files").collect()] == ['{"resultats": [']
 
 
 def test_csv_export_replaces_its_folder_and_skips_the_warehouse(spark, api_files, lake):
     for last_day in (2, 1):
         run_api_etl(api_files, lake, date(2025, 1, 1), date(2025, 1, last_day), warehouse=False, csv=True)
-    exported = spark.read.csv(export_folder(lake, date(2025, 1, 1)), header=True)
+    exported = spark.read.csv(current_folder(spark, export_folder(lake, date(2025, 1, 1))), header=True)
     assert sorted(row.id for row in exported.collect()) == ["a", "b", "c"]
     assert not Path(lake.root, "warehouse").exists()
 
@@ -94,7 +95,7 @@ def test_a_web_load_that_stopped_is_completed_by_running_it_again(spark, odd_dir
 
     counts = run_web_etl(*web_inputs, lake, "web", "one", Outputs(warehouse))
     assert snapshot_rows == read_snapshot(lake, "web", "one").count() == counts.read
-    assert spark.read.parquet(lake.quarantine("web_records")).count() == counts.rejected > 0
+    assert read_quarantine(lake, "web_records").count() == counts.rejected > 0
     assert_same_rows(rows_of(warehouse.jobs.read()), jobs)
     assert_same_rows(rows_of(warehouse.skills.read()), skills)
     assert_matches_statement(loaded_jobs(warehouse), odd_dir, "web_etl_load")
@@ -104,10 +105,13 @@ def test_snapshots_follow_their_switches_and_leave_other_batches_alone(spark, we
     copy = Lake(spark, str(tmp_path / "copy"))
     run_web_etl(*web_inputs, lake, "agency", "one", Outputs())
     first_batch = files_under(lake.processed("agency"))
-    run_web_etl(*web_inputs, lake, "agency", "two", Outputs(lake_snapshot=False, local_copy=copy, snapshot_format="csv"))
+    only_a_copy = Outputs(lake_snapshot=False, local_copy=copy, snapshot_format="csv")
+    run_web_etl(*web_inputs, lake, "agency", "two", only_a_copy)
     run_web_etl(remote_files(spark, {}), web_inputs[1], lake, "agency", "empty", Outputs())
     assert files_under(lake.processed("agency")) == first_batch
-    assert_same_rows(rows_of(read_snapshot(copy, "agency", "two", "csv")), rows_of(read_snapshot(lake, "agency", "one")))
+    copied, kept = read_snapshot(copy, "agency", "two", "csv"), read_snapshot(lake, "agency", "one")
+    assert not kept.isEmpty()
+    assert_same_rows(rows_of(copied), rows_of(kept))
     with pytest.raises(ValueError, match="xlsx"):
         Outputs(snapshot_format="xlsx")
 
@@ -115,11 +119,11 @@ def test_snapshots_follow_their_switches_and_leave_other_batches_alone(spark, we
 def test_a_failing_source_does_not_stop_the_others(spark, web_inputs, lake, monkeypatch):
     monkeypatch.setattr(all_sources, "run_api_etl", stop)
     warehouse = Warehouse(lake)
-    outcomes = all_sources.run_all_sources(*web_inputs, lake, warehouse, date(2025, 6, 30), ["api", "agency"]).collect()
+    outcomes = all_sources.run_all_sources(*web_inputs, warehouse, date(2025, 6, 30), ["api", "agency"]).collect()
     assert [row[:2] for row in outcomes] == [("api", "failed"), ("agency", "ok")]
     assert not warehouse.jobs.read().isEmpty()
     assert check_warehouse(*warehouse.read(), lake).isEmpty()
-    assert {row.status for row in spark.read.json(lake.reports("warehouse_integrity")).collect()} == {"success"}
+    assert {row.status for row in delivered_json(spark, lake.reports("warehouse_integrity")).collect()} == {"success"}
 
 
 def test_landing_skips_held_days_and_forces_only_the_chosen_ones(spark, lake, monkeypatch):
@@ -154,16 +158,18 @@ def test_landing_skips_held_days_and_forces_only_the_chosen_ones(spark, lake, mo
 
 
 def test_paging_stops_at_the_limits_and_lands_files_that_the_load_can_read(spark, lake):
-    offers = [{"sighting_id": n, "id": f"{n:04d}", "intitule": "data", "fetched_at": at("2025-05-01")} for n in range(3200)]
+    common = {"intitule": "data", "fetched_at": at("2025-05-01")}
+    offers = [{"sighting_id": n, "id": f"{n:04d}", **common} for n in range(3200)]
     requests = [{"request_id": 1}, {"request_id": 2, "keywords": "DATA"}, {"request_id": 3, "keywords": "none"}]
-    pages = rows_of(collect_searches(table(spark, "api_offers", offers), table(spark, "search_requests", requests), lake, "one"))
+    inputs = table(spark, "api_offers", offers), table(spark, "search_requests", requests)
+    pages = rows_of(collect_searches(*inputs, lake, "one"))
     landed = sorted((page["request_id"], page["page_no"]) for page in pages)
     assert landed == [*((1, n) for n in range(1, 22)), *((2, n) for n in range(1, 11))]
     last = next(page for page in pages if page["page_no"] == 21)
     assert (last["Content-Range"], last["truncated"]) == ("offres 3000-3149/3200", True)
     assert last["file_name"].startswith("offers_all_") and last["file_name"].endswith("_p21.json")
     assert [offer["id"] for offer in last["resultats"]] == [str(n) for n in range(3000, 3150)]
-    assert read_offers(read_landed(spark, lake.raw("api_pages"), API_FOLDER)).count() == 3150
+    assert load_collected_pages(lake, "one") == LoadCounts(read=3150, rejected=0)
 
 
 @pytest.mark.usefixtures("small_groups_are_heavy")
@@ -187,7 +193,8 @@ def test_a_second_upload_copies_nothing(spark, odd_dir, lake):
 
 
 def test_repeated_table_loads_add_nothing_and_keep_ids(spark, odd_dir, lake):
-    sightings, records, terms = (read_table(spark, odd_dir, name) for name in ("api_offers", "web_postings", "skill_terms"))
+    names = "api_offers", "web_postings", "skill_terms"
+    sightings, records, terms = (read_table(spark, odd_dir, name) for name in names)
     some = set(load_skill_facts(sightings.where("id < 'A5'"), records, terms, lake).read().collect())
     facts = load_skill_facts(sightings, records, terms, lake).read()
     assert some < set(facts.collect())
@@ -198,7 +205,19 @@ def test_repeated_table_loads_add_nothing_and_keep_ids(spark, odd_dir, lake):
     assert_matches_statement(load_web_jobs(records, lake, "two").read(), odd_dir, "web_jobs_table_load")
 
     publish_postings(sightings.withColumn("id", F.concat("id", F.lit("-earlier"))), records, terms, lake)
-    assert_matches_statement(publish_postings(sightings, records, terms, lake).read(), odd_dir, "curated_postings_publish")
+    curated = publish_postings(sightings, records, terms, lake)
+    assert_matches_statement(curated.read(), odd_dir, "curated_postings_publish")
+
+
+def test_a_link_that_was_exported_twice_is_loaded_once(spark, lake):
+    earlier = (
+        table(spark, "jobs", [{"id": 1, "title": "Cariste"}]),
+        table(spark, "skills", [{"id": 2, "name": "caces"}]),
+        table(spark, "job_skills", [{"job_id": 1, "skill_id": 2}] * 2),
+    )
+    database = Database.of_session(spark)
+    load_database(*earlier, database, lake)
+    assert Warehouse(lake, *earlier).job_skills.read().collect() == read_database(database)[2].collect() == [(1, 2)]
 
 
 def test_database_loads_repeat_and_its_keys_hold(spark, odd_dir, lake):
@@ -209,7 +228,7 @@ def test_database_loads_repeat_and_its_keys_hold(spark, odd_dir, lake):
         sizes.append([rows.count() for rows in read_database(database)])
     assert sizes[0] == sizes[1]
     for name, loaded in zip(("jobs", "skills", "job_skills"), sizes[0], strict=True):
-        assert loaded + spark.read.parquet(lake.quarantine(f"database/{name}")).count() == read_table(spark, odd_dir, name).count()
+        assert loaded + read_quarantine(lake, f"database_{name}").count() == read_table(spark, odd_dir, name).count()
 
     orphan = table(spark, "job_skills", [{"job_id": 999, "skill_id": 999}])
     with pytest.raises(Py4JJavaError, match="foreign key"):

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import balance
 from hirelake.operators.components import connected_components
-from hirelake.operators.ordered import following, group_total, measure_groups, previous, running_total, split_heavy_groups
-from hirelake.operators.ranking import leading_rows, with_new_ids
+from hirelake.operators.numbering import with_new_ids, with_row_numbers
+from hirelake.operators.ordered import (
+    following,
+    group_total,
+    measure_groups,
+    previous,
+    running_total,
+    split_heavy_groups,
+)
+from hirelake.operators.ranking import leading_rows
 from hirelake.plans.collection.search import offer_keyword_search
 from hirelake.plans.web.clean import web_skill_extract
 from tests.helpers import assert_matches_statement, assert_same_rows, rows_of
@@ -79,6 +87,13 @@ def test_new_ids_are_unique_compact_and_independent_of_partitioning(spark):
     assert 100 < min(ids.values()) < max(ids.values()) < 30_000
 
 
+def test_row_numbers_follow_the_order_without_gaps(skewed, skewed_rows):
+    in_order = sorted(skewed_rows, key=lambda row: (row[0] or "", row[1]))
+    numbered = with_row_numbers(skewed, ["key", "n"], "number").select("n", "number")
+    assert dict(numbered.collect()) == {row[1]: number for number, row in enumerate(in_order, 1)}
+
+
+@pytest.mark.usefixtures("small_groups_are_heavy")
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     random = Random(9)
     edges = [

@@ -3,8 +3,9 @@
 import pytest
 
 from hirelake.pages.elements import ELEMENT, flatten
-from hirelake.pages.fields import FULL_LAYOUT, extract_fields, parsed_pages
-from hirelake.pages.selectors import all_texts
+from hirelake.pages.fields import extract_fields
+from hirelake.pages.layouts import FULL_LAYOUT
+from hirelake.pages.selectors import all_texts, parsed_pages
 
 
 def texts_of(source, tag):
@@ -62,7 +63,7 @@ def test_selectors(spark):
         "//div[contains(text(), 'd1')]/following-sibling::*": ["s1", "l'été"],
         "//div[contains(text(), 's1')]": [],
     }
-    page = parsed_pages(spark.createDataFrame([(source,)], "html string"))
+    page = parsed_pages(spark.createDataFrame([(source,)], "html string"), expected)
     assert dict(zip(expected, page.select(*map(all_texts, expected)).first(), strict=True)) == expected
 
 

@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import quote, urlencode
 
 import pytest
 
@@ -23,7 +24,9 @@ def fetched(folder, name):
     return [page for page in stored_rows(folder, name) if page["html"] is not None]
 
 
-@pytest.mark.parametrize(("query", "part"), [(postings.page_field_extract, "fields"), (postings.page_title_company, "names")])
+@pytest.mark.parametrize(
+    ("query", "part"), [(postings.page_field_extract, "fields"), (postings.page_title_company, "names")]
+)
 def test_fields_and_repaired_names(spark, folder, query, part):
     pages = fetched(folder, "job_pages")
     expected = [{"page_id": page["page_id"], **plain_scraper.read_posting(page)[part]} for page in pages]
@@ -41,7 +44,8 @@ def test_fields_and_repaired_names(spark, folder, query, part):
     ],
 )
 def test_recovered_field_and_its_origin(spark, folder, query, column):
-    found = {page["page_id"]: plain_scraper.read_posting(page)["found"][column] for page in fetched(folder, "job_pages")}
+    pages = fetched(folder, "job_pages")
+    found = {page["page_id"]: plain_scraper.read_posting(page)["found"][column] for page in pages}
     expected = [{"page_id": page_id, column: value, "found_by": origin} for page_id, (value, origin) in found.items()]
     assert_same_rows(rows_of(query(spark, folder)), expected)
 
@@ -85,6 +89,22 @@ def test_backlog(spark, folder):
     assert_same_rows(rows_of(crawls.crawl_backlog(spark, folder)), expected)
 
 
+def test_result_page_backlog(spark, folder):
+    attempts = stored_rows(folder, "search_pages")
+    planned = {entry["crawl_id"]: entry["planned_pages"] for entry in plain_scraper.crawl_log(attempts, limit=10)}
+    expected = []
+    for (crawl_id,), pages in plain_scraper.grouped(attempts, "crawl_id").items():
+        first = min(pages, key=lambda page: (page["fetched_at"], page["page_id"]))
+        for page_no in range(1, max(planned[crawl_id], 1) + 1):
+            tries = [page["html"] for page in pages if page["page_no"] == page_no]
+            if all(html is None for html in tries):
+                values = {"query": first["search_query"], "aroundQuery": first["search_location"], "page": page_no}
+                query = urlencode({name: value for name, value in values.items() if value}, quote_via=quote)
+                address = {"crawl_id": crawl_id, "page_no": page_no, "url": f"{first['url'].split('?')[0]}?{query}"}
+                expected.append(address | {"reason": "failed" if tries else "never_tried", "attempts": len(tries)})
+    assert_same_rows(rows_of(crawls.search_page_backlog(spark, folder)), expected)
+
+
 @pytest.mark.usefixtures("small_groups_are_heavy")
 def test_scrape_run(spark, folder):
     expected = plain_scraper.scrape(stored_rows(folder, "search_pages"), stored_rows(folder, "job_pages"), limit=10)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from hirelake import storage
 from hirelake.sinks import table as table_module
-from hirelake.sinks.files import deliver, write_records
+from hirelake.sinks.files import deliver, read_records, write_records
+from hirelake.sinks.quarantine import quarantine, read_quarantine
 from hirelake.sinks.table import Table
+from hirelake.sinks.versions import obsolete_versions
 from tests.helpers import assert_same_rows, at, files_under, rows_of
 
 PAIRS = "key int, value string"
@@ -30,7 +32,8 @@ def test_merges_survive_compaction(spark, tmp_path, monkeypatch):
         table.merge(pairs(spark, **changes))
         expected |= {key: value for value, key in changes.items()}
         assert sorted(table.read().collect()) == sorted(expected.items())
-    assert [Path(folder).name for folder in table.obsolete_folders()] == ["00000001-full", "00000002-part", "00000003-part"]
+    obsolete = [Path(version.path).name for version in obsolete_versions(spark, table.path)]
+    assert obsolete == ["00000001-full", "00000002-part", "00000003-part"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -57,14 +60,32 @@ def test_round_trip_loses_nothing(spark, tmp_path, file_format):
     random = Random(3)
     # Made-up texts of the characters that CSV and JSON treat specially.
     texts = [None, *("".join(random.choices("\"\",,\\\n\r\t #aé🚲'\0﻿", k=random.randrange(6))) for _ in range(3000))]
+    day, moment = date(2025, 3, 9), at("2025-03-09T02:30:00.000001")
     rows = [
-        (text, random.choice(texts[:50]), random.choice([None, [], [text, ""]]), 0.1 * n, date(2025, 3, 9), at("2025-03-09T02:30:00.000001"))
+        (text, random.choice(texts[:50]), random.choice([None, [], [text, ""]]), 0.1 * n, day, moment)
         for n, text in enumerate(texts)
     ]
     frame = spark.createDataFrame(rows, "a string, b string, items array<string>, n double, day date, moment timestamp")
     assert_same_rows(rows_of(deliver(frame, str(tmp_path / "out"), file_format)), rows_of(frame))
 
 
+def test_a_delivery_replaces_the_last_one_only_once_it_is_complete(spark, tmp_path):
+    output, schema = str(tmp_path), spark.range(0).schema
+    assert read_records(spark, output, schema).isEmpty()
+    first = files_under(write_records(spark.range(3), output))
+    with pytest.raises(Exception, match="is not true"):
+        write_records(spark.range(4).where(F.assert_true(F.col("id") < 3).isNull()), output)
+    assert read_records(spark, output, schema).count() == 3
+    assert deliver(spark.range(1), output).count() == 1
+    assert first.items() < files_under(output).items()
+
+
+def test_a_quarantine_holds_the_last_run_of_each_batch(spark, lake):
+    for batch, value in (("one", 1), ("two", 2), ("one", 3)):
+        quarantine(spark.range(value, value + 1), lake, "numbers", batch)
+    assert sorted(read_quarantine(lake, "numbers").collect()) == [(2,), (3,)]
+
+
 def test_json_has_iso_dates_and_plain_accents(spark, tmp_path):
     frame = spark.createDataFrame([("été", at("2025-06-01T08:30:00"))], "text string, moment timestamp")
     write_records(frame, str(tmp_path / "out"))

@@ -1,27 +1,32 @@
 """Every query that SQL can state, against its statement: on sample data, odd rows and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hirelake.catalog import named_queries
+from hirelake.operators import balance
 from hirelake.statements import statement_names
-from tests.helpers import assert_matches_statement
+from tests.helpers import SMALL_GROUP_ROWS, assert_matches_statement
 
 STATED = {name: query for name, query in named_queries().items() if name in statement_names()}
 
-every_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-
 
-@every_query
-def test_on_sample_data(spark, data_dir, query):
-    assert_matches_statement(query(spark, data_dir), data_dir, query.__name__)
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected comparisons on one folder. They run side by side, as one small query leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(name):
+        assert_matches_statement(STATED[name](spark, folder), folder, name)
 
-@every_query
-@pytest.mark.usefixtures("small_groups_are_heavy")
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_matches_statement(query(spark, odd_dir), odd_dir, query.__name__)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "odd_dir":
+            patch.setattr(balance, "HEAVY_GROUP_ROWS", SMALL_GROUP_ROWS)
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
 
 
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_statement(query(spark, empty_dir), empty_dir, query.__name__)
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()

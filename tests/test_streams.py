@@ -5,9 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from hirelake.plans.warehouse.tables import Warehouse, loaded_jobs, warehouse_tables
+from hirelake.plans.warehouse.tables import Warehouse, loaded_jobs
+from hirelake.sinks import table as table_module
+from hirelake.sinks.quarantine import read_quarantine
 from hirelake.sinks.table import Table
-from hirelake.sources.tables import read_table, stream_table
+from hirelake.sources.tables import read_table, stream_table, warehouse_tables
 from hirelake.streaming import offers, postings
 from tests.helpers import (
     arrow_table,
@@ -70,7 +72,11 @@ def run_with_a_stop(job, feed, lake, monkeypatch):
         ("stream_skill_demand", postings.track_skill_demand, "web_postings", ["skill_terms"]),
     ],
 )
-def test_result_does_not_depend_on_batches_or_stops(spark, odd_dir, lake, tmp_path, monkeypatch, name, job, source, lookups):
+def test_result_does_not_depend_on_batches_or_stops(
+    spark, odd_dir, lake, tmp_path, monkeypatch, name, job, source, lookups
+):
+    # The third micro-batch then also folds the stored parts together.
+    monkeypatch.setattr(table_module, "MOST_PARTS", 1)
     static = [read_table(spark, odd_dir, lookup) for lookup in lookups]
     feed = Feed(spark, odd_dir, source, tmp_path)
     table = run_with_a_stop(lambda stream: job(stream, *static, lake), feed, lake, monkeypatch)
@@ -82,23 +88,24 @@ def test_streamed_warehouse_equals_one_load_and_keeps_its_ids(spark, odd_dir, la
     states = []
 
     def job(stream):
-        postings.keep_warehouse_current(stream, read_table(spark, odd_dir, "skill_terms"), warehouse, lake)
+        postings.keep_warehouse_current(stream, read_table(spark, odd_dir, "skill_terms"), warehouse)
         states.append(warehouse.jobs.read().select("id", "url").collect())
 
     run_with_a_stop(job, Feed(spark, odd_dir, "web_postings", tmp_path), lake, monkeypatch)
     assert_matches_statement(loaded_jobs(warehouse), odd_dir, "stream_jobs_upsert")
     assert set(states[0]) < set(states[-1])
     assert len({job.id for job in states[-1]}) == len(states[-1])
-    assert spark.read.parquet(lake.quarantine("streamed_records")).count() > 0
+    assert read_quarantine(lake, "streamed_records").count() > 0
 
 
 def test_each_offer_is_appended_once_from_its_first_batch(spark, odd_dir, lake, tmp_path):
     feed = Feed(spark, odd_dir, "api_offers", tmp_path)
+    columns = "id", "sighting_id", "fetched_at", "intitule"
     expected, written = {}, {}
     while feed.pieces:
         for row in sorted(feed.deliver(), key=lambda row: (row["fetched_at"], row["sighting_id"])):
             if row["id"]:
-                expected.setdefault(row["id"], {name: row[name] for name in ("id", "sighting_id", "fetched_at", "intitule")})
+                expected.setdefault(row["id"], {name: row[name] for name in columns})
         table = offers.pass_new_offers(feed.stream(), lake)
         assert_same_rows(rows_of(table.read()), list(expected.values()))
         assert written.items() <= files_under(table.path).items()
