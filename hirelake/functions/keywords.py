@@ -38,11 +38,6 @@ KEYWORD_FLAGS = {
 
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
-_WORD = f"[{WORD_CHARACTERS}]"
-
-# Java looks behind in UTF-16 units, and a rare letter takes two of them.
-_WORD_BEHIND = f"{_WORD}{{1,2}}"
-
 
 def find_keywords(text: ColumnOrName, keywords: Iterable[str] = TECHNOLOGY_KEYWORDS) -> Column:
     """The keywords that occur in a text, whatever its case, in the order of the list."""
@@ -86,7 +81,7 @@ def _overlapping_patterns(terms: Sequence[str]) -> list[str]:
 
 
 def _possible_start(terms: Sequence[str]) -> str:
-    """Two cheap tests that rule out most positions before the costly Unicode ones are made."""
+    """Two cheap tests that rule out most positions: the inside of a plain word, and a wrong first character."""
     firsts = sorted({term[0] for term in terms})
     symbols = re.escape("".join(first for first in firsts if not _is_word(first)))
     inside_word = f"[a-z](?![{symbols}])" if symbols else "[a-z]"
@@ -97,12 +92,16 @@ def _any_term(terms: Sequence[str]) -> str:
     """Match the first listed term that fits. Grouping by first character rules out most terms at once."""
     endings = defaultdict(list)
     for term in terms:
-        endings[term[0]].append(re.escape(term[1:]) + (f"(?!{_WORD})" if _is_word(term[-1]) else f"(?={_WORD})"))
-    starts = defaultdict(list)
-    for first, rests in endings.items():
-        boundary = f"(?<!{_WORD_BEHIND})" if _is_word(first) else f"(?<={_WORD_BEHIND})"
-        starts[boundary].append(f"{re.escape(first)}(?:{'|'.join(rests)})")
-    return "|".join(f"{boundary}(?:{'|'.join(branches)})" for boundary, branches in starts.items())
+        endings[term[0]].append(re.escape(term[1:]) + _boundaries(term))
+    return "|".join(f"{re.escape(first)}(?:{'|'.join(rests)})" for first, rests in endings.items())
+
+
+def _boundaries(term: str) -> str:
+    """Test both ends of a term that was just read. Unicode classes are slow, so this comes last."""
+    after = "!" if _is_word(term[-1]) else "="
+    before = "<!" if _is_word(term[0]) else "<="
+    # Java looks behind in UTF-16 units, and a rare letter takes two of them.
+    return f"(?{after}[{WORD_CHARACTERS}])(?{before}[{WORD_CHARACTERS}]{{1,2}}{re.escape(term)})"
 
 
 def _distinct_terms(terms: Iterable[str]) -> list[str]:

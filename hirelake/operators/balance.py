@@ -28,7 +28,15 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a table of short rows for broadcast if it is small. A larger one is left to a shuffle join."""
-    return F.broadcast(lookup) if lookup.offset(BROADCAST_ROWS).isEmpty() else lookup
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Ahead of costly work on bulky rows, drop those whose keys a later join would not find in `wanted`.
+
+    If those keys are too many to broadcast, all rows stay: shuffling them would cost more than it saves.
+    """
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if _is_small(wanted) else rows
 
 
 def rows_if_few(entries: DataFrame) -> list[Row] | None:
@@ -62,3 +70,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return rows.offset(BROADCAST_ROWS).isEmpty()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import SECOND_MICROS
 from hirelake.operators.frames import union_all
-from hirelake.operators.ordered import following, measure_groups, previous, running_total
+from hirelake.operators.ordered import following, measure_groups, previous, running_min, running_total
 from hirelake.storage import pin
 
 # What a point on a key's time line stands for, in the order that applies within one instant.
@@ -19,13 +19,14 @@ def nearest_in_time(probes: DataFrame, targets: DataFrame, max_gap_seconds: int)
     `target`, `gap_seconds` and the number of `candidates` in reach; probes without any are left out.
 
     Targets, probes and both ends of each probe's reach are laid on one time line per key. A running
-    count between the ends gives the candidates, and the probe's two neighbours give the gap.
+    count between the ends gives the candidates, and the probe's two neighbours give the gap. The work
+    grows with the rows, however many of them share a key or an instant.
     """
     line = pin(_time_line(probes, targets, reach=(max_gap_seconds + 1) * SECOND_MICROS - 1)).dropna(subset="key")
     swept = measure_groups(
         line.withColumn("target_at", F.when(F.col("kind") == _TARGET, F.col("at"))),
         ["key"],
-        ["at", "kind"],
+        ["at", "kind", "probe"],
         passed=running_total("targets"),
         before=previous("target_at"),
         after=following("target_at"),
@@ -64,16 +65,26 @@ def _time_line(probes: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
 
 
 def _smallest_at_gap(reached: DataFrame, instants: DataFrame) -> DataFrame:
-    """Look up the targets at exactly the known gap. They lie in one of two clock seconds on either side."""
-    own, gap = _seconds(F.col("probe_at")), F.col("gap_seconds")
-    seconds = F.array_distinct(F.array(own - gap - 1, own - gap, own + gap, own + gap + 1))
-    return (
-        reached.withColumn("second", F.explode(seconds))
-        .join(instants.withColumn("second", _seconds(F.col("at"))), ["key", "second"])
-        .where(_seconds(F.abs(F.col("at") - F.col("probe_at"))) == gap)
-        .groupBy("probe", "gap_seconds", "candidates")
-        .agg(F.min("target").alias("target"))
+    """Break the ties among the targets at the known gap, which lie in a one-second stretch on either side.
+
+    Such a stretch is the end of one clock second and the beginning of the next. Reading each clock second
+    backwards up to the stretch's first instant, and forwards up to its last, gives the smallest of both parts.
+    """
+    backwards, forwards = F.lit(-1).alias("direction"), F.lit(1).alias("direction")
+    at, gap, length = F.col("probe_at"), F.col("gap_seconds") * SECOND_MICROS, SECOND_MICROS - 1
+    edges = []
+    for first in (at - gap - length, at + gap):
+        edges += [F.struct(first.alias("at"), backwards), F.struct((first + length).alias("at"), forwards)]
+    points = union_all(
+        [
+            instants.withColumn("direction", F.explode(F.array(backwards, forwards))),
+            reached.select("key", "probe", "gap_seconds", "candidates", F.inline(F.array(*edges))),
+        ]
     )
+    placed = pin(points.withColumns({"second": _seconds(F.col("at")), "place": F.col("at") * F.col("direction")}))
+    swept = measure_groups(placed, ["key", "second", "direction"], ["place", "probe"], smallest=running_min("target"))
+    at_edges = swept.where(F.isnotnull("probe"))
+    return at_edges.groupBy("probe", "gap_seconds", "candidates").agg(F.min("smallest").alias("target"))
 
 
 def _seconds(micros: Column) -> Column:

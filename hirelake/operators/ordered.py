@@ -44,6 +44,21 @@ def group_total(column: str) -> Measure:
     return _total(column, Window.unboundedFollowing)
 
 
+def running_min(column: str) -> Measure:
+    """The least value among the group's rows up to this one."""
+
+    def least_until(frame_end: int) -> Callable[[str, WindowSpec], Column]:
+        return lambda name, window: F.min(name).over(window.rowsBetween(Window.unboundedPreceding, frame_end))
+
+    return Measure(
+        column,
+        within_slice=least_until(Window.currentRow),
+        slice_summary=lambda name, _: F.min(name),
+        from_other_slices=least_until(-1),
+        combine=F.least,
+    )
+
+
 def previous(column: str) -> Measure:
     """The nearest non-null value before this row."""
     return _neighbour(column, "lag", F.max_by)

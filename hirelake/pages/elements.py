@@ -9,6 +9,7 @@ import html
 import re
 import sys
 from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -118,18 +119,28 @@ def flatten(source: str, read_attributes: Callable = attributes_if_wanted) -> tu
     return page.finish()
 
 
+@dataclass(eq=False)
 class _Element:
-    attributes, own_text, children, nth_child, nth_of_type = None, "", 0, 1, 1
-
-    def __init__(self, tag: str, number: int, parent: "_Element | None", start: int):
-        self.tag, self.number, self.parent, self.start = tag, number, parent, start
+    """An element while its page is read. Only one that fits a clue has `attributes`."""
+
+    tag: str
+    number: int
+    parent: "_Element | None"
+    start: int
+    end: int = 0
+    last: int = 0
+    children: int = 0
+    nth_child: int = 1
+    nth_of_type: int = 1
+    attributes: list[tuple] | None = None
+    own_texts: list[str] = field(default_factory=list)
 
     def as_row(self, text: str) -> tuple:
         start = self.start + (self.end > self.start and text[self.start] in " \n")
         parent, siblings = (self.parent.number, self.parent.children) if self.parent else (-1, 1)
         extent = start + 1, self.end - start, self.number, self.last
         place = parent, self.nth_child, self.nth_of_type, self.nth_child == siblings
-        return self.tag, self.attributes, " ".join(self.own_text.split()), *extent, *place
+        return self.tag, self.attributes, " ".join("".join(self.own_texts).split()), *extent, *place
 
 
 class _Page:
@@ -138,15 +149,19 @@ class _Page:
     def __init__(self, read_attributes: Callable):
         self.read_attributes = read_attributes
         self.elements = [_Element("body", 0, None, 0)]
-        self.open, self.open_tags, self.of_type = self.elements.copy(), {"body": 1}, {}
-        self.pieces, self.size, self.gap = [], 0, ""
+        self.open = self.elements.copy()
+        self.open_tags = {"body": 1}
+        self.of_type = {}
+        self.pieces = []
+        self.size = 0
+        # The space or line break that is due before the next word.
+        self.gap = ""
         self.start_tag("body", "")
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = _ENTITY.sub(lambda entity: html.unescape(entity[0]), text)
-        if self.open[-1].attributes is not None:
-            self.open[-1].own_text += text
+        self.open[-1].own_texts.append(text)
         if not self.gap and text[:1].isspace():
             self.gap = " "
         if words := " ".join(text.split()):

@@ -27,36 +27,41 @@ class Layout:
         return Layout({**self.fields, **changes}, description)
 
 
-def _marked(test_id: str, css_class: str, tag: str = "div") -> tuple[str, str]:
-    return f"{tag}[data-testid='{test_id}']", f"{tag}.{css_class}"
-
-
-def _after(label: str, tag: str = "div") -> str:
-    return f"//{tag}[contains(text(), '{label}')]/following-sibling::{tag}"
-
-
-def _in_header(position: str) -> tuple[str, str]:
-    return f".sc-dmqHEX div:{position}", f".wui-text--subtitle:{position}"
-
-
-def _in_info_box(place: int) -> str:
-    return f"//div[contains(@class, 'JobViewInfos')]/div[{place}]"
-
-
 # The board's selectors that name a field outright, by test id, class or label.
 NAMED_LAYOUT = Layout(
     fields={
-        "title": _marked("job-title", "job-title", "h1"),
-        "company": _marked("job-company-name", "company-name"),
-        "location": (*_marked("job-location", "location"), _after("Lieu")),
-        "contract_type": (*_marked("job-contract-type", "contract-type"), _after("Type de contrat")),
-        "category": (_after("Secteur"), *_marked("job-category", "category")),
-        "experience": (_after("Expérience"), *_marked("job-experience", "experience")),
-        "salary": (*_marked("job-salary", "salary"), _after("Salaire")),
-        "date_text": _marked("job-publication-date", "publication-date"),
+        "title": ("h1[data-testid='job-title']", "h1.job-title"),
+        "company": ("div[data-testid='job-company-name']", "div.company-name"),
+        "location": (
+            "div[data-testid='job-location']",
+            "div.location",
+            "//div[contains(text(), 'Lieu')]/following-sibling::div",
+        ),
+        "contract_type": (
+            "div[data-testid='job-contract-type']",
+            "div.contract-type",
+            "//div[contains(text(), 'Type de contrat')]/following-sibling::div",
+        ),
+        "category": (
+            "//div[contains(text(), 'Secteur')]/following-sibling::div",
+            "div[data-testid='job-category']",
+            "div.category",
+        ),
+        "experience": (
+            "//div[contains(text(), 'Expérience')]/following-sibling::div",
+            "div[data-testid='job-experience']",
+            "div.experience",
+        ),
+        "salary": (
+            "div[data-testid='job-salary']",
+            "div.salary",
+            "//div[contains(text(), 'Salaire')]/following-sibling::div",
+        ),
+        "date_text": ("div[data-testid='job-publication-date']", "div.publication-date"),
     },
     description=(
-        *_marked("job-description", "job-description"),
+        "div[data-testid='job-description']",
+        "div.job-description",
         "div[class*='Description']",
         "div[class*='MarkdownText']",
         "div[class*='job-sections']",
@@ -67,7 +72,8 @@ NAMED_LAYOUT = Layout(
 FULL_LAYOUT = Layout(
     fields={
         "title": (
-            *_marked("job-title", "job-title", "h1"),
+            "h1[data-testid='job-title']",
+            "h1.job-title",
             "h1.sc-dmqHEX",
             "h1.wui-heading--lg",
             "//h1[contains(@class, 'JobViewTitle')]",
@@ -80,46 +86,58 @@ FULL_LAYOUT = Layout(
             "a[href*='/companies/']",
         ),
         "location": (
-            *_marked("job-location", "location"),
+            "div[data-testid='job-location']",
+            "div.location",
             "div[class*='Location']",
-            *_in_header("nth-child(1)"),
-            _after("Lieu"),
-            _after("Lieu", "p"),
-            _in_info_box(1),
+            ".sc-dmqHEX div:nth-child(1)",
+            ".wui-text--subtitle:nth-child(1)",
+            "//div[contains(text(), 'Lieu')]/following-sibling::div",
+            "//p[contains(text(), 'Lieu')]/following-sibling::p",
+            "//div[contains(@class, 'JobViewInfos')]/div[1]",
         ),
         "contract_type": (
-            *_marked("job-contract-type", "contract-type"),
+            "div[data-testid='job-contract-type']",
+            "div.contract-type",
             "div[class*='ContractType']",
-            *_in_header("nth-child(2)"),
-            _after("Type de contrat"),
-            _after("Type de contrat", "p"),
-            _in_info_box(2),
+            ".sc-dmqHEX div:nth-child(2)",
+            ".wui-text--subtitle:nth-child(2)",
+            "//div[contains(text(), 'Type de contrat')]/following-sibling::div",
+            "//p[contains(text(), 'Type de contrat')]/following-sibling::p",
+            "//div[contains(@class, 'JobViewInfos')]/div[2]",
         ),
         "category": (
             "//div[contains(text(), 'Secteur') or contains(text(), 'Catégorie')]/following-sibling::div",
-            *_marked("job-category", "category"),
-            *_in_header("nth-child(2)"),
-            _in_info_box(2),
+            "div[data-testid='job-category']",
+            "div.category",
+            ".sc-dmqHEX div:nth-child(2)",
+            ".wui-text--subtitle:nth-child(2)",
+            "//div[contains(@class, 'JobViewInfos')]/div[2]",
         ),
         "experience": (
-            _after("Expérience"),
-            *_marked("job-experience", "experience"),
-            *_in_header("nth-child(3)"),
-            _in_info_box(3),
+            "//div[contains(text(), 'Expérience')]/following-sibling::div",
+            "div[data-testid='job-experience']",
+            "div.experience",
+            ".sc-dmqHEX div:nth-child(3)",
+            ".wui-text--subtitle:nth-child(3)",
+            "//div[contains(@class, 'JobViewInfos')]/div[3]",
         ),
         "salary": (
-            *_marked("job-salary", "salary"),
+            "div[data-testid='job-salary']",
+            "div.salary",
             "div[class*='Salary']",
-            *_in_header("last-child"),
-            _after("Salaire"),
-            _after("Rémunération"),
-            _after("Salaire", "p"),
-            _in_info_box(4),
-            *_in_header("nth-child(3)"),
-            _in_info_box(3),
+            ".sc-dmqHEX div:last-child",
+            ".wui-text--subtitle:last-child",
+            "//div[contains(text(), 'Salaire')]/following-sibling::div",
+            "//div[contains(text(), 'Rémunération')]/following-sibling::div",
+            "//p[contains(text(), 'Salaire')]/following-sibling::p",
+            "//div[contains(@class, 'JobViewInfos')]/div[4]",
+            ".sc-dmqHEX div:nth-child(3)",
+            ".wui-text--subtitle:nth-child(3)",
+            "//div[contains(@class, 'JobViewInfos')]/div[3]",
         ),
         "date_text": (
-            *_marked("job-publication-date", "publication-date"),
+            "div[data-testid='job-publication-date']",
+            "div.publication-date",
             ".sc-dmqHEX time",
             ".wui-text--caption",
             "//div[contains(text(), 'Publiée')]",
@@ -128,7 +146,8 @@ FULL_LAYOUT = Layout(
         ),
     },
     description=(
-        *_marked("job-description", "job-description"),
+        "div[data-testid='job-description']",
+        "div.job-description",
         "div[class*='Description']",
         ".sc-dmqHEX div.MarkdownText",
         ".wui-text--body div.MarkdownText",

@@ -16,17 +16,15 @@ from hirelake.functions.salary import salary_mention, salary_wording
 from hirelake.functions.urls import company_slug, title_slug, unslug
 
 # The cities that can be recognised, as they are written in addresses. The first that fits wins.
-MAJOR_CITIES = (
+CITIES = (
     "paris lyon marseille toulouse nice nantes strasbourg montpellier bordeaux lille rennes reims toulon "
-    "grenoble dijon angers nimes villeurbanne"
-).split()
-CITIES = MAJOR_CITIES + (
-    "clermont-ferrand le-mans aix-en-provence saint-etienne saint-denis versailles montreuil nancy caen "
-    "tourcoing nanterre avignon poitiers dunkerque saint-quentin-fallavier niort la-plaine-saint-denis"
+    "grenoble dijon angers nimes villeurbanne clermont-ferrand le-mans aix-en-provence saint-etienne "
+    "saint-denis versailles montreuil nancy caen tourcoing nanterre avignon poitiers dunkerque "
+    "saint-quentin-fallavier niort la-plaine-saint-denis"
 ).split()
 
-# The cities that some pages show in place of a title.
-TITLE_CITIES = [*MAJOR_CITIES, "clermont", "limoges", "tours"]
+# The cities that some pages show in place of a title: the 18 largest above, and three more.
+TITLE_CITIES = [*CITIES[:18], "clermont", "limoges", "tours"]
 
 # Words that show that a field holds the value of another one.
 NOT_A_LOCATION = ("cdi", "cdd", "stage", "alternance", "type de contrat")

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import utc_date
+from hirelake.functions.dates import utc_date, utc_midnight
 from hirelake.lake import Lake
 from hirelake.operators.balance import salted_join
 from hirelake.operators.picks import first_per_key, last_per_key
@@ -49,7 +49,9 @@ class LandingZone:
         due = chosen if force else chosen.where(F.isnull("held"))
         entries = pin(due.withColumns({"load": F.lit(uuid.uuid4().hex), "replaced": replaced}).drop("held"))
 
-        offers = salted_join(sightings, entries.drop("replaced"), RUN, salt_by="sighting_id").distinct()
+        # No row of these runs is older than their first day, which lets the scan skip older files.
+        recent = sightings.where(F.col("fetched_at") >= utc_midnight(F.lit(start))) if start else sightings
+        offers = salted_join(recent, entries.drop("replaced"), RUN, salt_by="sighting_id").distinct()
         writer = offers.withColumn("source", F.lit(API_SOURCE)).hint("rebalance", "ingest_date").write
         writer.mode("append").partitionBy("source", "ingest_date", "load").parquet(self.path)
         self.ledger.merge(entries)

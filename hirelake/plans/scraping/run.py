@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.labels import experience_band
 from hirelake.lake import Lake, batch_stamp
+from hirelake.operators.balance import prefilter
 from hirelake.operators.picks import last_per_key
 from hirelake.pages import recovery
 from hirelake.pages.fields import extract_fields
@@ -53,7 +54,9 @@ def scrape_crawls(
 
     Failed fetches are skipped. A crawl that the zone already holds is not landed again.
     """
-    search_pages = of_searches(search_pages, keywords, locations)
+    if keywords or locations:
+        search_pages = of_searches(search_pages, keywords, locations)
+        job_pages = prefilter(job_pages, search_pages.select("crawl_id").distinct())
     found = crawl_log(search_pages, page_limit).where(F.col("outcome") == "found")
     links = found.select("crawl_id", "page_no", F.explode("links").alias("url"))
     # Pages are reduced to their fields where they are read, so no HTML goes through these shuffles.

@@ -10,6 +10,7 @@ from hirelake.functions.documents import parse_object
 from hirelake.functions.urls import file_date, last_segment
 from hirelake.operators.picks import first_per_key
 from hirelake.sources.files import API_FOLDER, LOCAL, is_listed_in
+from hirelake.storage import pin
 
 # The members of an offer that are read. `salaire` is a text, or an object with a label.
 OFFER = """
@@ -27,7 +28,8 @@ def choose_api_files(files: DataFrame, start: date, end: date) -> DataFrame:
 
 def open_api_files(files: DataFrame, start: date, end: date) -> DataFrame:
     """The chosen files with their content. The choice itself reads and shuffles names only."""
-    chosen = choose_api_files(files, start, end).select("file_id")
+    # Pinned, the choice has a known size, and Spark can leave the contents where they are if it is small.
+    chosen = pin(choose_api_files(files, start, end).select("file_id"))
     return _dated(files, start, end).join(chosen, "file_id", "left_semi")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import balance
 from hirelake.operators.components import connected_components
+from hirelake.operators.nearest import nearest_in_time
 from hirelake.operators.numbering import with_new_ids, with_row_numbers
 from hirelake.operators.ordered import (
     following,
@@ -110,6 +111,30 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     assert sorted(found) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+@pytest.mark.usefixtures("small_groups_are_heavy")
+def test_nearest_in_time_equals_a_comparison_of_all_pairs(spark):
+    random = Random(4)
+
+    def events(count):
+        """A crowded key and a sparse one, at instants on and around the edges of seconds."""
+        keys = random.choices([("crowded", 6), ("sparse", 900)], k=count)
+        fractions = [-1, 0, 1, 250_000, 500_000, 500_001, 750_000]
+        instants = [(key, random.randrange(-span, span) * 10**6 + random.choice(fractions)) for key, span in keys]
+        return [(number, *instant) for number, instant in enumerate(instants)]
+
+    def frame(rows, name):
+        listed = spark.createDataFrame(rows, f"{name} int, key string, at bigint")
+        return listed.withColumn("at", F.timestamp_micros("at"))
+
+    probes, targets, expected = events(300), events(200), []
+    for probe, key, at in probes:
+        gaps = [(abs(at - seen) // 10**6, target) for target, target_key, seen in targets if target_key == key]
+        if in_reach := [pair for pair in gaps if pair[0] <= 8]:
+            expected.append((probe, *min(in_reach), len(in_reach)))
+    found = nearest_in_time(frame(probes, "probe"), frame(targets, "target"), max_gap_seconds=8)
+    assert sorted(found.select("probe", "gap_seconds", "target", "candidates").collect()) == expected
+
+
 @pytest.mark.parametrize("query", [web_skill_extract, offer_keyword_search])
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_oversized_dictionaries_are_joined_with_the_same_result(spark, request, monkeypatch, query, tables):
