@@ -24,11 +24,12 @@ from hirelake.plans.market.curated import publish_postings
 from hirelake.plans.market.report import publish_best_available_report, publish_market_report
 from hirelake.plans.scraping.crawls import PAGE_LIMIT
 from hirelake.plans.scraping.run import load_crawls, scrape_crawls
+from hirelake.plans.views import register_views
 from hirelake.plans.warehouse.checks import check_warehouse, rule_results
 from hirelake.plans.warehouse.database import load_database, read_database
 from hirelake.plans.warehouse.facts import load_skill_facts
 from hirelake.plans.web.enriched import load_web_jobs
-from hirelake.plans.web.etl import SOURCE_FOLDERS, run_web_etl
+from hirelake.plans.web.etl import SOURCE_FOLDERS, load_records, run_web_etl
 from hirelake.plans.web.searches import land_records, run_search_merge
 from hirelake.sinks.files import write_records
 from hirelake.sinks.quarantine import read_quarantine
@@ -157,6 +158,13 @@ def web_etl(run: Run) -> None:
     run_web_etl(run.files(), run.skill_terms(), run.lake, run.args.source, run.batch, run.outputs())
 
 
+@command(*OUTPUTS)
+def records_etl(run: Run) -> None:
+    """Load the table of scraped records."""
+    records = run.table("web_postings").distinct()
+    load_records(records, ["record_id"], run.skill_terms(), run.lake, "scraped", run.batch, run.outputs())
+
+
 @command(*STORES, *DAYS, Option("--sources", "the sources to load", nargs="+", choices=SOURCES, default=SOURCES))
 def all_sources(run: Run) -> int:
     """Load several sources, keeping their failures apart."""
@@ -202,6 +210,13 @@ def query(run: Run) -> None:
     _export(run, named_queries()[run.args.query](run.spark, run.data_dir), run.args.query)
 
 
+@command(Option("statement", "Spark SQL over the lake's tables"), BATCH, FORMAT)
+def sql(run: Run) -> None:
+    """Run a statement over the warehouse and the curated postings, and export its result."""
+    register_views(run.lake)
+    _export(run, run.spark.sql(run.args.statement), "sql")
+
+
 @command(Option("model", choices=TRAINERS), BATCH, FORMAT)
 def train(run: Run) -> None:
     """Train a model and export its predictions."""

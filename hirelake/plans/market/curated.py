@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import utc_date
 from hirelake.functions.labels import warehouse_contract
 from hirelake.lake import Lake
+from hirelake.operators.frames import union_all
 from hirelake.parallel import run_together
 from hirelake.plans.api.enrich import flat_sightings
 from hirelake.plans.market.duplicates import MATCHED_OFFER_COLUMNS, MATCHED_POSTING_COLUMNS, match_sources
@@ -21,16 +22,33 @@ PROCESSED_JOBS = """
 PROCESSED_SKILLS = "source string, job_key string, skill string"
 CURATED_POSTINGS = f"{PROCESSED_JOBS}, web_copies bigint"
 
+# The fields of an offer, and what a posting calls them.
+_OFFER_NAMES = {
+    "intitule": "title",
+    "entreprise": "company",
+    "lieu": "location",
+    "type_contrat": "contract_type",
+    "fetched_at": "collected_at",
+}
+
+
+def curated_table(lake: Lake) -> Table:
+    return Table(lake.spark, lake.curated("postings"), CURATED_POSTINGS, partition_by=["source"])
+
 
 def unified_jobs(sightings: DataFrame, records: DataFrame, skill_terms: DataFrame) -> DataFrame:
     """The current offers and postings under common names, cleaned alike and with their skills."""
-    offers = current_offers(flat_sightings(sightings), *MATCHED_OFFER_COLUMNS, "type_contrat", "description")
+    offers = current_offers(flat_sightings(sightings), *_OFFER_NAMES, "description").withColumnsRenamed(_OFFER_NAMES)
     postings = current_postings(records, *MATCHED_POSTING_COLUMNS, "contract_type", "description")
-    names = ("job_key", "company", "title", "location", "seen_at", "contract_type", "description")
-    both = offers.toDF(*names).withColumn("source", F.lit(API_SOURCE))
-    both = both.unionByName(postings.toDF(*names).withColumn("source", F.lit(BOARD_SOURCE)))
+    both = union_all(
+        [
+            offers.withColumnRenamed("id", "job_key").withColumn("source", F.lit(API_SOURCE)),
+            postings.withColumnRenamed("url", "job_key").withColumn("source", F.lit(BOARD_SOURCE)),
+        ]
+    )
     cleaned = with_clean_texts(with_description_skills(both, skill_terms), ("title", "company", "location"))
-    return cleaned.withColumns({"contract_type": warehouse_contract("contract_type"), "seen_on": utc_date("seen_at")})
+    standard = {"contract_type": warehouse_contract("contract_type"), "seen_on": utc_date("collected_at")}
+    return cleaned.withColumns(standard)
 
 
 def publish_postings(sightings: DataFrame, records: DataFrame, skill_terms: DataFrame, lake: Lake) -> Table:
@@ -49,7 +67,7 @@ def publish_postings(sightings: DataFrame, records: DataFrame, skill_terms: Data
     jobs = processed.read()
     counted = jobs.join(copies, ["source", "job_key"], "left").fillna({"web_copies": 0})
 
-    curated = Table(spark, lake.curated("postings"), CURATED_POSTINGS, partition_by=["source"])
+    curated = curated_table(lake)
     skills = Table(spark, lake.processed("skills"), PROCESSED_SKILLS)
     run_together(
         spark,

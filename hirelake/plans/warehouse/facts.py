@@ -15,6 +15,10 @@ FACTS = "source string, job_key string, skill string, id bigint, etl_timestamp t
 FACT_KEY = ["source", "job_key", "skill"]
 
 
+def skill_facts_table(lake: Lake) -> Table:
+    return Table(lake.spark, lake.warehouse("job_skill_facts"), FACTS)
+
+
 def load_skill_facts(sightings: DataFrame, records: DataFrame, skill_terms: DataFrame, lake: Lake) -> Table:
     """Add the mentions that the table lacks. Stored facts keep their ids."""
     offers = first_offers(sightings, "description").select(F.lit(API_SOURCE), "id", "description")
@@ -22,7 +26,7 @@ def load_skill_facts(sightings: DataFrame, records: DataFrame, skill_terms: Data
     described = with_description_skills(offers.union(postings).toDF("source", "job_key", "description"), skill_terms)
     facts = unnest(described, "skills", "skill").select(FACT_KEY)
 
-    table = Table(lake.spark, lake.warehouse("job_skill_facts"), FACTS)
+    table = skill_facts_table(lake)
     stored = table.read()
     numbered = with_new_ids(facts.join(stored, FACT_KEY, "left_anti"), FACT_KEY, highest_id(stored))
     table.append(numbered.withColumn("etl_timestamp", F.current_timestamp()))

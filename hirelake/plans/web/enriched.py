@@ -26,6 +26,10 @@ WEB_JOBS = """
 """
 
 
+def web_jobs_table(lake: Lake) -> Table:
+    return Table(lake.spark, lake.warehouse("web_jobs"), WEB_JOBS, key=["id"])
+
+
 def enrich_postings(postings: DataFrame) -> DataFrame:
     """Add salary, experience, remote policy, publication time and keywords to raw postings."""
     description = without_placeholder("description")
@@ -51,7 +55,7 @@ def load_web_jobs(records: DataFrame, lake: Lake, batch: str) -> Table:
             "source": F.lit(BOARD_SOURCE),
         }
     )
-    table = Table(lake.spark, lake.warehouse("web_jobs"), WEB_JOBS, key=["id"])
+    table = web_jobs_table(lake)
     run_together(
         lake.spark,
         lambda: table.merge(rows),

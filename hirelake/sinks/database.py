@@ -1,4 +1,4 @@
-"""A relational database behind JDBC: creating tables, adding missing rows, and reading in parallel."""
+"""A relational database behind JDBC: creating tables, adding and updating rows, and reading in parallel."""
 
 import logging
 import uuid
@@ -76,6 +76,31 @@ class Database:
 
         _with_retries(attempt, table)
 
+    def update_changed(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Overwrite the stored rows that have a row's `key`, the primary key first, but other values.
+
+        Spark can only insert, so the changes go to a table of their own and are applied in one statement.
+        """
+        values = [name for name in rows.columns if name not in key]
+        stored = self.read(table, key[0]).select(*key, F.struct(*values).alias("_stored"))
+        changed = rows.join(stored, list(key)).where(F.struct(*values) != F.col("_stored")).drop("_stored")
+        if changed.isEmpty():
+            return
+        changes = f"{table}_changes_{uuid.uuid4().hex}"
+        same_row = f"{changes}.{key[0]} = {table}.{key[0]}"
+        assignments = ", ".join(f"{name} = (SELECT {name} FROM {changes} WHERE {same_row})" for name in values)
+        self._execute(f"CREATE TABLE {changes} AS SELECT * FROM {table} WITH NO DATA")
+        try:
+            self._execute(f"CREATE UNIQUE INDEX {changes}_key ON {changes} ({key[0]})")
+            self.add_missing(changes, changed, [key[:1]])
+            self._execute(f"UPDATE {table} SET {assignments} WHERE {key[0]} IN (SELECT {key[0]} FROM {changes})")
+        finally:
+            self._execute(f"DROP TABLE {changes}")
+
+    def _execute(self, statement: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
+
     @contextmanager
     def _connection(self) -> Iterator:
         jvm = self.spark._jvm

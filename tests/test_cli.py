@@ -12,6 +12,7 @@ from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.sinks.quarantine import read_quarantine
 from hirelake.sinks.table import Table
 from hirelake.sources.tables import read_table
+from hirelake.statements import statement
 from hirelake.streaming.offers import FILE_OFFERS
 from tests.helpers import (
     assert_matches_statement,
@@ -19,6 +20,7 @@ from tests.helpers import (
     delivered_json,
     files_under,
     rows_of,
+    sql_result,
     stored_rows,
     write_file,
 )
@@ -41,6 +43,13 @@ def test_web_load_needs_nothing_but_a_folder_of_files(lake, tmp_path):
     assert main(["report", "--lake", lake.root]) == main(["check", "--lake", lake.root]) == 0
 
 
+def test_loaded_records_can_be_queried_with_sql(spark, odd_dir, lake):
+    main(["records-etl", "--lake", lake.root, "--data", odd_dir, "--skip-snapshot"])
+    main(["sql", "SELECT title, url FROM jobs", "--lake", lake.root, "--batch", "one"])
+    expected = sql_result(odd_dir, statement("jobs_upsert")).select(["title", "url"])
+    assert_same_rows(rows_of(delivered_json(spark, lake.exports("sql/one"))), expected.to_pylist())
+
+
 def test_crawl_stages_one_by_one_and_then_again_equal_a_single_run(spark, odd_dir, lake):
     expected = rows_of(scrape_load_report(spark, odd_dir).drop("moment"))
     for actions in (["scrape", "etl", "analyze"], ["all"]):

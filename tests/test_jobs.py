@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hirelake.lake import Lake
@@ -22,8 +23,9 @@ from hirelake.plans.warehouse.database import load_database, read_database
 from hirelake.plans.warehouse.facts import load_skill_facts
 from hirelake.plans.warehouse.tables import Warehouse, loaded_jobs
 from hirelake.plans.web.enriched import load_web_jobs
-from hirelake.plans.web.etl import Outputs, run_web_etl
+from hirelake.plans.web.etl import Outputs, load_records, run_web_etl
 from hirelake.plans.web.searches import run_search_merge, web_raw_landing
+from hirelake.schemas import JOB_FIELDS
 from hirelake.sinks import envelopes
 from hirelake.sinks.database import Database
 from hirelake.sinks.files import current_folder
@@ -31,7 +33,17 @@ from hirelake.sinks.quarantine import read_quarantine
 from hirelake.sinks.snapshots import read_snapshot
 from hirelake.sinks.table import Table
 from hirelake.sources.tables import read_table, warehouse_tables
-from tests.helpers import assert_matches_statement, assert_same_rows, at, delivered_json, files_under, rows_of, table
+from hirelake.statements import statement
+from tests.helpers import (
+    assert_matches_statement,
+    assert_same_rows,
+    at,
+    delivered_json,
+    files_under,
+    rows_of,
+    sql_result,
+    table,
+)
 
 
 def stop(*_, **__):
@@ -101,6 +113,22 @@ def test_a_web_load_that_stopped_is_completed_by_running_it_again(spark, odd_dir
     assert_matches_statement(loaded_jobs(warehouse), odd_dir, "web_etl_load")
 
 
+def test_a_load_whose_tasks_fail_halfway_counts_and_stores_each_record_once(spark, odd_dir, lake):
+    @F.udf("boolean")
+    def fails_at_first(record_id):
+        if record_id % 50 == 0 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+        return True
+
+    records = read_table(spark, odd_dir, "web_postings").repartition(3, "record_id").distinct()
+    flaky = records.where(fails_at_first.asNondeterministic()("record_id"))
+    warehouse, skill_terms = Warehouse.fresh(spark, odd_dir), read_table(spark, odd_dir, "skill_terms")
+    counts = load_records(flaky, ["record_id"], skill_terms, lake, "web", "one", Outputs(warehouse))
+    assert counts == LoadCounts(records.count(), sql_result(odd_dir, statement("jobs_load_rejects")).num_rows)
+    expected = sql_result(odd_dir, statement("jobs_upsert")).select(JOB_FIELDS)
+    assert_same_rows(rows_of(warehouse.jobs.read().select(*JOB_FIELDS)), expected.to_pylist())
+
+
 def test_snapshots_follow_their_switches_and_leave_other_batches_alone(spark, web_inputs, lake, tmp_path):
     copy = Lake(spark, str(tmp_path / "copy"))
     run_web_etl(*web_inputs, lake, "agency", "one", Outputs())
@@ -220,6 +248,18 @@ def test_a_link_that_was_exported_twice_is_loaded_once(spark, lake):
     assert Warehouse(lake, *earlier).job_skills.read().collect() == read_database(database)[2].collect() == [(1, 2)]
 
 
+def test_a_later_database_load_brings_the_changed_jobs(spark, lake):
+    def load(*jobs):
+        tables = table(spark, "jobs", jobs), table(spark, "skills", []), table(spark, "job_skills", [])
+        load_database(*Warehouse(lake, *tables).read(), database, lake)
+        assert_same_rows(rows_of(read_database(database)[0]), rows_of(tables[0]))
+
+    database = Database.of_session(spark)
+    kept = {"id": 1, "title": "Cariste", "scraped_at": at("2025-05-01")}
+    load(kept, {"id": 2, "url": "a", "title": "Comptable", "company": "Acme"})
+    load(kept, {"id": 2, "url": "a", "title": "Comptable H/F", "location": ""}, {"id": 3, "title": "Graphiste"})
+
+
 def test_database_loads_repeat_and_its_keys_hold(spark, odd_dir, lake):
     database = Database.of_session(spark)
     sizes = []
