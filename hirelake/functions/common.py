@@ -34,9 +34,9 @@ def or_default(text: ColumnOrName, default: str) -> Column:
     return F.coalesce(null_if_empty(text), F.lit(default))
 
 
-def text_list(texts: Iterable[str]) -> Column:
-    """A constant list of texts. It reaches Spark as one value, where `lit` would send each text by itself."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+def constant_list(values: Iterable, item_type: str = "string") -> Column:
+    """A list literal. It reaches Spark as one value, where `lit` would send each item by itself."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{item_type}>")
 
 
 def or_no_items(texts: ColumnOrName) -> Column:

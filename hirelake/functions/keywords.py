@@ -14,7 +14,7 @@ from itertools import accumulate, groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import ColumnOrName, empty_if_null, text_list
+from hirelake.functions.common import ColumnOrName, constant_list, empty_if_null
 
 # The technologies sought in API offers: languages, frameworks, databases, cloud, data and operations.
 TECHNOLOGY_KEYWORDS = (
@@ -42,7 +42,7 @@ WORD_CHARACTERS = r"\p{L}\p{N}_"
 def find_keywords(text: ColumnOrName, keywords: Iterable[str] = TECHNOLOGY_KEYWORDS) -> Column:
     """The keywords that occur in a text, whatever its case, in the order of the list."""
     terms = _distinct_terms(keyword.lower() for keyword in keywords)
-    return F.array_intersect(text_list(terms), _matches(text, _overlapping_patterns(terms)))
+    return F.array_intersect(constant_list(terms), _matches(text, _overlapping_patterns(terms)))
 
 
 def find_skills(text: ColumnOrName, competing: Iterable[str], independent: Iterable[str]) -> Column:
@@ -64,7 +64,7 @@ def find_skills(text: ColumnOrName, competing: Iterable[str], independent: Itera
 
 def _matches(text: ColumnOrName, patterns: Sequence[str]) -> Column:
     lowered = F.lower(empty_if_null(text))
-    return F.concat(text_list([]), *(F.regexp_extract_all(lowered, F.lit(pattern), 1) for pattern in patterns))
+    return F.concat(constant_list([]), *(F.regexp_extract_all(lowered, F.lit(pattern), 1) for pattern in patterns))
 
 
 def _overlapping_patterns(terms: Sequence[str]) -> list[str]:

@@ -45,6 +45,11 @@ def rows_if_few(entries: DataFrame) -> list[Row] | None:
     return rows if len(rows) <= LITERAL_ROWS else None
 
 
+def is_heavy(size: str) -> Column:
+    """Whether a group of this many rows is too large to leave to one task."""
+    return F.col(size) > HEAVY_GROUP_ROWS
+
+
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on `keys` that holds in the groups too large for one task; None if there are none.
 
@@ -52,7 +57,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     holds less than one task's even share of the rows.
     """
     group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > HEAVY_GROUP_ROWS)
+    sizes = rows.groupBy(group.alias("group")).count().where(is_heavy("count"))
     heaviest = sizes.orderBy(F.desc("count")).take(task_count(rows.sparkSession))
     return group.isin([row["group"] for row in heaviest]) if heaviest else None
 

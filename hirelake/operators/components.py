@@ -5,10 +5,10 @@ never grow in number, and a chain of any length shrinks in logarithmically many
 neighbours are never gathered in one task, so hubs of any size are fine.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hirelake.operators.balance import salted_join
+from hirelake.operators.balance import is_heavy, salted_join
 from hirelake.storage import pin
 
 
@@ -18,31 +18,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That smallest node has no row itself.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = pin(links.distinct())
-    while not _only_stars(links):
-        links = pin(_small_star(_large_star(links)))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    while True:
+        links = pin(links.distinct())
+        shape = _shape(links)
+        if not shape.has_chains:
+            return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+        links = _small_star(_large_star(links, shape.has_hubs), shape.has_hubs)
 
 
-def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Hang each node's higher neighbours on its lowest neighbour."""
-    moved = salted_join(links, _lowest_neighbours(links, "low"), ["low"], salt_by="high", how="left")
+    moved = _with_lowest_neighbour(links, "low", "high", has_hubs)
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, has_hubs: bool) -> DataFrame:
     """Hang each node and its lower neighbours on the lowest of them."""
-    moved = salted_join(links, _lowest_neighbours(links, "high"), ["high"], salt_by="low")
+    moved = _with_lowest_neighbour(links, "high", "low", has_hubs)
     leaf = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(leaf.alias("high"), F.col("lowest").alias("low")).distinct()
+    return moved.select(leaf.alias("high"), F.col("lowest").alias("low"))
+
+
+def _with_lowest_neighbour(links: DataFrame, end: str, other_end: str, has_hubs: bool) -> DataFrame:
+    """Each link with the `lowest` node below its `end`; null if there is none."""
+    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
+    return salted_join(links, lowest, [end], other_end, "left") if has_hubs else links.join(lowest, end, "left")
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that hangs on a lower one has no other link."""
+def _shape(links: DataFrame) -> Row:
+    """Whether a node that hangs on a lower one has further links, and whether any has too many for one task."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("hangs", "node"))
     degrees = ends.groupBy("node").agg(F.max("hangs").alias("hangs"), F.count("*").alias("links"))
-    return degrees.where("hangs = 1 AND links > 1").isEmpty()
+    is_chained = (F.col("hangs") == 1) & (F.col("links") > 1)
+    return degrees.agg(F.some(is_chained).alias("has_chains"), F.some(is_heavy("links")).alias("has_hubs")).first()

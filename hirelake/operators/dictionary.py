@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import ColumnOrName, empty_if_null, is_filled, or_no_items, text_list
+from hirelake.functions.common import ColumnOrName, constant_list, empty_if_null, is_filled, or_no_items
 from hirelake.functions.keywords import WORD_CHARACTERS, find_skills
 from hirelake.functions.text import fingerprint
 from hirelake.operators.balance import rows_if_few
@@ -53,7 +53,7 @@ def with_phrases(rows: DataFrame, columns: list[str], phrases: DataFrame) -> Dat
 
     # No lower-case phrase holds a capital letter, so none can match across the joint.
     text = F.concat_ws("X", *(F.lower(name) for name in columns))
-    known = text_list(sorted({entry.phrase for entry in listed}))
+    known = constant_list(sorted({entry.phrase for entry in listed}))
     found = F.transform(F.array(text), lambda joined: F.filter(known, lambda phrase: F.contains(joined, phrase)))
     return rows.withColumn("phrases", F.flatten(found))
 

@@ -70,7 +70,7 @@ def following(column: str) -> Measure:
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add `measures` to every row, within its group and in `order`. Without `keys`, all rows form one group.
+    """Add `measures` to every row, within its group and in `order`.
 
     `rows` is read more than once, so pin it first if it is costly.
     """
@@ -79,8 +79,6 @@ def measure_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 def split_heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[DataFrame]:
     """Divide the rows into parts for `with_measures`: the ordinary groups, and the heavy ones in slices."""
-    if not keys:
-        return [_sliced(rows, order)]
     heavy = heavy_groups(rows, keys)
     return [rows] if heavy is None else [rows.where(~heavy), _sliced(rows.where(heavy), [*keys, *order])]
 

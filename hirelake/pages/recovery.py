@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import contains_any, first_label, let, null_if_empty, text_list
+from hirelake.functions.common import constant_list, contains_any, first_label, let, null_if_empty
 from hirelake.functions.dates import RELATIVE_MARKER, iso_text, relative_instant
 from hirelake.functions.labels import contract_label
 from hirelake.functions.salary import salary_mention, salary_wording
@@ -148,4 +148,4 @@ def _first_city_in(text: Column, cities: Sequence[str], after: str = "") -> Colu
 
 
 def _first_city_among(names: Column, cities: Sequence[str]) -> Column:
-    return unslug(F.get(F.array_intersect(text_list(cities), names), 0))
+    return unslug(F.get(F.array_intersect(constant_list(cities), names), 0))

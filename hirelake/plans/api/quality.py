@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,16 +39,16 @@ def quality_report(enriched: DataFrame) -> DataFrame:
         *(line("technology", F.lit(flag.removeprefix("has_")), F.sum(flag)) for flag in KEYWORD_FLAGS),
         *(line("salary", F.lit(name), F.count(name), F.sum(name)) for name in ("min_salary", "max_salary")),
     )
+    # Contracts and experience levels make at most 50 classes, whose lines are summed up.
     classes = enriched.to(StructType.fromDDL(API_JOBS)).groupBy("contract_type_std", "experience_level")
     report = (
-        classes.agg(lines.alias("lines"))
-        .select(F.inline("lines"))
-        .groupBy("section", "item")
+        classes.agg(lines.alias("lines"), F.count("*").alias("offers"))
+        .agg(F.flatten(F.collect_list("lines")).alias("lines"), F.sum("offers").alias("offers"))
+        .select(F.inline("lines"), "offers")
+        .groupBy("section", "item", "offers")
         .agg(F.sum("n").alias("n"), F.try_divide(F.sum("amount"), F.sum("n")).alias("mean"))
     )
-    # The report has at most 24 lines, and none counts more than all offers.
-    total = F.max("n").over(Window.partitionBy())
-    return report.select("section", "item", "n", percent(F.col("n"), total, 1).alias("pct"), "mean")
+    return report.select("section", "item", "n", percent(F.col("n"), F.col("offers"), 1).alias("pct"), "mean")
 
 
 def extract_profile(sightings: DataFrame, top: int = 10) -> DataFrame:

@@ -42,23 +42,8 @@ def group_vacancies(sightings: DataFrame) -> DataFrame:
     one are never paired: they point to the smallest id among them. An offer that shares both bridges
     two such groups, and only the bridges go into the search for components.
     """
-    offers = current_offers(flat_sightings(sightings), "origine_offre", "entreprise", "intitule", "lieu")
-    names = F.array(*map(name_key, ("entreprise", "intitule", "lieu")))
-    ties = {
-        "link": null_if_empty("origine_offre.url_origine"),
-        "wording": F.when(F.array_size(F.array_compact(names)) == 3, names),
-    }
-    tied = pin(offers.select("id", *(value.alias(name) for name, value in ties.items())))
-
-    led = tied.select("id")
-    for name in ties:
-        members = tied.select("id", name).dropna()
-        groups = members.groupBy(name).agg(F.min("id").alias(f"{name}_leader"), F.count("*").alias("size"))
-        shared = salted_join(members, groups.where("size > 1"), [name], salt_by="id")
-        led = led.join(shared.select("id", f"{name}_leader"), "id", "left")
-    led = pin(led.withColumn("node", F.coalesce("link_leader", "wording_leader", "id")))
-
-    components = connected_components(led.select("link_leader", "wording_leader").toDF("a", "b"))
+    led = pin(_leaders(_ties(sightings)))
+    components = connected_components(led.select(F.col("node").alias("a"), F.col("other_node").alias("b")))
     placed = salted_join(led, components, ["node"], salt_by="id", how="left")
     members = placed.select("id", F.coalesce("component", "node").alias("vacancy_id"))
     sizes = members.groupBy("vacancy_id").agg(F.count("*").alias("vacancy_size"))
@@ -77,6 +62,23 @@ def vacancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_vacancies(read_table(spark, data_dir, "api_offers"))
 
 
+def _ties(sightings: DataFrame) -> DataFrame:
+    """A row for each `tie` that an offer may share: its link and its wording, or its own id if it has neither."""
+    offers = current_offers(flat_sightings(sightings), "origine_offre", "entreprise", "intitule", "lieu")
+    names = F.array_compact(F.array(*map(name_key, ("entreprise", "intitule", "lieu"))))
+    link = F.concat(F.lit("link:"), null_if_empty("origine_offre.url_origine"))
+    wording = F.when(F.array_size(names) == 3, F.concat(F.lit("wording:"), F.to_json(names)))
+    ties = offers.select("id", F.explode_outer(F.array_compact(F.array(link, wording))).alias("tie"))
+    return pin(ties.withColumn("tie", F.coalesce("tie", F.concat(F.lit("id:"), "id"))))
+
+
+def _leaders(ties: DataFrame) -> DataFrame:
+    """Each offer with the smallest id of each group that it shares, as `node` and `other_node`."""
+    groups = ties.groupBy("tie").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+    led = salted_join(ties, groups.where("size > 1"), ["tie"], salt_by="id", how="left")
+    return led.groupBy("id").agg(F.coalesce(F.min("leader"), "id").alias("node"), F.max("leader").alias("other_node"))
+
+
 def _vacancy_key(employer: ColumnOrName, title: ColumnOrName, place: ColumnOrName) -> Column:
     """The three folded texts as one; null unless all have a letter or digit."""
     employer, title, place = (null_if_empty(fold(text)) for text in (employer, title, place))

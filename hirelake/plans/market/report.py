@@ -14,6 +14,7 @@ from hirelake.operators.ranking import commonest, tally, tally_sections
 from hirelake.plans.warehouse.links import named_links, sound_links
 from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.sinks.files import publish_report
+from hirelake.sinks.snapshots import read_last_snapshot
 from hirelake.sources.files import LOCAL, REMOTE
 from hirelake.sources.snapshots import newest_snapshot
 from hirelake.sources.tables import read_table, warehouse_tables
@@ -71,13 +72,16 @@ def publish_market_report(jobs: DataFrame, skills: DataFrame, job_skills: DataFr
 def publish_best_available_report(
     tables: tuple[DataFrame, DataFrame, DataFrame], open_files: Callable[[], DataFrame], lake: Lake
 ) -> DataFrame:
-    """Report on the warehouse `tables`; without jobs, on the newest remote snapshot; failing that, the local one."""
+    """Report on the first source that has any jobs.
+
+    These are the warehouse `tables`, the lake's last snapshot, the remote store's newest one, and the local store's.
+    """
     if not tables[0].isEmpty():
         return publish_market_report(*tables, lake)
-    files = open_files()
-    jobs = pin(newest_snapshot(files, REMOTE))
-    if jobs.isEmpty():
-        jobs = pin(newest_snapshot(files, LOCAL))
+    jobs = read_last_snapshot(lake)
+    for store in (REMOTE, LOCAL):
+        if jobs.isEmpty():
+            jobs = pin(newest_snapshot(open_files(), store))
     return publish_report(build_report(jobs, jobs.select(F.explode("skills").alias("skill"))), lake, REPORT_NAME)
 
 

@@ -15,6 +15,7 @@ from hirelake.storage import child_names, exists
 
 FULL = "full"
 PART = "part"
+MARKER = "_SUCCESS"
 
 _NAME = re.compile(rf"(\d{{8}})-({FULL}|{PART})(?:-batch(\d+))?")
 
@@ -43,7 +44,7 @@ def live_versions(spark: SparkSession, output: str) -> list[Version]:
     """What an output holds now: its last complete full version, if any, and the complete parts after it."""
     live = []
     for version in reversed(list(_started(spark, output))):
-        if exists(spark, f"{version.path}/_SUCCESS"):
+        if exists(spark, f"{version.path}/{MARKER}"):
             live.insert(0, version)
             if version.kind == FULL:
                 break

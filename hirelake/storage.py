@@ -48,6 +48,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def newest_match(spark: SparkSession, pattern: str) -> str | None:
+    """The most recently changed path that matches a glob pattern; None if there is none."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location) or []
+    newest = max(found, key=lambda status: status.getModificationTime(), default=None)
+    return None if newest is None else newest.getPath().toString()
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table in the shared folder and read them from there.
 

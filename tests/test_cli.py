@@ -43,6 +43,16 @@ def test_web_load_needs_nothing_but_a_folder_of_files(lake, tmp_path):
     assert main(["report", "--lake", lake.root]) == main(["check", "--lake", lake.root]) == 0
 
 
+def test_without_a_warehouse_the_report_takes_the_last_snapshot(spark, lake, tmp_path):
+    for source, contract, file_format in (("web", "CDI", "json"), ("agency", "CDD", "csv")):
+        write_file(tmp_path / f"store/raw/{source}/one.json", json.dumps({"contract_type": contract}))
+        options = ["--source", source, "--format", file_format, "--skip-warehouse"]
+        main(["web-etl", "--lake", lake.root, "--local-store", str(tmp_path / "store"), *options])
+        main(["report", "--lake", lake.root])
+        contracts = delivered_json(spark, lake.reports("market")).where("section = 'contract'")
+        assert contracts.select("item", "n").collect() == [(contract, 1)]
+
+
 def test_loaded_records_can_be_queried_with_sql(spark, odd_dir, lake):
     main(["records-etl", "--lake", lake.root, "--data", odd_dir, "--skip-snapshot"])
     main(["sql", "SELECT title, url FROM jobs", "--lake", lake.root, "--batch", "one"])

@@ -132,11 +132,11 @@ def test_a_load_whose_tasks_fail_halfway_counts_and_stores_each_record_once(spar
 def test_snapshots_follow_their_switches_and_leave_other_batches_alone(spark, web_inputs, lake, tmp_path):
     copy = Lake(spark, str(tmp_path / "copy"))
     run_web_etl(*web_inputs, lake, "agency", "one", Outputs())
-    first_batch = files_under(lake.processed("agency"))
+    first_batch = files_under(lake.processed("snapshots/agency"))
     only_a_copy = Outputs(lake_snapshot=False, local_copy=copy, snapshot_format="csv")
     run_web_etl(*web_inputs, lake, "agency", "two", only_a_copy)
     run_web_etl(remote_files(spark, {}), web_inputs[1], lake, "agency", "empty", Outputs())
-    assert files_under(lake.processed("agency")) == first_batch
+    assert files_under(lake.processed("snapshots/agency")) == first_batch != {}
     copied, kept = read_snapshot(copy, "agency", "two", "csv"), read_snapshot(lake, "agency", "one")
     assert not kept.isEmpty()
     assert_same_rows(rows_of(copied), rows_of(kept))

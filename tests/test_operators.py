@@ -15,6 +15,7 @@ from hirelake.operators.ordered import (
     group_total,
     measure_groups,
     previous,
+    running_min,
     running_total,
     split_heavy_groups,
 )
@@ -38,23 +39,25 @@ def skewed(spark, skewed_rows):
     return spark.createDataFrame(skewed_rows, "key string, n int, amount int, mark int")
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.usefixtures("small_groups_are_heavy")
-def test_measures_equal_a_loop_over_each_group(skewed, skewed_rows, keys):
+def test_measures_equal_a_loop_over_each_group(skewed, skewed_rows):
     expected = []
-    for key in {row[: len(keys)] for row in skewed_rows}:
-        _, numbers, amounts, marks = zip(*(row for row in skewed_rows if row[: len(keys)] == key), strict=True)
+    for key in {row[0] for row in skewed_rows}:
+        _, numbers, amounts, marks = zip(*(row for row in skewed_rows if row[0] == key), strict=True)
         for place, (n, total) in enumerate(zip(numbers, accumulate(amounts), strict=True)):
             before = max((mark for mark in marks[:place] if mark is not None), default=None)
             after = min((mark for mark in marks[place + 1 :] if mark is not None), default=None)
-            expected.append({"n": n, "total": total, "size": sum(amounts), "before": before, "after": after})
+            least = min((mark for mark in marks[: place + 1] if mark is not None), default=None)
+            sums = {"total": total, "size": sum(amounts)}
+            expected.append({"n": n, **sums, "before": before, "after": after, "least": least})
     measures = {
         "total": running_total("amount"),
         "size": group_total("amount"),
         "before": previous("mark"),
         "after": following("mark"),
+        "least": running_min("mark"),
     }
-    assert_same_rows(rows_of(measure_groups(skewed, keys, ["n"], **measures).select("n", *measures)), expected)
+    assert_same_rows(rows_of(measure_groups(skewed, ["key"], ["n"], **measures).select("n", *measures)), expected)
 
 
 @pytest.mark.usefixtures("small_groups_are_heavy")
@@ -88,7 +91,11 @@ def test_new_ids_are_unique_compact_and_independent_of_partitioning(spark):
     assert 100 < min(ids.values()) < max(ids.values()) < 30_000
 
 
-def test_row_numbers_follow_the_order_without_gaps(skewed, skewed_rows):
+@pytest.mark.parametrize("ranges_are_merged", ["true", "false"])
+def test_row_numbers_follow_the_order_without_gaps(spark, skewed_rows, ranges_are_merged):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", ranges_are_merged)
+    skewed = session.createDataFrame([row[:2] for row in skewed_rows], "key string, n int")
     in_order = sorted(skewed_rows, key=lambda row: (row[0] or "", row[1]))
     numbered = with_row_numbers(skewed, ["key", "n"], "number").select("n", "number")
     assert dict(numbered.collect()) == {row[1]: number for number, row in enumerate(in_order, 1)}
