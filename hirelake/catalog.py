@@ -1,6 +1,5 @@
-"""The named queries: the public functions that need only `(spark, data_dir)` and return a DataFrame."""
+"""The named queries: functions that need only `(spark, data_dir)` and return a DataFrame."""
 
-import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
@@ -11,19 +10,18 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("hirelake.plans", "hirelake.streaming", "hirelake.models")
 
+_queries: dict[str, Query] = {}
+
+
+def named_query(query: Query) -> Query:
+    """Offer a function to the command line under its own name. The function itself is unchanged."""
+    _queries[query.__name__] = query
+    return query
+
 
 def named_queries() -> dict[str, Query]:
-    return {
-        name: function
-        for package in _PACKAGES
-        for module in pkgutil.walk_packages(import_module(package).__path__, f"{package}.")
-        for name, function in vars(import_module(module.name)).items()
-        if inspect.isfunction(function) and function.__module__ == module.name and _is_query(function)
-    }
-
-
-def _is_query(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    is_public = not function.__name__.startswith("_")
-    return is_public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    """All named queries, sorted by name."""
+    for package in _PACKAGES:
+        for module in pkgutil.walk_packages(import_module(package).__path__, f"{package}."):
+            import_module(module.name)
+    return dict(sorted(_queries.items()))

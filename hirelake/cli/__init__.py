@@ -5,12 +5,9 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from hirelake.cli import options
 from hirelake.cli.commands import COMMANDS
 from hirelake.cli.context import Run
-from hirelake.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -30,4 +27,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hirelake").setLevel(logging.INFO)
-    return args.command(Run(SparkSession.getActiveSession() or build_session(), args)) or 0
+    return args.command(Run(args)) or 0

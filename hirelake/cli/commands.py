@@ -1,5 +1,6 @@
 """The jobs of the command line. A job's docstring is its help text, and what it returns is the exit status."""
 
+import inspect
 from collections.abc import Callable
 from pathlib import Path
 
@@ -49,6 +50,8 @@ Command = Callable[[Run], int | None]
 
 COMMANDS: dict[Command, tuple[Option, ...]] = {}
 
+QUERY = Option("query", "one of: %(choices)s", choices=list(named_queries()), metavar="NAME")
+
 LAYOUTS = {"named": NAMED_LAYOUT, "full": FULL_LAYOUT}
 
 STREAMS: dict[str, Callable[[Run], object]] = {
@@ -204,7 +207,13 @@ def report(run: Run) -> None:
     lines.orderBy("section", F.desc("n"), "item").show(100, truncate=False)
 
 
-@command(Option("query", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME"), BATCH, FORMAT)
+@command(QUERY)
+def describe(run: Run) -> None:
+    """Tell what a named query returns and what it is for."""
+    print(inspect.getdoc(named_queries()[run.args.query]))
+
+
+@command(QUERY, BATCH, FORMAT)
 def query(run: Run) -> None:
     """Run a named query over the input tables and export its result."""
     _export(run, named_queries()[run.args.query](run.spark, run.data_dir), run.args.query)

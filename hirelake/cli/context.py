@@ -14,6 +14,7 @@ from hirelake.operators.frames import union_all
 from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.plans.web.etl import Outputs
 from hirelake.schemas import WAREHOUSE_TABLES
+from hirelake.session import build_session
 from hirelake.sinks.database import Database
 from hirelake.sources.files import LOCAL, REMOTE, read_store, stream_store
 from hirelake.sources.tables import read_table, stream_table, table_path
@@ -26,11 +27,14 @@ JDBC_ENVIRONMENT = {"user": "HIRELAKE_JDBC_USER", "password": "HIRELAKE_JDBC_PAS
 
 @dataclass(frozen=True)
 class Run:
-    """The session and the arguments of one call."""
+    """The arguments of one call. The session starts when a job first needs it."""
 
-    spark: SparkSession
     args: argparse.Namespace
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
     @property
     def lake(self) -> Lake:
         if not self.args.lake:

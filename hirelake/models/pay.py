@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.labels import contract_category, experience_level
 from hirelake.functions.places import department
 from hirelake.lake import Lake, batch_stamp
@@ -87,6 +88,11 @@ def score_offers(sightings: DataFrame, lake: Lake, trained_batch: str) -> DataFr
     return predict_pay(model, with_pay_terms(current_offers(sightings, *FEATURE_COLUMNS))).select("id", "predicted_pay")
 
 
+@named_query
 def salary_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated yearly pay of every current offer, beside its stated one if it has any."""
+    """The estimated yearly pay of every current offer, beside its stated one if it has any.
+
+    Many offers state no pay. A model learns it from title, contract, experience and department of the earlier
+    offers and is tested on the later ones; `split` tells which an offer is.
+    """
     return estimate_pay(read_table(spark, data_dir, "api_offers"), Lake.fresh(spark), batch_stamp())

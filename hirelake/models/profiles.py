@@ -5,6 +5,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.lake import Lake
 from hirelake.operators.ranking import ranked_list, top_per_group
 from hirelake.plans.warehouse.links import sound_links
@@ -50,6 +51,11 @@ def find_profiles(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame, lak
     return grouped.select("id", F.array_size("skills").alias("skill_count"), "profile")
 
 
+@named_query
 def job_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each warehouse job with skills, in one of eight families."""
+    """Each warehouse job with skills, in one of eight families.
+
+    Titles vary too much to group by, while skills show what a job is. Each family's size and commonest skills are
+    written as a report, to name it by.
+    """
     return find_profiles(*warehouse_tables(spark, data_dir), Lake.fresh(spark))

@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import null_if_empty
 from hirelake.functions.text import name_key, without_placeholder
 from hirelake.lake import Lake, batch_stamp
@@ -70,8 +71,13 @@ def score_postings(records: DataFrame, lake: Lake, trained_batch: str) -> DataFr
     return predict_sectors(model, postings).select("url", "predicted")
 
 
+@named_query
 def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted sector of every scraped posting, beside its stated one if it has any."""
+    """The predicted sector of every scraped posting, beside its stated one if it has any.
+
+    Many postings name no sector. A model learns it from title, company and description of the earlier postings and
+    is tested on the later ones; `split` tells which a posting is.
+    """
     return classify_sectors(read_table(spark, data_dir, "web_postings"), Lake.fresh(spark), batch_stamp())
 
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.catalog import named_query
 from hirelake.parallel import run_together
 from hirelake.plans.api.etl import PERIOD_END, run_api_etl
 from hirelake.plans.warehouse.tables import Warehouse
@@ -67,8 +68,13 @@ def run_all_sources(
     return lake.spark.createDataFrame(pa.Table.from_pylist([outcome._asdict() for lane in lanes for outcome in lane]))
 
 
+@named_query
 def all_sources_etl_run(spark: SparkSession, data_dir: str, run_day: date = PERIOD_END) -> DataFrame:
-    """Load the API's last week and all scraped files, and report the counts per source."""
+    """Load the API's last week and all scraped files, and report the counts per source.
+
+    This is the daily job. A source that stops with an error is reported as `failed`, and the others still finish.
+    Bad files and records never fail a source; they are quarantined.
+    """
     warehouse = Warehouse.fresh(spark, data_dir)
     files, skill_terms = read_table(spark, data_dir, "lake_files"), read_table(spark, data_dir, "skill_terms")
     return run_all_sources(files, skill_terms, warehouse, run_day)

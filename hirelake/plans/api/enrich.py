@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import ColumnOrName
 from hirelake.functions.dates import written_day
 from hirelake.functions.keywords import KEYWORD_FLAGS, TECHNOLOGY_KEYWORDS, find_keywords
@@ -64,23 +65,43 @@ def enrich_offers(offers: DataFrame, keywords: Iterable[str] = TECHNOLOGY_KEYWOR
     return with_keywords(with_classes(with_salary(with_clean_fields(offers))), "description_clean", keywords)
 
 
+@named_query
 def api_offer_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sighting's text fields without markup, and its dates as days."""
+    """Each sighting's text fields without markup, and its dates as days.
+
+    Offers arrive as plain text or HTML, and later steps need one form. Tags and runs of white space become single
+    spaces. A date is the day that its text starts with, whatever zone follows; junk gives null.
+    """
     cleaned = with_clean_fields(flat_sightings(spread_table(spark, data_dir, "api_offers")))
     return cleaned.select("sighting_id", "id", *CLEAN_COLUMNS, *DATE_COLUMNS).distinct()
 
 
+@named_query
 def api_salary_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sighting's minimum and maximum salary, with periodicity and currency."""
+    """Each sighting's minimum and maximum salary, with periodicity and currency.
+
+    Pay is free text, and cannot be compared until it is numbers. The first two amounts before a currency are the
+    range. A text that names no period counts as monthly, and one that names no other currency as euros.
+    """
     return with_salary(spread_table(spark, data_dir, "api_offers")).select("sighting_id", *SALARY_COLUMNS).distinct()
 
 
+@named_query
 def api_offer_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sighting's contract category and experience level."""
+    """Each sighting's contract category and experience level.
+
+    Employers word both freely, while reports need a few fixed classes. The contract is read from its code and the
+    level from the description, by the tables in `functions.labels`.
+    """
     return with_classes(spread_table(spark, data_dir, "api_offers")).select("sighting_id", *CLASS_COLUMNS).distinct()
 
 
+@named_query
 def api_keyword_flags(spark: SparkSession, data_dir: str, keywords: Iterable[str] = TECHNOLOGY_KEYWORDS) -> DataFrame:
-    """The technology keywords in each sighting's description, with flags for the six main ones."""
+    """The technology keywords in each sighting's description, with flags for the six main ones.
+
+    The flags let analysts filter by technology without searching text. Keywords count as whole words in the cleaned
+    description, and are listed in the order of `keywords`.
+    """
     flagged = with_keywords(spread_table(spark, data_dir, "api_offers"), strip_markup("description"), keywords)
     return flagged.select("sighting_id", "extracted_keywords", "keyword_count", *KEYWORD_FLAGS).distinct()

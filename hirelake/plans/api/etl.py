@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import length_breaches
 from hirelake.functions.dates import utc_midnight
 from hirelake.lake import Lake
@@ -102,31 +103,51 @@ def load_api_files(
     return counts
 
 
+@named_query
 def api_file_selection(
     spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
-    """The raw API files that a load of the period would read, each file name once."""
+    """The raw API files that a load of the period would read, each file name once.
+
+    The same page often lies in both stores and must be read once. The local copy wins, then the smallest path. Only
+    the date in the name counts, so no file has to be opened to see what a load would cover.
+    """
     return choose_api_files(read_table(spark, data_dir, "lake_files"), start, end)
 
 
+@named_query
 def api_files_read(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
-    """The period's raw API files as flat offers, the first occurrence of each id."""
+    """The period's raw API files as flat offers, the first occurrence of each id.
+
+    This is the extraction step by itself, for looking at offers before any rule touches them. Files count in the
+    order of their names. Offers without an id are dropped, and unreadable files go to the quarantine.
+    """
     opened = open_api_files(read_table(spark, data_dir, "lake_files"), start, end)
     quarantine(unreadable_api_files(opened), Lake.fresh(spark), "api_files", _label(start, end))
     return read_offers(opened)
 
 
+@named_query
 def api_etl_load(spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END) -> DataFrame:
-    """Load the period's raw API files into the table of enriched offers, and return that table."""
+    """Load the period's raw API files into the table of enriched offers, and return that table.
+
+    This is the API's main job. Each offer id gives one typed row with clean texts, salary, classes and technology
+    flags. An offer that exceeds a column's width is quarantined instead of failing the load.
+    """
     lake = Lake.fresh(spark)
     run_api_etl(read_table(spark, data_dir, "lake_files"), lake, start, end)
     return api_jobs_table(lake).read()
 
 
+@named_query
 def api_etl_csv_export(
     spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
-    """Export the period's enriched offers as CSV without touching the warehouse, and read them back."""
+    """Export the period's enriched offers as CSV without touching the warehouse, and read them back.
+
+    The export is for people and tools without access to the warehouse. It has no length limits, and keeps line
+    breaks, lists and the difference between null and empty text.
+    """
     lake = Lake.fresh(spark)
     run_api_etl(read_table(spark, data_dir, "lake_files"), lake, start, end, warehouse=False, csv=True)
     return read_records(spark, export_folder(lake, start), StructType.fromDDL(EXPORT), "csv")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import is_filled, percent
 from hirelake.functions.keywords import KEYWORD_FLAGS
 from hirelake.functions.text import shorten
@@ -73,18 +74,33 @@ def sample_offers(sightings: DataFrame, size: int = 1000, seed: int = 42) -> Dat
     return offers.withColumns(shortened)
 
 
+@named_query
 def api_transform_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contract, experience and technology shares and salary coverage of the enriched offers."""
+    """Contract, experience and technology shares and salary coverage of the enriched offers.
+
+    A sudden change in these shares is the first sign that the source changed its wording. Each offer id counts
+    once, as first extracted. The salary means mix periods and currencies, and serve only as such a signal.
+    """
     sightings = flat_sightings(read_table(spark, data_dir, "api_offers"))
     offers = first_offers(sightings, *TEXT_FIELDS, *DATE_COLUMNS, "type_contrat", "salaire")
     return quality_report(as_api_jobs(enrich_offers(offers)))
 
 
+@named_query
 def api_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten commonest contract labels, work places and competences of the extracted offers."""
+    """The ten commonest contract labels, work places and competences of the extracted offers.
+
+    It shows what an extraction brought before anything is enriched. Each offer id counts once, values are compared
+    as written, and every row carries the number of all offers for scale.
+    """
     return extract_profile(read_table(spark, data_dir, "api_offers"))
 
 
+@named_query
 def offer_sample_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of 1,000 offers for inspection."""
+    """A repeatable random sample of 1,000 offers for inspection.
+
+    Reading real rows finds faults that counts hide. The draw depends only on the ids and a seed, so two people see
+    the same offers. Long employers and descriptions are cut for display.
+    """
     return sample_offers(read_table(spark, data_dir, "api_offers"))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.dates import utc_date, utc_midnight
 from hirelake.lake import Lake
 from hirelake.operators.balance import salted_join
@@ -69,8 +70,13 @@ def collection_runs(sightings: DataFrame) -> DataFrame:
     return runs.withColumn("ingest_date", utc_date("started_at"))
 
 
+@named_query
 def api_daily_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each request's first run of every day, and tell for each run whether it was landed or skipped."""
+    """Land each request's first run of every day, and tell for each run whether it was landed or skipped.
+
+    A collection that is started twice must not land twice. A run belongs to the UTC day on which it starts. Its
+    pages and offers are counted from the landing zone, and are zero if it was skipped.
+    """
     sightings = read_table(spark, data_dir, "api_offers")
     zone = LandingZone(Lake.fresh(spark))
     zone.collect(sightings)
@@ -80,10 +86,15 @@ def api_daily_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select(*RUN, "ingest_date", status, "pages", "offers")
 
 
+@named_query
 def forced_day_reload(
     spark: SparkSession, data_dir: str, start: date = date(2025, 4, 1), end: date = date(2025, 6, 30)
 ) -> DataFrame:
-    """Land all days, force a new collection of those from `start` to `end`, and return the zone."""
+    """Land all days, force a new collection of those from `start` to `end`, and return the zone.
+
+    This is how a bad collection is repaired. On the forced days each request's last run takes the place of its
+    first, and its rows are marked `replaced`. The files of other days stay untouched.
+    """
     sightings = read_table(spark, data_dir, "api_offers")
     zone = LandingZone(Lake.fresh(spark))
     zone.collect(sightings)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import is_filled, or_default
 from hirelake.functions.dates import utc_month
 from hirelake.functions.text import fingerprint, is_blank, underscored
@@ -105,21 +106,36 @@ def completeness(
     )
 
 
+@named_query
 def collection_calendar(
     spark: SparkSession, data_dir: str, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
-    """For each configured search and day, whether it was collected and in which store."""
+    """For each configured search and day, whether it was collected and in which store.
+
+    The rows without a store are the work that is still due. A search is known by its keywords as they appear in
+    file names, so only names are read.
+    """
     requests, files = read_table(spark, data_dir, "search_requests"), read_table(spark, data_dir, "lake_files")
     return collected_days(requests, files, start, end)
 
 
+@named_query
 def collection_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collection run page by page: offers, running total, new ids and lost pages."""
+    """Each collection run page by page: offers, running total, new ids and lost pages.
+
+    It shows where paging went wrong: `missing_before` counts the page numbers that were skipped, and few `new_ids`
+    mean that the service repeated itself.
+    """
     return page_progress(read_table(spark, data_dir, "api_offers"))
 
 
+@named_query
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, how well each raw field of offers and scraped records is filled."""
+    """Month by month, how well each raw field of offers and scraped records is filled.
+
+    A field that empties out points to a broken selector or a changed source. Every value counts as null, blank,
+    placeholder or filled, and the filled ones are also counted distinctly.
+    """
     measured = {
         "api_offers": ("sighting_id", "fetched_at", OFFER_FIELDS, {}),
         "web_postings": ("record_id", "collected_at", RECORD_FIELDS, PLACEHOLDERS),

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import empty_if_null, or_default
 from hirelake.functions.dates import file_stamp
 from hirelake.lake import Lake, batch_stamp
@@ -99,16 +100,25 @@ def load_collected_pages(lake: Lake, batch: str) -> LoadCounts:
     return load_api_files(read_landed(lake.spark, folder, API_FOLDER), lake, batch)
 
 
+@named_query
 def api_search_collect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every configured search, land its result pages, and list the offer ids on each page."""
+    """Run every configured search, land its result pages, and list the offer ids on each page.
+
+    The pages have the service's own form, so the loads read them like any fetched page. Results are ordered by id
+    and come 150 to a page. `truncated` marks a search that is too broad to be paged through to its end.
+    """
     sightings, requests = read_table(spark, data_dir, "api_offers"), read_table(spark, data_dir, "search_requests")
     pages = collect_searches(sightings, requests, Lake.fresh(spark), batch_stamp())
     ids = F.col("resultats.id").alias("ids")
     return pages.select("request_id", "page_no", "range_start", ids, "total_matches", "truncated")
 
 
+@named_query
 def api_collect_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every configured search, land its pages, load them, and return the table of enriched offers."""
+    """Run every configured search, land its pages, load them, and return the table of enriched offers.
+
+    This is the API's whole chain in one call. An offer that several searches find is loaded once.
+    """
     sightings, requests = read_table(spark, data_dir, "api_offers"), read_table(spark, data_dir, "search_requests")
     lake, batch = Lake.fresh(spark), batch_stamp()
     collect_searches(sightings, requests, lake, batch)

@@ -7,6 +7,7 @@ requests, so no offer meets a request whose keywords it lacks.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import empty_if_null, is_filled
 from hirelake.functions.places import distance_km, town, valid_coordinates
 from hirelake.functions.text import name_key
@@ -87,27 +88,46 @@ def demand_by_sector(offers: DataFrame, requests: DataFrame) -> DataFrame:
     return with_sector.select("sector").distinct().join(demand, "sector", "left").fillna(0)
 
 
+@named_query
 def offer_keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current offers that each configured search finds by keywords and town."""
+    """The current offers that each configured search finds by keywords and town.
+
+    All searches are answered in one pass over the offers. Keywords match as one piece of the title or description,
+    and the town must be equal; case plays no role. A search that leaves either out is not restricted by it.
+    """
     offers = current_offers(read_table(spark, data_dir, "api_offers"), *SEARCHED_COLUMNS)
     hits = keyword_hits(offers, read_table(spark, data_dir, "search_requests"))
     return hits.where(is_in_town()).select("request_id", "id", "intitule")
 
 
+@named_query
 def offer_radius_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current offers with a search's keywords within its distance of its town."""
+    """The current offers with a search's keywords within its distance of its town.
+
+    People commute, so a town's name alone misses its suburbs. Only searches with a point and a radius take part.
+    Distances are great circles, and offers with impossible coordinates match nothing.
+    """
     offers = current_offers(read_table(spark, data_dir, "api_offers"), *SEARCHED_COLUMNS)
     hits = keyword_hits(offers, read_table(spark, data_dir, "search_requests").where(has_radius()))
     measured = hits.withColumn("distance_km", distance_from_request())
     return measured.where(F.col("distance_km") <= F.col("distance")).select("request_id", "id", "distance_km")
 
 
+@named_query
 def search_result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five results of each configured search, to see whether it finds what it is meant to."""
+    """The first five results of each configured search, to see whether it finds what it is meant to.
+
+    Results are those that a collection would land, in the same order. Each row also has the search's total.
+    """
     return first_results(read_table(spark, data_dir, "api_offers"), read_table(spark, data_dir, "search_requests"))
 
 
+@named_query
 def sector_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current offers and their employers counted by sector, a sector being a set of search keywords."""
+    """The current offers and their employers counted by sector, a sector being a set of search keywords.
+
+    Sectors overlap, so `exclusive_offers` tells how many offers belong to one alone. Places play no role, and a
+    sector that finds nothing stays in the result with zeros.
+    """
     offers = current_offers(read_table(spark, data_dir, "api_offers"), "intitule", "description", "entreprise")
     return demand_by_sector(offers, read_table(spark, data_dir, "search_requests"))

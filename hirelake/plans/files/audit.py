@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.documents import parse_array, parse_object
 from hirelake.lake import Lake
 from hirelake.sinks.quarantine import quarantine
@@ -48,8 +49,13 @@ def run_file_audit(files: DataFrame, lake: Lake) -> DataFrame:
     return audited.select("file_id", "store", "path", "size_bytes", "status", "records")
 
 
+@named_query
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw file with its size, its record count and the reason why it cannot be used, if any."""
+    """Every raw file with its size, its record count and the reason why it cannot be used, if any.
+
+    The loads skip bad files quietly, and this is where to find them. The status is `not_json`, `corrupt`,
+    `no_results`, `empty`, `count_mismatch` or `ok`. Corrupt files are copied to the quarantine.
+    """
     return run_file_audit(read_table(spark, data_dir, "lake_files"), Lake.fresh(spark))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import empty_if_null, percent
 from hirelake.lake import Lake, batch_stamp
 from hirelake.operators.frames import union_all
@@ -62,14 +63,24 @@ def run_health_checks(
     return publish_report(summarise_checks(run), lake, f"health/{batch}").select(F.inline("details"))
 
 
+@named_query
 def lake_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether raw files can be read, collected records can be used and the warehouse's keys hold."""
+    """Whether raw files can be read, collected records can be used and the warehouse's keys hold.
+
+    One run tells whether the lake can be trusted. A few faults in collected data are a warning, while any broken
+    key fails. A check with nothing to look at is `not_tested`.
+    """
     collected = (read_table(spark, data_dir, name) for name in ("lake_files", "api_offers", "web_postings"))
     return run_health_checks(*collected, warehouse_tables(spark, data_dir), Lake.fresh(spark), batch_stamp())
 
 
+@named_query
 def check_run_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored verification run's checks counted by status, with its success rate."""
+    """Each stored verification run's checks counted by status, with its success rate.
+
+    The summary shows at a glance whether a run needs attention. Unknown statuses count as `other`, so the counts
+    always add up to the total. Each run is also written as JSON with its details.
+    """
     summaries = summarise_checks(read_table(spark, data_dir, "check_runs"))
     runs = deliver(summaries, Lake.fresh(spark).reports("check_runs"))
     return runs.select("check_run_id", "checked_at", "summary.*")

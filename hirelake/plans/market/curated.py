@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.dates import utc_date
 from hirelake.functions.labels import warehouse_contract
 from hirelake.lake import Lake
@@ -77,7 +78,12 @@ def publish_postings(sightings: DataFrame, records: DataFrame, skill_terms: Data
     return curated
 
 
+@named_query
 def curated_postings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the postings of both sources without the web copies of API offers, and read them back."""
+    """Publish the postings of both sources without the web copies of API offers, and read them back.
+
+    Analysts need one table in which a vacancy on both sources counts once. The API offer is kept and tells how many
+    `web_copies` it had. The table is divided by source and replaced whole on each run.
+    """
     inputs = (read_table(spark, data_dir, name) for name in ("api_offers", "web_postings", "skill_terms"))
     return publish_postings(*inputs, Lake.fresh(spark)).read()

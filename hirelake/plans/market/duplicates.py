@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import ColumnOrName, null_if_empty
 from hirelake.functions.places import town
 from hirelake.functions.text import fold, name_key, without_placeholder
@@ -50,15 +51,25 @@ def group_vacancies(sightings: DataFrame) -> DataFrame:
     return salted_join(members, sizes, ["vacancy_id"], salt_by="id").select("id", "vacancy_id", "vacancy_size")
 
 
+@named_query
 def cross_source_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each scraped posting, the API offer that advertises the same vacancy within 60 days."""
+    """For each scraped posting, the API offer that advertises the same vacancy within 60 days.
+
+    The sources share no key, so employer, title and town must be equal apart from case, accents and punctuation.
+    The offer seen nearest in time wins, and `candidates` tells how ambiguous the match was.
+    """
     offers = current_offers(flat_sightings(read_table(spark, data_dir, "api_offers")), *MATCHED_OFFER_COLUMNS)
     postings = current_postings(read_table(spark, data_dir, "web_postings"), *MATCHED_POSTING_COLUMNS)
     return match_sources(offers, postings)
 
 
+@named_query
 def vacancy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers that are one vacancy posted again, following chains of shared links and wordings."""
+    """The offers that are one vacancy posted again, following chains of shared links and wordings.
+
+    Employers post again to stay on top of the lists, which inflates any count of ids. Every offer gets the smallest
+    id of its vacancy and that vacancy's size.
+    """
     return group_vacancies(read_table(spark, data_dir, "api_offers"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import is_filled, labels_that_apply, or_no_items
 from hirelake.functions.dates import utc_date
 from hirelake.functions.labels import contract_category
@@ -79,18 +80,33 @@ def employer_profiles(sightings: DataFrame, titles: int = 3) -> DataFrame:
     return profiles.withColumn("top_titles", or_no_items("top_titles"))
 
 
+@named_query
 def offer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every offer, with its period of validity and the fields that changed."""
+    """Every version of every offer, with its period of validity and the fields that changed.
+
+    Offers are edited while they are listed, and the current state hides that. Title, description, contract and
+    salary are tracked. A return to earlier values is a new version, and the last version has no end.
+    """
     return change_history(read_table(spark, data_dir, "api_offers"))
 
 
+@named_query
 def daily_offer_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers that appear, are listed and are last seen on each day, by contract category."""
+    """The offers that appear, are listed and are last seen on each day, by contract category.
+
+    Collections miss days, so an offer counts as listed on every UTC day from its first sighting to its last. Its
+    category is that of its last sighting.
+    """
     return daily_stock(read_table(spark, data_dir, "api_offers"))
 
 
+@named_query
 def employer_hiring_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each employer's hiring."""
+    """A profile of each employer's hiring.
+
+    It sets steady recruiters apart from agencies and one-off campaigns: offers, share of permanent contracts, mean
+    days listed, busiest day and three commonest titles. Names are compared without case and outer spaces.
+    """
     return employer_profiles(read_table(spark, data_dir, "api_offers"))
 
 

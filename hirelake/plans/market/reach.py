@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import null_if_empty
 from hirelake.functions.dates import utc_date
 from hirelake.functions.places import department
@@ -52,11 +53,21 @@ def frequent_competences(sightings: DataFrame, min_share: float = 0.0045) -> Dat
     return estimates.where(F.col("mentions") >= min_share * F.col("total_mentions"))
 
 
+@named_query
 def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated distinct offers and employers per department, by month and over the whole period."""
+    """The estimated distinct offers and employers per department, by month and over the whole period.
+
+    Distinct counts cannot be added up across months, but their sketches can. The standard error is below one
+    percent.
+    """
     return market_reach(read_table(spark, data_dir, "api_offers"))
 
 
+@named_query
 def approx_top_competences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The competences with about half a percent of all mentions or more, with estimated counts."""
+    """The competences with about half a percent of all mentions or more, with estimated counts.
+
+    Competence labels are free text with an endless tail, of which only the head matters. A sketch of fixed size
+    finds it without counting every label.
+    """
     return frequent_competences(read_table(spark, data_dir, "api_offers"))

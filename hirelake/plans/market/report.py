@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import null_if_empty, percent
 from hirelake.functions.dates import utc_month
 from hirelake.functions.places import place
@@ -113,17 +114,32 @@ def key_figures(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame) -> Da
     )
 
 
+@named_query
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market report over the warehouse: contracts, sources, top places, top skills and totals."""
+    """The market report over the warehouse: contracts, sources, top places, top skills and totals.
+
+    Each line is an `item` of a `section` with its count, and a share of all jobs where that makes sense. Places are
+    cut to 15 and skills to 20, while the totals cover everything. The report is also written as JSON.
+    """
     return publish_market_report(*warehouse_tables(spark, data_dir), Lake.fresh(spark))
 
 
+@named_query
 def snapshot_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market report for an empty warehouse, which falls back on the newest processed snapshot."""
+    """The market report for an empty warehouse, which falls back on the newest processed snapshot.
+
+    A report should not have to wait for the warehouse. Only each store's newest file counts, the remote one first:
+    an older snapshot would pass off stale figures as current.
+    """
     lake, files = Lake.fresh(spark), read_table(spark, data_dir, "lake_files")
     return publish_best_available_report(Warehouse(lake).read(), lambda: files, lake)
 
 
+@named_query
 def market_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's key figures for every setting of its month, source and contract filters."""
+    """The dashboard's key figures for every setting of its month, source and contract filters.
+
+    Distinct companies and skills cannot be summed, so every filter setting is computed ahead. `rolled_up` tells a
+    filter that is off from a null value: 4 stands for the month, 2 for the source and 1 for the contract.
+    """
     return key_figures(*warehouse_tables(spark, data_dir))

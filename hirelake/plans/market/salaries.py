@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.keywords import find_keywords
 from hirelake.functions.places import department
 from hirelake.functions.text import strip_markup
@@ -43,16 +44,31 @@ def pay_range_by_department(sightings: DataFrame) -> DataFrame:
     return sketched.where("paid_offers > 0").select("department", "paid_offers", *named)
 
 
+@named_query
 def salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly pay of the current offers by contract category and experience level, with quartiles."""
+    """Yearly pay of the current offers by contract category and experience level, with quartiles.
+
+    Hourly, monthly and yearly amounts in euros are brought to one scale by the middle of their range. The quartiles
+    are exact and no outlier is removed; `paid_offers` tells how many offers they rest on.
+    """
     return pay_benchmarks(read_table(spark, data_dir, "api_offers"))
 
 
+@named_query
 def salary_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advertised pay for each technology keyword, without mixing periodicities or currencies."""
+    """The advertised pay for each technology keyword, without mixing periodicities or currencies.
+
+    Amounts stay as they were written, so nothing rests on an assumed working time. A current offer with a salary
+    counts once under each of its keywords.
+    """
     return pay_by_keyword(read_table(spark, data_dir, "api_offers"))
 
 
+@named_query
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated 10th, 50th and 90th percentile of yearly pay in each department."""
+    """The estimated 10th, 50th and 90th percentile of yearly pay in each department.
+
+    A map of pay needs no exact ranks. Each estimate is a pay that really occurs, within a thousandth of the wanted
+    rank.
+    """
     return pay_range_by_department(read_table(spark, data_dir, "api_offers"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.dates import utc_month
 from hirelake.functions.places import place
 from hirelake.operators.ranking import commonest, tally
@@ -72,18 +73,33 @@ def location_heatmap(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame)
     return filled.select("place", "skill", "jobs", (F.col("jobs") / F.col("place_jobs")).alias("share"))
 
 
+@named_query
 def skill_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each skill's share of the warehouse's jobs moves from month to month."""
+    """How each skill's share of the warehouse's jobs moves from month to month.
+
+    Shares stay comparable when the number of collected jobs varies. The share of the month before is zero if nobody
+    asked for the skill then, and null if that month has no jobs at all.
+    """
     return monthly_trend(*warehouse_tables(spark, data_dir))
 
 
+@named_query
 def skill_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which skills are asked for together, and how much more often than by chance."""
+    """Which skills are asked for together, and how much more often than by chance.
+
+    It reveals the stacks behind single skills. `jaccard` is the overlap of two skills' jobs, and a `lift` above 1
+    means that they meet more often than independent skills would.
+    """
     return pair_affinity(*warehouse_tables(spark, data_dir))
 
 
+@named_query
 def skill_location_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most demanded skills across the 15 main places."""
+    """The 20 most demanded skills across the 15 main places.
+
+    Each cell has its share of the place's jobs, so that small places compare with large ones. Empty cells are
+    included, and the grid can be drawn as it is.
+    """
     return location_heatmap(*warehouse_tables(spark, data_dir))
 
 

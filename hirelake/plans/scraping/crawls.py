@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.dates import DAY_MICROS
 from hirelake.functions.urls import absolute_link, search_url
 from hirelake.operators.frames import unnest
@@ -84,25 +85,45 @@ def result_pages_to_fetch(search_pages: DataFrame, page_limit: int = PAGE_LIMIT)
     return due.select("crawl_id", "page_no", url.alias("url"), reason.alias("reason"), "attempts")
 
 
+@named_query
 def search_link_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct posting links on each stored result page."""
+    """The distinct posting links on each stored result page.
+
+    These links are the scraper's work list. They are made absolute and lose their query, so that tracking
+    parameters do not turn one posting into several.
+    """
     return harvest_links(spread_table(spark, data_dir, "search_pages")).select("page_id", "url", "crawl_id", "page_no")
 
 
+@named_query
 def search_crawl_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many result pages each crawl should read, and the outcome of every page."""
+    """How many result pages each crawl should read, and the outcome of every page.
+
+    It explains why a crawl yielded little. The pager of page 1 sets the plan, up to ten pages. A page is `failed`,
+    `unplanned`, `empty` or `found`.
+    """
     logged = crawl_log(spread_table(spark, data_dir, "search_pages"))
     links = F.zeroifnull(F.array_size("links")).cast("bigint").alias("links")
     return logged.select("crawl_id", "page_no", "attempts", links, "planned_pages", "outcome")
 
 
+@named_query
 def crawl_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posting links whose page still has to be fetched, or fetched again."""
+    """The posting links whose page still has to be fetched, or fetched again.
+
+    The fetcher takes this as its next work. A link is `never_tried`, has only `failed`, or is `stale` because it
+    was listed again more than a day after its last fetch.
+    """
     return links_to_fetch(spread_table(spark, data_dir, "search_pages"), read_table(spark, data_dir, "job_pages"))
 
 
+@named_query
 def search_page_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result pages that each crawl still has to fetch, with the address to ask for."""
+    """The result pages that each crawl still has to fetch, with the address to ask for.
+
+    A missing result page hides all the postings on it. A planned page is due if it was `never_tried` or if every
+    attempt `failed`.
+    """
     return result_pages_to_fetch(spread_table(spark, data_dir, "search_pages"))
 
 

@@ -3,50 +3,91 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.pages import recovery
 from hirelake.pages.fields import extract_fields
 from hirelake.pages.layouts import FULL_LAYOUT, NAMED_LAYOUT, Layout
 from hirelake.sources.tables import spread_table
 
 
+@named_query
 def page_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw fields of each fetched posting page, whichever layout it has."""
+    """The raw fields of each fetched posting page, whichever layout it has.
+
+    The board marks a field by test id, by class or by a label before it, and the first non-empty text wins. Nothing
+    is checked or repaired here, so this shows what the pages really say.
+    """
     return _fields(spark, data_dir).select("page_id", *NAMED_LAYOUT.fields)
 
 
+@named_query
 def page_selector_extract(spark: SparkSession, data_dir: str, layout: Layout = FULL_LAYOUT) -> DataFrame:
-    """Each page's fields by the full chains of CSS and XPath selectors, or by those of another layout."""
+    """Each page's fields by the full chains of CSS and XPath selectors, or by those of another layout.
+
+    The full chains also try generated class names and positions. They find more than the named selectors when the
+    board changes, at the price of sometimes picking a neighbouring field.
+    """
     description = recovery.recovered(recovery.description_attempts()).alias("description")
     return _fields(spark, data_dir, layout).select("page_id", "url", *layout.fields, description)
 
 
+@named_query
 def page_description_pick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's description: a marked block, or else a long section that is not the list of similar offers."""
+    """Each page's description: a marked block, or else a long section that is not the list of similar offers.
+
+    Skills are read from the description, so a teaser or another offer's text would do harm. `found_by` is
+    `selector` or `section`.
+    """
     return _with_origin(spark, data_dir, "description", recovery.description_attempts())
 
 
+@named_query
 def page_title_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's title and company, repaired from its address where it shows none, codes or only a town."""
+    """Each page's title and company, repaired from its address where it shows none, codes or only a town.
+
+    A posting's address holds both names and is always there. Employer codes and gender markers are dropped from the
+    title, and a town in its place moves to the location if that is empty.
+    """
     return recovery.with_repaired_names(_fields(spark, data_dir)).select("page_id", "title", "company", "location")
 
 
+@named_query
 def page_location_recover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's location, recovered from its address, text or title where the field is unusable."""
+    """Each page's location, recovered from its address, text or title where the field is unusable.
+
+    The field often holds a postal code or the contract instead. Then a known city is sought, and `found_by` tells
+    where: `field`, `url`, `slug`, `text` or `title`.
+    """
     return _with_origin(spark, data_dir, "location", recovery.location_attempts())
 
 
+@named_query
 def page_contract_recover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's contract type, recovered from its text, title or address where the field is unusable."""
+    """Each page's contract type, recovered from its text, title or address where the field is unusable.
+
+    The field sometimes holds the start date or the salary instead. `found_by` tells how far the search had to go:
+    `field`, `text`, `title` or `url`.
+    """
     return _with_origin(spark, data_dir, "contract_type", recovery.contract_attempts())
 
 
+@named_query
 def page_salary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's salary, from its field or else from anywhere in its text."""
+    """Each page's salary, from its field or else from anywhere in its text.
+
+    Many postings name their pay only in prose. The first passage that looks like a salary is cut down to its
+    amount; `found_by` is `field` or `text`.
+    """
     return _with_origin(spark, data_dir, "salary", recovery.salary_attempts())
 
 
+@named_query
 def page_publication_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each posting was published, with relative dates resolved against the time of the fetch."""
+    """When each posting was published, with relative dates resolved against the time of the fetch.
+
+    "Il y a 3 jours" loses its meaning once a page is stored. A machine-readable time is preferred, and the clock of
+    the run plays no role, so old pages can be processed again.
+    """
     return _with_origin(spark, data_dir, "publication_date", recovery.publication_attempts())
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.labels import experience_band
 from hirelake.lake import Lake, batch_stamp
 from hirelake.operators.balance import prefilter
@@ -79,16 +80,26 @@ def load_crawls(skill_terms: DataFrame, lake: Lake, batch: str, outputs: Outputs
     return load_records(scraped_records(lake), LOAD_ORDER, skill_terms, lake, "crawls", batch, outputs)
 
 
+@named_query
 def web_scrape_run(spark: SparkSession, data_dir: str, page_limit: int = PAGE_LIMIT) -> DataFrame:
-    """Turn the stored crawls into raw posting records, land them, and read them back."""
+    """Turn the stored crawls into raw posting records, land them, and read them back.
+
+    This is the scraper without the browser. Each link on a planned result page is matched with the last successful
+    fetch of that address in the same crawl. A field that cannot be recovered holds its placeholder.
+    """
     lake = Lake.fresh(spark)
     scrape_crawls(*_crawl_tables(spark, data_dir), lake, page_limit)
     fetched_at = F.col("collected_at").alias("fetched_at")
     return scraped_records(lake).select("crawl_id", "page_no", "url", fetched_at, *PLACEHOLDERS)
 
 
+@named_query
 def scrape_load_report(spark: SparkSession, data_dir: str, page_limit: int = 3) -> DataFrame:
-    """Scrape the stored crawls, load them into the warehouse, and return the market report over it."""
+    """Scrape the stored crawls, load them into the warehouse, and return the market report over it.
+
+    This is the job board's whole chain in one call. Every stage starts from what the one before it stored, so the
+    command line can also run them one by one.
+    """
     warehouse = Warehouse.fresh(spark, data_dir)
     lake = warehouse.lake
     scrape_crawls(*_crawl_tables(spark, data_dir), lake, page_limit)

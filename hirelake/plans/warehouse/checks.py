@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.lake import Lake
 from hirelake.operators.frames import union_all
 from hirelake.plans.warehouse.links import LINK, checked_links
@@ -37,6 +38,11 @@ def check_warehouse(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame, l
     return breaches
 
 
+@named_query
 def warehouse_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every breach of the warehouse's foreign keys and of the uniqueness of urls."""
+    """Every breach of the warehouse's foreign keys and of the uniqueness of urls.
+
+    Parquet enforces no keys, so they have to be checked. A sound warehouse gives no rows. Each rule's outcome is
+    also written as a report.
+    """
     return check_warehouse(*warehouse_tables(spark, data_dir), Lake.fresh(spark))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.lake import Lake
 from hirelake.operators.frames import unnest
 from hirelake.operators.numbering import highest_id, with_new_ids
@@ -33,7 +34,12 @@ def load_skill_facts(sightings: DataFrame, records: DataFrame, skill_terms: Data
     return table
 
 
+@named_query
 def job_skill_facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the table of skill mentions from API offers and scraped postings, and return it."""
+    """Fill the table of skill mentions from API offers and scraped postings, and return it.
+
+    One dictionary is applied to both sources, which makes their demand comparable. A row is one skill of one offer
+    or posting, and keeps its id in later runs.
+    """
     inputs = (read_table(spark, data_dir, name) for name in ("api_offers", "web_postings", "skill_terms"))
     return load_skill_facts(*inputs, Lake.fresh(spark)).read()

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.lake import Lake, batch_stamp
 from hirelake.operators.frames import unnest
 from hirelake.parallel import run_together
@@ -13,8 +14,8 @@ from hirelake.plans.warehouse.links import LINK, checked_links, named_links, wit
 from hirelake.plans.warehouse.tables import Warehouse, former_id
 from hirelake.plans.web.clean import accepted_records, prepare_records, records_with_skills, rejected_records
 from hirelake.schemas import JOB_FIELDS
-from hirelake.sinks.files import write_records
 from hirelake.sinks.quarantine import quarantine
+from hirelake.sinks.table import Table
 from hirelake.sources.tables import read_table, spread_table, warehouse_tables
 from hirelake.storage import pin
 
@@ -24,25 +25,36 @@ log = logging.getLogger(__name__)
 def split_records(records: DataFrame, lake: Lake, batch: str) -> tuple[DataFrame, LoadCounts]:
     """Write the cleaned records that fit the warehouse apart from those that do not; return the latter."""
     prepared, counts = stage_records(prepare_records(records))
-    rejected = rejected_records(prepared)
+    accepted, rejected = accepted_records(prepared), rejected_records(prepared)
+    accepted_table = Table(lake.spark, lake.processed(f"accepted_records/{batch}"), accepted.schema.toDDL())
     run_together(
         lake.spark,
         lambda: quarantine(rejected, lake, "records", batch),
-        lambda: write_records(accepted_records(prepared), lake.processed(f"accepted_records/{batch}")),
+        lambda: accepted_table.replace(accepted),
     )
     log.info("Batch %s: %d records accepted, %d rejected", batch, counts.loaded, counts.rejected)
     return rejected, counts
 
 
+@named_query
 def jobs_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scraped records that are too long for the warehouse's columns, with the reasons."""
+    """The scraped records that are too long for the warehouse's columns, with the reasons.
+
+    One overlong value must not cost a whole batch. Rejected records are quarantined as they came in, and the
+    accepted ones are written apart.
+    """
     records = spread_table(spark, data_dir, "web_postings").distinct()
     rejected, _ = split_records(records, Lake.fresh(spark), batch_stamp())
     return rejected.select("record_id", "url", "reasons")
 
 
+@named_query
 def jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the scraped records into the jobs by url, and tell what happened to each job."""
+    """Merge the scraped records into the jobs by url, and tell what happened to each job.
+
+    A posting is scraped many times but must stay one job, with its id and creation time. Its last record wins.
+    `action` is `inserted`, `updated` or `kept`, and `record_id` names the winner.
+    """
     earlier = read_table(spark, data_dir, "jobs")
     records = accepted_records(prepare_records(spread_table(spark, data_dir, "web_postings")))
     warehouse = Warehouse(Lake.fresh(spark), jobs=earlier)
@@ -53,8 +65,13 @@ def jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.select("id", "old_id", "record_id", action.alias("action"), *JOB_FIELDS, "created_at")
 
 
+@named_query
 def skills_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the skills found in the scraped records that the skills table lacks."""
+    """Add the skills found in the scraped records that the skills table lacks.
+
+    Links point to skill ids, so existing skills never change. `old_id` is null for a new skill, and `in_batch`
+    tells whether any record names it.
+    """
     earlier = read_table(spark, data_dir, "skills")
     names = pin(unnest(records_with_skills(spark, data_dir), "skills", "name").select("name").distinct())
     warehouse = Warehouse(Lake.fresh(spark), skills=earlier)
@@ -64,8 +81,13 @@ def skills_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.select("name", "id", former_id(earlier).alias("old_id"), "category", "in_batch").fillna(False)
 
 
+@named_query
 def job_skills_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the scraped records and list every link between a job and a skill, old or new."""
+    """Load the scraped records and list every link between a job and a skill, old or new.
+
+    Every record adds its skills to the jobs with its url, even one that lost the merge. Links are only ever added,
+    and `is_new` marks those of this load.
+    """
     prepared = pin(prepare_records(records_with_skills(spark, data_dir)).drop("original"))
     warehouse = Warehouse.fresh(spark, data_dir)
     warehouse.load(accepted_records(prepared), ["record_id"], mentions=prepared)
@@ -79,7 +101,12 @@ def job_skills_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select(*LINK, "old_job_id", "url", "skill", "is_new").fillna({"is_new": True})
 
 
+@named_query
 def jobs_with_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each warehouse job with the sorted names of its skills."""
+    """Each warehouse job with the sorted names of its skills.
+
+    This is the shape that analysis starts from. A job without skills has an empty list, and links to a missing
+    skill are ignored.
+    """
     jobs = with_skill_names(*warehouse_tables(spark, data_dir))
     return jobs.select("id", "title", "company", "location", "contract_type", "source", "scraped_at", "skills")

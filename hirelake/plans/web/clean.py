@@ -6,6 +6,7 @@ Redelivered records are exact copies, so each named query drops them from its na
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import empty_if_null, length_breaches
 from hirelake.functions.dates import parse_instant
 from hirelake.functions.labels import contract_label, experience_band, posting_source, warehouse_contract
@@ -68,35 +69,65 @@ def records_with_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_description_skills(records, read_table(spark, data_dir, "skill_terms"))
 
 
+@named_query
 def web_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's title, company, location and description without markup and symbols."""
+    """Each record's title, company, location and description without markup and symbols.
+
+    This is the text as the warehouse stores it: letters, numbers and a little punctuation. Missing values and
+    placeholders become the empty text.
+    """
     return with_clean_texts(spread_table(spark, data_dir, "web_postings")).select("record_id", *TEXT_FIELDS).distinct()
 
 
+@named_query
 def web_record_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's standard contract type, source and scrape time."""
+    """Each record's standard contract type, source and scrape time.
+
+    Records of several scrapers must fit one table. A missing source is inferred from the url, and a missing time is
+    that of saving. An unreadable time becomes null and is flagged rather than guessed.
+    """
     standard = with_standard_fields(spread_table(spark, data_dir, "web_postings"))
     return standard.select("record_id", "contract_type", "source", "scraped_at", "date_invalid").distinct()
 
 
+@named_query
 def web_skill_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary's technical skills and languages in each record's description."""
+    """The dictionary's technical skills and languages in each record's description.
+
+    Terms count as whole words in the raw text. Where technical terms overlap, the one that starts first wins, then
+    the one listed first.
+    """
     return records_with_skills(spark, data_dir).select("record_id", "skills").distinct()
 
 
+@named_query
 def web_contract_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's French or English contract wording as one of the scraper's labels."""
+    """Each record's French or English contract wording as one of the scraper's labels.
+
+    The first label whose wording the text contains wins. An unknown wording is kept, so that new kinds of contract
+    show up in reports.
+    """
     records = read_table(spark, data_dir, "web_postings")
     return records.select("record_id", contract_label("contract_type").alias("contract_label")).distinct()
 
 
+@named_query
 def web_experience_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's experience wording as a band of years."""
+    """Each record's experience wording as a band of years.
+
+    Bands make free wordings countable. The first band whose wording the text contains wins, and an unknown wording
+    is kept.
+    """
     records = read_table(spark, data_dir, "web_postings")
     return records.select("record_id", experience_band("experience").alias("experience_band")).distinct()
 
 
+@named_query
 def web_salary_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amount in each record's salary wording, with single amounts in thousands written in full."""
+    """The amount in each record's salary wording, with single amounts in thousands written in full.
+
+    The result is still text, but short enough to show and to parse. Ranges stay as they are written, and a wording
+    without an amount is only trimmed.
+    """
     records = read_table(spark, data_dir, "web_postings")
     return records.select("record_id", salary_wording("salary").alias("salary_text")).distinct()

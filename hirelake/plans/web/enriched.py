@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.dates import parse_instant, relative_instant
 from hirelake.functions.labels import experience_level, remote_policy
 from hirelake.functions.salary import salary_columns
@@ -64,6 +65,11 @@ def load_web_jobs(records: DataFrame, lake: Lake, batch: str) -> Table:
     return table
 
 
+@named_query
 def web_jobs_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the table of enriched scraped postings, and return it."""
+    """Fill the table of enriched scraped postings, and return it.
+
+    It gives the job board's postings the salary, experience and technology columns of the API's offers, so that one
+    analysis serves both. Each url has one row, from its last record.
+    """
     return load_web_jobs(read_table(spark, data_dir, "web_postings"), Lake.fresh(spark), batch_stamp()).read()

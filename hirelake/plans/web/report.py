@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import null_if_empty
 from hirelake.functions.labels import contract_label
 from hirelake.lake import Lake, batch_stamp
@@ -55,16 +56,26 @@ def batch_summary(files: DataFrame, skill_terms: DataFrame, source: str, top: in
     return top_per_group(counts, ["section"], [F.desc("n"), "item"], top).drop("rank")
 
 
+@named_query
 def web_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the raw files of the job board and of the agency hold once cleaned, without loading them."""
+    """What the raw files of the job board and of the agency hold once cleaned, without loading them.
+
+    Run it before a load to see what would come in, and why records would be rejected. Each `feed` has up to ten
+    items per section.
+    """
     files, skill_terms = read_table(spark, data_dir, "lake_files"), read_table(spark, data_dir, "skill_terms")
     return union_all(
         batch_summary(files, skill_terms, source).select(F.lit(source).alias("feed"), "*") for source in SOURCE_FOLDERS
     )
 
 
+@named_query
 def web_employer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employers, places, contracts and skills of the scraped postings."""
+    """The employers, places, contracts and skills of the scraped postings.
+
+    It answers who recruits on the board without a warehouse load. Each url counts once, as last scraped. The report
+    is also written under a time stamp.
+    """
     report = employer_report(read_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms"))
     return publish_report(report, Lake.fresh(spark), f"employers/{batch_stamp()}")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import empty_if_null, is_filled
 from hirelake.functions.dates import DAY_MICROS, utc_date
 from hirelake.lake import Lake
@@ -130,27 +131,51 @@ def follow_listing_spells(sightings: DataFrame, lake: Lake) -> Table:
     return table
 
 
+@named_query
 def stream_api_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the raw API files as a stream, keeping one row per offer id."""
+    """Ingest the raw API files as a stream, keeping one row per offer id.
+
+    Each run reads only the files that are new. The first occurrence by file name wins, so the result does not
+    depend on the order of arrival.
+    """
     return ingest_api_files(stream_table(spark, data_dir, "lake_files"), Lake.fresh(spark)).read().drop("path")
 
 
+@named_query
 def stream_offer_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each offer id on exactly once, the first time that the stream of sightings shows it."""
+    """Pass each offer id on exactly once, the first time that the stream of sightings shows it.
+
+    The output is only appended to, which suits consumers such as alerts. Seen ids are remembered across restarts
+    and never expire.
+    """
     return pass_new_offers(stream_table(spark, data_dir, "api_offers"), Lake.fresh(spark)).read()
 
 
+@named_query
 def stream_daily_collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sightings, offers and missing ids per day and request, kept up to date from the stream."""
+    """Sightings, offers and missing ids per day and request, kept up to date from the stream.
+
+    It shows a failing collection while it still runs. A redelivered row counts once, and a late one corrects its
+    own day.
+    """
     return count_collection(stream_table(spark, data_dir, "api_offers"), Lake.fresh(spark)).read()
 
 
+@named_query
 def stream_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match arriving offers against the configured searches, recording each match once."""
+    """Match arriving offers against the configured searches, recording each match once.
+
+    Only searches with keywords take part. A match has the times of its first and last matching sighting, and stays
+    even if the offer is edited later.
+    """
     requests = read_table(spark, data_dir, "search_requests")
     return record_search_matches(stream_table(spark, data_dir, "api_offers"), requests, Lake.fresh(spark)).read()
 
 
+@named_query
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each offer stays listed, and when it comes back after a pause of two weeks."""
+    """How long each offer stays listed, and when it comes back after a pause of two weeks.
+
+    One row is one spell, including those that are still open. A late sighting can lengthen a spell or join two.
+    """
     return follow_listing_spells(stream_table(spark, data_dir, "api_offers"), Lake.fresh(spark)).read()

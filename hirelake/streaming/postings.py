@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.catalog import named_query
 from hirelake.functions.common import is_filled
 from hirelake.functions.dates import utc_date
 from hirelake.lake import Lake
@@ -65,16 +66,26 @@ def track_skill_demand(records: DataFrame, skill_terms: DataFrame, lake: Lake) -
     return demand
 
 
+@named_query
 def stream_jobs_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep jobs, skills and links up to date from the stream of scraped records, and return the jobs."""
+    """Keep jobs, skills and links up to date from the stream of scraped records, and return the jobs.
+
+    The warehouse then follows the scraper without full loads. The highest record of a url wins whenever it arrives.
+    Rejected records are quarantined and add no skills.
+    """
     warehouse = Warehouse.fresh(spark, data_dir)
     records, skill_terms = stream_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms")
     keep_warehouse_current(records, skill_terms, warehouse)
     return loaded_jobs(warehouse)
 
 
+@named_query
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many postings ask for each skill over a moving seven-day window."""
+    """How many postings ask for each skill over a moving seven-day window.
+
+    A week evens out the rhythm of the scraper. A window starts at every midnight UTC and counts each url once; late
+    records correct earlier windows.
+    """
     records, skill_terms = stream_table(spark, data_dir, "web_postings"), read_table(spark, data_dir, "skill_terms")
     return track_skill_demand(records, skill_terms, Lake.fresh(spark)).read()
 

@@ -1,9 +1,11 @@
 """The command line, from folders of raw files and from input tables."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from hirelake.catalog import named_queries
 from hirelake.cli import main
 from hirelake.plans.api.etl import api_jobs_table
 from hirelake.plans.scraping.run import scrape_load_report, scraped_records
@@ -26,6 +28,13 @@ from tests.helpers import (
 )
 
 
+def test_every_named_query_is_explained_and_listed(capsys):
+    assert main(["describe", "jobs_upsert"]) == 0
+    assert "Its last record wins" in " ".join(capsys.readouterr().out.split())
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in named_queries().items() if not query.__doc__ or f"`{name}`" not in listing] == []
+
+
 def test_api_load_from_folders_equals_the_load_from_the_table(odd_dir, lake, tmp_path):
     for file in stored_rows(odd_dir, "lake_files"):
         write_file(tmp_path / f"{file['store']} é%20" / file["path"], file["content"] or "")
