@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 
 from hirelake.catalog import named_queries
 from hirelake.cli.context import Run
-from hirelake.cli.options import BATCH, DAYS, FORMAT, OUTPUTS, SEARCHES, SKIP_WAREHOUSE, STORES, Option, switch
+from hirelake.cli.options import (
+    BATCH,
+    CONNECTIONS,
+    DAYS,
+    FORMAT,
+    OUTPUTS,
+    SEARCHES,
+    SKIP_WAREHOUSE,
+    STORES,
+    Option,
+    switch,
+)
 from hirelake.models.pay import estimate_pay, score_offers
 from hirelake.models.profiles import find_profiles
 from hirelake.models.sector import classify_sectors, score_postings
@@ -187,7 +198,7 @@ def publish(run: Run) -> None:
     publish_postings(*inputs, run.lake)
 
 
-@command(Option("--jdbc-url", "address of the database", required=True))
+@command(Option("--jdbc-url", "address of the database", required=True), CONNECTIONS)
 def database(run: Run) -> None:
     """Load the warehouse into a relational database."""
     load_database(*run.warehouse().read(), run.database(), run.lake)
@@ -199,7 +210,7 @@ def stream(run: Run) -> None:
     STREAMS[run.args.stream](run)
 
 
-@command(*STORES, Option("--jdbc-url", "address of a database to report on, in place of the warehouse"))
+@command(*STORES, Option("--jdbc-url", "address of a database to report on, in place of the warehouse"), CONNECTIONS)
 def report(run: Run) -> None:
     """Write the market report from a database, the warehouse, or else the newest snapshot."""
     tables = read_database(run.database()) if run.args.jdbc_url else run.warehouse().read()

@@ -89,7 +89,7 @@ class Run:
 
     def database(self) -> Database:
         properties = {name: os.environ[key] for name, key in JDBC_ENVIRONMENT.items() if key in os.environ}
-        return Database(self.spark, self.args.jdbc_url, properties)
+        return Database(self.spark, self.args.jdbc_url, properties, self.args.connections)
 
     def _has_table(self, name: str) -> bool:
         return bool(self.args.data) and exists(self.spark, table_path(self.args.data, name))

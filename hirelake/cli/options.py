@@ -3,6 +3,7 @@
 from argparse import ArgumentParser
 from datetime import date
 
+from hirelake.sinks.database import Database
 from hirelake.sinks.files import FORMATS
 
 
@@ -28,6 +29,7 @@ def day(name: str, description: str) -> Option:
 LAKE = Option("--lake", "root folder of everything that is written", metavar="FOLDER")
 DATA = Option("--data", "folder of the input tables", metavar="FOLDER")
 BATCH = Option("--batch", "label of this run's outputs; the time by default")
+CONNECTIONS = Option("--connections", "most parallel database connections", type=int, default=Database.connections)
 FORMAT = Option("--format", "format of the written files", choices=FORMATS, default="json")
 
 STORES = (

@@ -33,6 +33,7 @@ def trim_white_space(text: ColumnOrName) -> Column:
 
 
 def is_blank(text: ColumnOrName) -> Column:
+    """Whether a text is empty or only Unicode white space."""
     return F.rlike(text, F.lit(r"(?U)\A\s*+\z"))
 
 

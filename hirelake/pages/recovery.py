@@ -67,10 +67,12 @@ def with_origin(attempts: Attempts) -> Column:
 
 
 def description_attempts() -> Attempts:
+    """A block that is marked as the description, or else a long section."""
     return {"selector": F.col("marked_description"), "section": F.col("section_description")}
 
 
 def location_attempts() -> Attempts:
+    """The field if it can be a place name, or else a known city wherever the page or its address names one."""
     field, url = F.col("location"), F.lower("url")
     is_usable = (F.length(field) > 2) & ~field.rlike(_DIGIT) & ~contains_any(F.lower(field), NOT_A_LOCATION)
     spellings = list(dict.fromkeys(name for city in CITIES for name in (city, city.replace("-", " "))))
@@ -90,6 +92,7 @@ def location_attempts() -> Attempts:
 
 
 def contract_attempts() -> Attempts:
+    """The field unless it holds another value, then a labelled passage, then a hint in the title or address."""
     field = F.col("contract_type")
     passage = F.regexp_extract(F.lower("body_text"), r"(?U)type de contrat\s*:?\s*([^\n]+)", 1)
     return {
@@ -101,6 +104,7 @@ def contract_attempts() -> Attempts:
 
 
 def salary_attempts() -> Attempts:
+    """The field, or else a passage of the page's text, each cut down to its amount."""
     return {"field": salary_wording("salary"), "text": let(salary_mention("body_text"), salary_wording)}
 
 

@@ -61,7 +61,8 @@ class LandingZone:
         """The landed offers that count, with `ingest_date` and whether their run `replaced` another."""
         schema = f"{TABLES['api_offers']}, source string, ingest_date date, load string"
         landed = self.spark.read.schema(schema).parquet(self.path)
-        return landed.join(self.ledger.read(), [*RUN, "ingest_date", "load"]).drop("load")
+        counted = salted_join(landed, self.ledger.read(), [*RUN, "ingest_date", "load"], salt_by="sighting_id")
+        return counted.drop("load")
 
 
 def collection_runs(sightings: DataFrame) -> DataFrame:

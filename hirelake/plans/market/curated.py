@@ -34,6 +34,7 @@ _OFFER_NAMES = {
 
 
 def curated_table(lake: Lake) -> Table:
+    """The published postings of both sources."""
     return Table(lake.spark, lake.curated("postings"), CURATED_POSTINGS, partition_by=["source"])
 
 

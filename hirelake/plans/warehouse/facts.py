@@ -17,6 +17,7 @@ FACT_KEY = ["source", "job_key", "skill"]
 
 
 def skill_facts_table(lake: Lake) -> Table:
+    """The warehouse's table of skill mentions, one row per source, job and skill."""
     return Table(lake.spark, lake.warehouse("job_skill_facts"), FACTS)
 
 

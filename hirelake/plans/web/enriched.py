@@ -28,6 +28,7 @@ WEB_JOBS = """
 
 
 def web_jobs_table(lake: Lake) -> Table:
+    """The warehouse's table of enriched postings."""
     return Table(lake.spark, lake.warehouse("web_jobs"), WEB_JOBS, key=["id"])
 
 

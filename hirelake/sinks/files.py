@@ -31,6 +31,7 @@ FORMATS = {
 
 
 def check_format(file_format: str) -> None:
+    """Refuse a format that cannot be delivered, before any work is done."""
     if file_format not in FORMATS:
         raise ValueError(f"Cannot write {file_format!r}; choose one of {', '.join(FORMATS)}.")
 

@@ -11,6 +11,7 @@ from hirelake.plans.api.etl import api_jobs_table
 from hirelake.plans.scraping.run import scrape_load_report, scraped_records
 from hirelake.plans.warehouse.links import with_skill_names
 from hirelake.plans.warehouse.tables import Warehouse
+from hirelake.sinks.database import Database
 from hirelake.sinks.quarantine import read_quarantine
 from hirelake.sinks.table import Table
 from hirelake.sources.tables import read_table
@@ -69,6 +70,19 @@ def test_loaded_records_can_be_queried_with_sql(spark, odd_dir, lake):
     assert_same_rows(rows_of(delivered_json(spark, lake.exports("sql/one"))), expected.to_pylist())
 
 
+def test_report_from_a_database_equals_that_from_the_warehouse(spark, lake, tmp_path):
+    postings = [{"url": "a", "location": "Lyon", "description": "SQL et Python"}, {"url": "b", "description": "sql"}]
+    write_file(tmp_path / "store/raw/web/one.json", json.dumps(postings))
+    main(["web-etl", "--lake", lake.root, "--local-store", str(tmp_path / "store"), "--skip-snapshot"])
+    database = ["--jdbc-url", Database.of_session(spark).url, "--connections", "2"]
+    main(["database", "--lake", lake.root, *database])
+    reports = []
+    for options in (database, []):
+        main(["report", "--lake", lake.root, *options])
+        reports.append(rows_of(delivered_json(spark, lake.reports("market")).drop("generated_at")))
+    assert_same_rows(*reports)
+
+
 def test_crawl_stages_one_by_one_and_then_again_equal_a_single_run(spark, odd_dir, lake):
     expected = rows_of(scrape_load_report(spark, odd_dir).drop("moment"))
     for actions in (["scrape", "etl", "analyze"], ["all"]):
