@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from hirelake.functions.common import ColumnOrName, null_if_empty
 from hirelake.schemas import PLACEHOLDERS
 
-_TAG = r"<[^>\n]*+>"
+# A tag, or else the rest of a line on which none closes. Taking that rest at once keeps the search linear.
+_TAG_OR_OPEN_END = r"<(?:[^>\n]*>|(?<=(<))([^>\n]*))"
 
 # Passes over letters and over a single space before one, which are most of a text and need no replacing.
 _NOT_PLAIN_PROSE = r"(?!\p{L})(?! \p{L})"
@@ -19,12 +20,12 @@ _SHA256_HEX_LENGTH = 64
 
 def strip_markup(text: ColumnOrName) -> Column:
     """Replace each run of tags and white space by one space. Entities, case and accents stay."""
-    return F.trim(F.regexp_replace(text, rf"(?U){_NOT_PLAIN_PROSE}(?:\s|{_TAG})++", " "))
+    return F.trim(F.regexp_replace(_without_tags(text), rf"(?U){_NOT_PLAIN_PROSE}\s+", " "))
 
 
 def strip_symbols(text: ColumnOrName) -> Column:
     """Like `strip_markup`, but keep only letters, numbers and the characters `_ . / , -`."""
-    return F.trim(F.regexp_replace(text, rf"{_NOT_PLAIN_PROSE}(?:{_TAG}|[^\p{{L}}\p{{N}}_./,-])++", " "))
+    return F.trim(F.regexp_replace(_without_tags(text), rf"{_NOT_PLAIN_PROSE}[^\p{{L}}\p{{N}}_./,-]+", " "))
 
 
 def trim_white_space(text: ColumnOrName) -> Column:
@@ -70,6 +71,11 @@ def fingerprint(text: ColumnOrName) -> Column:
     return F.coalesce(digest, text)
 
 
+def _without_tags(text: ColumnOrName) -> Column:
+    """Each tag as a space. A line with an open end gains a space too, which the callers trim or collapse."""
+    return F.coalesce(F.when(F.contains(text, F.lit(">")), F.regexp_replace(text, _TAG_OR_OPEN_END, "$1$2 ")), text)
+
+
 @cache
 def _latin_letters() -> tuple[str, str]:
     """The letters that decompose into a to z plus accents, and those base letters."""

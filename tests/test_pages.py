@@ -1,5 +1,7 @@
 """Parsing and selectors, on made-up and deliberately malformed HTML."""
 
+from random import Random
+
 import pytest
 
 from hirelake.pages.elements import ELEMENT, flatten
@@ -40,6 +42,18 @@ def test_elements_cover_the_text_that_a_browser_gives_them(source, tag, texts):
     assert texts_of(source, tag) == texts
 
 
+def test_any_jumble_of_tags_gives_trimmed_texts_inside_the_page():
+    random = Random(2)
+    tags = "a b body br dd div h1 h2 head html li option p script select svg table td textarea title tr ul".split()
+    pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} a='>'/>", "<{}")]
+    pieces += ["<", ">", "<!--", "-->", "&", "&#0;", "&#xD800;", "'", "=", " ", "\n", "\0", *["mot"] * 20]
+    for _ in range(5000):
+        text, rows = flatten("".join(random.choices(pieces, k=random.randrange(30))))
+        for element in (dict(zip(ELEMENT.names, row, strict=True)) for row in rows):
+            covered = text[element["start"] - 1 :][: element["length"]]
+            assert covered == covered.strip() and len(covered) == element["length"]
+
+
 def test_selectors(spark):
     source = """
         <div id="box" class="a  b"><p>p1</p><div>d1</div><div lang="fr-FR"><span>s1</span></div><p>l'été</p></div>

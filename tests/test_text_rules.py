@@ -65,6 +65,6 @@ def test_cleaning_in_one_pass_equals_cleaning_step_by_step(spark):
 
 
 def test_long_texts_are_read_to_their_end(spark):
-    texts = [filler * 200_000 + " SQL" for filler in ("mot ", " ", "<br>", "é")]
+    texts = [">" + filler * 200_000 + " SQL" for filler in ("mot ", " ", "<br>", "1 < 2 ", "é")]
     rows = computed(spark, texts, find_keywords(strip_markup("text")), find_skills(strip_symbols("text"), ["sql"], []))
     assert [row[1:] for row in rows] == [(["sql"], ["sql"])] * len(texts)
