@@ -20,9 +20,8 @@ from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.plans.web.etl import Outputs, load_records
 from hirelake.plans.web.searches import of_searches
 from hirelake.schemas import PLACEHOLDERS
-from hirelake.sinks.envelopes import envelope_stem, land_envelopes, pack_envelopes, read_envelopes
+from hirelake.sinks.envelopes import envelope_stem, land_postings, read_envelopes
 from hirelake.sources.tables import read_table, spread_table
-from hirelake.storage import pin
 
 CRAWLS_ZONE = "web_crawls"
 LOAD_ORDER = ["collected_at", "crawl_id", "page_no", "url"]
@@ -53,7 +52,7 @@ def scrape_crawls(
 ) -> None:
     """Follow each crawl's links to their posting pages, and land one envelope per crawl that has postings.
 
-    Failed fetches are skipped. A crawl that the zone already holds is not landed again.
+    Failed fetches are skipped. Of a crawl that the zone already holds, only the new postings are landed.
     """
     if keywords or locations:
         search_pages = of_searches(search_pages, keywords, locations)
@@ -65,9 +64,8 @@ def scrape_crawls(
     pages = last_per_key(fetches, ["crawl_id", "url"], ["collected_at", "page_id"], ["collected_at", *PLACEHOLDERS])
     file_name = F.format_string("%s_c%d.json", envelope_stem("saved_at"), "crawl_id")
     crawls = crawl_searches(search_pages).withColumnRenamed("started_at", "saved_at").withColumn("file_name", file_name)
-    records = pin(links.join(crawls.drop("url"), "crawl_id").join(pages, ["crawl_id", "url"]))
-    envelopes = pack_envelopes(records, ["page_no", "url"], [*LOAD_ORDER, *PLACEHOLDERS])
-    land_envelopes(envelopes, lake, CRAWLS_ZONE)
+    records = links.join(crawls.drop("url"), "crawl_id").join(pages, ["crawl_id", "url"])
+    land_postings(records, ["page_no", "url"], [*LOAD_ORDER, *PLACEHOLDERS], lake, CRAWLS_ZONE)
 
 
 def scraped_records(lake: Lake) -> DataFrame:

@@ -152,7 +152,7 @@ def test_failed_health_checks_fail_the_run_and_are_reported(spark, odd_dir, lake
     [
         ("all-sources --sources api --day 2025-06-30", "warehouse/api_jobs"),
         ("collect --day 2025-04-01 --force", "raw/api_offers/source=PUBLIC_API/ingest_date=2025-04-01"),
-        ("land", "raw/web_records/source=JOB_BOARD/ingest_date=2025-04-01"),
+        ("land", "raw/web_records/00000001-part/source=JOB_BOARD/ingest_date=2025-04-01"),
         ("merge --locations Lyon --name lyon", "processed/merged/lyon"),
         ("publish", "curated/postings"),
         ("audit", "quarantine/corrupt_files"),

@@ -1,6 +1,7 @@
 """What the jobs do besides returning rows: reruns, stops, switches, quarantines and written files."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -24,10 +25,11 @@ from hirelake.plans.warehouse.facts import load_skill_facts
 from hirelake.plans.warehouse.tables import Warehouse, loaded_jobs
 from hirelake.plans.web.enriched import load_web_jobs
 from hirelake.plans.web.etl import Outputs, load_records, run_web_etl
-from hirelake.plans.web.searches import run_search_merge, web_raw_landing
+from hirelake.plans.web.searches import RECORDS_ZONE, land_records, run_search_merge, web_raw_landing
 from hirelake.schemas import JOB_FIELDS
 from hirelake.sinks import envelopes
 from hirelake.sinks.database import Database
+from hirelake.sinks.envelopes import read_envelopes
 from hirelake.sinks.files import current_folder
 from hirelake.sinks.quarantine import read_quarantine
 from hirelake.sinks.snapshots import read_snapshot
@@ -206,6 +208,28 @@ def test_large_envelopes_are_landed_in_parts(spark, odd_dir, monkeypatch):
     assert_matches_statement(web_raw_landing(spark, odd_dir), odd_dir, "web_raw_landing")
 
 
+def test_what_a_killed_landing_left_behind_is_not_landed_twice(spark, odd_dir, lake, tmp_path):
+    records = read_table(spark, odd_dir, "web_postings")
+    finished = Lake(spark, str(tmp_path / "finished"))
+    land_records(records, finished)
+    # A run that is killed just before its commit leaves the files of its tasks in this folder.
+    written = next(Path(finished.root).rglob("_SUCCESS")).parent
+    left_behind = lake.root / written.relative_to(finished.root) / "_temporary/0/task_1_0001_m_000000"
+    shutil.copytree(written, left_behind, ignore=shutil.ignore_patterns("*_SUCCESS*"))
+
+    land_records(records.where("search_location = 'Lyon'"), lake)
+    land_records(records, lake)
+    assert_same_rows(*(rows_of(read_envelopes(each, RECORDS_ZONE)) for each in (lake, finished)))
+
+
+def test_late_records_become_further_parts_of_their_envelope(spark, lake):
+    for numbers in ([1, 3], [1, 2, 3], [2, 3]):
+        records = [{"record_id": number, "collected_at": at("2025-05-01")} for number in numbers]
+        land_records(table(spark, "web_postings", records), lake)
+    parts = read_envelopes(lake, RECORDS_ZONE).select("part", "metadata.total_jobs", "jobs.record_id")
+    assert sorted(parts.collect()) == [(1, 2, [1, 3]), (2, 3, [2])]
+
+
 def test_merge_takes_the_chosen_searches_and_writes_nothing_without_any(spark, odd_dir, lake):
     records = read_table(spark, odd_dir, "web_postings")
     assert run_search_merge(records, lake, "none", keywords=["unknown"]).isEmpty()
