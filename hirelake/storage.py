@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.session import is_local
+from hirelake.session import is_local, with_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Pin = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -70,6 +72,28 @@ def pin(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Pin]:
+    """A `pin` for the bulky inner steps of an operator. Its tables go when the block ends.
+
+    Within the block, each step's shuffle files go as soon as its table is written, so the operator
+    needs the disk of its largest step and not that of all steps together.
+    """
+    folder = new_folder(spark, "scratch")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        with with_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield keep
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch at hand while it feeds several writes. Lost blocks are computed again."""
