@@ -16,6 +16,8 @@ _YEAR = r"(?!0000)\d{4}"
 _TIME = r"\d\d?:\d\d?:\d\d?"
 _YEAR_FIRST = rf"{_YEAR}-\d\d?-\d\d?(?:[T ]{_TIME}(?:\.\d{{1,6}})?(?:Z|[+-]\d\d:\d\d)?)?"
 _DAY_FIRST = rf"\d\d?/\d\d?/{_YEAR}(?: {_TIME})?"
+_ISO_TIME = r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d{1,6})\d*+)?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?"
+_ISO = rf"\A({_YEAR})-?(\d\d)-?(\d\d){_ISO_TIME}\z"
 
 
 def utc_clock(instant: ColumnOrName) -> Column:
@@ -63,6 +65,14 @@ def parse_instant(text: ColumnOrName) -> Column:
     return with_zone.try_cast("timestamp")
 
 
+def iso_instant(text: ColumnOrName) -> Column:
+    """Read an ISO 8601 calendar date with an optional time, in UTC unless a zone is given; else null."""
+    # The zeros stand in for missing parts, and only the last two digits of each part count.
+    padded = F.regexp_replace(F.regexp_extract(text, _ISO, 0), _ISO, "$1-$2-$3T00$4:00$5:00$6.$7\\0$8")
+    complete = F.regexp_replace(padded, r"(?<=[T:])00(?=\d\d)", "")
+    return F.regexp_replace(complete, r"\.\d+\z", "$0Z").try_cast("timestamp")
+
+
 def relative_instant(text: ColumnOrName, seen_at: ColumnOrName) -> Column:
     """Resolve a French "il y a 2 semaines" against the moment it was read; null for other texts."""
     pattern = rf"{RELATIVE_MARKER} (\d{{1,3}}) ({'|'.join(DAYS_PER_UNIT)})"

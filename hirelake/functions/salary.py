@@ -16,8 +16,9 @@ from hirelake.functions.common import (
 from hirelake.functions.text import trim_white_space
 from hirelake.schemas import PLACEHOLDERS
 
-# A number followed by a currency.
-AMOUNT = r"(?U)([0-9][\s0-9]*+[0-9,.]*+)\s*+(?:[€$£]|euro)"
+# A number followed by a currency. Or else the digits in which no such number starts: taking them at once, with
+# nothing captured, keeps the search linear.
+AMOUNT = r"(?U)([0-9][\s0-9]*+[0-9,.]*+)\s*+(?:[€$£]|euro)|[0-9][\s0-9]*+(?:[0-9,.]*[,.])?"
 
 # The wordings of each periodicity and the sign of each foreign currency, in order of precedence.
 PERIODICITIES = {
@@ -38,12 +39,13 @@ FIELD_PATTERNS = (
     r"(?U)(?<![0-9\s,.])([0-9\s,.]++(?:k\s*€|€|euros|k))",
 )
 
-# A salary within running text: after one of two labels, per period, or as a range.
+# A salary within running text: after one of two labels, per period, or as a range. A number that fails from its
+# first digit is not tried again from the others.
 PROSE_PATTERNS = (
-    r"(?iU)salaire\s*:?\s*([^\n,.]+(?:\.[0-9]+)?[€k\s]*)",
-    r"(?iU)r[ée]mun[ée]ration\s*:?\s*([^\n,.]+(?:\.[0-9]+)?[€k\s]*)",
-    r"(?iU)([0-9]++[\s,.]*+[0-9]*+\s*+[€k]\s*(?:brut|net)?)\s*(?:par|/|\\)\s*(?:mois|an)",
-    r"(?iU)([0-9]++[\s,.]*+[0-9]*+\s*+[€k]\s*[à-]\s*[0-9]++[\s,.]*+[0-9]*+\s*+[€k])",
+    r"(?iU)salaire(?:\s*+:)?\s*([^\n,.]+(?:\.[0-9]+)?[€k\s]*)",
+    r"(?iU)r[ée]mun[ée]ration(?:\s*+:)?\s*([^\n,.]+(?:\.[0-9]+)?[€k\s]*)",
+    r"(?iU)(?<![0-9])([0-9]++[\s,.]*+[0-9]*+\s*+[€k]\s*+(?:brut|net)?)\s*+(?:par|/|\\)\s*+(?:mois|an)",
+    r"(?iU)(?<![0-9])([0-9]++[\s,.]*+[0-9]*+\s*+[€k]\s*+[à-]\s*+[0-9]++[\s,.]*+[0-9]*+\s*+[€k])",
 )
 
 
@@ -54,7 +56,7 @@ def salary_columns(text: ColumnOrName) -> dict[str, Column]:
     amount with several separators is unreadable; without a readable minimum there is no maximum.
     """
     lowered = F.lower(text)
-    amounts = F.regexp_extract_all(lowered, F.lit(AMOUNT), 1)
+    amounts = F.array_remove(F.regexp_extract_all(lowered, F.lit(AMOUNT), 1), "")
     minimum = _number(F.get(amounts, 0))
     return {
         "min_salary": minimum,
@@ -97,7 +99,7 @@ def _number(amount: Column) -> Column:
 
 def _thousands_in_full(amount: Column) -> Column:
     # The decimal point is moved within the digits, which is exact for numbers of any length.
-    figure = F.regexp_extract(amount, r"(?U)([0-9]++[\s.,]?[0-9]*+)\s*k", 1)
+    figure = F.regexp_extract(amount, r"(?U)(?<![0-9])([0-9]++[\s.,]?[0-9]*+)\s*+k", 1)
     number = r"(?U)\A([0-9]++)[.,]?([0-9]*+)\s*\z"
     whole, fraction = F.regexp_extract(figure, number, 1), F.regexp_extract(figure, number, 2)
     digits = or_default(F.ltrim(F.concat(whole, F.rpad(fraction, 3, "0")), F.lit("0")), "0")

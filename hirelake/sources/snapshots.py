@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.common import or_no_items
-from hirelake.functions.dates import parse_instant
+from hirelake.functions.dates import iso_instant
 from hirelake.functions.documents import parse_array
 from hirelake.sources.files import PROCESSED_FOLDER, is_json_under
 
@@ -17,5 +17,5 @@ def newest_snapshot(files: DataFrame, store: str) -> DataFrame:
     newest = snapshots.agg(F.max_by("file_id", F.struct("modified_at", "path", "file_id"))).scalar()
     listed = snapshots.where(F.col("file_id") == newest).select(F.explode(parse_array("content", JOB)).alias("job"))
     jobs = listed.where(F.isnotnull("job")).select("job.*")
-    typed = {"scraped_at": parse_instant("scraped_at"), "skills": or_no_items(F.array_compact("skills"))}
+    typed = {"scraped_at": iso_instant("scraped_at"), "skills": or_no_items(F.array_compact("skills"))}
     return jobs.withColumns(typed)

@@ -5,8 +5,10 @@ import unicodedata
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirelake.functions.keywords import find_keywords, find_skills
+from hirelake.functions.salary import AMOUNT, PROSE_PATTERNS, salary_columns, salary_mention, salary_wording
 from hirelake.functions.text import strip_markup, strip_symbols
 
 # Letters, a letter beyond U+FFFF, a number that is no digit, a combining accent, an emoji, symbols and spaces.
@@ -68,3 +70,23 @@ def test_long_texts_are_read_to_their_end(spark):
     texts = [">" + filler * 200_000 + " SQL" for filler in ("mot ", " ", "<br>", "1 < 2 ", "é")]
     rows = computed(spark, texts, find_keywords(strip_markup("text")), find_skills(strip_symbols("text"), ["sql"], []))
     assert [row[1:] for row in rows] == [(["sql"], ["sql"])] * len(texts)
+
+
+def test_salary_patterns_capture_what_their_plain_forms_do(spark):
+    plain = [
+        r"(\d+[\s\d]*[\d,.]*)\s*(?:[€$£]|euro)",
+        r"salaire\s*:?\s*([^\n,.]+(?:\.\d+)?[€k\s]*)",
+        r"r[ée]mun[ée]ration\s*:?\s*([^\n,.]+(?:\.\d+)?[€k\s]*)",
+        r"(\d+[\s,.]*\d*\s*[€k]\s*(?:brut|net)?)\s*(?:par|/|\\)\s*(?:mois|an)",
+        r"(\d+[\s,.]*\d*\s*[€k]\s*[à-]\s*\d+[\s,.]*\d*\s*[€k])",
+    ]
+    pieces = [*"11112222   \n,.€€k:-/", "k-3", "€ /an", "net", "par an", "euro", "salaire", "rémunération"]
+    captures = (F.regexp_extract_all("text", F.lit(pattern), 1) for pattern in (AMOUNT, *PROSE_PATTERNS))
+    for text, *found in computed(spark, random_texts(Random(2), pieces, 8000, longest=14), *captures):
+        assert [list(filter(None, each)) for each in found] == [re.findall(pattern, text) for pattern in plain], text
+
+
+def test_a_salary_after_a_million_digits_or_spaces_is_found(spark):
+    texts = [f"1{filler * 500_000} x 2000 € par mois" for filler in ("12", "1 ", "1,", "  ")]
+    rows = computed(spark, texts, salary_columns("text")["min_salary"], salary_mention("text"), salary_wording("text"))
+    assert [row[1:] for row in rows] == [(2000.0, "2000 €", "2000 €")] * len(texts)
