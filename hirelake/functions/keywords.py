@@ -18,13 +18,13 @@ from hirelake.functions.common import ColumnOrName, constant_list, empty_if_null
 
 # The technologies sought in API offers: languages, frameworks, databases, cloud, data and operations.
 TECHNOLOGY_KEYWORDS = (
-    "python, java, javascript, c++, c#, php, ruby, swift, "
-    "django, flask, spring, react, angular, vue, laravel, "
-    "sql, postgresql, mysql, mongodb, oracle, sqlite, "
-    "aws, azure, gcp, cloud, "
-    "data science, machine learning, deep learning, ai, big data, "
-    "devops, docker, kubernetes, jenkins, git, ci/cd"
-).split(", ")
+    "python", "java", "javascript", "c++", "c#", "php", "ruby", "swift",
+    "django", "flask", "spring", "react", "angular", "vue", "laravel",
+    "sql", "postgresql", "mysql", "mongodb", "oracle", "sqlite",
+    "aws", "azure", "gcp", "cloud",
+    "data science", "machine learning", "deep learning", "ai", "big data",
+    "devops", "docker", "kubernetes", "jenkins", "git", "ci/cd",
+)
 
 # The keywords that have a 0/1 column of their own.
 KEYWORD_FLAGS = {

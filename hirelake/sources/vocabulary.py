@@ -5,35 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.schemas import TABLES
 
 # Technical skills by family, in order of priority.
-TECH_TERMS = """
-    python, java, javascript, js, c++, c#, ruby, php, swift, kotlin,
-    sql, nosql, mongodb, postgresql, mysql, oracle, cassandra, redis,
-    aws, azure, gcp, cloud, docker, kubernetes, k8s, terraform, ansible,
-    git, github, gitlab, bitbucket, jenkins, ci/cd, devops,
-    react, angular, vue, node, django, flask, spring, laravel, symfony,
-    html, css, sass, less, bootstrap, tailwind,
-    tensorflow, pytorch, scikit-learn, pandas, numpy, matplotlib,
-    hadoop, spark, kafka, airflow, nifi,
-    rest, graphql, soap, api, microservices, soa,
-    agile, scrum, kanban, jira, confluence,
-    linux, unix, windows, macos, bash, powershell,
-    mobile, android, ios, react native, flutter,
-    data science, machine learning, ml, deep learning, dl, ai, nlp,
-    data engineer, data analyst, bi, business intelligence, tableau, power bi,
-    seo, sem, google analytics, google ads, facebook ads,
-    ux, ui, user experience, user interface, figma, sketch, adobe xd,
-    photoshop, illustrator, indesign, after effects, premiere pro
-"""
+TECH_TERMS = (
+    "python", "java", "javascript", "js", "c++", "c#", "ruby", "php", "swift", "kotlin",
+    "sql", "nosql", "mongodb", "postgresql", "mysql", "oracle", "cassandra", "redis",
+    "aws", "azure", "gcp", "cloud", "docker", "kubernetes", "k8s", "terraform", "ansible",
+    "git", "github", "gitlab", "bitbucket", "jenkins", "ci/cd", "devops",
+    "react", "angular", "vue", "node", "django", "flask", "spring", "laravel", "symfony",
+    "html", "css", "sass", "less", "bootstrap", "tailwind",
+    "tensorflow", "pytorch", "scikit-learn", "pandas", "numpy", "matplotlib",
+    "hadoop", "spark", "kafka", "airflow", "nifi",
+    "rest", "graphql", "soap", "api", "microservices", "soa",
+    "agile", "scrum", "kanban", "jira", "confluence",
+    "linux", "unix", "windows", "macos", "bash", "powershell",
+    "mobile", "android", "ios", "react native", "flutter",
+    "data science", "machine learning", "ml", "deep learning", "dl", "ai", "nlp",
+    "data engineer", "data analyst", "bi", "business intelligence", "tableau", "power bi",
+    "seo", "sem", "google analytics", "google ads", "facebook ads",
+    "ux", "ui", "user experience", "user interface", "figma", "sketch", "adobe xd",
+    "photoshop", "illustrator", "indesign", "after effects", "premiere pro",
+)
 
 # Spoken languages, each in French and in English.
-LANGUAGE_TERMS = """
-    anglais, english, français, french, allemand, german, espagnol, spanish, italien, italian,
-    chinois, chinese, japonais, japanese, russe, russian, arabe, arabic
-"""
+LANGUAGE_TERMS = (
+    "anglais", "english", "français", "french", "allemand", "german", "espagnol", "spanish", "italien", "italian",
+    "chinois", "chinese", "japonais", "japanese", "russe", "russian", "arabe", "arabic",
+)
 
 
 def builtin_skill_terms(spark: SparkSession) -> DataFrame:
     """The dictionary in the shape of the `skill_terms` table."""
     lists = {"tech": TECH_TERMS, "language": LANGUAGE_TERMS}
-    terms = [(term.strip(), kind) for kind, text in lists.items() for term in text.split(",")]
+    terms = [(term, kind) for kind, listed in lists.items() for term in listed]
     return spark.createDataFrame([(number, *term) for number, term in enumerate(terms, 1)], TABLES["skill_terms"])
