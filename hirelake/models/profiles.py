@@ -1,7 +1,7 @@
 """Families of jobs that ask for similar skills."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,26 +9,28 @@ from hirelake.catalog import named_query
 from hirelake.lake import Lake
 from hirelake.operators.ranking import ranked_list, top_per_group
 from hirelake.plans.warehouse.links import sound_links
-from hirelake.session import task_count
 from hirelake.sinks.files import publish_report
 from hirelake.sources.tables import warehouse_tables
 from hirelake.storage import pin
 
 PROFILES = 8
+POINTS_PER_TASK = 200_000
 
 
 def group_jobs(links: DataFrame, profiles: int = PROFILES, seed: int = 42) -> DataFrame:
     """Each linked job with its `skills` and the `profile` that k-means puts it in.
 
-    Jobs with equal skills are one weighted point. The points are laid out in a fixed order, so the
-    seeded search finds the same groups on every run.
+    Jobs with equal skills are one weighted point. Their layout depends only on the data, so the
+    seeded search finds the same groups on every run and on a cluster of any size.
     """
     jobs = pin(links.groupBy(F.col("job_id").alias("id")).agg(F.sort_array(F.collect_list("skill")).alias("skills")))
     if jobs.isEmpty():
         return jobs.withColumn("profile", F.lit(0))
-    weighted = jobs.groupBy("skills").count()
-    points = weighted.repartition(task_count(jobs.sparkSession), "skills").sortWithinPartitions("skills")
-    encoder = CountVectorizer(inputCol="skills", outputCol="features", binary=True).fit(jobs)
+    weighted = pin(jobs.groupBy("skills").count())
+    points = weighted.repartition(weighted.count() // POINTS_PER_TASK + 1, "skills").sortWithinPartitions("skills")
+    # There is one name per row of the skills table at most, and each centre has a coordinate for it anyway.
+    names = weighted.select(F.explode("skills").alias("name")).agg(F.sort_array(F.collect_set("name"))).first()[0]
+    encoder = CountVectorizerModel.from_vocabulary(names, "skills", "features", binary=True)
     search = KMeans(k=profiles, seed=seed, weightCol="count", predictionCol="profile", maxIter=10, tol=0.01)
     return search.fit(encoder.transform(points)).transform(encoder.transform(jobs)).drop("features")
 

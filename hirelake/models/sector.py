@@ -1,10 +1,11 @@
-"""Learning a posting's sector from its text."""
+"""Learning a posting's sector from its text.
+
+Sectors are scraped text, so there may be any number of them. The model is therefore a sparse table of
+`term`, `predicted` sector and `weight`, which is counted and applied by joins and never held in one place.
+"""
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,30 +14,40 @@ from hirelake.functions.common import null_if_empty
 from hirelake.functions.text import name_key, without_placeholder
 from hirelake.lake import Lake, batch_stamp
 from hirelake.models.common import TEST_FROM, time_split, traits, words
-from hirelake.parallel import run_together
+from hirelake.operators.frames import unnest
+from hirelake.operators.picks import first_per_key
+from hirelake.operators.ranking import commonest, tally, top_per_group
 from hirelake.sinks.files import publish_report
 from hirelake.sources.tables import current_postings, read_table
 from hirelake.storage import pin
 
-# Hashing keeps the model at this many weights per sector, however large the vocabulary grows.
-_FEATURES = 1 << 15
+# A term speaks for at most this many sectors, those that it marks most. This bounds the work of scoring a posting.
+SECTORS_PER_TERM = 4
+
+# Every posting has this term. It speaks for the commonest sector, with no weight.
+_FALLBACK_TERM = ""
 
 
-def train_sector_model(postings: DataFrame) -> PipelineModel:
-    """Fit complement naive Bayes on postings with a `label`. It needs one pass, and copes with uneven classes."""
-    examples = _with_terms(postings)
-    indexer = StringIndexer(inputCol="label", outputCol="sector_no").fit(examples)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
-        NaiveBayes(labelCol="sector_no", modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(examples))
+def train_sector_model(postings: DataFrame) -> DataFrame:
+    """Fit complement naive Bayes on postings with a `label`. It needs one pass, and copes with uneven classes.
+
+    A term's weight says how much rarer it is outside a sector than overall. Whole millionths keep sums exact.
+    """
+    counts = pin(_terms(postings).groupBy("term", "label").agg(F.count("*").alias("n")))
+    by_term, by_label = (pin(counts.groupBy(key).agg(F.sum("n").alias(f"of_{key}"))) for key in ("term", "label"))
+    joined = counts.join(by_term, "term").join(by_label, "label").withColumn("of_all", counts.agg(F.sum("n")).scalar())
+    rarer_outside = F.expr("ln((of_term + 1) / (of_term - n + 1)) - ln((of_all + 1) / (of_all - of_label + 1))")
+    weights = joined.select("term", F.col("label").alias("predicted"), F.floor(1e6 * rarer_outside).alias("weight"))
+    marking = top_per_group(weights.where("weight > 0"), ["term"], [F.desc("weight"), "predicted"], SECTORS_PER_TERM)
+    fallback = commonest(tally(postings, "label"), 1).select(F.lit(_FALLBACK_TERM), "item", F.lit(0))
+    return marking.drop("rank").union(fallback)
 
 
-def predict_sectors(model: PipelineModel, postings: DataFrame) -> DataFrame:
-    """Add the `predicted` sector to postings with a title, a company and a description."""
-    return model.transform(_with_terms(postings)).select(*postings.columns, "predicted")
+def predict_sectors(model: DataFrame, postings: DataFrame) -> DataFrame:
+    """The `predicted` sector of each `url`, from postings with a title, a company and a description."""
+    votes = _terms(postings, _FALLBACK_TERM).select("url", "term").join(model, "term")
+    scores = votes.groupBy("url", "predicted").agg(F.sum("weight").alias("score"))
+    return first_per_key(scores, ["url"], [-F.col("score"), "predicted"], ["predicted"])
 
 
 def classify_sectors(records: DataFrame, lake: Lake, batch: str, test_from: datetime = TEST_FROM) -> DataFrame:
@@ -48,27 +59,23 @@ def classify_sectors(records: DataFrame, lake: Lake, batch: str, test_from: date
     if train.isEmpty():
         return postings.select("url", "split", "label", F.lit(None).cast("string").alias("predicted"))
 
-    model = train_sector_model(train)
-    scored = predict_sectors(model, postings).select("url", "split", "label", "predicted")
-    commonest_label = model.stages[-1].getLabels()[0]
+    train_sector_model(train).write.parquet(_model_folder(lake, batch))
+    model = lake.spark.read.parquet(_model_folder(lake, batch))
+    scored = pin(postings.select("url", "split", "label").join(predict_sectors(model, postings), "url"))
+    commonest_label = model.where(F.col("term") == _FALLBACK_TERM).first().predicted
     accuracy = scored.where(F.col("split") == "test").agg(
         F.count("*").alias("test_postings"),
         F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy"),
         F.avg((F.col("label") == commonest_label).cast("int")).alias("baseline_accuracy"),
     )
-    run_together(
-        lake.spark,
-        lambda: model.save(lake.models(f"sector/{batch}")),
-        lambda: publish_report(accuracy, lake, f"sector_model/{batch}"),
-    )
+    publish_report(accuracy, lake, f"sector_model/{batch}")
     return scored
 
 
 def score_postings(records: DataFrame, lake: Lake, trained_batch: str) -> DataFrame:
     """Each posting's `predicted` sector by the model that an earlier batch saved."""
-    model = PipelineModel.load(lake.models(f"sector/{trained_batch}"))
-    postings = current_postings(records, "title", "company", "description")
-    return predict_sectors(model, postings).select("url", "predicted")
+    model = lake.spark.read.parquet(_model_folder(lake, trained_batch))
+    return predict_sectors(model, current_postings(records, "title", "company", "description"))
 
 
 @named_query
@@ -81,5 +88,11 @@ def sector_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_sectors(read_table(spark, data_dir, "web_postings"), Lake.fresh(spark), batch_stamp())
 
 
-def _with_terms(postings: DataFrame) -> DataFrame:
-    return postings.withColumn("terms", F.concat(words("title", "description"), traits(company=name_key("company"))))
+def _model_folder(lake: Lake, batch: str) -> str:
+    return lake.models(f"sector/{batch}")
+
+
+def _terms(postings: DataFrame, *further: str) -> DataFrame:
+    """One row for each posting and each distinct `term` of it."""
+    own = words("title", "description"), traits(company=name_key("company"))
+    return unnest(postings.withColumn("terms", F.array_distinct(F.concat(*own, F.lit(list(further))))), "terms", "term")

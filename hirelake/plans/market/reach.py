@@ -1,5 +1,7 @@
 """Estimates over the whole market from mergeable sketches, which shuffle summaries instead of values."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from hirelake.sources.tables import current_offers, read_table
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# With this many tracked labels, a count is off by less than 0.05% of all mentions.
-_TRACKED_LABELS = 8_000
+# With this many tracked labels for each that can reach the wanted share, a count is off by a tenth of that share.
+_TRACKED_PER_LABEL = 36
 
 # The tasks' sketches are merged in this many groups before they meet in one.
 _MERGE_GROUPS = 64
@@ -35,18 +37,19 @@ def frequent_competences(sightings: DataFrame, min_share: float = 0.0045) -> Dat
     """The competences whose estimated share of all mentions reaches `min_share`, by a frequent-items sketch."""
     offers = current_offers(sightings, "competences")
     labels = offers.select(F.explode(F.array_compact("competences.libelle")).alias("label"))
+    most_labels = ceil(2 / min_share)
+    tracked = ceil(_TRACKED_PER_LABEL / min_share)
     sketches = (
         labels.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(label, {_TRACKED_LABELS})").alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(label, {tracked})").alias("sketch"),
             F.count("*").alias("mentions"),
         )
     )
-    most_labels = min(int(2 / min_share), _TRACKED_LABELS)
     # Grouped, the merge yields no row where there is no sketch; a global one would fail.
     merged = sketches.groupBy(F.col("mentions") > 0).agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_LABELS}), {most_labels})").alias("top"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_labels})").alias("top"),
         F.sum("mentions").alias("total_mentions"),
     )
     estimates = merged.select(F.inline("top").alias("competence", "mentions"), "total_mentions")

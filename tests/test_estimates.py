@@ -173,3 +173,16 @@ def test_profiles_are_tighter_than_one_group(spark, request, tables):
     for row in rows_of(profiles.job_profile_clusters(spark, folder)):
         groups[row["profile"]].append(sets[row["id"]])
     assert sum(map(cost, groups.values())) <= 0.9 * cost(list(sets.values()))
+
+
+def test_profiles_do_not_depend_on_the_size_of_the_cluster(spark, data_dir):
+    wider = spark.newSession()
+    wider.conf.set("spark.sql.shuffle.partitions", "23")
+    assert_same_rows(*(rows_of(profiles.job_profile_clusters(session, data_dir)) for session in (spark, wider)))
+
+
+def test_the_sector_model_keeps_every_one_of_many_labels(spark):
+    texts = "concat('métier', id) AS title", "'un poste' AS description", "'Acme' AS company"
+    postings = spark.range(20_000).selectExpr("string(id) AS url", "string(id) AS label", *texts)
+    predicted = sector.predict_sectors(sector.train_sector_model(postings), postings)
+    assert predicted.where("predicted = url").count() == 20_000
