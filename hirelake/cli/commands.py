@@ -25,15 +25,23 @@ from hirelake.models.pay import estimate_pay, score_offers
 from hirelake.models.profiles import find_profiles
 from hirelake.models.sector import classify_sectors, score_postings
 from hirelake.pages.layouts import FULL_LAYOUT, NAMED_LAYOUT
-from hirelake.plans.all_sources import SOURCES, run_all_sources
+from hirelake.plans.all_sources import DEFAULT_RANGE, SOURCES, run_all_sources
 from hirelake.plans.api.etl import run_api_etl
+from hirelake.plans.collection.daily import land_collection, run_daily_path
 from hirelake.plans.collection.landing import LandingZone
 from hirelake.plans.collection.paging import collect_searches, load_collected_pages
 from hirelake.plans.files.audit import run_file_audit
-from hirelake.plans.files.sync import sync_stores
+from hirelake.plans.files.sync import sync_stores, upload_store
 from hirelake.plans.health import run_health_checks
 from hirelake.plans.market.curated import publish_postings
-from hirelake.plans.market.report import publish_best_available_report, publish_market_report
+from hirelake.plans.market.report import (
+    WAREHOUSE,
+    publish_best_available_report,
+    publish_market_report,
+    snapshot_counts,
+    store_sources,
+    warehouse_counts,
+)
 from hirelake.plans.scraping.crawls import PAGE_LIMIT
 from hirelake.plans.scraping.run import load_crawls, scrape_crawls
 from hirelake.plans.views import register_views
@@ -42,10 +50,13 @@ from hirelake.plans.warehouse.database import load_database, read_database
 from hirelake.plans.warehouse.facts import load_skill_facts
 from hirelake.plans.web.enriched import load_web_jobs
 from hirelake.plans.web.etl import SOURCE_FOLDERS, load_records, run_web_etl
+from hirelake.plans.web.relay import land_in_store, load_from_stores
 from hirelake.plans.web.searches import land_records, run_search_merge
 from hirelake.sinks.files import write_records
 from hirelake.sinks.quarantine import read_quarantine
+from hirelake.sinks.snapshots import read_last_snapshot
 from hirelake.sinks.versions import obsolete_versions
+from hirelake.sources.files import LOCAL, PROCESSED_FOLDER, REMOTE, no_files, read_store
 from hirelake.sources.searches import read_requests
 from hirelake.sources.tables import missing_inputs
 from hirelake.streaming.offers import (
@@ -100,23 +111,39 @@ def command(*options: Option) -> Callable[[Command], Command]:
 @command(
     Option("--requests", "JSON list of requests, in place of the search_requests table", metavar="FILE"),
     Option("--page-limit", "most result pages per search", type=int),
+    switch("--all-pages", "page every search to its end, beyond the limits of the service"),
     switch("--load", "also load the landed offers into the warehouse"),
     BATCH,
 )
 def search(run: Run) -> None:
     """Run the configured searches over the offers and land their result pages."""
-    requests = read_requests(run.spark, run.args.requests) if run.args.requests else run.table("search_requests")
-    collect_searches(run.table("api_offers"), requests, run.lake, run.batch, run.args.page_limit)
-    if run.args.load:
+    args = run.args
+    requests = read_requests(run.spark, args.requests) if args.requests else run.table("search_requests")
+    collect_searches(run.table("api_offers"), requests, run.lake, run.batch, args.page_limit, to_the_end=args.all_pages)
+    if args.load:
         load_collected_pages(run.lake, run.batch)
 
 
-@command(*DAYS, switch("--force", "replace what was collected on these days"))
+@command(*STORES, *DAYS, switch("--force", "replace what the lake's zone holds for these days"))
 def collect(run: Run) -> None:
-    """Land the API collection of one day, of a range, or of all days."""
+    """Land the API collection of one day, of a range, or of all days, in the local store or else in the lake."""
     args = run.args
     start, end = args.day or args.start, args.day or args.end
-    LandingZone(run.lake).collect(run.table("api_offers"), start, end, force=args.force)
+    if not run.stores():
+        LandingZone(run.lake).collect(run.table("api_offers"), start, end, force=args.force)
+    elif args.force:
+        raise SystemExit("The files of a store are never withdrawn, so --force works only on the lake's own zone.")
+    else:
+        print(land_collection(run.table("api_offers"), run.stores(LOCAL), start, end), "files landed")
+
+
+@command(*STORES, *DAYS, switch("--skip-upload", "load from the local store, and leave the remote one alone"))
+def daily(run: Run) -> None:
+    """Land, upload and load the API collection of one day, of a range, or of all days."""
+    args = run.args
+    stores = run.stores(LOCAL) if args.skip_upload else run.stores(LOCAL, REMOTE)
+    days = args.day or args.start, args.day or args.end
+    print(run_daily_path(run.table("api_offers"), stores, run.lake, *days, upload=not args.skip_upload))
 
 
 @command(
@@ -140,10 +167,13 @@ def crawl(run: Run) -> None:
         publish_market_report(*run.warehouse().read(), run.lake)
 
 
-@command()
+@command(*STORES)
 def land(run: Run) -> None:
-    """Land the scraped records as one envelope per search and save time."""
-    land_records(run.table("web_postings"), run.lake)
+    """Land the scraped records as one envelope per search and save time, in the local store or else in the lake."""
+    if run.stores():
+        print(land_in_store(run.table("web_postings"), run.stores(LOCAL)[LOCAL]), "files landed")
+    else:
+        land_records(run.table("web_postings"), run.lake)
 
 
 @command(*SEARCHES, Option("--name", "name of the merged output", default="all_searches"))
@@ -154,8 +184,11 @@ def merge(run: Run) -> None:
 
 @command(*STORES)
 def upload(run: Run) -> None:
-    """Copy the local store's new and changed files to the lake's remote store."""
-    sync_stores(run.files(), run.lake).groupBy("action").count().show()
+    """Copy the local store's new and changed files to the remote store, or to the lake's table of it."""
+    if run.stores():
+        print(upload_store(run.spark, run.stores(LOCAL, REMOTE)), "files uploaded")
+    else:
+        sync_stores(run.files(), run.lake).groupBy("action").count().show()
 
 
 @command(*STORES, *DAYS, SKIP_WAREHOUSE, switch("--csv", "export the enriched offers as CSV"))
@@ -163,13 +196,30 @@ def api_etl(run: Run) -> None:
     """Load the raw API files of a date range into the warehouse, or export them as CSV."""
     args = run.args
     end = args.end or run.day
-    run_api_etl(run.files(), run.lake, args.start or end, end, warehouse=not args.skip_warehouse, csv=args.csv)
+    days = args.start or end, end
+    run_api_etl(run.files_to_load(*days), run.lake, *days, warehouse=not args.skip_warehouse, csv=args.csv)
 
 
 @command(*STORES, Option("--source", "whose files to load", choices=SOURCE_FOLDERS, default="web"), *OUTPUTS)
-def web_etl(run: Run) -> None:
-    """Load the raw scraped files of one source."""
-    run_web_etl(run.files(), run.skill_terms(), run.lake, run.args.source, run.batch, run.outputs())
+def web_etl(run: Run) -> int:
+    """Load the raw scraped files of one source, and fail if no store can be read."""
+    load = run.skill_terms(), run.lake, run.args.source, run.batch, run.outputs()
+    if not run.stores():
+        run_web_etl(run.files_to_load(), *load)
+        return 0
+    store, counts = load_from_stores(run.stores(), *load)
+    print(f"store {store}: {counts}")
+    return int(store is None)
+
+
+@command(*STORES, *OUTPUTS)
+def relay(run: Run) -> None:
+    """Land the scraped records in the local store, upload them, and load them."""
+    stores = run.stores(LOCAL, REMOTE)
+    land(run)
+    upload(run)
+    store, counts = load_from_stores(stores, run.skill_terms(), run.lake, "web", run.batch, run.outputs())
+    print(f"store {store}: {counts}")
 
 
 @command(*OUTPUTS)
@@ -183,10 +233,9 @@ def records_etl(run: Run) -> None:
 def all_sources(run: Run) -> int:
     """Load several sources, keeping their failures apart."""
     args = run.args
-    outcomes = run_all_sources(
-        run.files(), run.skill_terms(), run.warehouse(), run.day, args.sources, args.start, args.end
-    )
-    return _show_statuses(outcomes)
+    days = args.start or run.day - DEFAULT_RANGE, args.end or run.day
+    files = run.files_to_load(*days)
+    return _show_statuses(run_all_sources(files, run.skill_terms(), run.warehouse(), run.day, args.sources, *days))
 
 
 @command(BATCH)
@@ -210,12 +259,22 @@ def stream(run: Run) -> None:
     STREAMS[run.args.stream](run)
 
 
-@command(*STORES, Option("--jdbc-url", "address of a database to report on, in place of the warehouse"), CONNECTIONS)
-def report(run: Run) -> None:
-    """Write the market report from a database, the warehouse, or else the newest snapshot."""
-    tables = read_database(run.database()) if run.args.jdbc_url else run.warehouse().read()
-    lines = publish_best_available_report(tables, run.files, run.lake)
+@command(*STORES, Option("--jdbc-url", "address of a database to try ahead of the warehouse"), CONNECTIONS)
+def report(run: Run) -> int:
+    """Write the market report from a database, the warehouse, or else the newest snapshot; fail if none is usable."""
+    stores = run.stores()
+
+    def open_store(store: str) -> DataFrame:
+        if store in stores:
+            return read_store(run.spark, stores[store], store, PROCESSED_FOLDER)
+        return no_files(run.spark) if stores or not run.args.data else run.table("lake_files")
+
+    sources = {"database": lambda: warehouse_counts(*read_database(run.database()))} if run.args.jdbc_url else {}
+    sources[WAREHOUSE] = lambda: warehouse_counts(*run.warehouse().read())
+    sources["snapshot"] = lambda: snapshot_counts(read_last_snapshot(run.lake))
+    lines = publish_best_available_report(sources | store_sources(open_store), run.lake)
     lines.orderBy("section", F.desc("n"), "item").show(100, truncate=False)
+    return int(lines.isEmpty())
 
 
 @command(QUERY)

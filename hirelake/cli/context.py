@@ -2,7 +2,6 @@
 
 import argparse
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property
@@ -11,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.lake import Lake, batch_stamp
 from hirelake.operators.frames import union_all
+from hirelake.plans.files.landed import with_landed_files
 from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.plans.web.etl import Outputs
 from hirelake.schemas import WAREHOUSE_TABLES
 from hirelake.session import build_session
 from hirelake.sinks.database import Database
-from hirelake.sources.files import LOCAL, REMOTE, read_store, stream_store
+from hirelake.sources.files import LOCAL, REMOTE, Stores, no_files, read_stores, stream_store
 from hirelake.sources.tables import read_table, stream_table, table_path
 from hirelake.sources.vocabulary import builtin_skill_terms
 from hirelake.storage import exists
@@ -61,14 +61,28 @@ class Run:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name)
 
+    def stores(self, *required: str) -> Stores:
+        """The folders of the stores that the call names."""
+        roots = {LOCAL: self.args.local_store, REMOTE: self.args.remote_store}
+        for store in required:
+            if not roots[store]:
+                raise SystemExit(f"This job needs the {store} store; name its folder with --{store}-store.")
+        return {store: root for store, root in roots.items() if root}
+
     def files(self) -> DataFrame:
-        """The files of the named stores, or else the `lake_files` table."""
-        stores = self._stores(read_store)
-        return union_all(stores) if stores else self.table("lake_files")
+        """The files of those named stores that can be listed, or else the `lake_files` table."""
+        return read_stores(self.spark, self.stores()) if self.stores() else self.table("lake_files")
+
+    def files_to_load(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """As `files`. Without stores, what the lake itself has landed is added, of the API the days of this range."""
+        if self.stores():
+            return self.files()
+        listed = self.table("lake_files") if self._has_table("lake_files") else no_files(self.spark)
+        return with_landed_files(listed, self.lake, start, end)
 
     def file_stream(self) -> DataFrame:
-        stores = self._stores(stream_store)
-        return union_all(stores) if stores else self.stream("lake_files")
+        streams = [stream_store(self.spark, root, store) for store, root in self.stores().items()]
+        return union_all(streams) if streams else self.stream("lake_files")
 
     def skill_terms(self) -> DataFrame:
         """The `skill_terms` table, or else the built-in dictionary."""
@@ -93,7 +107,3 @@ class Run:
 
     def _has_table(self, name: str) -> bool:
         return bool(self.args.data) and exists(self.spark, table_path(self.args.data, name))
-
-    def _stores(self, open_store: Callable[[SparkSession, str, str], DataFrame]) -> list[DataFrame]:
-        roots = {LOCAL: self.args.local_store, REMOTE: self.args.remote_store}
-        return [open_store(self.spark, root, store) for store, root in roots.items() if root]

@@ -56,6 +56,10 @@ class Lake:
         """The progress and the tables of streaming jobs."""
         return self._path("streams", name)
 
+    def stores(self, *names: str) -> dict[str, str]:
+        """Folders for stores of raw files, where no others are given."""
+        return {name: self._path("stores", name) for name in names}
+
     def _path(self, zone: str, name: str) -> str:
         if {"", ".", ".."} & set(name.split("/")):
             raise ValueError(f"{name!r} does not name a folder inside the {zone} zone.")

@@ -1,6 +1,6 @@
 """Flatten an HTML page into its visible text and a list of its elements.
 
-This is the library's only Python code that runs per row, because Spark has no HTML parser. It follows
+This is Python code that runs per row, because Spark has no HTML parser. It follows
 the browsers' rules for comments, scripts, entities, void elements and omitted end tags. Everything
 that is done with the result is a Spark expression.
 """
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # Elements are numbered in document order, so the descendants of one are `number` + 1 to `last`.
-# Its text is the `length` characters of the page's text from `start`, counted from 1.
+# Its text is the `length` characters of the page's text from `start`, counted from 1. Its `own_text`
+# is all that lies directly in it, and `first_text` the first such node as it is written.
 ELEMENT = pa.struct(
     [
         ("tag", pa.string()),
         ("attributes", pa.map_(pa.string(), pa.string())),
         ("own_text", pa.string()),
+        ("first_text", pa.string()),
         *((name, pa.int32()) for name in ("start", "length", "number", "last", "parent", "nth_child", "nth_of_type")),
         ("last_child", pa.bool_()),
     ]
@@ -45,8 +47,8 @@ _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
     "form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_SCOPES = frozenset("caption object table td th template".split())
-_TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+_SCOPES = frozenset("caption object table td th".split())
+_TABLE_PARTS = frozenset("caption col colgroup table tbody td tfoot th thead tr".split())
 _IN_HEAD = frozenset("base link meta title".split())
 
 # For a start tag: the open elements that it ends, and those that shield them from it.
@@ -59,10 +61,11 @@ _ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
+_WITHOUT_INNER_TAGS = "script|style|title|textarea|iframe|noembed|noframes"
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""<(?i:
-        (script|style|title|textarea)(?=[\s/>]){_TAG_REST}>(.*?)(?=</\1[\s/>]|\Z)  # an element without inner tags
+        ({_WITHOUT_INNER_TAGS})(?=[\s/>]){_TAG_REST}>(.*?)(?=</\1[\s/>]|\Z)        # an element without inner tags
         | (/?[a-z][^\s/>]*+)({_TAG_REST})>                                         # a start or end tag
         | !--(?:-?>|.*?(?:--!?>|\Z))                                               # a comment
         | /?[a-z].* | [!?/][^>]*+>?                                                # a cut-off tag, a declaration
@@ -107,14 +110,23 @@ def flatten(source: str, read_attributes: Callable = attributes_if_wanted) -> tu
     page = _Page(read_attributes)
     parts = iter(_MARKUP.split(source))
     page.add_text(next(parts))
+    templates = 0
     for raw_tag, raw_text, tag, rest, text in zip(*[parts] * 5, strict=True):
-        if tag and tag[0] == "/":
-            page.end_tag(tag[1:].lower())
+        name = (tag or raw_tag or "").lower()
+        if templates or name == "template":
+            if not templates:
+                page.add_inert(name)
+            templates += (name == "template") - (name == "/template")
+        elif name.startswith("/"):
+            page.end_tag(name[1:])
         elif tag:
-            page.start_tag(tag.lower(), rest)
-        elif raw_tag and raw_tag.lower() in ("title", "textarea") and page.start_tag(raw_tag.lower(), ""):
-            page.add_text(raw_text)
-        if text:
+            page.start_tag(name, rest)
+        elif name in ("title", "textarea"):
+            if page.start_tag(name, ""):
+                page.add_text(raw_text)
+        elif raw_tag:
+            page.add_inert(name)
+        if text and not templates:
             page.add_text(text)
     return page.finish()
 
@@ -140,7 +152,8 @@ class _Element:
         parent, siblings = (self.parent.number, self.parent.children) if self.parent else (-1, 1)
         extent = start + 1, self.end - start, self.number, self.last
         place = parent, self.nth_child, self.nth_of_type, self.nth_child == siblings
-        return self.tag, self.attributes, " ".join("".join(self.own_texts).split()), *extent, *place
+        texts = " ".join("".join(self.own_texts).split()), "".join(self.own_texts[:1])
+        return self.tag, self.attributes, *texts, *extent, *place
 
 
 class _Page:
@@ -170,12 +183,21 @@ class _Page:
             self.size += len(piece)
             self.gap = " " if text[-1].isspace() else ""
 
+    def add_inert(self, tag: str) -> None:
+        """An element whose content is no part of the page. In the body it still takes a place among its siblings."""
+        if len(self.elements) > 1 or self.size:
+            self.open[-1].children += 1
+            if tag not in ("script", "style"):
+                self.gap = "\n"
+
     def start_tag(self, tag: str, rest: str) -> bool:
         """Open an element, and tell whether it lies inside the body."""
         if tag in ("html", "head", "body") or (tag in _IN_HEAD and len(self.elements) == 1):
             if tag == "body":
                 self.elements[0].attributes = self.read_attributes(tag, rest)
             return False
+        if tag in _TABLE_PARTS and tag != "table" and not self.open_tags.get("table"):
+            return False
         if tag in _ENDS:
             self._close(*_ENDS[tag])
         if tag in _BLOCKS and self.open_tags.get("p"):

@@ -12,6 +12,8 @@ MIN_DESCRIPTION_LENGTH = 51
 MIN_SECTION_LENGTH = 201
 SIMILAR_OFFERS_HEADING = "Offres similaires"
 
+DESCRIPTION = "description"
+
 _SECTIONS = "main section"
 _TIMES = "time"
 
@@ -36,6 +38,11 @@ def extract_fields(pages: DataFrame, layout: Layout = NAMED_LAYOUT) -> DataFrame
     return parsed_pages(pages, [*layout.selectors, _SECTIONS, _TIMES]).withColumns(fields | others).drop("page")
 
 
+def selector_value(field: str, selector: str) -> Column:
+    """What one selector finds for a field: its first text, or for the description all its texts if long enough."""
+    return _description_at(selector) if field == DESCRIPTION else first_text([selector])
+
+
 def _description_at(selector: str) -> Column:
     joined = F.array_join(all_texts(selector), "\n")
     return let(joined, lambda text: F.when(F.length(text) >= MIN_DESCRIPTION_LENGTH, text))

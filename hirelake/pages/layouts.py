@@ -35,27 +35,27 @@ NAMED_LAYOUT = Layout(
         "location": (
             "div[data-testid='job-location']",
             "div.location",
-            "//div[contains(text(), 'Lieu')]/following-sibling::div",
+            "//div[contains(string-join(text()), 'Lieu')]/following-sibling::div",
         ),
         "contract_type": (
             "div[data-testid='job-contract-type']",
             "div.contract-type",
-            "//div[contains(text(), 'Type de contrat')]/following-sibling::div",
+            "//div[contains(string-join(text()), 'Type de contrat')]/following-sibling::div",
         ),
         "category": (
-            "//div[contains(text(), 'Secteur')]/following-sibling::div",
+            "//div[contains(string-join(text()), 'Secteur')]/following-sibling::div",
             "div[data-testid='job-category']",
             "div.category",
         ),
         "experience": (
-            "//div[contains(text(), 'Expérience')]/following-sibling::div",
+            "//div[contains(string-join(text()), 'Expérience')]/following-sibling::div",
             "div[data-testid='job-experience']",
             "div.experience",
         ),
         "salary": (
             "div[data-testid='job-salary']",
             "div.salary",
-            "//div[contains(text(), 'Salaire')]/following-sibling::div",
+            "//div[contains(string-join(text()), 'Salaire')]/following-sibling::div",
         ),
         "date_text": ("div[data-testid='job-publication-date']", "div.publication-date"),
     },
@@ -109,9 +109,6 @@ FULL_LAYOUT = Layout(
             "//div[contains(text(), 'Secteur') or contains(text(), 'Catégorie')]/following-sibling::div",
             "div[data-testid='job-category']",
             "div.category",
-            ".sc-dmqHEX div:nth-child(2)",
-            ".wui-text--subtitle:nth-child(2)",
-            "//div[contains(@class, 'JobViewInfos')]/div[2]",
         ),
         "experience": (
             "//div[contains(text(), 'Expérience')]/following-sibling::div",

@@ -17,11 +17,11 @@ from hirelake.functions.urls import company_slug, title_slug, unslug
 
 # The cities that can be recognised, as they are written in addresses. The first that fits wins.
 CITIES = (
-    "paris lyon marseille toulouse nice nantes strasbourg montpellier bordeaux lille rennes reims toulon "
-    "grenoble dijon angers nimes villeurbanne clermont-ferrand le-mans aix-en-provence saint-etienne "
-    "saint-denis versailles montreuil nancy caen tourcoing nanterre avignon poitiers dunkerque "
-    "saint-quentin-fallavier niort la-plaine-saint-denis"
-).split()
+    "paris", "lyon", "marseille", "toulouse", "nice", "nantes", "strasbourg", "montpellier", "bordeaux", "lille",
+    "rennes", "reims", "toulon", "grenoble", "dijon", "angers", "nimes", "villeurbanne", "clermont-ferrand", "le-mans",
+    "aix-en-provence", "saint-etienne", "saint-denis", "versailles", "montreuil", "nancy", "caen", "tourcoing",
+    "nanterre", "avignon", "poitiers", "dunkerque", "saint-quentin-fallavier", "niort", "la-plaine-saint-denis",
+)
 
 # The cities that some pages show in place of a title: the 18 largest above, and three more.
 TITLE_CITIES = [*CITIES[:18], "clermont", "limoges", "tours"]
@@ -103,9 +103,10 @@ def contract_attempts() -> Attempts:
     }
 
 
-def salary_attempts() -> Attempts:
-    """The field, or else a passage of the page's text, each cut down to its amount."""
-    return {"field": salary_wording("salary"), "text": let(salary_mention("body_text"), salary_wording)}
+def recovered_salary() -> Column:
+    """As `with_origin`: the field, or else a passage of the page's text, and then cut down to its amount."""
+    chosen = with_origin({"field": F.col("salary"), "text": salary_mention("body_text")})
+    return let(chosen, lambda found: found.withField("value", salary_wording(found["value"])))
 
 
 def publication_attempts() -> Attempts:

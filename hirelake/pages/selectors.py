@@ -4,7 +4,8 @@ CSS: tags, `.class`, `#id`, `[attribute]` with `=`, `*=`, `^=` or `$=`, `:first-
 `:nth-child(n)`, `:nth-of-type(n)`, and the combinators space, `>`, `+` and `~`.
 
 XPath, starting with `//`: the steps `//tag`, `/tag` and `/following-sibling::tag`, with a position, or
-with `@attribute='value'` and `contains(@attribute or text(), 'value')` joined by `and` and `or`.
+with `@attribute='value'` and `contains(@attribute or text(), 'value')` joined by `and` and `or`. As in
+browsers, `text()` there means an element's first text node; `string-join(text())` stands for all of them.
 """
 
 import re
@@ -44,7 +45,8 @@ _CSS_TESTS = {
     r":last-child": lambda: "AND e.last_child",
 }
 _XPATH_TESTS = {
-    rf"contains\(text\(\),\s*({_QUOTED})\)": lambda value: f"contains(e.own_text, {_literal(value)})",
+    rf"contains\(text\(\),\s*({_QUOTED})\)": lambda value: f"contains(e.first_text, {_literal(value)})",
+    rf"contains\(string-join\(text\(\)\),\s*({_QUOTED})\)": lambda value: f"contains(e.own_text, {_literal(value)})",
     rf"contains\(@{_NAME},\s*({_QUOTED})\)": lambda name, value: _compared(name, "*=", value),
     rf"@{_NAME}\s*=\s*({_QUOTED})": lambda name, value: _compared(name, "=", value),
     rf"@{_NAME}": lambda name: f"e.attributes['{name}'] IS NOT NULL",
@@ -71,6 +73,14 @@ def parsed_pages(pages: DataFrame, selectors: Iterable[str]) -> DataFrame:
     return pages.where(F.isnotnull("html")).withColumn("page", parse_page("html", sorted(clues))).drop("html")
 
 
+def is_supported(selector: str) -> bool:
+    try:
+        _steps(selector)
+    except ValueError:
+        return False
+    return True
+
+
 def first_text(selectors: Iterable[str]) -> Column:
     """The first non-empty text, trying the selectors in turn and each in document order; else null."""
     firsts = [f"get({_matching(selector, 'e.length > 0')}, 0)" for selector in selectors]

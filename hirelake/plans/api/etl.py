@@ -11,6 +11,7 @@ from hirelake.catalog import named_query
 from hirelake.functions.common import length_breaches
 from hirelake.functions.dates import utc_midnight
 from hirelake.lake import Lake
+from hirelake.operators.picks import last_per_key
 from hirelake.parallel import run_together
 from hirelake.plans.api.enrich import DATE_COLUMNS, enrich_offers
 from hirelake.plans.staging import LoadCounts, is_rejected, stage_records
@@ -78,23 +79,33 @@ def run_api_etl(
 
 
 def load_api_files(
-    files: DataFrame, lake: Lake, batch: str, *, warehouse: bool = True, csv_folder: str | None = None
+    files: DataFrame,
+    lake: Lake,
+    batch: str,
+    *,
+    warehouse: bool = True,
+    csv_folder: str | None = None,
+    day_by_day: bool = False,
 ) -> LoadCounts:
     """Enrich the offers of all these files once, and deliver them to the chosen outputs.
 
     In the warehouse, an offer replaces the stored one with its id, so batches may overlap and a run
     may be repeated. Offers too long for its columns go to the quarantine; the CSV takes them all.
+    With `day_by_day`, the outcome is that of one load for each date in the file names, in their order.
     """
-    enriched = enrich_offers(read_offers(files)).withColumn("lieu_travail", F.col("lieu"))
+    enriched = enrich_offers(read_offers(files, per_day=day_by_day)).withColumn("lieu_travail", F.col("lieu"))
     checked = enriched.withColumn("reasons", length_breaches(API_JOB_LIMITS if warehouse else {}))
     (offers, counts), _ = run_together(
         lake.spark,
         lambda: stage_records(checked),
         lambda: quarantine(unreadable_api_files(files), lake, "api_files", batch),
     )
+    accepted = offers.where(~is_rejected())
+    if day_by_day:
+        accepted = last_per_key(accepted, ["id"], ["file_date"], accepted.drop("description").columns)
     steps = []
     if warehouse:
-        steps.append(lambda: api_jobs_table(lake).merge(as_api_jobs(offers.where(~is_rejected()))))
+        steps.append(lambda: api_jobs_table(lake).merge(as_api_jobs(accepted)))
         steps.append(lambda: quarantine(offers.where(is_rejected()), lake, "api_offers", batch))
     if csv_folder:
         steps.append(lambda: write_records(offers.to(StructType.fromDDL(EXPORT)), csv_folder, "csv"))

@@ -1,4 +1,6 @@
 -- Without etl_timestamp, which is the time of the run.
-WITH collected AS (SELECT unnest(ids) AS id FROM ${api_search_collect}),
-offers AS (SELECT * FROM ${current_offers} SEMI JOIN collected USING (id))
+WITH collected AS (
+    WITH offers AS ${current_offers}
+    SELECT id FROM ${keyword_hits} WHERE if(has_radius, distance_km <= distance, in_town)
+), offers AS (SELECT * FROM ${current_offers} SEMI JOIN collected USING (id))
 SELECT * FROM ${api_jobs}

@@ -1,7 +1,7 @@
 """The landing zone of the daily API collection: one run per request and day."""
 
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,13 @@ from hirelake.sources.tables import read_table
 from hirelake.storage import pin
 
 RUN = ["request_id", "run_id"]
+RUN_TIMES = ["run_id", "started_at", "ended_at"]
 REQUEST_DAY = ["request_id", "ingest_date"]
 LEDGER = "request_id bigint, ingest_date date, run_id bigint, load string, replaced boolean"
 
+# A day's offers are written in slices of 2**SLICE_BITS sighting ids, so that a large day is spread over many tasks.
+SLICE_BITS = 17
+
 
 class LandingZone:
     """Raw offers by source, ingest date and load, and a ledger of the load that counts for each request and day.
@@ -41,19 +45,15 @@ class LandingZone:
         Each request's first run of a day is landed, unless the zone holds that request and day. With
         `force`, its last run of the day replaces whatever the zone holds.
         """
-        day = F.col("ingest_date")
-        runs = collection_runs(sightings).where(day.between(start or day, end or day))
+        runs = runs_started(sightings, start, end)
         pick = last_per_key if force else first_per_key
         held = self.ledger.read().select(*REQUEST_DAY, F.struct("run_id", "replaced").alias("held"))
-        chosen = pick(runs, REQUEST_DAY, ["started_at", "run_id"], ["run_id"]).join(held, REQUEST_DAY, "left")
+        chosen = pick(runs, REQUEST_DAY, ["started_at", "run_id"], RUN_TIMES).join(held, REQUEST_DAY, "left")
         replaced = F.coalesce(F.col("held.replaced") | (F.col("held.run_id") != F.col("run_id")), F.lit(False))
         due = chosen if force else chosen.where(F.isnull("held"))
         entries = pin(due.withColumns({"load": F.lit(uuid.uuid4().hex), "replaced": replaced}).drop("held"))
 
-        # No row of these runs is older than their first day, which lets the scan skip older files.
-        recent = sightings.where(F.col("fetched_at") >= utc_midnight(F.lit(start))) if start else sightings
-        offers = salted_join(recent, entries.drop("replaced"), RUN, salt_by="sighting_id").distinct()
-        writer = offers.withColumn("source", F.lit(API_SOURCE)).hint("rebalance", "ingest_date").write
+        writer = offers_of_runs(sightings, entries.drop("replaced")).withColumn("source", F.lit(API_SOURCE)).write
         writer.mode("append").partitionBy("source", "ingest_date", "load").parquet(self.path)
         self.ledger.merge(entries)
 
@@ -66,11 +66,38 @@ class LandingZone:
 
 
 def collection_runs(sightings: DataFrame) -> DataFrame:
-    """Each run of a request, with its start and the UTC day of that start."""
-    runs = sightings.groupBy(*RUN).agg(F.min("fetched_at").alias("started_at"))
+    """Each run of a request, with its start, its end and the UTC day of its start."""
+    runs = sightings.groupBy(*RUN).agg(F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("ended_at"))
     return runs.withColumn("ingest_date", utc_date("started_at"))
 
 
+def runs_started(sightings: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The runs that start from `start` to `end`. Both scans skip the files that lie outside their bounds."""
+    if start or end:
+        on_days = sightings
+        if start:
+            on_days = on_days.where(F.col("fetched_at") >= utc_midnight(F.lit(start)))
+        if end:
+            on_days = on_days.where(F.col("fetched_at") < utc_midnight(F.lit(end + timedelta(days=1))))
+        # A run that is seen on these days may have begun before them, or may end after them.
+        lowest, highest = on_days.agg(F.min("run_id"), F.max("run_id")).first()
+        sightings = sightings.where(F.col("run_id").between(F.lit(lowest), F.lit(highest)))
+    day = F.col("ingest_date")
+    return collection_runs(sightings).where(day.between(start or day, end or day))
+
+
+def offers_of_runs(sightings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each sighting of these runs once, with its run's further columns. Only the time that they cover is scanned.
+
+    Copies are dropped in the one shuffle that also gathers each day's offers for writing.
+    """
+    bounds = runs.agg(F.unix_micros(F.min("started_at")), F.unix_micros(F.max("ended_at"))).first()
+    during = sightings.where(F.col("fetched_at").between(*(F.timestamp_micros(F.lit(each or 0)) for each in bounds)))
+    offers = salted_join(during, runs.drop("started_at", "ended_at"), RUN, salt_by="sighting_id")
+    sliced = offers.withColumn("slice", F.shiftright("sighting_id", SLICE_BITS)).repartition("ingest_date", "slice")
+    return sliced.dropDuplicates(["ingest_date", "slice", "sighting_id"]).drop("slice")
+
+
 @named_query
 def api_daily_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each request's first run of every day, and tell for each run whether it was landed or skipped.

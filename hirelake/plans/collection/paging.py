@@ -9,6 +9,7 @@ from hirelake.catalog import named_query
 from hirelake.functions.common import empty_if_null, or_default
 from hirelake.functions.dates import file_stamp
 from hirelake.lake import Lake, batch_stamp
+from hirelake.operators.ordered import group_total, measure_groups, running_total
 from hirelake.operators.ranking import leading_rows, ranked_list
 from hirelake.plans.api.etl import api_jobs_table, load_api_files
 from hirelake.plans.collection.search import search_offers
@@ -16,6 +17,7 @@ from hirelake.plans.staging import LoadCounts
 from hirelake.sinks.files import current_folder, deliver
 from hirelake.sources.files import API_FOLDER, read_landed
 from hirelake.sources.tables import current_offers, read_table
+from hirelake.storage import pin
 
 log = logging.getLogger(__name__)
 
@@ -44,21 +46,25 @@ OFFER_MEMBERS = {
 }
 
 
-def result_pages(sightings: DataFrame, requests: DataFrame, page_limit: int | None = None) -> DataFrame:
+def service_form() -> Column:
+    """A sighting as an offer in the service's JSON."""
+    members = (F.col(column).alias(member) for member, column in OFFER_MEMBERS.items())
+    return F.struct(*members, F.col("origine_offre").cast("struct<urlOrigine: string>").alias("origineOffre"))
+
+
+def result_pages(
+    sightings: DataFrame, requests: DataFrame, page_limit: int | None = None, *, to_the_end: bool = False
+) -> DataFrame:
     """One envelope per request and page of its results, ordered by offer id.
 
+    Paging stops at the limits of the service and at `page_limit`, unless it is to go `to_the_end`.
     `total_matches` counts all results of the request, and `truncated` tells if paging missed any.
     """
     offers = current_offers(sightings, *OFFER_MEMBERS.values(), "origine_offre")
-    is_full_collection = F.concat(empty_if_null("keywords"), empty_if_null("location")) == ""
-    default_limit = F.when(is_full_collection, FULL_COLLECTION_PAGE_LIMIT).otherwise(SEARCH_PAGE_LIMIT)
-    most_pages = MAX_OFFSET // PAGE_SIZE + 1
-    pages = F.least(default_limit if page_limit is None else F.lit(page_limit), F.lit(most_pages))
-
-    results = search_offers(offers, requests).select("request_id", "keywords", "id", (pages * PAGE_SIZE).alias("reach"))
-    paged = leading_rows(results, ["request_id"], ["id"], most_pages * PAGE_SIZE).where("rank <= reach")
+    results = search_offers(offers, requests).select("request_id", "keywords", "location", "id")
+    paged = _all_results(results) if to_the_end else _results_within_limits(results, page_limit)
     envelopes = (
-        paged.join(offers.select("id", _service_form().alias("offer")), "id")
+        paged.join(offers.select("id", service_form().alias("offer")), "id")
         .groupBy(
             "request_id",
             "keywords",
@@ -81,14 +87,21 @@ def result_pages(sightings: DataFrame, requests: DataFrame, page_limit: int | No
 
 
 def collect_searches(
-    sightings: DataFrame, requests: DataFrame, lake: Lake, batch: str, page_limit: int | None = None
+    sightings: DataFrame,
+    requests: DataFrame,
+    lake: Lake,
+    batch: str,
+    page_limit: int | None = None,
+    *,
+    to_the_end: bool = False,
 ) -> DataFrame:
     """Land every page of every request as a line of JSON, and return the pages as read back."""
     seen = Observation()
     offers = F.zeroifnull(F.sum(F.array_size("resultats"))).alias("offers")
-    pages = result_pages(sightings, requests, page_limit).observe(seen, F.count("*").alias("pages"), offers)
-    landed = deliver(pages, _pages_folder(lake, batch))
-    log.info("Collected %(offers)d offers on %(pages)d pages", seen.get)
+    cut = F.count_if(F.col("truncated") & (F.col("page_no") == 1)).alias("cut")
+    pages = result_pages(sightings, requests, page_limit, to_the_end=to_the_end)
+    landed = deliver(pages.observe(seen, F.count("*").alias("pages"), offers, cut), _pages_folder(lake, batch))
+    log.info("Collected %(offers)d offers on %(pages)d pages; %(cut)d searches have more", seen.get)
     return landed
 
 
@@ -117,11 +130,12 @@ def api_search_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_collect_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every configured search, land its pages, load them, and return the table of enriched offers.
 
-    This is the API's whole chain in one call. An offer that several searches find is loaded once.
+    This is the API's whole chain in one call. Every search is paged to its end, and an offer that several
+    searches find is loaded once.
     """
     sightings, requests = read_table(spark, data_dir, "api_offers"), read_table(spark, data_dir, "search_requests")
     lake, batch = Lake.fresh(spark), batch_stamp()
-    collect_searches(sightings, requests, lake, batch)
+    collect_searches(sightings, requests, lake, batch, to_the_end=True)
     load_collected_pages(lake, batch)
     return api_jobs_table(lake).read()
 
@@ -130,6 +144,16 @@ def _pages_folder(lake: Lake, batch: str) -> str:
     return lake.raw(f"api_pages/{batch}")
 
 
-def _service_form() -> Column:
-    members = (F.col(column).alias(member) for member, column in OFFER_MEMBERS.items())
-    return F.struct(*members, F.col("origine_offre").cast("struct<urlOrigine: string>").alias("origineOffre"))
+def _all_results(results: DataFrame) -> DataFrame:
+    counts = {"rank": running_total("one"), "group_size": group_total("one")}
+    ranked = measure_groups(pin(results).withColumn("one", F.lit(1)), ["request_id"], ["id"], **counts)
+    return ranked.withColumn("reach", F.col("group_size"))
+
+
+def _results_within_limits(results: DataFrame, page_limit: int | None) -> DataFrame:
+    is_full_collection = F.concat(empty_if_null("keywords"), empty_if_null("location")) == ""
+    default_limit = F.when(is_full_collection, FULL_COLLECTION_PAGE_LIMIT).otherwise(SEARCH_PAGE_LIMIT)
+    most_pages = MAX_OFFSET // PAGE_SIZE + 1
+    pages = F.least(default_limit if page_limit is None else F.lit(page_limit), F.lit(most_pages))
+    reaching = results.withColumn("reach", pages * PAGE_SIZE).drop("location")
+    return leading_rows(reaching, ["request_id"], ["id"], most_pages * PAGE_SIZE).where("rank <= reach")

@@ -14,9 +14,10 @@ from hirelake.functions.text import name_key
 from hirelake.operators.balance import broadcast_if_small
 from hirelake.operators.dictionary import with_phrases
 from hirelake.operators.frames import unnest
-from hirelake.operators.ranking import leading_rows
+from hirelake.operators.ranking import top_per_group
 from hirelake.schemas import UNSPECIFIED
 from hirelake.sources.tables import current_offers, read_table
+from hirelake.storage import pin
 
 SEARCHED_COLUMNS = ("intitule", "description", "lieu_travail")
 
@@ -53,10 +54,16 @@ def search_offers(offers: DataFrame, requests: DataFrame) -> DataFrame:
 
 def first_results(sightings: DataFrame, requests: DataFrame, shown: int = 5) -> DataFrame:
     """The first few results of each request by offer id, with the number of all its results."""
-    details = "entreprise", "type_contrat", "date_creation", "origine_offre"
-    offers = current_offers(sightings, *SEARCHED_COLUMNS, *details)
-    results = search_offers(offers, requests).select(
+    offers = current_offers(sightings, *SEARCHED_COLUMNS, "sighting_id")
+    results = pin(search_offers(offers, requests).select("request_id", "id", "sighting_id"))
+    totals = results.groupBy("request_id").agg(F.count("*").alias("total_matches"))
+    leading = top_per_group(results, ["request_id"], ["id"], shown).join(totals, "request_id")
+    # Only the few results that are shown get their texts.
+    detailed = sightings.drop("request_id", "id").join(broadcast_if_small(leading), "sighting_id")
+    return detailed.select(
         "request_id",
+        F.col("rank").alias("result_no"),
+        "total_matches",
         "id",
         "intitule",
         F.coalesce("entreprise.nom", F.lit(UNSPECIFIED)).alias("entreprise"),
@@ -64,10 +71,7 @@ def first_results(sightings: DataFrame, requests: DataFrame, shown: int = 5) ->
         "type_contrat",
         "date_creation",
         "origine_offre.url_origine",
-    )
-    leading = leading_rows(results, ["request_id"], ["id"], shown)
-    numbers = F.col("rank").alias("result_no"), F.col("group_size").alias("total_matches")
-    return leading.select("request_id", *numbers, *results.drop("request_id").columns)
+    ).distinct()
 
 
 def demand_by_sector(offers: DataFrame, requests: DataFrame) -> DataFrame:

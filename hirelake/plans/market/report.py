@@ -1,22 +1,25 @@
 """The job-market report, and the dashboard's key figures."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake.catalog import named_query
 from hirelake.functions.common import null_if_empty, percent
 from hirelake.functions.dates import utc_month
 from hirelake.functions.places import place
 from hirelake.lake import Lake
-from hirelake.operators.frames import union_all
-from hirelake.operators.ranking import commonest, tally, tally_sections
+from hirelake.operators.frames import empty_frame, union_all
+from hirelake.operators.ranking import commonest, tally
+from hirelake.parallel import run_together
 from hirelake.plans.warehouse.links import named_links, sound_links
 from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.sinks.files import publish_report
-from hirelake.sinks.snapshots import read_last_snapshot
-from hirelake.sources.files import LOCAL, REMOTE
+from hirelake.sources.fallback import first_usable
+from hirelake.sources.files import LOCAL, REMOTE, read_store
 from hirelake.sources.snapshots import newest_snapshot
 from hirelake.sources.tables import read_table, warehouse_tables
 from hirelake.storage import pin
@@ -24,66 +27,91 @@ from hirelake.storage import pin
 TOP_PLACES = 15
 TOP_SKILLS = 20
 REPORT_NAME = "market"
+REPORT = "section string, item string, n bigint, pct double, moment timestamp"
+WAREHOUSE = "warehouse"
 
+# Sources of the report by name, in the order in which they are tried. Each gives its `report_counts`.
+ReportSources = Mapping[str, Callable[[], DataFrame]]
 
-def build_report(jobs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The report's lines over `jobs` and their `mentions`, one row per mentioned `skill`.
+
+def report_counts(jobs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """All that the report needs of `jobs`, in one pass, and of their `mentions`, one row per mentioned `skill`.
+
+    These are the count `n` of each `item` of each `section`, and the `first` and `last` scrape among its jobs.
+    """
+    items = F.create_map(
+        *(F.lit("contract"), "contract_type", F.lit("source"), "source"),
+        *(F.lit("location"), place("location"), F.lit("summary"), F.lit("total_jobs")),
+    )
+    listed = jobs.select("scraped_at", F.explode(items).alias("section", "item")).where(F.isnotnull("item"))
+    extent = F.count("*").alias("n"), F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last")
+    skills = tally(mentions, "skill").withColumn("section", F.lit("skill"))
+    return union_all([listed.groupBy("section", "item").agg(*extent), skills])
+
+
+def warehouse_counts(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame) -> DataFrame:
+    return report_counts(jobs, sound_links(jobs, skills, job_skills))
+
+
+def snapshot_counts(jobs: DataFrame) -> DataFrame:
+    return report_counts(jobs, jobs.select(F.explode("skills").alias("skill")))
+
+
+def store_sources(open_store: Callable[[str], DataFrame]) -> ReportSources:
+    """The newest snapshot of the remote store, and then that of the local one."""
+
+    def counts(store: str) -> DataFrame:
+        return snapshot_counts(pin(newest_snapshot(open_store(store), store)))
+
+    return {store: partial(counts, store) for store in (REMOTE, LOCAL)}
+
+
+def report_lines(counts: DataFrame) -> DataFrame:
+    """The report from pinned `report_counts`.
 
     Sections `contract`, `source` and `location` count jobs, with their share of all jobs; `skill`
     counts mentions; `summary` has the totals and the period covered. Without jobs there are no lines.
     """
-    places, skills = tally(jobs, place("location")), tally(mentions, "skill")
-    extent = jobs.agg(F.count("*").alias("jobs"), F.min("scraped_at").alias("first"), F.max("scraped_at").alias("last"))
-    total = extent.select("jobs").scalar()
-
-    shares = union_all(
-        [
-            tally_sections(jobs, {"contract": F.array("contract_type"), "source": F.array("source")}),
-            commonest(places, TOP_PLACES).withColumn("section", F.lit("location")),
-        ]
-    )
-    summary = union_all(
-        [
-            extent.selectExpr(
-                "stack(3, 'total_jobs', jobs, NULL, 'first_scraped', NULL, first, 'last_scraped', NULL, last)"
-                " AS (item, n, moment)"
-            ),
-            places.agg(F.lit("unique_locations").alias("item"), F.count("*").alias("n")),
-            skills.agg(F.count("*").alias("unique_skills"), F.zeroifnull(F.sum("n")).alias("total_mentions")).unpivot(
-                [], None, "item", "n"
-            ),
-        ]
+    section, n = F.col("section"), F.col("n")
+    totals = counts.agg(
+        F.count_if(section == "location").alias("places"),
+        F.count_if(section == "skill").alias("skills"),
+        F.sum(F.when(section == "skill", n).otherwise(0)).alias("mentions"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
-    lines = union_all(
-        [
-            shares.withColumn("has_share", F.lit(True)),
-            commonest(skills, TOP_SKILLS).withColumn("section", F.lit("skill")),
-            summary.withColumn("section", F.lit("summary")),
-        ]
+    summary = totals.where(F.isnotnull("mentions")).selectExpr(
+        "'summary' AS section",
+        """stack(5, 'unique_locations', places, NULL, 'unique_skills', skills, NULL, 'total_mentions', mentions, NULL,
+            'first_scraped', NULL, first, 'last_scraped', NULL, last) AS (item, n, moment)""",
     )
-    share = F.when(F.col("has_share"), percent(F.col("n"), F.col("total"), 2)).alias("pct")
-    return lines.withColumn("total", total).where("total > 0").select("section", "item", "n", share, "moment")
+    cuts = {"location": TOP_PLACES, "skill": TOP_SKILLS}
+    tops = (commonest(counts.where(section == name), limit) for name, limit in cuts.items())
+    lines = union_all([counts.where(~section.isin(*cuts)), *tops, summary])
+    total = counts.where(section == "summary").select("n").scalar()
+    share = F.when(section.isin("contract", "source", "location"), percent(n, F.col("total"), 2))
+    return lines.withColumn("total", total).select("section", "item", "n", share.alias("pct"), "moment")
 
 
 def publish_market_report(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame, lake: Lake) -> DataFrame:
     """Write the report over warehouse tables in place of the last one, and return it."""
-    return publish_report(build_report(jobs, sound_links(jobs, skills, job_skills)), lake, REPORT_NAME)
+    return publish_report(report_lines(pin(warehouse_counts(jobs, skills, job_skills))), lake, REPORT_NAME)
 
 
-def publish_best_available_report(
-    tables: tuple[DataFrame, DataFrame, DataFrame], open_files: Callable[[], DataFrame], lake: Lake
-) -> DataFrame:
-    """Report on the first source that has any jobs.
+def publish_best_available_report(sources: ReportSources, lake: Lake) -> DataFrame:
+    """Report on the first source that can be read and has a job, and name it as `served_by`.
 
-    These are the warehouse `tables`, the lake's last snapshot, the remote store's newest one, and the local store's.
+    If there is none, the result has no rows and the last report stays.
     """
-    if not tables[0].isEmpty():
-        return publish_market_report(*tables, lake)
-    jobs = read_last_snapshot(lake)
-    for store in (REMOTE, LOCAL):
-        if jobs.isEmpty():
-            jobs = pin(newest_snapshot(open_files(), store))
-    return publish_report(build_report(jobs, jobs.select(F.explode("skills").alias("skill"))), lake, REPORT_NAME)
+
+    def attempt(name: str) -> DataFrame | None:
+        counts = pin(sources[name]())
+        return None if counts.isEmpty() else counts
+
+    name, counts = first_usable(sources, attempt)
+    if name is None:
+        return empty_frame(lake.spark, StructType.fromDDL(f"served_by string, {REPORT}"))
+    return publish_report(report_lines(counts).select(F.lit(name).alias("served_by"), "*"), lake, REPORT_NAME)
 
 
 def key_figures(jobs: DataFrame, skills: DataFrame, job_skills: DataFrame) -> DataFrame:
@@ -132,7 +160,30 @@ def snapshot_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     an older snapshot would pass off stale figures as current.
     """
     lake, files = Lake.fresh(spark), read_table(spark, data_dir, "lake_files")
-    return publish_best_available_report(Warehouse(lake).read(), lambda: files, lake)
+    sources = {WAREHOUSE: lambda: warehouse_counts(*Warehouse(lake).read()), **store_sources(lambda _: files)}
+    return publish_best_available_report(sources, lake).drop("served_by")
+
+
+@named_query
+def report_source_failover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: the report as it comes out with no `outage`, without the warehouse, and without the remote store too.
+
+    It shows what readers would get during an outage, and from which source. A source is taken down by pointing
+    the job at a place that does not exist; the job is not told, and finds out by trying.
+    """
+    files, nowhere = read_table(spark, data_dir, "lake_files"), Lake.fresh(spark).root
+
+    def drill(outage: str, *down: str) -> DataFrame:
+        def warehouse() -> DataFrame:
+            jobs, skills, links = warehouse_tables(spark, nowhere if WAREHOUSE in down else data_dir)
+            return warehouse_counts(jobs, skills, links.distinct())
+
+        stores = store_sources(lambda store: read_store(spark, nowhere, store) if store in down else files)
+        report = publish_best_available_report({WAREHOUSE: warehouse, **stores}, Lake.fresh(spark))
+        return report.select(F.lit(outage).alias("outage"), "*")
+
+    outages = ("none",), ("warehouse", WAREHOUSE), ("warehouse_and_remote", WAREHOUSE, REMOTE)
+    return union_all(run_together(spark, *(partial(drill, *outage) for outage in outages)))
 
 
 @named_query

@@ -1,12 +1,12 @@
 """The fields of stored posting pages as named queries, one for each extraction or recovery step."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.catalog import named_query
 from hirelake.pages import recovery
 from hirelake.pages.fields import extract_fields
-from hirelake.pages.layouts import FULL_LAYOUT, NAMED_LAYOUT, Layout
+from hirelake.pages.layouts import NAMED_LAYOUT
 from hirelake.sources.tables import spread_table
 
 
@@ -20,17 +20,6 @@ def page_field_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fields(spark, data_dir).select("page_id", *NAMED_LAYOUT.fields)
 
 
-@named_query
-def page_selector_extract(spark: SparkSession, data_dir: str, layout: Layout = FULL_LAYOUT) -> DataFrame:
-    """Each page's fields by the full chains of CSS and XPath selectors, or by those of another layout.
-
-    The full chains also try generated class names and positions. They find more than the named selectors when the
-    board changes, at the price of sometimes picking a neighbouring field.
-    """
-    description = recovery.recovered(recovery.description_attempts()).alias("description")
-    return _fields(spark, data_dir, layout).select("page_id", "url", *layout.fields, description)
-
-
 @named_query
 def page_description_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's description: a marked block, or else a long section that is not the list of similar offers.
@@ -38,7 +27,7 @@ def page_description_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     Skills are read from the description, so a teaser or another offer's text would do harm. `found_by` is
     `selector` or `section`.
     """
-    return _with_origin(spark, data_dir, "description", recovery.description_attempts())
+    return _with_origin(spark, data_dir, "description", recovery.with_origin(recovery.description_attempts()))
 
 
 @named_query
@@ -58,7 +47,7 @@ def page_location_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     The field often holds a postal code or the contract instead. Then a known city is sought, and `found_by` tells
     where: `field`, `url`, `slug`, `text` or `title`.
     """
-    return _with_origin(spark, data_dir, "location", recovery.location_attempts())
+    return _with_origin(spark, data_dir, "location", recovery.with_origin(recovery.location_attempts()))
 
 
 @named_query
@@ -68,7 +57,7 @@ def page_contract_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     The field sometimes holds the start date or the salary instead. `found_by` tells how far the search had to go:
     `field`, `text`, `title` or `url`.
     """
-    return _with_origin(spark, data_dir, "contract_type", recovery.contract_attempts())
+    return _with_origin(spark, data_dir, "contract_type", recovery.with_origin(recovery.contract_attempts()))
 
 
 @named_query
@@ -78,7 +67,7 @@ def page_salary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     Many postings name their pay only in prose. The first passage that looks like a salary is cut down to its
     amount; `found_by` is `field` or `text`.
     """
-    return _with_origin(spark, data_dir, "salary", recovery.salary_attempts())
+    return _with_origin(spark, data_dir, "salary", recovery.recovered_salary())
 
 
 @named_query
@@ -88,13 +77,13 @@ def page_publication_time(spark: SparkSession, data_dir: str) -> DataFrame:
     "Il y a 3 jours" loses its meaning once a page is stored. A machine-readable time is preferred, and the clock of
     the run plays no role, so old pages can be processed again.
     """
-    return _with_origin(spark, data_dir, "publication_date", recovery.publication_attempts())
+    return _with_origin(spark, data_dir, "publication_date", recovery.with_origin(recovery.publication_attempts()))
 
 
-def _fields(spark: SparkSession, data_dir: str, layout: Layout = NAMED_LAYOUT) -> DataFrame:
-    return extract_fields(spread_table(spark, data_dir, "job_pages"), layout)
+def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract_fields(spread_table(spark, data_dir, "job_pages"))
 
 
-def _with_origin(spark: SparkSession, data_dir: str, name: str, attempts: recovery.Attempts) -> DataFrame:
-    found = _fields(spark, data_dir).select("page_id", recovery.with_origin(attempts).alias("found"))
+def _with_origin(spark: SparkSession, data_dir: str, name: str, finding: Column) -> DataFrame:
+    found = _fields(spark, data_dir).select("page_id", finding.alias("found"))
     return found.select("page_id", F.col("found.value").alias(name), "found.found_by")

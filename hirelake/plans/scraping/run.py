@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirelake.catalog import named_query
 from hirelake.functions.labels import experience_band
 from hirelake.lake import Lake, batch_stamp
-from hirelake.operators.balance import prefilter
+from hirelake.operators.balance import prefilter, salted_join
 from hirelake.operators.picks import last_per_key
 from hirelake.pages import recovery
 from hirelake.pages.fields import extract_fields
@@ -20,8 +20,10 @@ from hirelake.plans.warehouse.tables import Warehouse
 from hirelake.plans.web.etl import Outputs, load_records
 from hirelake.plans.web.searches import of_searches
 from hirelake.schemas import PLACEHOLDERS
-from hirelake.sinks.envelopes import envelope_stem, land_postings, read_envelopes
+from hirelake.sinks.envelopes import envelope_stem, land_postings, landings, read_envelopes
+from hirelake.sinks.table import Table
 from hirelake.sources.tables import read_table, spread_table
+from hirelake.storage import pin
 
 CRAWLS_ZONE = "web_crawls"
 LOAD_ORDER = ["collected_at", "crawl_id", "page_no", "url"]
@@ -34,7 +36,7 @@ def posting_records(job_pages: DataFrame, layout: Layout = NAMED_LAYOUT) -> Data
             "contract_type": recovery.recovered(recovery.contract_attempts()),
             "description": recovery.recovered(recovery.description_attempts()),
             "experience": experience_band("experience"),
-            "salary": recovery.recovered(recovery.salary_attempts()),
+            "salary": recovery.recovered_salary()["value"],
             "publication_date": recovery.recovered(recovery.publication_attempts()),
         }
     )
@@ -59,12 +61,15 @@ def scrape_crawls(
         job_pages = prefilter(job_pages, search_pages.select("crawl_id").distinct())
     found = crawl_log(search_pages, page_limit).where(F.col("outcome") == "found")
     links = found.select("crawl_id", "page_no", F.explode("links").alias("url"))
-    # Pages are reduced to their fields where they are read, so no HTML goes through these shuffles.
-    fetches = posting_records(job_pages, layout).withColumnRenamed("fetched_at", "collected_at")
-    pages = last_per_key(fetches, ["crawl_id", "url"], ["collected_at", "page_id"], ["collected_at", *PLACEHOLDERS])
+    fetched = job_pages.where(F.isnotnull("html"))
+    last_fetches = last_per_key(fetched, ["crawl_id", "url"], ["fetched_at", "page_id"], ["page_id"])
     file_name = F.format_string("%s_c%d.json", envelope_stem("saved_at"), "crawl_id")
     crawls = crawl_searches(search_pages).withColumnRenamed("started_at", "saved_at").withColumn("file_name", file_name)
-    records = links.join(crawls.drop("url"), "crawl_id").join(pages, ["crawl_id", "url"])
+    # Parsing is the costly step, so the pages are chosen by their narrow columns first.
+    chosen = pin(links.join(last_fetches, ["crawl_id", "url"]).drop("url"))
+    described = salted_join(chosen, crawls.drop("url"), ["crawl_id"], salt_by="page_id").drop("crawl_id")
+    pages = job_pages.join(chosen.select("page_id"), "page_id", "left_semi")
+    records = posting_records(pages, layout).withColumnRenamed("fetched_at", "collected_at").join(described, "page_id")
     land_postings(records, ["page_no", "url"], [*LOAD_ORDER, *PLACEHOLDERS], lake, CRAWLS_ZONE)
 
 
@@ -74,8 +79,21 @@ def scraped_records(lake: Lake) -> DataFrame:
 
 
 def load_crawls(skill_terms: DataFrame, lake: Lake, batch: str, outputs: Outputs) -> LoadCounts:
-    """Clean the landed crawls' records and deliver them, in the order in which their pages were fetched."""
-    return load_records(scraped_records(lake), LOAD_ORDER, skill_terms, lake, "crawls", batch, outputs)
+    """Clean the records of the landings that the warehouse lacks, and deliver them in the order of their fetches.
+
+    A late landing must not overwrite what later crawls found, so the days from its first on are read again.
+    """
+    marks = Table(lake.spark, lake.raw(f"{CRAWLS_ZONE}_loaded"), "landing int")
+    loaded = max((mark.landing for mark in marks.read().collect()), default=0)
+    newest = max((landing.number for landing in landings(lake, CRAWLS_ZONE)), default=0)
+    envelopes = read_envelopes(lake, CRAWLS_ZONE)
+    if loaded:
+        first_day = read_envelopes(lake, CRAWLS_ZONE, after=loaded).agg(F.min("ingest_date")).first()[0]
+        envelopes = envelopes.where(F.col("ingest_date") >= F.lit(first_day))
+    counts = load_records(envelopes.select(F.inline("jobs")), LOAD_ORDER, skill_terms, lake, "crawls", batch, outputs)
+    if outputs.warehouse:
+        marks.replace(lake.spark.range(1, numPartitions=1).select(F.lit(newest).alias("landing")))
+    return counts
 
 
 @named_query

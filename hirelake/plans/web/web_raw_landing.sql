@@ -1,11 +1,4 @@
-SELECT
-    replace(concat_ws(
-        '_', 'web', coalesce(nullif(search_query, ''), 'all_jobs'),
-        coalesce(nullif(search_location, ''), 'all_locations'),
-        strftime(timezone('UTC', collected_at), '%Y%m%d_%H%M%S.json')
-    ), ' ', '_') AS file_name,
-    timezone('UTC', collected_at)::DATE AS ingest_date,
-    count(*) AS total_jobs,
+SELECT file_name, timezone('UTC', collected_at)::DATE AS ingest_date, count(*) AS total_jobs,
     list(coalesce(url, '') ORDER BY record_id) AS urls
-FROM ${distinct_records}
+FROM ${named_records}
 GROUP BY ALL

@@ -49,6 +49,8 @@ TABLES = {
         url string, fetched_at timestamp, html string
     """,
     "job_pages": "page_id bigint, crawl_id bigint, url string, fetched_at timestamp, html string",
+    "layout_pages": "page_id bigint, url string, fetched_at timestamp, html string",
+    "page_selectors": "selector_id bigint, field string, selector string",
     "jobs": """
         id bigint, title string, company string, location string, contract_type string, description string,
         url string, source string, scraped_at timestamp, created_at timestamp

@@ -23,13 +23,6 @@ DEFAULTS = {
 }
 # A local disk is listed faster by a loop than by a job.
 LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
-# The streams remember every key that they have seen, which outgrows the heap.
-CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -37,7 +30,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("hirelake").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.conf.getAll
-    for name, value in (DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else CLUSTER_DEFAULTS)).items():
+    for name, value in (DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else {})).items():
         if name not in chosen:
             spark.conf.set(name, value)
     return spark

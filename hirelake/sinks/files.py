@@ -9,6 +9,10 @@ from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 from hirelake.lake import Lake
 from hirelake.operators.frames import empty_frame
 from hirelake.sinks.versions import live_versions, write_version
+from hirelake.storage import write_note
+
+# For other programs: this file in an output holds the name of the folder with its current files.
+POINTER = "_CURRENT"
 
 _INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -41,7 +45,9 @@ def write_records(rows: DataFrame, output: str, file_format: str = "json") -> st
     check_format(file_format)
     if file_format == "csv":
         rows = rows.withColumns({field.name: F.to_json(field.name, FORMATS["json"]) for field in _nested(rows.schema)})
-    return write_version(rows.sparkSession, rows.write.format(file_format).options(**FORMATS[file_format]), output)
+    folder = write_version(rows.sparkSession, rows.write.format(file_format).options(**FORMATS[file_format]), output)
+    write_note(rows.sparkSession, f"{output}/{POINTER}", folder.rpartition("/")[2])
+    return folder
 
 
 def current_folder(spark: SparkSession, output: str) -> str | None:

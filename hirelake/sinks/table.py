@@ -14,11 +14,15 @@ from pyspark.sql.types import StructType
 
 from hirelake.operators.frames import empty_frame, union_all
 from hirelake.operators.picks import last_per_key
-from hirelake.sinks.versions import FULL, PART, Version, live_versions, write_version
+from hirelake.sinks.versions import FOLD, FULL, PART, Version, live_versions, read_versions, write_version
+from hirelake.storage import size_in_bytes
 
-# After this many parts, the next merge first folds them into a full version, which keeps reads fast.
+# After this many parts, the next write first folds them into one, which keeps reads fast.
 MOST_PARTS = 30
 
+# The whole table is rewritten only once its parts have grown to this share of its last full version.
+REWRITE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Table:
@@ -58,10 +62,8 @@ class Table:
         key = list(self.key)
         if self.combine:
             changed = self.combine(parts.unionByName(base.join(parts, key, "left_semi")))
-        elif len(live) == 2:
-            changed = parts
         else:
-            changed = last_per_key(parts, key, [F.col("_metadata.file_path")], self.columns)
+            changed = self._folded(live[1:])
         return base.join(parts, key, "left_anti").unionByName(changed).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -84,10 +86,24 @@ class Table:
             # The rows are stored already, but a stream saves its state only while they are computed.
             rows.write.format("noop").mode("append").save()
         else:
-            if self.key and len(live) > MOST_PARTS:
-                self.replace(self.read())
+            if len(live) > MOST_PARTS:
+                self._compact(live)
             self._write(rows, PART, batch_id)
 
+    def _compact(self, live: Sequence[Version]) -> None:
+        base, *parts = (size_in_bytes(self.spark, version.path) for version in live)
+        rows, kind = (self.read(), FULL) if sum(parts) > REWRITE_SHARE * base else (self._folded(live[1:]), FOLD)
+        self._write(rows.hint("rebalance", *self.partition_by), kind)
+
+    def _folded(self, parts: Sequence[Version]) -> DataFrame:
+        """What these parts amount to together."""
+        rows = self._scan(parts)
+        if len(parts) == 1 or not self.key:
+            return rows
+        if self.combine:
+            return self.combine(rows)
+        return last_per_key(rows, self.key, [F.col("_metadata.file_path")], self.columns)
+
     def _on_top_of_initial(self, rows: DataFrame) -> DataFrame:
         if self.initial is None:
             return rows
@@ -102,7 +118,7 @@ class Table:
         write_version(self.spark, writer, self.path, kind, batch_id)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.schema(self.struct).parquet(*(version.path for version in versions))
+        return read_versions(self.spark.read.format("parquet").schema(self.struct), versions)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         """The table's columns in their order and types; those that the rows lack are null."""

@@ -1,23 +1,24 @@
 """Numbered folders, through which an output changes without ever being overwritten.
 
 Every write goes to the next free number and counts once Spark has put its `_SUCCESS` marker there, so a
-stopped run leaves the earlier state whole. A `full` version replaces everything before it; a `part`
-adds to it. An output has one writer at a time.
+stopped run leaves the earlier state whole. A `full` version replaces everything before it, a `part` adds
+to it, and a `fold` stands for all the parts since. An output has one writer at a time.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from hirelake.storage import child_names, exists
 
 FULL = "full"
 PART = "part"
+FOLD = "fold"
 MARKER = "_SUCCESS"
 
-_NAME = re.compile(rf"(\d{{8}})-({FULL}|{PART})(?:-batch(\d+))?")
+_NAME = re.compile(rf"(\d{{8}})-({FULL}|{PART}|{FOLD})(?:-batch(\d+))?")
 
 
 @dataclass(frozen=True)
@@ -40,11 +41,17 @@ def write_version(
     return path
 
 
+def read_versions(reader: DataFrameReader, versions: Sequence[Version]) -> DataFrame:
+    """Read several versions as one table. The option lets each of them have partition folders of its own."""
+    return reader.option("ignoreInvalidPartitionPaths", True).load([version.path for version in versions])
+
+
 def live_versions(spark: SparkSession, output: str) -> list[Version]:
     """What an output holds now: its last complete full version, if any, and the complete parts after it."""
     live = []
     for version in reversed(list(_started(spark, output))):
-        if exists(spark, f"{version.path}/{MARKER}"):
+        is_folded = bool(live) and live[0].kind == FOLD and version.kind != FULL
+        if not is_folded and exists(spark, f"{version.path}/{MARKER}"):
             live.insert(0, version)
             if version.kind == FULL:
                 break

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.common import is_filled, or_no_items
 from hirelake.functions.documents import parse_object
 from hirelake.functions.urls import file_date, last_segment
 from hirelake.operators.picks import first_per_key
-from hirelake.sources.files import API_FOLDER, LOCAL, is_listed_in
+from hirelake.sources.files import API_FOLDER, LOCAL, is_dated, is_listed_in
 from hirelake.storage import pin
 
 # The members of an offer that are read. `salaire` is a text, or an object with a label.
@@ -35,19 +35,25 @@ def open_api_files(files: DataFrame, start: date, end: date) -> DataFrame:
 
 def unreadable_api_files(files: DataFrame) -> DataFrame:
     """The files that are not an envelope: cut off, not JSON, or an error body."""
-    return files.where(F.isnull(_results("id: string"))).select(
-        "store", "path", "content", F.array(F.lit("not_an_envelope")).alias("reasons")
-    )
+    unreadable = F.isnull(parse_object("content", "resultats: array<struct<id: string>>")["resultats"])
+    return files.where(unreadable).select("store", "path", "content", F.lit(["not_an_envelope"]).alias("reasons"))
 
 
 def offer_occurrences(files: DataFrame) -> DataFrame:
-    """One flat row per offer with an id in the files, with its `store`, `path`, `file_name` and `pos`."""
-    listed = files.select("store", "path", F.posexplode(_results(OFFER)).alias("pos", "offer"))
+    """One flat row per offer with an id in the files, with its `store`, `path`, `file_name` and `pos`.
+
+    `landed_as` has the name and part number that a landed file states inside, and is null for other files.
+    """
+    root = parse_object("content", f"file_name: string, part: int, resultats: array<struct<{OFFER}>>")
+    envelopes = files.select("store", "path", F.inline(F.array(root)))
+    landed_as = F.when(F.isnotnull("part"), F.struct("file_name", "part")).alias("landed_as")
+    listed = envelopes.select("store", "path", landed_as, F.posexplode("resultats").alias("pos", "offer"))
     salary = F.col("offer.salaire")
     is_object = F.schema_of_variant(salary).startswith("OBJECT")
     return listed.where(is_filled("offer.id")).select(
         "store",
         "path",
+        "landed_as",
         "offer.id",
         last_segment("path").alias("file_name"),
         "pos",
@@ -66,17 +72,18 @@ def offer_occurrences(files: DataFrame) -> DataFrame:
     )
 
 
-def read_offers(files: DataFrame) -> DataFrame:
-    """The first occurrence of each offer id in the files, by file name and position."""
+def read_offers(files: DataFrame, *, per_day: bool = False) -> DataFrame:
+    """The first occurrence of each offer id in the files, or that of each `file_date`, by file name and position.
+
+    Landed files come in the order of their dates, and then of the names that they state.
+    """
     occurrences = offer_occurrences(files).drop("store", "path")
-    return first_per_key(occurrences, ["id"], ["file_name", "pos"], occurrences.columns)
+    dated = occurrences.withColumn("file_date", file_date("file_name"))
+    name = F.when(F.isnull("landed_as"), F.col("file_name")).otherwise(F.col("file_date"))
+    keys = ["id", "file_date"] if per_day else ["id"]
+    return first_per_key(dated, keys, [name, "landed_as", "pos", "file_name"], occurrences.drop("landed_as").columns)
 
 
 def _dated(files: DataFrame, start: date, end: date) -> DataFrame:
-    named = files.where(is_listed_in(API_FOLDER)).withColumn("file_name", last_segment("path"))
-    dated = named.withColumn("file_date", file_date("file_name"))
-    return dated.where(F.col("file_date").between(f"{start:%Y%m%d}", f"{end:%Y%m%d}"))
-
-
-def _results(members: str) -> Column:
-    return parse_object("content", f"resultats: array<struct<{members}>>")["resultats"]
+    named = files.where(is_listed_in(API_FOLDER) & is_dated(start, end)).withColumn("file_name", last_segment("path"))
+    return named.withColumn("file_date", file_date("file_name"))

@@ -1,14 +1,26 @@
 """Stored files as rows of `file_id`, `store`, `path`, `modified_at` and `content`."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from hirelake.functions.urls import file_date, last_segment
+from hirelake.operators.frames import empty_frame, union_all
+from hirelake.schemas import TABLES
+from hirelake.sources.fallback import SOURCE_ERRORS, report_failure
 from hirelake.storage import absolute_path
 
 LOCAL = "local"
 REMOTE = "remote"
 
+# The root folder of the `LOCAL` store, of the `REMOTE` one, or of both.
+Stores = Mapping[str, str]
+
 API_FOLDER = "raw/api/"
+RECEIPT_FOLDER = "receipts/api/"
 WEB_FOLDER = "raw/web/"
 AGENCY_FOLDER = "raw/agency/"
 PROCESSED_FOLDER = "processed/"
@@ -16,12 +28,28 @@ PROCESSED_FOLDER = "processed/"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_store(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Every non-empty file under a folder on any Hadoop file system, with its path relative to it.
+def read_store(spark: SparkSession, root: str, store: str, folder: str = "") -> DataFrame:
+    """Every non-empty file of a store on any Hadoop file system, or of one `folder` in it, by its relative path.
 
     A filter on the path is applied to the listing, so the files that it rules out are never opened.
     """
-    return _as_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root, store)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return _as_files(reader.load(f"{root}/{folder}"), root, store)
+
+
+def read_stores(spark: SparkSession, stores: Stores, folder: str = "") -> DataFrame:
+    """The files of several stores. One that is missing or cannot be listed is reported and adds none."""
+    found = []
+    for store, root in stores.items():
+        try:
+            found.append(read_store(spark, root, store, folder))
+        except SOURCE_ERRORS as error:
+            report_failure(store, error)
+    return union_all(found) if found else no_files(spark)
+
+
+def no_files(spark: SparkSession) -> DataFrame:
+    return empty_frame(spark, StructType.fromDDL(TABLES["lake_files"]))
 
 
 def stream_store(spark: SparkSession, root: str, store: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -54,6 +82,12 @@ def is_listed_in(folder: str) -> Column:
     return is_json_under(folder) & ((F.col("store") == REMOTE) | ((F.col("store") == LOCAL) & directly_inside))
 
 
+def is_dated(start: date | None, end: date | None) -> Column:
+    """Whether a file's name has a date, and that lies within a range. None leaves that end of it open."""
+    first, last = (f"{day:%Y%m%d}" if day else digit * 8 for day, digit in ((start, "0"), (end, "9")))
+    return file_date(last_segment("path")).between(first, last)
+
+
 def _as_files(found: DataFrame, root: str, store: str) -> DataFrame:
     # Only this column lets Spark prune the listing. It holds a URI, in which a plus sign is not a space.
     uri = F.col("_metadata.file_path")

@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.lake import Lake
+from hirelake.session import with_settings
+
+# The streams remember every key that they have seen, which would outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def drain(stream: DataFrame, lake: Lake, name: str, write_batch: Callable[[DataFrame, int], None]) -> None:
@@ -15,7 +24,8 @@ def drain(stream: DataFrame, lake: Lake, name: str, write_batch: Callable[[DataF
     last micro-batch comes again with the same id, and `write_batch` must then change nothing.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
-    query = writer.option("checkpointLocation", lake.streams(f"{name}/progress")).trigger(availableNow=True).start()
+    with with_settings(stream.sparkSession, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", lake.streams(f"{name}/progress")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

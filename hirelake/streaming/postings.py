@@ -21,7 +21,7 @@ from hirelake.streaming.batches import drain
 WINDOW_DAYS = 7
 
 SKILL_DEMAND = "window_start date, skill string, postings bigint"
-SKILL_DAYS = "url string, skill string, day date"
+SKILL_DAYS = "url string, skill string, day date, month date"
 
 
 def keep_warehouse_current(records: DataFrame, skill_terms: DataFrame, warehouse: Warehouse) -> None:
@@ -51,15 +51,17 @@ def track_skill_demand(records: DataFrame, skill_terms: DataFrame, lake: Lake) -
         return counts.groupBy(*key).agg(F.sum("postings").alias("postings"))
 
     demand = Table(lake.spark, lake.streams("skill_demand/counts"), SKILL_DEMAND, key=key, combine=add_up)
-    remembered = Table(lake.spark, lake.streams("skill_demand/days"), SKILL_DAYS)
+    remembered = Table(lake.spark, lake.streams("skill_demand/days"), SKILL_DAYS, partition_by=["month"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         found = with_description_skills(spread(batch, "record_id"), skill_terms)
         mentions = unnest(found, "skills", "skill").select("url", "skill", utc_date("collected_at").alias("day"))
         with cached(mentions.distinct()) as arrived:
+            nearby = _days_near(arrived, remembered.read())
             # The counts go first: once the days are remembered, they would no longer look new.
-            demand.merge(add_up(_windows_gained(arrived, remembered.read())), batch_id)
-            remembered.append(arrived, batch_id)
+            demand.merge(add_up(_windows_gained(arrived, nearby)), batch_id)
+            new = arrived.join(nearby, arrived.columns, "left_anti").withColumn("month", F.trunc("day", "month"))
+            remembered.append(new.hint("rebalance", "month"), batch_id)
 
     described = records.where(is_filled("url")).select("record_id", "url", "collected_at", "description")
     drain(described, lake, "skill_demand", write_batch)
@@ -90,10 +92,15 @@ def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_skill_demand(records, skill_terms, Lake.fresh(spark)).read()
 
 
-def _windows_gained(arrived: DataFrame, remembered: DataFrame) -> DataFrame:
-    # Only days that can share a window with the batch matter, which lets the scan skip older files.
-    first, last = arrived.agg(F.date_sub(F.min("day"), WINDOW_DAYS), F.date_add(F.max("day"), WINDOW_DAYS)).first()
-    nearby = remembered.where(F.col("day").between(F.lit(first), F.lit(last)))
+def _days_near(arrived: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The remembered days of a batch's postings that can share a window with it. Other months stay unread."""
+    extent = arrived.agg(F.date_sub(F.min("day"), WINDOW_DAYS), F.date_add(F.max("day"), WINDOW_DAYS)).first()
+    first, last = (F.lit(day).cast("date") for day in extent)
+    near = remembered.where(F.col("month").between(F.trunc(first, "month"), last) & F.col("day").between(first, last))
+    return near.drop("month").join(arrived, "url", "left_semi")
+
+
+def _windows_gained(arrived: DataFrame, nearby: DataFrame) -> DataFrame:
     days = union_all([arrived, nearby.withColumnRenamed("day", "earlier_day")])
     gained = F.array_except(_window_starts(F.collect_set("day")), _window_starts(F.collect_set("earlier_day")))
     per_mention = days.groupBy("url", "skill").agg(gained.alias("gained"))

@@ -27,13 +27,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=2)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def data_dir(tables_root):
+    return os.path.join(tables_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data_dir(tables_root):
+    return os.path.join(tables_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

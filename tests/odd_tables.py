@@ -179,6 +179,8 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "skill_terms": [{"term_id": n, "term": term, "kind": kind} for n, (term, kind) in enumerate(TERMS)][::-1],
         "search_requests": [_request(random, n) for n in range(40)],
         "check_runs": [_check_run(random, n) for n in range(40)],
+        "layout_pages": [_posting_page(random, n) for n in range(40)],
+        "page_selectors": [{"selector_id": 1, "field": "title", "selector": "h1"}],
     }
 
 

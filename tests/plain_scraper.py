@@ -54,7 +54,7 @@ class Tree(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         node = Node(tag, dict(attrs), self.current)
-        self.current.children.append(node)
+        self.current.children.append(Node(tag, {}, self.current) if tag == "template" else node)
         if tag not in ("br", "meta", "link"):
             self.current = node
 
@@ -175,7 +175,8 @@ def salary(fields, body):
     ]
     passages = [found for pattern in patterns for found in re.findall(pattern, body, re.IGNORECASE)]
     mention = first(text for text in passages if len(text) > 3 and re.search(r"\d", text))
-    return first_attempt(field=salary_wording(fields["salary"] or ""), text=salary_wording((mention or "").strip()))
+    text, origin = first_attempt(field=fields["salary"], text=(mention or "").strip())
+    return None if text in (None, "Salaire non disponible") else salary_wording(text), origin
 
 
 def publication_date(root, fields, fetched_at):

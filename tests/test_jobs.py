@@ -30,7 +30,6 @@ from hirelake.schemas import JOB_FIELDS
 from hirelake.sinks import envelopes
 from hirelake.sinks.database import Database
 from hirelake.sinks.envelopes import read_envelopes
-from hirelake.sinks.files import current_folder
 from hirelake.sinks.quarantine import read_quarantine
 from hirelake.sinks.snapshots import read_snapshot
 from hirelake.sinks.table import Table
@@ -90,7 +89,8 @@ def test_api_loads_merge_by_id_and_quarantine_the_rest(api_files, lake):
 def test_csv_export_replaces_its_folder_and_skips_the_warehouse(spark, api_files, lake):
     for last_day in (2, 1):
         run_api_etl(api_files, lake, date(2025, 1, 1), date(2025, 1, last_day), warehouse=False, csv=True)
-    exported = spark.read.csv(current_folder(spark, export_folder(lake, date(2025, 1, 1))), header=True)
+    export = Path(export_folder(lake, date(2025, 1, 1)))
+    exported = spark.read.csv(str(export / (export / "_CURRENT").read_text()), header=True)
     assert sorted(row.id for row in exported.collect()) == ["a", "b", "c"]
     assert not Path(lake.root, "warehouse").exists()
 
@@ -201,10 +201,13 @@ def test_paging_stops_at_the_limits_and_lands_files_that_the_load_can_read(spark
     assert [offer["id"] for offer in last["resultats"]] == [str(n) for n in range(3000, 3150)]
     assert load_collected_pages(lake, "one") == LoadCounts(read=3150, rejected=0)
 
+    assert collect_searches(*inputs, lake, "two", to_the_end=True).where("truncated").isEmpty()
+    assert load_collected_pages(lake, "two") == LoadCounts(read=3200, rejected=0)
+
 
 @pytest.mark.usefixtures("small_groups_are_heavy")
 def test_large_envelopes_are_landed_in_parts(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(envelopes, "POSTINGS_PER_PART", 2)
+    monkeypatch.setattr(envelopes, "RECORDS_PER_PART", 2)
     assert_matches_statement(web_raw_landing(spark, odd_dir), odd_dir, "web_raw_landing")
 
 
@@ -227,7 +230,7 @@ def test_late_records_become_further_parts_of_their_envelope(spark, lake):
         records = [{"record_id": number, "collected_at": at("2025-05-01")} for number in numbers]
         land_records(table(spark, "web_postings", records), lake)
     parts = read_envelopes(lake, RECORDS_ZONE).select("part", "metadata.total_jobs", "jobs.record_id")
-    assert sorted(parts.collect()) == [(1, 2, [1, 3]), (2, 3, [2])]
+    assert sorted(parts.collect()) == [(1, 2, [1, 3]), (2, 1, [2])]
 
 
 def test_merge_takes_the_chosen_searches_and_writes_nothing_without_any(spark, odd_dir, lake):
@@ -244,6 +247,16 @@ def test_a_second_upload_copies_nothing(spark, odd_dir, lake):
     assert_same_rows(second, [row if row["action"] == "kept" else row | {"action": "unchanged"} for row in first])
 
 
+def test_a_second_upload_sees_what_changed_in_the_remote_store(spark, lake):
+    def upload(**remote):
+        local = remote_files(spark, {"a": "mine"}).withColumns({"store": F.lit("local"), "file_id": F.lit(-1)})
+        return dict(sync_stores(local.union(remote_files(spark, remote)), lake).select("path", "action").collect())
+
+    assert upload() == {"a": "uploaded"}
+    assert upload(a="theirs", b="new") == {"a": "replaced", "b": "kept"}
+    assert upload(a="theirs", b="new") == {"a": "unchanged", "b": "kept"}
+
+
 def test_repeated_table_loads_add_nothing_and_keep_ids(spark, odd_dir, lake):
     names = "api_offers", "web_postings", "skill_terms"
     sightings, records, terms = (read_table(spark, odd_dir, name) for name in names)
@@ -297,3 +310,6 @@ def test_database_loads_repeat_and_its_keys_hold(spark, odd_dir, lake):
     orphan = table(spark, "job_skills", [{"job_id": 999, "skill_id": 999}])
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.add_missing("job_skills", orphan, [["job_id", "skill_id"]])
+    namesake = database.read("skills", "id").limit(1).withColumn("id", F.lit(999))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.add_missing("skills", namesake, [["id"]])

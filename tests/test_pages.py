@@ -33,6 +33,9 @@ def texts_of(source, tag):
         ("<div title='>'>a<SCRIPT>'</div>'</script >b<b class='cut", "div", ["ab"]),
         ("<head><title><div>x</div></title></head>y", "body", ["y"]),
         ("<textarea><div>x</div></textarea>", "div", []),
+        ("<template><h1>{{title}}</h1><template></template><h1>x</h1></template><h1>real</h1>", "h1", ["real"]),
+        ("<iframe><a>x</a></iframe><noembed><a>y</a></noembed><noframes><a>z</a></noframes><a>b</a>", "a", ["b"]),
+        ("<h1>Data <td>Engineer</td></h1>", "h1", ["Data Engineer"]),
         ("<div>" * 5000 + "deep", "body", ["deep"]),
         ("<p>&#" + "9" * 5000, "div", []),
     ],
@@ -45,6 +48,7 @@ def test_elements_cover_the_text_that_a_browser_gives_them(source, tag, texts):
 def test_any_jumble_of_tags_gives_trimmed_texts_inside_the_page():
     random = Random(2)
     tags = "a b body br dd div h1 h2 head html li option p script select svg table td textarea title tr ul".split()
+    tags += ["iframe", "template"]
     pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} a='>'/>", "<{}")]
     pieces += ["<", ">", "<!--", "-->", "&", "&#0;", "&#xD800;", "'", "=", " ", "\n", "\0", *["mot"] * 20]
     for _ in range(5000):
@@ -95,4 +99,15 @@ def test_full_layout_reads_fields_by_position(spark):
     """
     row = extract_fields(spark.createDataFrame([(source,)], "html string"), FULL_LAYOUT).first()
     assert (row.title, row.company, row.location, row.contract_type) == ("Cariste", "Acme", "Lyon", "CDI")
-    assert (row.experience, row.salary, row.date_text) == ("2 ans", "30k", "Publiée hier")
+    assert (row.category, row.experience, row.salary, row.date_text) == (None, "2 ans", "30k", "Publiée hier")
+
+
+def test_inert_elements_count_as_siblings_and_text_means_the_first_node(spark):
+    source = "<div><script></script><template><p>x</p></template><p>a<br>Lieu</p><p>Lyon</p></div>"
+    expected = {
+        "p:nth-child(4)": ["Lyon"],
+        "//p[contains(text(), 'Lieu')]/following-sibling::p": [],
+        "//p[contains(string-join(text()), 'Lieu')]/following-sibling::p": ["Lyon"],
+    }
+    page = parsed_pages(spark.createDataFrame([(source,)], "html string"), expected)
+    assert dict(zip(expected, page.select(*map(all_texts, expected)).first(), strict=True)) == expected

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from hirelake.catalog import named_queries
 from hirelake.operators import balance
+from hirelake.plans.market.report import warehouse_counts
 from hirelake.sources.api_files import open_api_files
 from hirelake.sources.files import LOCAL, read_store
+from hirelake.sources.tables import warehouse_tables
 from tests.helpers import plan_of, write_file
 
 QUERIES = named_queries()
@@ -64,6 +66,15 @@ def test_sightings_are_filtered_in_the_scan_and_reduced_before_the_shuffle(spark
     assert "partial_max_by" in plan
 
 
+def test_the_report_reads_the_jobs_once_and_once_more_for_their_ids(spark, data_dir):
+    plan = plan_of(warehouse_counts(*warehouse_tables(spark, data_dir)))
+    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan)) == ["job_skills", "jobs", "jobs", "skills"]
+
+
+def test_the_preview_cuts_its_results_before_the_ranking_shuffle(spark, data_dir):
+    assert re.search(r"row_number\(\), 5, Partial", plan_of(QUERIES["search_result_preview"](spark, data_dir)))
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -50,15 +50,6 @@ def test_recovered_field_and_its_origin(spark, folder, query, column):
     assert_same_rows(rows_of(query(spark, folder)), expected)
 
 
-def test_full_selector_chains_find_what_the_named_selectors_find(spark, data_dir):
-    full = {row["page_id"]: row for row in rows_of(postings.page_selector_extract(spark, data_dir))}
-    pages = fetched(data_dir, "job_pages")
-    assert len(full) == len(pages)
-    for page in pages:
-        named = {name: text for name, text in plain_scraper.read_posting(page)["fields"].items() if text}
-        assert named.items() <= full[page["page_id"]].items()
-
-
 def test_link_harvest(spark, folder):
     expected = [
         {"url": url, **{name: page[name] for name in ("page_id", "crawl_id", "page_no")}}

@@ -13,7 +13,7 @@ from hirelake.sinks import table as table_module
 from hirelake.sinks.files import deliver, read_records, write_records
 from hirelake.sinks.quarantine import quarantine, read_quarantine
 from hirelake.sinks.table import Table
-from hirelake.sinks.versions import obsolete_versions
+from hirelake.sinks.versions import live_versions, obsolete_versions
 from tests.helpers import assert_same_rows, at, files_under, rows_of
 
 PAIRS = "key int, value string"
@@ -36,6 +36,20 @@ def test_merges_survive_compaction(spark, tmp_path, monkeypatch):
     assert obsolete == ["00000001-full", "00000002-part", "00000003-part"]
 
 
+@pytest.mark.parametrize("key", [["key"], []])
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(table_module, "MOST_PARTS", 2)
+    table = Table(spark, str(tmp_path), PAIRS, key=key)
+    table.replace(spark.range(100, 5000).selectExpr("int(id) AS key", "sha1(string(id)) AS value"))
+    for step in range(7):
+        table.merge(pairs(spark, **{f"step{step}": step % 3}).coalesce(1), step)
+        live = live_versions(spark, table.path)
+        assert live[0].number == 1 and len(live) <= 3
+    steps = range(4, 7) if key else range(7)
+    assert sorted(table.read().where("key < 100").collect()) == sorted((step % 3, f"step{step}") for step in steps)
+    assert table.read().count() == 4900 + len(steps)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIRS, key=["key"])
     assert table.read().columns == ["key", "value"]
@@ -111,6 +125,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(Path(storage.shared_folder(spark)).name in path for path in pinned.inputFiles())
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with storage.scratch_tables(spark) as keep:
+        inner = keep(spark.range(3))
+        result = storage.pin(inner)
+    assert result.count() == 3
+    assert not any(storage.exists(spark, path) for path in inner.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(storage, "is_local", lambda _: False)
     monkeypatch.setattr(storage, "SHARED_FOLDER_SETTING", "spark.hirelake.test.folder")

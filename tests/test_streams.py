@@ -7,7 +7,6 @@ import pytest
 
 from hirelake.lake import Lake
 from hirelake.plans.warehouse.tables import Warehouse, loaded_jobs
-from hirelake.session import CLUSTER_DEFAULTS
 from hirelake.sinks import table as table_module
 from hirelake.sinks.quarantine import read_quarantine
 from hirelake.sinks.table import Table
@@ -120,10 +119,8 @@ def test_offer_dedupe_query(spark, data_dir, empty_dir):
     assert offers.stream_offer_dedupe(spark, empty_dir).isEmpty()
 
 
-def test_state_survives_a_stop_in_the_store_that_clusters_use(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_plain_session_keeps_its_state_off_the_heap_and_over_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     session = spark.newSession()
-    for name, value in CLUSTER_DEFAULTS.items():
-        session.conf.set(name, value)
     lake, feed = Lake(session, str(tmp_path / "lake")), Feed(session, odd_dir, "api_offers", tmp_path)
     table = run_with_a_stop(lambda stream: offers.count_collection(stream, lake), feed, lake, monkeypatch)
     assert_matches_statement(table.read(), odd_dir, "stream_daily_collection_counts")
