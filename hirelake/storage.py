@@ -101,7 +101,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Pin]:
 
     def keep(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, compression="zstd")
+        # A large dictionary pays for columns such as words, with many values that come again and again.
+        rows.write.option("parquet.dictionary.page.size", 8 << 20).parquet(path, compression="zstd")
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
