@@ -10,14 +10,16 @@ and of Sandes et al., "Bitmap Filter" (2017). None of them can lose a match. All
    which settles most of a large group of near copies, and just the rest meet all earlier holders.
 """
 
+from collections.abc import Callable
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.common import constant_list
-from hirelake.llm.corpus import KEY, keyed, least_overlap, lines, without_lines, words
-from hirelake.operators.balance import heavy_groups
-from hirelake.operators.frames import union_all
+from hirelake.llm.corpus import KEY, keyed, least_overlap, lines, without_lines
 from hirelake.operators.ranking import top_per_group
+from hirelake.session import task_count
 from hirelake.storage import Pin, pin, scratch_tables
 
 # Words are counted in this many hashed cells. Any fixed order of the words gives the same result.
@@ -26,6 +28,10 @@ RARITY_CELLS = 1 << 19
 # How many of a word's earliest holders a line meets first.
 EARLIEST_HOLDERS = 16
 
+# A token's rank is its frequency level, and then so many bits of its hash. A collision only adds a candidate.
+_LEVELS_PER_BIT = 3
+_RANK_BITS = 32
+
 _PLACE = [*KEY, "line"]
 
 
@@ -44,10 +50,8 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = keyed(documents)
     with scratch_tables(documents.sparkSession) as keep:
         all_lines = keep(_token_sets(texts)).where("size > 0")
-        sets = keep(_distinct_sets(all_lines, percent))
-        matched = _sets_with_earlier_match(sets, all_lines, percent, keep)
-        staying = sets.join(matched, "set", "left_anti").select("place.*")
-        going = all_lines.join(staying, _PLACE, "left_anti")
+        copies, entries = _screen(all_lines, percent, keep)
+        going = copies.union(_lines_with_earlier_match(entries, all_lines, percent, keep))
         removals = pin(going.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("numbers")))
 
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
@@ -58,78 +62,83 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 def _token_sets(texts: DataFrame) -> DataFrame:
     """Every line with its distinct `tokens`, their number as `size` and their fingerprint as `set`."""
     numbered = texts.select(*KEY, F.posexplode_outer(lines(F.lower("text"))).alias("line", "content"))
-    tokens = F.sort_array(F.array_distinct(F.transform(words("content"), lambda word: F.xxhash64(word))))
+    hashes = F.array_distinct(F.transform(F.split("content", r"\s"), lambda word: F.xxhash64(word)))
+    tokens = F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit(""))))
     with_tokens = numbered.select(*_PLACE, tokens.alias("tokens"))
     return with_tokens.withColumns({"size": F.size("tokens"), "set": F.xxhash64("tokens")})
 
 
-def _distinct_sets(all_lines: DataFrame, percent: int) -> DataFrame:
-    """Each `set` with the `place` of its first line, its `prefix` and its bitmap in `low_bits` and `high_bits`."""
-    rarity = _commonness_by_cell(all_lines)
-
-    def rank(token: Column) -> Column:
-        commonness = F.coalesce(F.get(rarity, _cell(token)), F.lit(0)).cast("bigint")
-        return F.shiftleft(commonness, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
-
-    size = F.col("size")
-    rarest = F.slice(F.sort_array(F.transform("tokens", rank)), 1, size - least_overlap(size, percent) + 1)
-    traits = {
-        "size": size,
-        # Shortened hashes shuffle faster, and a collision only adds a candidate.
-        "prefix": F.transform(rarest, lambda token: token.bitwiseAND(2**40 - 1)),
-        "low_bits": _parities(0),
-        "high_bits": _parities(1),
-    }
-    described = all_lines.withColumns(traits).select("set", F.struct(*_PLACE).alias("place"), *traits)
-    return described.groupBy("set").agg(F.min("place").alias("place"), *(F.first(name).alias(name) for name in traits))
-
-
-def _commonness_by_cell(all_lines: DataFrame) -> Column:
-    """A constant list with the logarithm of the number of lines that hold a token of each cell."""
+def _screen(all_lines: DataFrame, percent: int, keep: Pin) -> tuple[DataFrame, DataFrame]:
+    """The places of the lines whose set came before, and the other lines' prefix entries that may lead to a match."""
+    spark = all_lines.sparkSession
+    levels = _frequency_levels(all_lines)
+    # A semi-join holds all entries of a token in one task. Tokens that could exceed a task's share pass unseen.
+    share = sum(2 ** (level / _LEVELS_PER_BIT) for level in levels) * (101 - percent) / 100 / task_count(spark)
+    is_heavy = F.col("token") >= int(_LEVELS_PER_BIT * log2(share + 1)) << _RANK_BITS
+    with scratch_tables(spark) as keep_briefly:
+        sets = keep_briefly(_distinct_sets(all_lines, levels, percent))
+        exploded = sets.select("set", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("before", "token"))
+        entries = exploded.withColumn("left", F.col("size") - F.col("before")).drop("before")
+        light, partner = entries.where(~is_heavy), _may_match(percent) & (F.col("x.set") != F.col("y.set"))
+        suspects = light.alias("x").join(light.alias("y"), partner, "left_semi").union(entries.where(is_heavy))
+        copies = all_lines.select(*_PLACE).join(sets.select("place.*"), _PLACE, "left_anti")
+        return keep(copies), keep(suspects.join(sets.select("set", "place"), "set"))
+
+
+def _frequency_levels(all_lines: DataFrame) -> list[int]:
+    """For each cell, the logarithm of the number of lines that hold one of its tokens."""
     tokens = all_lines.select(F.explode("tokens").alias("token"))
     every_cell = all_lines.sparkSession.range(RARITY_CELLS).toDF("token")
     counts = tokens.union(every_cell).groupBy(_cell(F.col("token")).alias("cell")).count()
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
+    level = F.least(F.floor(_LEVELS_PER_BIT * F.log2("count")), F.lit(127))
     by_cell = F.sort_array(F.collect_list(F.col("cell").cast("bigint") * 128 + level))
-    return constant_list(counts.select(F.transform(by_cell, lambda entry: entry % 128)).first()[0], "tinyint")
+    return counts.select(F.transform(by_cell, lambda entry: entry % 128)).first()[0]
 
 
 def _cell(token: Column) -> Column:
     return token.bitwiseAND(RARITY_CELLS - 1).cast("int")
 
 
-def _parities(half: int) -> Column:
-    """One half of a bitmap of 128 bits, of which each token flips one."""
+def _distinct_sets(all_lines: DataFrame, levels: list[int], percent: int) -> DataFrame:
+    """Each `set` with the `place` of its first line, its `prefix`, and a bitmap of which each token flips one bit."""
+    level_of_cell = constant_list(levels, "bigint")
 
-    def flip(bits: Column, token: Column) -> Column:
-        is_here = F.shiftrightunsigned(token, 63).bitwiseXOR(half)
-        return bits.bitwiseXOR(F.call_function("shiftleft", is_here, token.bitwiseAND(63).cast("int")))
+    def rank(token: Column) -> Column:
+        level = F.shiftleft(F.get(level_of_cell, _cell(token)), _RANK_BITS)
+        # Spark sorts several times faster where it knows that there are no nulls.
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(token, 64 - _RANK_BITS)), F.lit(0))
 
-    return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
+    def parities(weight: Callable[[Column], Column]) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", weight(token), token.bitwiseAND(63).cast("int")))
 
+        return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
 
-def _sets_with_earlier_match(sets: DataFrame, all_lines: DataFrame, percent: int, keep: Pin) -> DataFrame:
-    entries = keep(_entries_with_partner(sets, percent).join(sets.select("set", "place"), "set"))
-    tokens = keep(all_lines.join(entries.select("place.*").distinct(), _PLACE, "left_semi").select("set", "tokens"))
+    size = F.col("size")
+    traits = {
+        "size": size,
+        "prefix": F.slice(F.sort_array(F.transform("tokens", rank)), 1, size - least_overlap(size, percent) + 1),
+        "all_bits": parities(lambda _: F.lit(1).cast("bigint")),
+        "high_bits": parities(lambda token: F.shiftrightunsigned(token, 63)),
+    }
+    described = all_lines.withColumns(traits).select("set", F.struct(*_PLACE).alias("place"), *traits)
+    sets = described.groupBy("set").agg(F.min("place").alias("place"), *(F.first(name).alias(name) for name in traits))
+    return sets.withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits"))).drop("all_bits")
 
-    earliest = top_per_group(entries, ["token"], ["place"], EARLIEST_HOLDERS)
-    settled = keep(_verified(entries, earliest, tokens, percent))
-    return settled.union(_verified(entries.join(settled, "set", "left_anti"), entries, tokens, percent))
 
+def _lines_with_earlier_match(entries: DataFrame, all_lines: DataFrame, percent: int, keep: Pin) -> DataFrame:
+    suspects = all_lines.select(*_PLACE, "tokens").join(entries.select("place.*").distinct(), _PLACE, "left_semi")
+    suspects = keep(suspects.withColumn("set", F.xxhash64("tokens")))
+    tokens = suspects.select("set", "tokens")
 
-def _entries_with_partner(sets: DataFrame, percent: int) -> DataFrame:
-    """The prefix tokens of each set that may lead to a match, with the number of tokens `left` from there on."""
-    exploded = sets.select("set", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("before", "token"))
-    entries = exploded.withColumn("left", F.col("size") - F.col("before")).drop("before")
-    # A semi-join would hold all entries of a token in one task, so those of the heaviest tokens pass unseen.
-    heavy = heavy_groups(entries, ["token"])
-    light, *unseen = [entries] if heavy is None else [entries.where(~heavy), entries.where(heavy)]
-    partner = _may_match(percent) & (F.col("x.set") != F.col("y.set"))
-    return union_all([light.alias("x").join(light.alias("y"), partner, "left_semi"), *unseen])
+    earliest = top_per_group(entries, ["token"], ["place"], EARLIEST_HOLDERS)
+    settled = keep(_verified(entries, earliest, tokens, percent))
+    matched = settled.union(_verified(entries.join(settled, "set", "left_anti"), entries, tokens, percent))
+    return suspects.join(matched, "set", "left_semi").select(*_PLACE)
 
 
 def _may_match(percent: int) -> Column:
-    """Whether entries `x` and `y` can be the first token that two similar sets share."""
+    """Whether entries `x` and `y` can be the first token that two similar sets share, with so many `left`."""
     sizes = "(bigint(x.size) + y.size)"
     lengths_fit = f"100L * least(x.size, y.size) >= {percent}L * greatest(x.size, y.size)"
     enough_left = f"{100 + percent}L * least(x.left, y.left) >= {percent} * {sizes}"

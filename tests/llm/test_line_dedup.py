@@ -49,7 +49,7 @@ def test_near_copies_and_odd_rows(spark, percent):
     assert_same_rows(deduplicated(spark, rows, percent), by_brute_force(rows, percent))
 
 
-def test_heavy_tokens_and_a_poor_word_order_lose_no_match(spark, monkeypatch, small_groups_are_heavy):
+def test_heavy_tokens_and_a_poor_word_order_lose_no_match(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "RARITY_CELLS", 2)
     monkeypatch.setattr(line_dedup, "EARLIEST_HOLDERS", 1)
     assert_same_rows(deduplicated(spark, similar_documents()), by_brute_force(similar_documents(), 80))
