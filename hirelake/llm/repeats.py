@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.buffers import Batches, RangeHashes, byte_chunks, enumerate_items, starts_run, task
+from hirelake.llm.buffers import CHUNK_BYTES, Batches, RangeHashes, byte_chunks, enumerate_items, starts_run, task
 from hirelake.llm.corpus import KEY, keyed
 from hirelake.llm.run_index import RunLengthIndex, join_strings
 from hirelake.session import task_count
@@ -97,7 +97,7 @@ def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _cut_segments(batches: Batches, window: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
     """Assign every window to one segment. A segment can repeat a window of its own only if its anchor `recurs`."""
-    for rows, data, offsets in byte_chunks(batches, "bytes"):
+    for rows, data, offsets, skipped in _stretches(batches, window):
         hashes = RangeHashes(data)
         candidates = hashes.sliding(anchor_length).view(np.int64)
         anchors = _sliding_min(candidates, window - anchor_length + 1)
@@ -118,7 +118,7 @@ def _cut_segments(batches: Batches, window: int, anchor_length: int) -> Iterator
             {
                 "id": rows["id"].take(owners),
                 "version": rows["version"].take(owners),
-                "at": firsts - offsets[owners],
+                "at": skipped + firsts - offsets[owners],
                 "length": lasts + window - firsts,
                 "anchor": anchors[firsts],
                 "segment": hashes.between(firsts, lasts + window).view(np.int64),
@@ -127,6 +127,14 @@ def _cut_segments(batches: Batches, window: int, anchor_length: int) -> Iterator
         )
 
 
+def _stretches(batches: Batches, window: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, int]]:
+    """As `byte_chunks`, but a long text comes in overlapping stretches, each with the number of bytes before it."""
+    for rows, data, offsets in byte_chunks(batches, "bytes"):
+        for skipped in range(0, len(data) - window + 1, CHUNK_BYTES):
+            stretch = data[skipped : skipped + CHUNK_BYTES + window - 1]
+            yield rows, stretch, np.minimum(offsets, len(stretch)), skipped
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

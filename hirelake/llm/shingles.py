@@ -4,12 +4,18 @@ import numpy as np
 
 from hirelake.llm.buffers import HASH_BASE, RangeHashes, scramble, starts_run
 
+# Hashing takes some thirty bytes of memory per byte, so a very long text goes piece by piece.
+_WORDS_AT_ONCE = 1 << 14
+
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
     """Per text, its distinct runs of `width` words with A-Z in lower case. Fewer words are one shingle together."""
     data = data | ((data - np.uint8(ord("A")) < 26) * np.uint8(32))
     starts, ends = _word_ranges(data, offsets)
-    hashes = np.r_[RangeHashes(data).between(starts, ends), np.zeros(width, np.uint64)]
+    hashes = np.zeros(len(starts) + width, np.uint64)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        some, skipped = slice(first, min(first + _WORDS_AT_ONCE, len(starts))), starts[first]
+        hashes[some] = RangeHashes(data[skipped : ends[some][-1]]).between(starts[some] - skipped, ends[some] - skipped)
 
     first_words = np.searchsorted(starts, offsets)
     counts = np.diff(first_words)
