@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.common import ColumnOrName, empty_if_null, let
-from hirelake.operators.balance import spread
 from hirelake.sources.tables import table_path
+from hirelake.storage import size_in_bytes
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -19,6 +19,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 KEY = ["id", "version"]
 _NO_ID = 2**63 - 1
 
+# Spark cuts no file into shorter splits than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a corpus table with its declared schema."""
@@ -27,7 +30,9 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read `documents` for costly work on each text: a short table is spread over all cores."""
-    return spread(read_corpus(spark, data_dir, "documents"), "doc_id")
+    documents, cores = read_corpus(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_short = size_in_bytes(spark, table_path(data_dir, "documents")) < cores * _LEAST_SPLIT_BYTES
+    return documents.repartition(cores, "doc_id") if is_short else documents
 
 
 def keyed(documents: DataFrame) -> DataFrame:
