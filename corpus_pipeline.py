@@ -7,7 +7,7 @@ A stage takes `(spark, docs, sf_dir)` and works on all of `docs`. Each but the l
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.corpus import DOCUMENT_COLUMNS, KEY, keyed, read_corpus, spread_documents, without_documents
+from hirelake.llm.corpus import DOCUMENT_COLUMNS, KEY, keyed, spread_documents, without_documents
 from hirelake.llm.language import identify_languages, text_evidence
 from hirelake.llm.language_model import train_text_model
 from hirelake.llm.line_dedup import remove_similar_lines
@@ -16,7 +16,6 @@ from hirelake.llm.ngram_join import jaccard_components
 from hirelake.llm.packing import pack_along_curve
 from hirelake.llm.queries import END_OF_DOCUMENT, TOKENIZER
 from hirelake.llm.tokens import read_tokenizer
-from hirelake.operators.balance import spread
 from hirelake.operators.ranking import top_per_group
 from hirelake.storage import pin
 
@@ -49,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that start within a mix that damps the large sources. Rows with one `doc_id` go together."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
+    docs = _documents(docs)
     sizes = document_sizes(docs)
     left_over = mix_sources(sizes, damped_weights(sizes)).where("start = 0 AND NOT selected")
     return without_documents(docs, pin(left_over.select("doc_id")))
@@ -72,11 +71,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in a folder. Each result is written as Parquet and read again."""
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs = spread_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = pin(stage(spark, docs, sf_dir))
     return docs
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    return spread(docs.select(*DOCUMENT_COLUMNS), "doc_id")
+    return docs.select(*DOCUMENT_COLUMNS)
