@@ -225,7 +225,7 @@ def relay(run: Run) -> None:
 @command(*OUTPUTS)
 def records_etl(run: Run) -> None:
     """Load the table of scraped records."""
-    records = run.table("web_postings").distinct()
+    records = run.table("web_postings").dropDuplicates(["record_id"])
     load_records(records, ["record_id"], run.skill_terms(), run.lake, "scraped", run.batch, run.outputs())
 
 

@@ -73,7 +73,7 @@ def api_offer_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     spaces. A date is the day that its text starts with, whatever zone follows; junk gives null.
     """
     cleaned = with_clean_fields(flat_sightings(spread_table(spark, data_dir, "api_offers")))
-    return cleaned.select("sighting_id", "id", *CLEAN_COLUMNS, *DATE_COLUMNS).distinct()
+    return cleaned.select("sighting_id", "id", *CLEAN_COLUMNS, *DATE_COLUMNS).dropDuplicates(["sighting_id"])
 
 
 @named_query

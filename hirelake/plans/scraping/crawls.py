@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hirelake.catalog import named_query
 from hirelake.functions.dates import DAY_MICROS
 from hirelake.functions.urls import absolute_link, search_url
+from hirelake.operators.balance import salted_join
 from hirelake.operators.frames import unnest
 from hirelake.operators.picks import first_per_key, last_per_key
 from hirelake.pages.selectors import all_texts, attribute_values, parsed_pages
@@ -52,7 +53,7 @@ def crawl_log(search_pages: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFram
         "crawl_id", F.least("last_page", F.lit(page_limit)).cast("int").alias("planned_pages")
     )
     attempts = search_pages.groupBy(*page).agg(F.count("*").alias("attempts"))
-    logged = attempts.join(latest.drop("last_page"), page, "left").join(plans, "crawl_id", "left")
+    logged = salted_join(attempts, plans, ["crawl_id"], "page_no", "left").join(latest.drop("last_page"), page, "left")
     return logged.fillna({"planned_pages": 0}).withColumn("outcome", _outcome())
 
 

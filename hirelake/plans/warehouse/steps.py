@@ -43,7 +43,7 @@ def jobs_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     One overlong value must not cost a whole batch. Rejected records are quarantined as they came in, and the
     accepted ones are written apart.
     """
-    records = spread_table(spark, data_dir, "web_postings").distinct()
+    records = spread_table(spark, data_dir, "web_postings").dropDuplicates(["record_id"])
     rejected, _ = split_records(records, Lake.fresh(spark), batch_stamp())
     return rejected.select("record_id", "url", "reasons")
 

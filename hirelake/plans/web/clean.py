@@ -76,7 +76,8 @@ def web_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the text as the warehouse stores it: letters, numbers and a little punctuation. Missing values and
     placeholders become the empty text.
     """
-    return with_clean_texts(spread_table(spark, data_dir, "web_postings")).select("record_id", *TEXT_FIELDS).distinct()
+    cleaned = with_clean_texts(spread_table(spark, data_dir, "web_postings"))
+    return cleaned.select("record_id", *TEXT_FIELDS).dropDuplicates(["record_id"])
 
 
 @named_query
