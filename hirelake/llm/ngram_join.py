@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.buffers import Batches, as_lists, byte_chunks, flat_lists, offsets_of, paired_task, starts_run, task
 from hirelake.llm.corpus import KEY, keyed, least_overlap, quotient
 from hirelake.llm.shingles import fingerprint, shingle_sets
+from hirelake.operators.balance import broadcast_if_small
 from hirelake.operators.components import connected_components
 from hirelake.operators.ordered import measure_groups, running_total
 from hirelake.session import task_count
@@ -36,7 +37,7 @@ BLOCK_SETS = 512
 BLOCK_SHINGLES = 1 << 20
 
 # How many n-grams a task holds at a time while it looks for the unshared ones.
-SCREEN_SHINGLES = 1 << 19
+SCREEN_SHINGLES = 1 << 20
 
 # How many n-grams enter one matrix product.
 _PRODUCT_COLUMNS = 2048
@@ -65,7 +66,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
         sets = keep(members.where(can_link).groupBy("set").agg(*traits).select("set", "first.*", "size", "copies"))
 
         sharing = _sets_that_share_enough(sets, texts.where(F.isnotnull("doc_id")), width, percent, keep)
-        sources = texts.join(sharing, KEY, "left_semi").dropDuplicates(KEY)
+        sources = texts.join(broadcast_if_small(sharing), KEY, "left_semi").dropDuplicates(KEY)
         contents = keep(sources.mapInArrow(task(_contents, width=width), "set bigint, shingles array<bigint>"))
         candidates = keep(_with_prefixes(contents, percent, keep).join(sets, "set"))
         linked = keep(_links_by_tile(candidates, keep(_visits(candidates, keep)), percent))
@@ -89,7 +90,7 @@ def _sets_that_share_enough(sets: DataFrame, texts: DataFrame, width: int, perce
     parts = max(ceil(shingles / SCREEN_SHINGLES), sets.sparkSession.sparkContext.defaultParallelism)
 
     dealt = task(_deal_shingles, width=width, share=share, parts=parts, held=SCREEN_SHINGLES)
-    fragments = texts.select("text").mapInArrow(dealt, "part bigint, shingles array<bigint>, sets array<bigint>")
+    fragments = texts.select("text").mapInArrow(dealt, "part bigint, shingles array<int>, sets array<bigint>")
     counted = task(_count_unshared, parts=parts)
     counts = fragments.groupBy("part").applyInArrow(counted, "part bigint, sets array<bigint>, counts array<bigint>")
     unshared = counts.groupBy("part").applyInArrow(task(_sum_counts), "set bigint, unshared bigint")
@@ -173,6 +174,7 @@ def _deal_shingles(batches: Batches, width: int, share: float, parts: int, held:
     """Send the shingles in the leading `share` of the order to their fragments, each with the set that holds it.
 
     One that several sets at hand hold is sent only once, without a set, so common shingles are no burden.
+    Half of its hash is enough within a fragment, because a collision can only keep a set in the running.
     """
     for sets in _leading_shingles(batches, width, share, held):
         shingles = np.concatenate(list(sets.values()))
@@ -180,7 +182,7 @@ def _deal_shingles(batches: Batches, width: int, share: float, parts: int, held:
         is_first, is_alone = _occurrences(shingles)
         shingles, owners = shingles[is_first], np.where(is_alone, owners, 0)[is_first]
         fragments = ((shingles / 2**64 + 0.5) * (parts / share)).astype(np.int64)
-        yield _by_part(fragments, shingles=shingles, sets=owners)
+        yield _by_part(fragments, shingles=shingles.astype(np.int32), sets=owners)
 
 
 def _leading_shingles(batches: Batches, width: int, share: float, held: int) -> Iterator[dict[int, np.ndarray]]:
