@@ -6,6 +6,7 @@ sorted, in ranges; the tokens themselves cross the network once.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from hirelake.llm.buffers import Batches, as_binary, byte_chunks, enumerate_items, offsets_of, scramble, task
 from hirelake.llm.corpus import keyed
 from hirelake.llm.hilbert import hilbert_keys
-from hirelake.llm.tokens import Encoder, id_type
+from hirelake.llm.tokens import Vocabulary
 from hirelake.operators.ordered import measure_groups, running_total
 from hirelake.storage import pin
 
@@ -33,22 +34,24 @@ _PIECES = (
 )
 
 
-def pack_along_curve(documents: DataFrame, tokenizer: str, end_id: int, sequence_length: int = 2048) -> DataFrame:
+def pack_along_curve(
+    documents: DataFrame, vocabulary: Vocabulary, end_id: int, sequence_length: int = 2048
+) -> DataFrame:
     """Cut the ids of each `text`, followed by `end_id`, into the pieces of sequences. Only the last one is not full.
 
-    `tokenizer` is a definition from `read_tokenizer`. A piece has `doc_id`, its `start` and `length` among the
-    `doc_tokens` of its document, its `sequence_id` and its `offset` there, the `curve_key`, and its `ids`.
+    A piece has `doc_id`, its `start` and `length` among the `doc_tokens` of its document, its `sequence_id`
+    and its `offset` there, the document's `curve_key`, and its `ids`.
 
     An empty text is just `end_id`. Every row is packed, also a repeated one or one without a `doc_id`.
     Ties on the curve go by `doc_id`, so the result does not depend on how the input is partitioned.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    stored_as = id_type(tokenizer, end_id)
-    definition = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    stored_as = np.dtype("<u2" if max(vocabulary.highest_id, end_id) < 2**16 else "<u4")
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     texts = keyed(documents).select(F.col("row.doc_id").cast("bigint").alias("doc_id"), "version", "text")
     tokenized = texts.mapInArrow(
-        task(_tokenize, definition=definition, end_id=end_id, stored_as=stored_as),
+        task(_tokenize, vocabulary=shared, end_id=end_id, stored_as=stored_as),
         "doc_id bigint, version bigint, curve_key bigint, doc_tokens bigint, ids binary",
     )
     encoded = pin(tokenized.withColumn("row", F.monotonically_increasing_id()))
@@ -89,11 +92,12 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hilbert_keys(in_cube * 2**CURVE_BITS, CURVE_BITS)
 
 
-def _tokenize(batches: Batches, definition: Broadcast, end_id: int, stored_as: np.dtype) -> Iterator[pa.RecordBatch]:
-    encoder = None
+def _tokenize(batches: Batches, vocabulary: Broadcast, end_id: int, stored_as: np.dtype) -> Iterator[pa.RecordBatch]:
+    encode = None
     for rows, data, offsets in byte_chunks(batches, "text"):
-        encoder = encoder or Encoder(definition.value, stored_as)
-        ids, borders = encoder.encode(data, offsets)
+        encode = encode or vocabulary.value.encoder()
+        encoded = [encode(str(data[start:end], errors="replace")) for start, end in pairwise(offsets)]
+        ids, borders = np.concatenate(encoded).astype(stored_as), offsets_of(list(map(len, encoded)))
         lengths = np.diff(borders) + 1
         yield pa.record_batch(
             {

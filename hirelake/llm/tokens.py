@@ -1,79 +1,77 @@
-"""Token ids of many texts at once. A word that comes again is looked up instead of being encoded again."""
+"""Token ids by a definition file of the `tokenizers` library, without special tokens.
+
+Plain byte-level BPE is run by `tiktoken`, which gives the same ids in a fifth of the time. The strings of
+special tokens are ordinary text, so no document can smuggle one in.
+"""
 
 import json
 import os
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from hirelake.llm.buffers import as_binary, flat_bytes
-
-# A task remembers this many words, of at most this many bytes each.
-KNOWN_WORDS = 1 << 19
-KNOWN_WORD_BYTES = 32
-
-
-def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The definition in a file of the `tokenizers` library. The folder defaults to `$TOKENIZER_DIR`."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-
-
-def id_type(definition: str, *further_ids: int) -> np.dtype:
-    """The narrower of the little-endian types of two and of four bytes that holds all ids."""
-    highest = max(*Tokenizer.from_str(definition).get_vocab().values(), *further_ids)
-    return np.dtype("<u2" if highest < 2**16 else "<u4")
-
-
-class Encoder:
-    """Gives the ids of `Tokenizer.encode` without special tokens, whose strings in a text are ordinary text."""
-
-    def __init__(self, definition: str, id_type: np.dtype):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_words = _encodes_words_apart(self._tokenizer)
-        self._id_type = id_type
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From the bytes of texts end to end and the offsets between them, the same of their ids."""
-        borders = _word_borders(data, offsets) if self._by_words else offsets
-        pieces = as_binary(data, borders).dictionary_encode()
-        encoded, ends = flat_bytes(self._look_up(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices))
-        return encoded.view(self._id_type), ends[np.searchsorted(borders, offsets)] // self._id_type.itemsize
-
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        texts = [pieces[place].decode(errors="replace") for place in missing]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for place, encoding in zip(missing, encodings, strict=True):
-            found[place] = np.array(encoding.ids, self._id_type).tobytes()
-            if len(self._known) < KNOWN_WORDS and len(pieces[place]) <= KNOWN_WORD_BYTES:
-                self._known[pieces[place]] = found[place]
-        return pa.array(found, pa.large_binary())
-
-
-def _encodes_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether this is plain byte-level BPE, in which no token reaches across `_word_borders`."""
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    is_plain = splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    return is_plain and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-
-
-def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Offsets between texts, before the last blank ahead of a word, and between a letter and a stop or comma."""
-    # In UTF-8, white space beyond ASCII starts with the byte C2, E1, E2 or E3. The next text is no word of this one.
-    is_visible = (data > ord(" ")) & (data != 0xC2) & (data - np.uint8(0xE1) > 2)
-    is_visible[offsets[offsets < len(data)]] = False
-    is_letter = (data | np.uint8(32)) - np.uint8(ord("a")) < 26
-    is_border = np.zeros(len(data) + 1, bool)
-    is_border[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & is_visible[1:]
-    is_border[1:-1] |= is_letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
-    is_border[offsets] = True
-    return np.flatnonzero(is_border)
+# How byte-level BPE cuts a text into words. Grouping the branches without a lookahead lets them match much faster.
+_WORDS = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's `definition`, its `highest_id` and, if it is plain byte-level BPE, the `ranks` of its tokens."""
+
+    definition: str
+    highest_id: int
+    ranks: dict[bytes, int] | None
+
+    def encoder(self) -> Callable[[str], np.ndarray]:
+        """A function from a text to its ids. Making it takes a moment, so a task does that once."""
+        fast = self.ranks and tiktoken.Encoding("bpe", pat_str=_WORDS, mergeable_ranks=self.ranks, special_tokens={})
+
+        @cache
+        def general() -> Tokenizer:
+            tokenizer = Tokenizer.from_str(self.definition)
+            tokenizer.encode_special_tokens = True
+            return tokenizer
+
+        def encode(text: str) -> np.ndarray:
+            if fast:
+                # Its pattern matcher gives up on a million blanks in a row.
+                with suppress(ValueError):
+                    return fast.encode_to_numpy(text, disallowed_special=())
+            return np.array(general().encode(text, add_special_tokens=False).ids, np.uint32)
+
+        return encode
+
+
+def read_tokenizer(name: str, folder: str | None = None) -> Vocabulary:
+    """Read a definition file. The folder defaults to `$TOKENIZER_DIR`."""
+    tokenizer = Tokenizer.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"], name)))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    definition = tokenizer.to_str()
+    return Vocabulary(definition, max(tokenizer.get_vocab().values()), _merge_ranks(json.loads(definition)))
+
+
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if words are cut by `_WORDS` alone and ids rise with the order of the merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    if (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True):
+        return None
+    extras = [definition["normalizer"], splitter["add_prefix_space"]]
+    extras += [model[name] for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    if any(extras) or not all(token["special"] for token in definition["added_tokens"]):
+        return None
+
+    # Printable bytes stand for themselves, and the others, in their order, for the characters from U+0100 on.
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(0x100)) - set(shown))
+    byte_of = {chr(byte): byte for byte in shown} | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
+    ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    if not byte_of.keys() <= ids.keys() or (np.diff([ids[token] for token in merged]) <= 0).any():
+        return None
+    return {bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]}

@@ -6,17 +6,15 @@ from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hirelake.llm.buffers import flat_bytes
 from hirelake.llm.hilbert import hilbert_keys
 from hirelake.llm.packing import assemble_sequences, pack_along_curve
 from hirelake.llm.queries import TOKENIZER, packed_pieces
-from hirelake.llm.tokens import Encoder, id_type, read_tokenizer
+from hirelake.llm.tokens import read_tokenizer
 from tests.helpers import assert_same_rows, rows_of, stored_rows
 from tests.llm.samples import documents, odd_documents, prose
 
@@ -24,12 +22,12 @@ FRAGMENTS = (*" \n\t\r.,'aZ1é😀\x1c\x85\xa0  　", "  ", "\n\n", "'s", "t
 
 
 @pytest.fixture(scope="module")
-def definition():
+def vocabulary():
     return read_tokenizer(TOKENIZER)
 
 
-def plain_encoder(definition):
-    tokenizer = Tokenizer.from_str(definition)
+def plain_encoder(vocabulary):
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -53,22 +51,28 @@ def test_the_curve_visits_every_cell_once_in_single_steps(dimensions, bits):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
-def test_looking_words_up_gives_the_tokenizers_own_ids(name):
-    definition = read_tokenizer(name)
-    encoder, plain = Encoder(definition, id_type(definition)), plain_encoder(definition)
+def test_the_encoder_gives_the_tokenizers_own_ids(name):
+    vocabulary = read_tokenizer(name)
+    encode, plain = vocabulary.encoder(), plain_encoder(vocabulary)
 
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=5))
     @settings(deadline=None, database=None, max_examples=300)
     def compare(texts):
-        ids, offsets = encoder.encode(*flat_bytes(pa.array(texts)))
-        assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(plain, texts))
+        assert [encode(text).tolist() for text in texts] == list(map(plain, texts))
 
     compare()
 
 
-def test_odd_rows_come_back_from_their_sequences(spark, definition, small_groups_are_heavy):
-    end, pad, plain = 70_000, 70_001, plain_encoder(definition)
-    pieces = pack_along_curve(documents(spark, odd_documents()), definition, end, 1000)
+def test_the_fast_encoder_agrees_on_all_scripts_and_on_endless_runs(vocabulary):
+    characters = "".join(f"{chr(code)}'s\n\n" for code in range(0x20000) if not 0xD800 <= code < 0xE000)
+    assert vocabulary.ranks
+    for text in (characters, "ab" * 100_000, " " * 1_100_000 + "a"):
+        assert vocabulary.encoder()(text).tolist() == plain_encoder(vocabulary)(text)
+
+
+def test_odd_rows_come_back_from_their_sequences(spark, vocabulary, small_groups_are_heavy):
+    end, pad, plain = 70_000, 70_001, plain_encoder(vocabulary)
+    pieces = pack_along_curve(documents(spark, odd_documents()), vocabulary, end, 1000)
     assert_gapless(in_stream_order(pieces), 1000)
     sequences = rows_of(assemble_sequences(pieces, pad, 1000).orderBy("sequence_id"))
     stream = np.frombuffer(b"".join(sequence["ids"] for sequence in sequences), "<u4")
@@ -77,27 +81,27 @@ def test_odd_rows_come_back_from_their_sequences(spark, definition, small_groups
     assert len(stream) % 1000 == 0 and set(padding) == {pad}
 
 
-def test_a_length_that_is_a_power_of_two_is_not_padded(spark, definition):
-    pieces = pack_along_curve(documents(spark, [(1, "a b c")]), definition, 1)
+def test_a_length_that_is_a_power_of_two_is_not_padded(spark, vocabulary):
+    pieces = pack_along_curve(documents(spark, [(1, "a b c")]), vocabulary, 1)
     assert len(assemble_sequences(pieces, 0).first().ids) == 4 * 4
 
 
-def test_neighbours_are_alike_however_the_input_is_split(spark, definition):
+def test_neighbours_are_alike_however_the_input_is_split(spark, vocabulary):
     chance = random.Random(9)
     topics = [prose(chance, 40, 10**6) for _ in range(8)]
     rows = documents(spark, [(n, " ".join(chance.choices(topics[n % 8], k=300))) for n in range(160)])
-    pieces = in_stream_order(pack_along_curve(rows, definition, 1))
+    pieces = in_stream_order(pack_along_curve(rows, vocabulary, 1))
     order = [piece["doc_id"] % 8 for piece in pieces if piece["start"] == 0]
     assert sum(one == other for one, other in pairwise(order)) > 0.6 * len(order)
-    assert_same_rows(rows_of(pack_along_curve(rows.repartition(2), definition, 1)), pieces)
+    assert_same_rows(rows_of(pack_along_curve(rows.repartition(2), vocabulary, 1)), pieces)
 
 
-def test_no_documents(spark, definition):
-    assert pack_along_curve(documents(spark, []), definition, 1).isEmpty()
+def test_no_documents(spark, vocabulary):
+    assert pack_along_curve(documents(spark, []), vocabulary, 1).isEmpty()
 
 
-def test_query_on_sample_data(spark, data_dir, definition):
-    plain = plain_encoder(definition)
+def test_query_on_sample_data(spark, data_dir, vocabulary):
+    plain = plain_encoder(vocabulary)
     ids = {row["doc_id"]: np.array([*plain(row["text"]), 1], "<u4") for row in stored_rows(data_dir, "documents")}
     pieces, covered = in_stream_order(packed_pieces(spark, data_dir)), Counter()
     assert_gapless(pieces, 2048)
