@@ -16,8 +16,8 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import constant_list
-from hirelake.llm.corpus import KEY, keyed, least_overlap, lines, without_lines
+from hirelake.functions.common import constant_list, empty_if_null, let
+from hirelake.llm.corpus import KEY, keyed, least_overlap, lines, quotient, without_lines
 from hirelake.operators.ranking import top_per_group
 from hirelake.session import task_count
 from hirelake.storage import Pin, pin, scratch_tables
@@ -28,11 +28,9 @@ RARITY_CELLS = 1 << 19
 # How many of a word's earliest holders a line meets first.
 EARLIEST_HOLDERS = 16
 
-# A token's rank is its frequency level, and then so many bits of its hash. A collision only adds a candidate.
+# A word's rank is its frequency level, and then so many bits of its hash.
 _LEVELS_PER_BIT = 3
-_RANK_BITS = 32
-
-_PLACE = [*KEY, "line"]
+_HASH_BITS = 56
 
 
 def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -40,7 +38,7 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     A line goes if the Jaccard similarity of its lower-cased words with those of any earlier line of the
     input is `percent` or more, whether or not that line stays. Lines are ordered by `doc_id`, missing
-    ids last, and then by their place in the text. Words are compared by their 64-bit hashes.
+    ids last, and then by their place in the text. Words are compared by hashes of 56 bits or more.
 
     Lines without words always stay, and a null text stays null. Repeated rows are one document and get
     the same result. Different texts with one `doc_id` are ordered by a hash of the text.
@@ -48,65 +46,51 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = keyed(documents)
+    worded = texts.select(*KEY, "text")
     with scratch_tables(documents.sparkSession) as keep:
-        all_lines = keep(_token_sets(texts)).where("size > 0")
-        copies, entries = _screen(all_lines, percent, keep)
-        going = copies.union(_lines_with_earlier_match(entries, all_lines, percent, keep))
-        removals = pin(going.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("numbers")))
-
-    numbers = F.coalesce("numbers", F.array().cast("array<int>"))
-    row = F.col("row").withField("text", without_lines(F.col("row.text"), numbers)).withField("removed_lines", numbers)
-    return texts.join(removals, KEY, "left").select(row.alias("row")).select("row.*")
-
-
-def _token_sets(texts: DataFrame) -> DataFrame:
-    """Every line with its distinct `tokens`, their number as `size` and their fingerprint as `set`."""
-    numbered = texts.select(*KEY, F.posexplode_outer(lines(F.lower("text"))).alias("line", "content"))
-    hashes = F.array_distinct(F.transform(F.split("content", r"\s"), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.array_remove(hashes, F.xxhash64(F.lit(""))))
-    with_tokens = numbered.select(*_PLACE, tokens.alias("tokens"))
-    return with_tokens.withColumns({"size": F.size("tokens"), "set": F.xxhash64("tokens")})
-
-
-def _screen(all_lines: DataFrame, percent: int, keep: Pin) -> tuple[DataFrame, DataFrame]:
-    """The places of the lines whose set came before, and the other lines' prefix entries that may lead to a match."""
-    spark = all_lines.sparkSession
-    levels = _frequency_levels(all_lines)
-    # A semi-join holds all entries of a token in one task. Tokens that could exceed a task's share pass unseen.
-    share = sum(2 ** (level / _LEVELS_PER_BIT) for level in levels) * (101 - percent) / 100 / task_count(spark)
-    is_heavy = F.col("token") >= int(_LEVELS_PER_BIT * log2(share + 1)) << _RANK_BITS
-    with scratch_tables(spark) as keep_briefly:
-        sets = keep_briefly(_distinct_sets(all_lines, levels, percent))
-        exploded = sets.select("set", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("before", "token"))
-        entries = exploded.withColumn("left", F.col("size") - F.col("before")).drop("before")
-        light, partner = entries.where(~is_heavy), _may_match(percent) & (F.col("x.set") != F.col("y.set"))
-        suspects = light.alias("x").join(light.alias("y"), partner, "left_semi").union(entries.where(is_heavy))
-        copies = all_lines.select(*_PLACE).join(sets.select("place.*"), _PLACE, "left_anti")
-        return keep(copies), keep(suspects.join(sets.select("set", "place"), "set"))
-
-
-def _frequency_levels(all_lines: DataFrame) -> list[int]:
-    """For each cell, the logarithm of the number of lines that hold one of its tokens."""
-    tokens = all_lines.select(F.explode("tokens").alias("token"))
-    every_cell = all_lines.sparkSession.range(RARITY_CELLS).toDF("token")
-    counts = tokens.union(every_cell).groupBy(_cell(F.col("token")).alias("cell")).count()
+        levels = _frequency_levels(worded)
+        sets = keep(_distinct_sets(worded, levels, percent))
+        places = sets.select("set", "place")
+        entries = keep(_entries_with_partner(sets, levels, percent).join(places, "set"))
+        staying = places.join(_sets_with_earlier_match(entries, worded, percent, keep), "set", "left_anti")
+        by_document = pin(staying.select("place.*").groupBy(*KEY).agg(F.collect_list("line").alias("numbers")))
+
+    numbers = F.transform(lines("text"), lambda line, number: F.when(line.rlike(r"\S"), number))
+    removed = F.array_except(F.array_compact(numbers), F.coalesce("numbers", F.array()))
+    judged = texts.drop("text").join(by_document, KEY, "left").withColumn("text", empty_if_null("row.text"))
+    rest = without_lines(F.col("row.text"), F.col("removed"))
+    row = F.col("row").withField("text", rest).withField("removed_lines", F.col("removed"))
+    return judged.withColumn("removed", removed).select(row.alias("row")).select("row.*")
+
+
+def _token_set(line: Column, token: Callable[[Column], Column]) -> Column:
+    """The distinct values of `token` for the lower-cased words of a line."""
+    tokens = F.transform(F.split(F.lower(line), r"\s"), lambda word: token(word))
+    return F.array_remove(F.array_distinct(tokens), token(F.lit("")))
+
+
+def _frequency_levels(texts: DataFrame) -> list[int]:
+    """For each cell, the logarithm of how often its words occur. For this purpose it is enough to split at spaces."""
+    words = texts.select(F.explode_outer(F.split(F.lower("text"), " ")).alias("word"))
+    cells = words.select(_cell(F.col("word")).alias("cell"))
+    counts = cells.union(texts.sparkSession.range(RARITY_CELLS)).groupBy("cell").count()
     level = F.least(F.floor(_LEVELS_PER_BIT * F.log2("count")), F.lit(127))
-    by_cell = F.sort_array(F.collect_list(F.col("cell").cast("bigint") * 128 + level))
+    by_cell = F.sort_array(F.collect_list(F.col("cell") * 128 + level))
     return counts.select(F.transform(by_cell, lambda entry: entry % 128)).first()[0]
 
 
-def _cell(token: Column) -> Column:
-    return token.bitwiseAND(RARITY_CELLS - 1).cast("int")
+def _cell(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(RARITY_CELLS - 1)
 
 
-def _distinct_sets(all_lines: DataFrame, levels: list[int], percent: int) -> DataFrame:
+def _distinct_sets(texts: DataFrame, levels: list[int], percent: int) -> DataFrame:
     """Each `set` with the `place` of its first line, its `prefix`, and a bitmap of which each token flips one bit."""
     level_of_cell = constant_list(levels, "bigint")
 
-    def rank(token: Column) -> Column:
-        level = F.shiftleft(F.get(level_of_cell, _cell(token)), _RANK_BITS)
+    def rank(word: Column) -> Column:
+        level = F.shiftleft(F.get(level_of_cell, _cell(word)), _HASH_BITS)
         # Spark sorts several times faster where it knows that there are no nulls.
-        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(token, 64 - _RANK_BITS)), F.lit(0))
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)), F.lit(0))
 
     def parities(weight: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
@@ -114,37 +98,62 @@ def _distinct_sets(all_lines: DataFrame, levels: list[int], percent: int) -> Dat
 
         return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
 
-    size = F.col("size")
+    numbered = texts.select(*KEY, F.posexplode_outer(lines("text")).alias("line", "content"))
+    # Behind a generator, the tokens are not computed a second time for the filter.
+    tokens = F.explode(F.array(F.sort_array(_token_set(F.col("content"), rank))))
+    ranked = numbered.select(F.struct(*KEY, "line").alias("place"), tokens.alias("tokens"))
+    size = F.size("tokens")
     traits = {
         "size": size,
-        "prefix": F.slice(F.sort_array(F.transform("tokens", rank)), 1, size - least_overlap(size, percent) + 1),
+        "prefix": F.slice("tokens", 1, size - least_overlap(size, percent) + 1),
         "all_bits": parities(lambda _: F.lit(1).cast("bigint")),
-        "high_bits": parities(lambda token: F.shiftrightunsigned(token, 63)),
+        "high_bits": parities(lambda token: F.shiftright(token, 6).bitwiseAND(1)),
     }
-    described = all_lines.withColumns(traits).select("set", F.struct(*_PLACE).alias("place"), *traits)
+    described = ranked.where(size > 0).withColumns({"set": F.xxhash64("tokens"), **traits})
     sets = described.groupBy("set").agg(F.min("place").alias("place"), *(F.first(name).alias(name) for name in traits))
     return sets.withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits"))).drop("all_bits")
 
 
-def _lines_with_earlier_match(entries: DataFrame, all_lines: DataFrame, percent: int, keep: Pin) -> DataFrame:
-    suspects = all_lines.select(*_PLACE, "tokens").join(entries.select("place.*").distinct(), _PLACE, "left_semi")
-    suspects = keep(suspects.withColumn("set", F.xxhash64("tokens")))
-    tokens = suspects.select("set", "tokens")
+def _entries_with_partner(sets: DataFrame, levels: list[int], percent: int) -> DataFrame:
+    """The prefix tokens of each set that may lead to a match.
 
-    earliest = top_per_group(entries, ["token"], ["place"], EARLIEST_HOLDERS)
-    settled = keep(_verified(entries, earliest, tokens, percent))
-    matched = settled.union(_verified(entries.join(settled, "set", "left_anti"), entries, tokens, percent))
-    return suspects.join(matched, "set", "left_semi").select(*_PLACE)
+    An entry's `reach` is the largest size of a set that can match if this is the first token that they share.
+    At the first position that is the length filter, and it shrinks with every token `before`.
+    """
+    exploded = sets.select("set", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("before", "rank"))
+    reach = quotient((F.col("size") - F.col("before")).cast("bigint") * (100 + percent), percent) - F.col("size")
+    # A shorter key shuffles faster, and a collision only adds a candidate.
+    entries = exploded.withColumns({"reach": reach, "token": F.col("rank").bitwiseAND(2**32 - 1)}).drop("before")
+
+    # A semi-join holds all entries of a token in one task. Tokens that could exceed a task's share pass unseen.
+    prefix_words = sum(2 ** (level / _LEVELS_PER_BIT) for level in levels) * (101 - percent) / 100
+    heavy_level = int(_LEVELS_PER_BIT * log2(prefix_words / task_count(sets.sparkSession) + 1))
+    is_heavy = F.shiftright("rank", _HASH_BITS) >= heavy_level
+    light, heavy = (entries.where(condition).drop("rank") for condition in (~is_heavy, is_heavy))
+    partner = _may_match(percent) & (F.col("x.set") != F.col("y.set"))
+    return light.alias("x").join(light.alias("y"), partner, "left_semi").union(heavy)
 
 
 def _may_match(percent: int) -> Column:
-    """Whether entries `x` and `y` can be the first token that two similar sets share, with so many `left`."""
-    sizes = "(bigint(x.size) + y.size)"
-    lengths_fit = f"100L * least(x.size, y.size) >= {percent}L * greatest(x.size, y.size)"
-    enough_left = f"{100 + percent}L * least(x.left, y.left) >= {percent} * {sizes}"
+    """Whether entries `x` and `y` can be the first token that two similar sets share."""
     flipped = "(bit_count(x.low_bits ^ y.low_bits) + bit_count(x.high_bits ^ y.high_bits))"
-    bitmaps_fit = f"{100 + percent} * {flipped} <= {100 - percent} * {sizes}"
-    return F.expr(f"x.token = y.token AND {lengths_fit} AND {enough_left} AND {bitmaps_fit}")
+    bitmaps_fit = f"{100 + percent} * {flipped} <= {100 - percent} * (bigint(x.size) + y.size)"
+    return F.expr(f"x.token = y.token AND y.size <= x.reach AND x.size <= y.reach AND {bitmaps_fit}")
+
+
+def _sets_with_earlier_match(entries: DataFrame, texts: DataFrame, percent: int, keep: Pin) -> DataFrame:
+    """Fetch the words of just the lines that have entries, and verify those."""
+    suspects = entries.select("set", "place.*").distinct()
+    wanted = suspects.groupBy(*KEY).agg(F.collect_list(F.struct("set", "line")).alias("of"))
+
+    def picked(all_lines: Column) -> Column:
+        return F.transform("of", lambda each: each.withField("tokens", _token_set(all_lines[each["line"]], F.xxhash64)))
+
+    sources = texts.join(wanted, KEY).dropDuplicates(KEY)
+    tokens = keep(sources.select(F.inline_outer(let(lines("text"), picked))).drop("line"))
+    earliest = top_per_group(entries, ["token"], ["place"], EARLIEST_HOLDERS)
+    settled = keep(_verified(entries, earliest, tokens, percent))
+    return settled.union(_verified(entries.join(settled, "set", "left_anti"), entries, tokens, percent))
 
 
 def _verified(probes: DataFrame, holders: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
