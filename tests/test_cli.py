@@ -77,9 +77,11 @@ def test_report_from_a_database_equals_that_from_the_warehouse(spark, lake, tmp_
     database = ["--jdbc-url", Database.of_session(spark).url, "--connections", "2"]
     main(["database", "--lake", lake.root, *database])
     reports = []
-    for options in (database, []):
+    for options, source in ((database, "database"), ([], "warehouse")):
         main(["report", "--lake", lake.root, *options])
-        reports.append(rows_of(delivered_json(spark, lake.reports("market")).drop("generated_at")))
+        report = delivered_json(spark, lake.reports("market"))
+        assert report.first().served_by == source
+        reports.append(rows_of(report.drop("generated_at", "served_by")))
     assert_same_rows(*reports)
 
 
