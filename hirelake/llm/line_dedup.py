@@ -99,9 +99,8 @@ def _distinct_sets(texts: DataFrame, levels: list[int], percent: int) -> DataFra
         return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
 
     numbered = texts.select(*KEY, F.posexplode_outer(lines("text")).alias("line", "content"))
-    # Behind a generator, the tokens are not computed a second time for the filter.
-    tokens = F.explode(F.array(F.sort_array(_token_set(F.col("content"), rank))))
-    ranked = numbered.select(F.struct(*KEY, "line").alias("place"), tokens.alias("tokens"))
+    tokens = F.sort_array(_token_set(F.col("content"), rank)).alias("tokens")
+    ranked = numbered.where(F.col("content").rlike(r"\S")).select(F.struct(*KEY, "line").alias("place"), tokens)
     size = F.size("tokens")
     traits = {
         "size": size,
@@ -109,7 +108,7 @@ def _distinct_sets(texts: DataFrame, levels: list[int], percent: int) -> DataFra
         "all_bits": parities(lambda _: F.lit(1).cast("bigint")),
         "high_bits": parities(lambda token: F.shiftright(token, 6).bitwiseAND(1)),
     }
-    described = ranked.where(size > 0).withColumns({"set": F.xxhash64("tokens"), **traits})
+    described = ranked.withColumns({"set": F.xxhash64("tokens"), **traits})
     sets = described.groupBy("set").agg(F.min("place").alias("place"), *(F.first(name).alias(name) for name in traits))
     return sets.withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits"))).drop("all_bits")
 
