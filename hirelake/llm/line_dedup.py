@@ -11,12 +11,11 @@ and of Sandes et al., "Bitmap Filter" (2017). None of them can lose a match. All
 """
 
 from collections.abc import Callable
-from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import constant_list, empty_if_null, let
+from hirelake.functions.common import empty_if_null, let
 from hirelake.llm.corpus import KEY, keyed, least_overlap, lines, quotient, without_lines
 from hirelake.operators.ranking import top_per_group
 from hirelake.session import task_count
@@ -48,10 +47,10 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = keyed(documents)
     worded = texts.select(*KEY, "text")
     with scratch_tables(documents.sparkSession) as keep:
-        levels = _frequency_levels(worded)
-        sets = keep(_distinct_sets(worded, levels, percent))
+        counts = keep(_counts_by_cell(worded))
+        sets = keep(_distinct_sets(worded, counts, percent))
         places = sets.select("set", "place")
-        entries = keep(_entries_with_partner(sets, levels, percent).join(places, "set"))
+        entries = keep(_entries_with_partner(sets, counts, percent).join(places, "set"))
         staying = places.join(_sets_with_earlier_match(entries, worded, percent, keep), "set", "left_anti")
         by_document = pin(staying.select("place.*").groupBy(*KEY).agg(F.collect_list("line").alias("numbers")))
 
@@ -65,30 +64,33 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 def _token_set(line: Column, token: Callable[[Column], Column]) -> Column:
     """The distinct values of `token` for the lower-cased words of a line."""
-    tokens = F.transform(F.split(F.lower(line), r"\s"), lambda word: token(word))
-    return F.array_remove(F.array_distinct(tokens), token(F.lit("")))
+    words = F.array_remove(F.split(F.lower(line), r"\s"), "")
+    return F.array_distinct(F.transform(words, lambda word: token(word)))
 
 
-def _frequency_levels(texts: DataFrame) -> list[int]:
-    """For each cell, the logarithm of how often its words occur. For this purpose it is enough to split at spaces."""
+def _counts_by_cell(texts: DataFrame) -> DataFrame:
+    """Every `cell` with a `count` of one more than its words occur. For this it is enough to split at spaces."""
     words = texts.select(F.explode_outer(F.split(F.lower("text"), " ")).alias("word"))
     cells = words.select(_cell(F.col("word")).alias("cell"))
-    counts = cells.union(texts.sparkSession.range(RARITY_CELLS)).groupBy("cell").count()
-    level = F.least(F.floor(_LEVELS_PER_BIT * F.log2("count")), F.lit(127))
-    by_cell = F.sort_array(F.collect_list(F.col("cell") * 128 + level))
-    return counts.select(F.transform(by_cell, lambda entry: entry % 128)).first()[0]
+    return cells.union(texts.sparkSession.range(RARITY_CELLS)).groupBy("cell").count()
+
+
+def _level(count: Column) -> Column:
+    return F.least(F.floor(_LEVELS_PER_BIT * F.log2(count)), F.lit(127))
 
 
 def _cell(word: Column) -> Column:
     return F.hash(word).bitwiseAND(RARITY_CELLS - 1)
 
 
-def _distinct_sets(texts: DataFrame, levels: list[int], percent: int) -> DataFrame:
+def _distinct_sets(texts: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """Each `set` with the `place` of its first line, its `prefix`, and a bitmap of which each token flips one bit."""
-    level_of_cell = constant_list(levels, "bigint")
+    by_cell = F.sort_array(F.collect_list(F.col("cell") * 128 + _level(F.col("count"))))
+    # This list has a fixed size. It is used in one place only, so Spark looks it up there and copies it into no row.
+    levels = counts.select(F.transform(by_cell, lambda entry: (entry % 128).cast("tinyint"))).scalar()
 
     def rank(word: Column) -> Column:
-        level = F.shiftleft(F.get(level_of_cell, _cell(word)), _HASH_BITS)
+        level = F.shiftleft(F.get("levels", _cell(word)).cast("bigint"), _HASH_BITS)
         # Spark sorts several times faster where it knows that there are no nulls.
         return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)), F.lit(0))
 
@@ -100,7 +102,8 @@ def _distinct_sets(texts: DataFrame, levels: list[int], percent: int) -> DataFra
 
     numbered = texts.select(*KEY, F.posexplode_outer(lines("text")).alias("line", "content"))
     tokens = F.sort_array(_token_set(F.col("content"), rank)).alias("tokens")
-    ranked = numbered.where(F.col("content").rlike(r"\S")).select(F.struct(*KEY, "line").alias("place"), tokens)
+    worded = numbered.where(F.col("content").rlike(r"\S")).withColumn("levels", levels)
+    ranked = worded.select(F.struct(*KEY, "line").alias("place"), tokens)
     size = F.size("tokens")
     traits = {
         "size": size,
@@ -113,7 +116,7 @@ def _distinct_sets(texts: DataFrame, levels: list[int], percent: int) -> DataFra
     return sets.withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits"))).drop("all_bits")
 
 
-def _entries_with_partner(sets: DataFrame, levels: list[int], percent: int) -> DataFrame:
+def _entries_with_partner(sets: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """The prefix tokens of each set that may lead to a match.
 
     An entry's `reach` is the largest size of a set that can match if this is the first token that they share.
@@ -125,9 +128,8 @@ def _entries_with_partner(sets: DataFrame, levels: list[int], percent: int) -> D
     entries = exploded.withColumns({"reach": reach, "token": F.col("rank").bitwiseAND(2**32 - 1)}).drop("before")
 
     # A semi-join holds all entries of a token in one task. Tokens that could exceed a task's share pass unseen.
-    prefix_words = sum(2 ** (level / _LEVELS_PER_BIT) for level in levels) * (101 - percent) / 100
-    heavy_level = int(_LEVELS_PER_BIT * log2(prefix_words / task_count(sets.sparkSession) + 1))
-    is_heavy = F.shiftright("rank", _HASH_BITS) >= heavy_level
+    share = counts.agg(F.sum("count")).first()[0] * (101 - percent) / 100 / task_count(sets.sparkSession)
+    is_heavy = F.shiftright("rank", _HASH_BITS) >= _level(F.lit(share))
     light, heavy = (entries.where(condition).drop("rank") for condition in (~is_heavy, is_heavy))
     partner = _may_match(percent) & (F.col("x.set") != F.col("y.set"))
     return light.alias("x").join(light.alias("y"), partner, "left_semi").union(heavy)

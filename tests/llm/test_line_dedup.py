@@ -5,8 +5,9 @@ import random
 import pytest
 
 from hirelake.llm import line_dedup
+from hirelake.llm.corpus import keyed
 from hirelake.llm.line_dedup import remove_similar_lines
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.samples import documents, mutated, odd_documents, prose, words_of
 
 
@@ -55,5 +56,11 @@ def test_heavy_tokens_and_a_poor_word_order_lose_no_match(spark, monkeypatch):
     assert_same_rows(deduplicated(spark, similar_documents()), by_brute_force(similar_documents(), 80))
 
 
+def test_the_frequency_table_is_looked_up_in_place_and_copied_into_no_row(spark):
+    counts = spark.range(4).selectExpr("id AS cell", "id + 1 AS count")
+    plan = plan_of(line_dedup._distinct_sets(keyed(documents(spark, [(1, "a b")])), counts, 80))
+    assert "Subquery" in plan and "levels#" not in plan
+
+
 def test_no_documents(spark):
     assert deduplicated(spark, []) == []
