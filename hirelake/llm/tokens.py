@@ -10,6 +10,7 @@ from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -36,6 +37,8 @@ class Vocabulary:
         def general() -> Tokenizer:
             tokenizer = Tokenizer.from_str(self.definition)
             tokenizer.encode_special_tokens = True
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
             return tokenizer
 
         def encode(text: str) -> np.ndarray:
@@ -50,11 +53,12 @@ class Vocabulary:
 
 def read_tokenizer(name: str, folder: str | None = None) -> Vocabulary:
     """Read a definition file. The folder defaults to `$TOKENIZER_DIR`."""
-    tokenizer = Tokenizer.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"], name)))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    definition = tokenizer.to_str()
-    return Vocabulary(definition, max(tokenizer.get_vocab().values()), _merge_ranks(json.loads(definition)))
+    text = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    definition = json.loads(text)
+    tokens = definition["model"]["vocab"]
+    ids = tokens.values() if isinstance(tokens, dict) else range(len(tokens))
+    highest = max(chain(ids, (token["id"] for token in definition["added_tokens"])))
+    return Vocabulary(text, highest, _merge_ranks(definition))
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -63,7 +67,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     if (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True):
         return None
     extras = [definition["normalizer"], splitter["add_prefix_space"]]
-    extras += [model[name] for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     if any(extras) or not all(token["special"] for token in definition["added_tokens"]):
         return None
 
@@ -71,7 +75,7 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(0x100)) - set(shown))
     byte_of = {chr(byte): byte for byte in shown} | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
-    ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
     if not byte_of.keys() <= ids.keys() or (np.diff([ids[token] for token in merged]) <= 0).any():
         return None
     return {bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]}
