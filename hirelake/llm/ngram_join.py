@@ -108,8 +108,9 @@ def _with_prefixes(contents: DataFrame, percent: int, keep: Pin) -> DataFrame:
     holders = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set").alias("first_holder"))
     per_set = (
         entries.join(keep(holders.where("holders > 1")), "shingle")
-        .groupBy("set", "size")
+        .groupBy("set")
         .agg(
+            F.max("size").alias("size"),
             F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shared"),
             F.sort_array(F.collect_list("first_holder"))[quotient(F.count("*"), 2)].alias("kin"),
         )
@@ -142,7 +143,7 @@ def _visits(candidates: DataFrame, keep: Pin) -> DataFrame:
 
 def _links_by_tile(candidates: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
     """Per tile and linked `set`: its `id`, the least id that it reaches as `root`, and the rows of its `partners`."""
-    visitors = visits.join(candidates, "set")
+    visitors = candidates.join(broadcast_if_small(visits), "set")
     fragment = F.explode(F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1)))
     segment = F.filter("shared", lambda shingle: F.shiftrightunsigned(shingle, 64 - FRAGMENT_BITS) == F.col("fragment"))
     by_fragment = visitors.withColumn("fragment", fragment)
