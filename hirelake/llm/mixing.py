@@ -5,19 +5,17 @@ source is a stream of equal blocks. With a share w of the mix, its block j is re
 at ceil((j + 1) / w), and each slot takes the released block that is due first. No source is then ever as much
 as one block ahead of or behind its share.
 
-With whole weights the schedule repeats after their sum, so one period of it, which does not depend on the
-data, places any block by arithmetic.
+With whole weights the schedule repeats after their sum, so one period of it places any block by arithmetic.
 """
 
-import heapq
-from collections.abc import Mapping, Sequence
-from math import ceil, sqrt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import constant_list
 from hirelake.llm.corpus import quotient
+from hirelake.llm.fair_schedule import period_of, slot_table
+from hirelake.operators.balance import broadcast_if_small
 from hirelake.operators.ordered import measure_groups, running_total
 from hirelake.storage import pin
 
@@ -27,12 +25,9 @@ OTHER_SOURCES = None
 # In characters, about what one training sequence holds.
 BLOCK_SIZE = 8192
 
-# The most that the weights may sum to.
+# The most that weights given as a mapping may sum to. A table of weights has no such limit.
 LONGEST_PERIOD = 1 << 16
 
-# `damped_weights` pools the sources that hold less than one part in this many of the corpus.
-FINEST_PART = 1024
-
 Weights = Mapping[str | None, int]
 
 
@@ -42,41 +37,19 @@ def document_sizes(documents: DataFrame, size: Column | None = None) -> DataFram
     return pin(documents.select("doc_id", "source", F.greatest(size, F.lit(1)).cast("bigint").alias("size")))
 
 
-def damped_weights(sizes: DataFrame, block_size: int = BLOCK_SIZE) -> dict[str | None, int]:
-    """Weights that use up the sources below the mean size, and damp each larger one to its geometric mean with it."""
-    by_source = sizes.groupBy("source").agg(F.sum("size").alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    large = by_source.where(F.isnotnull("source") & (F.col("size") * FINEST_PART >= total)).collect()
-    amounts = dict(sorted(large, key=lambda row: (-row.size, row.source)))
-    rest = total - sum(amounts.values())
-    if rest and rest * FINEST_PART < total:
-        # A pool too small for a weight of its own would run out, and end the mix, early.
-        rest += amounts.popitem()[1]
-    if rest:
-        amounts[OTHER_SOURCES] = rest
-
-    blocks = {name: ceil(min(size, sqrt(size * total / len(amounts))) / block_size) for name, size in amounts.items()}
-    periods = ceil(sum(blocks.values()) / (LONGEST_PERIOD - len(blocks)))
-    return {name: max(1, count // periods) for name, count in blocks.items()}
-
-
-def fair_slots(weights: Sequence[int]) -> list[list[int]]:
-    """For each weight, the slots that its blocks get within one period. Ties go to the earlier weight."""
-    period = sum(weights)
-    slots = [[] for _ in weights]
-    waiting, released = [(0, stream) for stream, weight in enumerate(weights) if weight], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, stream = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(slots[stream]) + 1) * period // weights[stream]), stream))
-        _, stream = heapq.heappop(released)
-        slots[stream].append(slot)
-        heapq.heappush(waiting, (len(slots[stream]) * period // weights[stream], stream))
-    return slots
+def damped_weights(sizes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Every `source`, the missing one included, with a `weight` in blocks.
+
+    The weights use up the sources below the mean size, and damp each larger one to its geometric mean with it.
+    """
+    by_source = pin(sizes.groupBy("source").agg(F.sum("size").alias("size")))
+    mean = by_source.agg(F.avg("size")).scalar()
+    amount = F.least("size", F.ceil(F.sqrt(F.col("size") * mean)))
+    return by_source.select("source", quotient(amount + block_size - 1, block_size).alias("weight"))
 
 
 def mix_sources(
-    sizes: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE, epochs: int = 1, seed: int = 0
+    sizes: DataFrame, weights: Weights | DataFrame, block_size: int = BLOCK_SIZE, epochs: int = 1, seed: int = 0
 ) -> DataFrame:
     """Schedule the rows of `document_sizes`: one row for each piece of a document that lies in one block.
 
@@ -85,52 +58,73 @@ def mix_sources(
     `block`, and that block's `release`, `deadline` and `slot`. Reading by slot and offset gives the mix. It
     ends when the first source has no further block, and only the pieces up to there are `selected`.
 
-    A source without a positive weight, its own or that of `OTHER_SOURCES`, has no rows. A weight without
-    documents is left out. Every row is scheduled, also a repeated one or one without a `doc_id`.
+    `weights` is a table with one row per `source` and its whole `weight`, or a mapping, in which the sources
+    not named share the weight of `OTHER_SOURCES`. A source without a positive weight has no rows. A weight
+    without documents is left out. Every row is scheduled, also a repeated one or one without a `doc_id`.
     """
-    if min(weights.values(), default=0) < 0 or sum(weights.values()) > LONGEST_PERIOD:
-        raise ValueError(f"weights must not be negative, nor sum to more than {LONGEST_PERIOD}")
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be positive")
-    names = [OTHER_SOURCES, *sorted(weights.keys() - {OTHER_SOURCES})]
-    numbers = sizes.sparkSession.range(1).select(F.posexplode(constant_list(names)).alias("stream", "source"))
-    streams = sizes.select("doc_id", "source", "size").join(F.broadcast(numbers), "source", "left").fillna(0, "stream")
-
-    # There is one stream, and so at most one collected row, per weight.
-    found = dict(streams.groupBy("stream").agg(F.sum("size")).collect())
-    totals = [found.get(stream, 0) for stream in range(len(names))]
-    shares = [weights.get(name, 0) if total else 0 for name, total in zip(names, totals, strict=True)]
-    slots, period = fair_slots(shares), sum(shares)
-    supplies = [(-(-total * epochs // block_size), own) for total, own in zip(totals, slots, strict=True) if own]
-    horizon = min((blocks // len(own) * period + own[blocks % len(own)] for blocks, own in supplies), default=0)
-
-    def of_stream(values: list, item_type: str = "bigint") -> Column:
-        return constant_list(values, item_type)[F.col("stream")]
-
-    share, block = of_stream(shares), F.col("block")
-    slot = quotient(block, share) * period + of_stream(slots, "array<int>")[block % share]
-    schedule = {
-        "release": quotient(block * period, share),
-        "deadline": quotient((block + 1) * period + share - 1, share),
-        "slot": slot,
-        "selected": slot < horizon,
-    }
-    pieces = _pieces(streams.where(share > 0), of_stream(totals), block_size, epochs, seed)
-    return pieces.withColumns(schedule).drop("stream")
-
-
-def _pieces(streams: DataFrame, stream_size: Column, block_size: int, epochs: int, seed: int) -> DataFrame:
+    spark, name = sizes.sparkSession, F.col("source")
+    if isinstance(weights, Mapping):
+        if min(weights.values(), default=0) < 0 or sum(weights.values()) > LONGEST_PERIOD:
+            raise ValueError(f"weights must not be negative, nor sum to more than {LONGEST_PERIOD}")
+        name = F.when(name.isin(sorted(weights.keys() - {OTHER_SOURCES})), name)
+        weights = spark.createDataFrame(list(weights.items()), "source string, weight bigint")
+    rows = sizes.select("doc_id", "source", "size", _stream(name))
+    streams = _weighted_streams(rows, weights)
+
+    # One row per different weight: fewer than the square root of twice the period, however many sources there are.
+    counts = dict(streams.groupBy("weight").count().collect())
+    slots, period = broadcast_if_small(pin(slot_table(spark, counts))), period_of(counts)
+    weight, block = F.col("weight"), F.col("block")
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        placed = blocks.withColumn("place", F.col("first_place") + block % weight).join(slots, ["weight", "place"])
+        return placed.withColumn("slot", quotient(block, weight) * period + F.col("slot"))
+
+    lacking = streams.withColumn("block", quotient(F.col("total") * epochs + block_size - 1, block_size))
+    horizon = with_slots(lacking).agg(F.min("slot")).first()[0] or 0
+    pieces = _pieces(rows.join(broadcast_if_small(streams), "stream"), block_size, epochs, seed)
+    # In a large corpus this product outgrows a bigint.
+    elapsed = block.cast("decimal(19, 0)") * period
+    return with_slots(pieces).select(
+        *("doc_id", "source", "epoch", "start", "length", "block", "offset"),
+        quotient(elapsed, weight).alias("release"),
+        quotient(elapsed + period + weight - 1, weight).alias("deadline"),
+        "slot",
+        (F.col("slot") < horizon).alias("selected"),
+    )
+
+
+def _stream(source: Column) -> Column:
+    """A join key that is never null, and tells the missing source from every named one."""
+    return F.coalesce(F.concat(F.lit(":"), source), F.lit("")).alias("stream")
+
+
+def _weighted_streams(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each `stream` that takes part, with its `weight`, its `total` size and its `first_place` in the slot table."""
+    is_usable = (F.count("*") == 1) & (F.min("weight") >= 0)
+    refusal = F.raise_error(F.lit("each source needs one weight that is not negative"))
+    weight = F.when(is_usable, F.min("weight").cast("bigint")).otherwise(refusal)
+    positive = weights.groupBy(_stream(F.col("source"))).agg(weight.alias("weight")).where("weight > 0")
+    streams = pin(rows.groupBy("stream").agg(F.sum("size").alias("total")).join(positive, "stream"))
+    lined_up = measure_groups(streams, ["weight"], ["stream"], end=running_total("weight"))
+    return pin(lined_up.select("stream", "weight", "total", (F.col("end") - F.col("weight")).alias("first_place")))
+
+
+def _pieces(streams: DataFrame, block_size: int, epochs: int, seed: int) -> DataFrame:
     drawn = streams.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "source", "size"))
     laid_out = measure_groups(drawn, ["stream"], ["lot", "doc_id"], end=running_total("size"))
     repeated = laid_out.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-    end = F.col("end") + F.col("epoch") * stream_size
+    end = F.col("end") + F.col("epoch") * F.col("total")
     begin = end - F.col("size")
     blocks = F.sequence(quotient(begin, block_size), quotient(end - 1, block_size))
     first = F.greatest(begin, F.col("block") * block_size)
     return repeated.withColumn("block", F.explode(blocks)).select(
         "doc_id",
         "source",
-        "stream",
+        "weight",
+        "first_place",
         "epoch",
         (first - begin).alias("start"),
         (F.least(end, (F.col("block") + 1) * block_size) - first).alias("length"),

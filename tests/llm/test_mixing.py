@@ -8,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from hirelake.llm.mixing import LONGEST_PERIOD, OTHER_SOURCES, damped_weights, document_sizes, fair_slots, mix_sources
+from hirelake.llm import fair_schedule
+from hirelake.llm.fair_schedule import fair_slots, lowest_backlogs
+from hirelake.llm.mixing import LONGEST_PERIOD, OTHER_SOURCES, damped_weights, document_sizes, mix_sources
 from hirelake.llm.queries import source_mix
 from tests.helpers import assert_same_rows, rows_of, stored_rows
 from tests.llm.samples import documents, odd_documents
@@ -29,9 +31,24 @@ def sized(spark, amounts):
 @given(st.lists(st.integers(0, 40), max_size=12))
 @settings(deadline=None, database=None)
 def test_a_period_uses_every_slot_and_is_fair(weights):
-    owners = sorted((slot, stream) for stream, slots in enumerate(fair_slots(weights)) for slot in slots)
-    assert [slot for slot, _ in owners] == list(range(sum(weights)))
-    assert_fair([stream for _, stream in owners], dict(enumerate(weights)))
+    streams = Counter(filter(None, weights))
+    owners = list(fair_slots(streams, 0, sum(weights), {}))
+    assert [slot for _, _, slot in owners] == list(range(sum(weights)))
+    each = {(weight, number): weight for weight, count in streams.items() for number in range(count)}
+    assert_fair([(weight, place // weight) for weight, place, _ in owners], each)
+
+
+@given(st.lists(st.integers(1, 4) | st.integers(1, 90), max_size=20), st.integers(1, 50))
+@settings(deadline=None, database=None, max_examples=500)
+def test_stretches_give_the_same_schedule_as_one_pass(weights, length):
+    streams, period = Counter(weights), sum(weights)
+    found, lowest, lows = [], {}, {}
+    for start in range(0, period, length):
+        stop = min(start + length, period)
+        found += fair_slots(streams, start, stop, lows)
+        for weight, release, low in lowest_backlogs(streams, start, stop):
+            lows[weight] = lowest[weight, release] = min(low, lowest.get((weight, release), low))
+    assert found == list(fair_slots(streams, 0, period, {}))
 
 
 @pytest.mark.parametrize("epochs", [1, 3])
@@ -65,10 +82,26 @@ def test_the_schedule_depends_on_the_seed_and_not_on_the_partitions(spark):
     assert reseeded != first
 
 
-def test_large_sources_are_damped_and_tiny_ones_pooled(spark):
-    assert damped_weights(sized(spark, [("a", 900), ("b", 200), ("c", 100)]), 10) == {"a": 60, "b": 20, "c": 10}
+def test_large_sources_are_damped_and_tiny_ones_keep_their_own_weight(spark):
+    weights = damped_weights(sized(spark, [("a", 900), ("b", 200), ("c", 100)]), 10)
+    assert dict(weights.collect()) == {"a": 60, "b": 20, "c": 10}
     weights = damped_weights(sized(spark, [("a", 10**14), ("b", 10**14), ("tiny", 5), (None, 5)]), 10)
-    assert weights.keys() == {"a", OTHER_SOURCES} and sum(weights.values()) <= LONGEST_PERIOD
+    assert dict(weights.collect()) == {"a": 7_071_067_811_866, "b": 7_071_067_811_866, "tiny": 1, None: 1}
+
+
+def test_every_source_of_a_long_tail_stays_whole_and_on_time(spark, small_groups_are_heavy, monkeypatch):
+    monkeypatch.setattr(fair_schedule, "STRETCH_SLOTS", 500)
+    tail = [None, "", *(f"site{number}" for number in range(1998))]
+    sizes = sized(spark, [("hot", 30_000), *((source, 30) for source in tail)])
+    mix = mix_sources(sizes, damped_weights(sizes, 10), 10).where("selected").orderBy("slot").collect()
+    quotas = {"hot": 117} | dict.fromkeys(tail, 3)
+    period = sum(quotas.values())
+    # The hot source also opens the second period; the mix ends at the slot after that.
+    assert Counter(piece.source for piece in mix) == quotas | {"hot": 118}
+    assert [piece.slot for piece in mix] == list(range(len(mix)))
+    for piece in mix:
+        assert piece.release == piece.block * period // quotas[piece.source] <= piece.slot
+        assert piece.deadline == -(-(piece.block + 1) * period // quotas[piece.source]) > piece.slot
 
 
 @pytest.mark.parametrize("rows", [[], odd_documents()])

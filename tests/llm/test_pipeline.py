@@ -40,6 +40,13 @@ def test_the_large_source_is_cut_back(spark, data_dir):
     assert (kept["small"], kept["least"]) == (20, 10) and 60 <= kept["large"] <= 62
 
 
+def test_many_small_sources_lose_no_document(spark, data_dir):
+    sources = ["large"] * 1000 + [f"site{number}" for number in range(2000)]
+    rows = [(number, "x" * 8192, "en", source) for number, source in enumerate(sources)]
+    kept = Counter(sources[number] for number in kept_ids(pipeline.mix_to_weights, spark, rows, data_dir))
+    assert kept.keys() == set(sources) and 39 <= kept["large"] <= 40
+
+
 @pytest.mark.parametrize("rows", [[], odd_documents()], ids=["empty", "odd"])
 @pytest.mark.parametrize(("name", "stage"), pipeline.STAGES)
 def test_stages_take_empty_and_odd_input(spark, data_dir, name, stage, rows):
