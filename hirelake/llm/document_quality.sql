@@ -1,7 +1,6 @@
 WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text,
-        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        count(*) OVER (PARTITION BY source) AS host_documents
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(list_zip(words, words[2:], words[3:], true)) AS three, unnest(range(len(words) - 2)) AS place
@@ -13,10 +12,10 @@ WITH texts AS (
 ), lines AS (
     SELECT *, regexp_replace(lower(line), '\PL+', '', 'g') AS letters,
         len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS size
-    FROM (SELECT doc_id, source, host_documents, unnest(string_split(text, chr(10))) AS line FROM texts)
+    FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM texts)
 ), marked AS (
     SELECT *, letters != ''
-        AND count(DISTINCT doc_id) OVER (PARTITION BY source, letters) > greatest(5, 0.001 * host_documents) AS goes
+        AND count(DISTINCT doc_id) OVER (PARTITION BY source, letters) > 5 AS goes
     FROM lines
 ), by_lines AS (
     SELECT doc_id, count(*) FILTER (size > 0) - count(DISTINCT line) FILTER (size > 0) AS n_dup_lines,

@@ -21,12 +21,14 @@ _DOCUMENT = [*KEY, "host"]
 class QualityLimits:
     """A line is boilerplate in a host if more of its documents hold it than both `line_documents` and `line_share`.
 
+    No share is set by default, so one limit holds for hosts of every size.
+
     A document fails the base rules with fewer than `min_words`, or with more than `repeat_percent` of them
     in repeated three-word windows. It is depleted if boilerplate takes more than `removed_percent` of them.
     """
 
     line_documents: int = 5
-    line_share: float = 0.001
+    line_share: float = 0.0
     min_words: int = 50
     repeat_percent: int = 50
     removed_percent: int = 70
@@ -71,12 +73,14 @@ def _boilerplate_by_document(texts: DataFrame, limits: QualityLimits) -> DataFra
     size = F.regexp_count("content", F.lit(r"\S+"))
     with scratch_tables(texts.sparkSession) as keep:
         hashed = keep(numbered.select(*_DOCUMENT, "number", line.alias("line"), size.alias("words")))
-        hosts = keep(hashed.where("number = 0").groupBy("host").agg(F.count_distinct(*KEY).alias("documents")))
         holders = hashed.where(F.isnotnull("line")).groupBy("host", "line").agg(F.count_distinct(*KEY).alias("holders"))
         # Written tables on both sides let Spark split the joins on a large host and on a very common line.
-        common = keep(holders.where(F.col("holders") > limits.line_documents))
-        boilerplate = common.join(hosts, "host").where(F.col("holders") > limits.line_share * F.col("documents"))
-        removed = hashed.join(keep(boilerplate), ["host", "line"], "left_semi").drop("line").distinct()
+        boilerplate = keep(holders.where(F.col("holders") > limits.line_documents))
+        if limits.line_share:
+            hosts = keep(hashed.where("number = 0").groupBy("host").agg(F.count_distinct(*KEY).alias("documents")))
+            is_common = F.col("holders") > limits.line_share * F.col("documents")
+            boilerplate = keep(boilerplate.join(hosts, "host").where(is_common))
+        removed = hashed.join(boilerplate, ["host", "line"], "left_semi").drop("line").distinct()
         totals = F.collect_list("number").alias("numbers"), F.sum("words").alias("removed_words")
         return pin(removed.groupBy(*_DOCUMENT).agg(*totals))
 

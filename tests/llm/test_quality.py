@@ -65,6 +65,14 @@ def test_the_limit_rises_with_the_size_of_the_host(spark, share, removed):
     assert found.where("depleted").count() == removed
 
 
+def test_by_default_a_large_host_has_the_same_limit_as_a_small_one(spark):
+    texts = ["menu"] * 6 + ["news"] * 5
+    placed = [*((text, "large") for text in texts + ["123"] * 7000), *((text, "small") for text in texts)]
+    rows = [(number, text, None, host) for number, (text, host) in enumerate(placed)]
+    depleted = apply_quality_rules(documents(spark, rows)).where("depleted").collect()
+    assert {row.doc_id for row in depleted} == {number for number, text, _, _ in rows if text == "menu"}
+
+
 def test_no_documents(spark):
     assert apply_quality_rules(documents(spark, [])).isEmpty()
 
