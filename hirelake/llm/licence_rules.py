@@ -1,11 +1,14 @@
 """What the licence scan knows: the sentences of common licence notices, and which sequences of them mean what."""
 
-# A sentence is looked at only if it holds one of these, in lower case.
+# A sentence is looked at only if it holds one of these or matches `SHORT_NAMES`, in lower case.
 LEGAL_WORDS = (
     "licen", "copyright", "©", "rights", "droits", "domain", "redistribut", "permission", "warrant", "advertising",
-    "commons", "cc by", "cc-by", "cc0", "gpl", "apache",
+    "commons", "cc0", "gpl", "apache",
 )
 
+# Licence names that also occur inside ordinary words, such as "permit", "discuss" and "simple".
+SHORT_NAMES = r"(?<![a-z])(?:mit|bsd|isc|mpl(?:v|version|either|as)?|cc[^a-z]++by)(?![a-z])"
+
 # A sentence with such wording that is not known is reported for review.
 UNKNOWN_SENTENCE = r"\b(?:licen[cs]ed|license (?:agreement|terms|identifier)|under (?:\S+ ){1,8}license|redistribut)"
 

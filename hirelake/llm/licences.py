@@ -18,6 +18,7 @@ from hirelake.llm.licence_rules import (
     LEGAL_WORDS,
     NAMING_SENTENCES,
     RULES,
+    SHORT_NAMES,
     UNKNOWN_SENTENCE,
 )
 
@@ -60,7 +61,7 @@ def _sentence_ids(text: Column) -> Column:
 
 
 def _has_legal_word(text: Column) -> Column:
-    return let(F.lower(text), lambda lowered: contains_any(lowered, LEGAL_WORDS))
+    return let(F.lower(text), lambda lowered: contains_any(lowered, LEGAL_WORDS) | lowered.rlike(SHORT_NAMES))
 
 
 def _normalised(sentence: Column) -> Column:

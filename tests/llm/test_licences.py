@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from hirelake.llm.licence_rules import NAMING_SENTENCES
 from hirelake.llm.licences import scan_licences
 from hirelake.llm.queries import document_licences
 from tests.helpers import rows_of, stored_rows
@@ -54,6 +55,26 @@ def test_notice(findings, number, expected):
     assert findings[number][1:4] == expected
 
 
+def test_the_shortest_sentences_that_name_a_licence_are_recognised(spark):
+    shortest = {
+        "MIT": ["Under MIT", "Released under MIT.", "Released under _MIT_."],
+        "ISC": ["Under ISC."],
+        "Apache-2.0": ["Under Apache 2."],
+        "BSD-2-Clause": ["Under BSD-2-Clause.", "Under simplified BSD."],
+        "BSD-3-Clause": ["Distributed under BSD-3-Clause.", "Under new BSD."],
+        "MPL-2.0": ["Available under MPL 2.0.", "Under MPL2.", "Under MPLv2."],
+        **{name: [f"Under {name}."] for name in NAMING_SENTENCES if "GPL" in name},
+        **{name: [name.replace("-", gap) for gap in "- _\n"] for name in NAMING_SENTENCES if "CC-BY" in name},
+        "CC0-1.0": ["Under CC0."],
+        "Public-Domain": ["Placed in the public domain."],
+    }
+    assert shortest.keys() == NAMING_SENTENCES.keys()
+    expected = {text: [name] for name, texts in shortest.items() for text in texts} | {"They met at MIT.": []}
+    texts = list(expected)
+    found = scan_licences(documents(spark, list(enumerate(texts)))).collect()
+    assert {texts[row.doc_id]: row.licences for row in found} == expected
+
+
 def test_sentences_are_listed_in_order(findings):
     assert findings[1].sentences == ["copyright", "reserved", "bsd-grant", "bsd-source", "bsd-binary"]
 
