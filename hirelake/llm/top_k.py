@@ -6,6 +6,7 @@ adds up its scores a few dimensions at a time. By the Cauchy-Schwarz inequality
 most the product of the two remaining norms, so candidates that cannot reach the k-th best score drop out.
 """
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -24,14 +25,23 @@ BLOCK_ROWS = 16_384
 # How many dimensions are added up between two prunings.
 DIMENSION_BLOCK = 16
 
-# Below this squared norm, no score or bound overflows a bigint.
+# Below this squared norm, no score or bound overflows a bigint. Larger vectors are scored in unbounded integers.
 MOST_MASS = 2.0**60
 
 
 def quantized(embedding: ColumnOrName, scale: int) -> Column:
-    """Each component x as floor(`scale` * x). Null for a null vector or one with a null or non-finite component."""
+    """Each component x as floor(`scale` * x). Null for a null vector or one with a null or non-finite component.
+
+    A finite component whose result does not fit a bigint is an error.
+    """
+
+    def steps(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(F.lit("a component does not fit a bigint")))
+
     is_finite = F.forall(embedding, lambda component: F.abs(component) < float("inf"))
-    return F.when(is_finite, F.transform(embedding, lambda component: F.floor(component.cast("double") * scale)))
+    return F.when(is_finite, F.transform(embedding, steps))
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
@@ -39,8 +49,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
 
     Both inputs have a `vec_id` and an integer `vector`. A query never finds its own id, and gets fewer
     rows if there are fewer candidates. Shorter vectors count as padded with zeros. Rows take no part if
-    their id, their vector or a component is null, or if their squared norm reaches `MOST_MASS`. Of the
-    rows that share an id, the one with the smallest vector stands for all.
+    their id, their vector or a component is null. Of the rows that share an id, the one with the smallest
+    vector stands for all. It is an error if one of the best scores does not fit a bigint.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -51,7 +61,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
     pairs = asking.groupBy("row", "column").cogroup(offered.groupBy("row", "column"))
     found = pairs.applyInArrow(paired_task(_search_block, k=k), "query_id bigint, vec_id bigint, score bigint")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    score = F.coalesce("score", F.raise_error(F.lit("a score does not fit a bigint")))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class VerticalBlock:
@@ -86,8 +97,7 @@ class VerticalBlock:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    usable = typed.where(F.isnotnull("vec_id") & (mass < MOST_MASS))
+    usable = typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -100,6 +110,36 @@ def _every_block(blocks: int) -> Column:
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    (usual_queries, large_queries), (usual, large) = _split_by_mass(queries), _split_by_mass(candidates)
+    found = _search_with_bounds(usual_queries, usual, k)
+    rest = [*_search_unbounded(usual_queries, large, k), *_search_unbounded(large_queries, candidates, k)]
+    return pa.concat_tables([found, pa.Table.from_pylist(rest, found.schema)]) if rest else found
+
+
+def _split_by_mass(vectors: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The vectors whose squared norm is below `MOST_MASS`, and the others."""
+    if not len(vectors):
+        return vectors, vectors
+    components, lengths = flat_lists(vectors["vector"])
+    mass = np.bincount(enumerate_items(lengths)[0], components.astype(np.float64) ** 2, len(lengths))
+    return vectors.filter(mass < MOST_MASS), vectors.filter(mass >= MOST_MASS)
+
+
+def _search_unbounded(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[dict]:
+    """Score every pair in Python's integers. A score below the bigints is null, so that it ranks last."""
+    if not len(queries) or not len(candidates):
+        return
+    asking, offered = (matrix.astype(object) for matrix in _matrices(queries, candidates))
+    ids = candidates["vec_id"].to_pylist()
+    for query_id, query in zip(queries["vec_id"].to_pylist(), asking.T, strict=True):
+        others = ((vec_id, score) for vec_id, score in zip(ids, query @ offered, strict=True) if vec_id != query_id)
+        for vec_id, score in sorted(others, key=lambda pair: (-pair[1], pair[0]))[:k]:
+            if score >= 2**63:
+                raise OverflowError(f"the score of vectors {query_id} and {vec_id} does not fit a bigint")
+            yield {"query_id": query_id, "vec_id": vec_id, "score": score if score >= -(2**63) else None}
+
+
+def _search_with_bounds(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     found = [np.zeros((3, 0), np.int64)]
     if len(queries) and len(candidates):
         asking, offered = _vertical_blocks(queries, candidates)
@@ -113,13 +153,19 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
-def _vertical_blocks(queries: pa.Table, candidates: pa.Table) -> list[VerticalBlock]:
-    """Both sides with their dimensions in one order, those that weigh most in the scores first."""
+def _matrices(queries: pa.Table, candidates: pa.Table) -> list[np.ndarray]:
+    """Both sides with one column per vector, padded with zeros to the same dimensions."""
     sides = [flat_lists(side["vector"]) for side in (queries, candidates)]
     dimensions = max(1, *(lengths.max() for _, lengths in sides))
     matrices = [np.zeros((dimensions, len(lengths)), np.int64) for _, lengths in sides]
     for matrix, (components, lengths) in zip(matrices, sides, strict=True):
         matrix.T[enumerate_items(lengths)] = components
+    return matrices
+
+
+def _vertical_blocks(queries: pa.Table, candidates: pa.Table) -> list[VerticalBlock]:
+    """Both sides with their dimensions in one order, those that weigh most in the scores first."""
+    matrices = _matrices(queries, candidates)
     order = np.argsort(-np.prod([np.linalg.norm(matrix, axis=1) for matrix in matrices], axis=0))
     # Floating point is much faster, and exact while all sums stay below 2**53.
     is_small = np.prod([np.linalg.norm(matrix, axis=0).max() + 1 for matrix in matrices]) < 2.0**51

@@ -42,13 +42,29 @@ def test_bounds_rule_out_most_candidates_before_their_last_dimensions_are_read()
 
 
 def test_unusable_vectors_take_no_part_and_an_id_counts_once(spark):
-    broken = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, 1.0]]
+    broken = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1e30, float("inf")]]
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, []), (None, [9.0, 9.0]), *enumerate(broken, 3)]
     vectors = frame(spark, TABLES["embeddings"], rows).withColumn("vector", quantized("embedding", 256))
     found = top_inner_products(vectors.where("vec_id != 1"), vectors)
     assert sorted(found.collect()) == [(0, 1, 1, 127 * 256), (0, 2, 2, 0), (2, 1, 0, 0), (2, 2, 1, 0)]
 
 
+def test_very_large_vectors_ask_and_are_found(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK_ROWS", 3)
+    big = 2**40 + 1
+    rows = list(enumerate([[1, 2], [3, -1], [], [0, 5], [big, big], [big, -big], [-big, -big], [0, 0, 2**62]]))
+    found = top_inner_products(frame(spark, VECTORS, rows), frame(spark, VECTORS, rows), k=3)
+    assert sorted(found.collect()) == list(by_brute_force(rows, rows, 3))
+
+
+@pytest.mark.parametrize(("first", "second"), [(1e10, 1e10), (1e10, -1e10), (1e30, 0.5)])
+def test_a_result_beyond_a_bigint_is_an_error(spark, first, second):
+    embeddings = frame(spark, TABLES["embeddings"], [(0, [first]), (1, [second])])
+    vectors = embeddings.withColumn("vector", quantized("embedding", 256))
+    with pytest.raises(Exception, match="does not fit a bigint"):
+        top_inner_products(vectors, vectors).collect()
+
+
 def test_no_queries_or_no_candidates(spark):
     some, none = frame(spark, VECTORS, [(1, [1])]), frame(spark, VECTORS, [])
     assert top_inner_products(some, none).isEmpty() and top_inner_products(none, some).isEmpty()
