@@ -16,14 +16,11 @@ from hirelake.lake import Lake, batch_stamp
 from hirelake.models.common import TEST_FROM, time_split, traits, words
 from hirelake.operators.frames import unnest
 from hirelake.operators.picks import first_per_key
-from hirelake.operators.ranking import commonest, tally, top_per_group
+from hirelake.operators.ranking import commonest, tally
 from hirelake.sinks.files import publish_report
 from hirelake.sources.tables import current_postings, read_table
 from hirelake.storage import pin
 
-# A term speaks for at most this many sectors, those that it marks most. This bounds the work of scoring a posting.
-SECTORS_PER_TERM = 4
-
 # Every posting has this term. It speaks for the commonest sector, with no weight.
 _FALLBACK_TERM = ""
 
@@ -38,9 +35,8 @@ def train_sector_model(postings: DataFrame) -> DataFrame:
     joined = counts.join(by_term, "term").join(by_label, "label").withColumn("of_all", counts.agg(F.sum("n")).scalar())
     rarer_outside = F.expr("ln((of_term + 1) / (of_term - n + 1)) - ln((of_all + 1) / (of_all - of_label + 1))")
     weights = joined.select("term", F.col("label").alias("predicted"), F.floor(1e6 * rarer_outside).alias("weight"))
-    marking = top_per_group(weights.where("weight > 0"), ["term"], [F.desc("weight"), "predicted"], SECTORS_PER_TERM)
     fallback = commonest(tally(postings, "label"), 1).select(F.lit(_FALLBACK_TERM), "item", F.lit(0))
-    return marking.drop("rank").union(fallback)
+    return weights.where("weight > 0").union(fallback)
 
 
 def predict_sectors(model: DataFrame, postings: DataFrame) -> DataFrame:

@@ -186,3 +186,10 @@ def test_the_sector_model_keeps_every_one_of_many_labels(spark):
     postings = spark.range(20_000).selectExpr("string(id) AS url", "string(id) AS label", *texts)
     predicted = sector.predict_sectors(sector.train_sector_model(postings), postings)
     assert predicted.where("predicted = url").count() == 20_000
+
+
+def test_a_term_speaks_for_every_sector_that_it_marks(spark):
+    texts = "if(id < 6, 'soudeur', 'comptable') AS title", "'un poste' AS description", "'Acme' AS company"
+    postings = spark.range(20).selectExpr("string(id) AS url", "string(least(id, 6)) AS label", *texts)
+    marked = sector.train_sector_model(postings).where("contains(term, 'soudeur')").collect()
+    assert {row.predicted for row in marked} == set("012345")
