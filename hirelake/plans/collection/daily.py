@@ -30,6 +30,7 @@ from hirelake.sources.files import (
     is_dated,
     is_json_under,
     is_listed_in,
+    packing_small_files,
     read_stores,
 )
 from hirelake.sources.tables import read_table
@@ -90,7 +91,8 @@ def run_daily_path(
     store = REMOTE if upload else LOCAL
     stored = read_stores(lake.spark, {store: stores[store]}, API_FOLDER)
     files = stored.where(is_listed_in(API_FOLDER) & is_dated(start, end))
-    loaded = load_api_files(files, lake, f"daily_{start or 'first'}_{end or 'last'}", day_by_day=True).loaded
+    with packing_small_files(lake.spark):
+        loaded = load_api_files(files, lake, f"daily_{start or 'first'}_{end or 'last'}", day_by_day=True).loaded
     counts = DailyCounts(landed, uploaded, loaded)
     log.info("Daily path: %d files landed, %d uploaded, %d offers loaded", *counts)
     return counts

@@ -12,14 +12,17 @@ from hirelake.cli import main
 from hirelake.plans.api.etl import api_jobs_table
 from hirelake.plans.collection import daily
 from hirelake.plans.collection.daily import DailyCounts, run_daily_path
+from hirelake.plans.files import sync
 from hirelake.plans.files.audit import audit_files
 from hirelake.plans.files.sync import upload_store
 from hirelake.plans.scraping.run import load_crawls, scrape_crawls
 from hirelake.plans.staging import LoadCounts
 from hirelake.plans.warehouse.tables import Warehouse
+from hirelake.plans.web import etl
 from hirelake.plans.web.etl import Outputs
 from hirelake.plans.web.relay import land_in_store, load_from_stores
 from hirelake.plans.web.searches import RECORDS_ZONE, land_records
+from hirelake.session import with_settings
 from hirelake.sinks.envelopes import read_envelopes
 from hirelake.sinks.quarantine import read_quarantine
 from hirelake.sources.files import LOCAL, REMOTE, read_store
@@ -128,6 +131,31 @@ def test_a_missing_store_is_passed_over_and_a_copied_file_adds_no_job(spark, lak
     assert len(jobs(lake)) == 2
 
 
+def test_many_small_files_share_a_task_in_the_upload_and_the_loads(spark, lake, stores, monkeypatch):
+    tasks = []
+
+    def count_tasks(module, name):
+        step = getattr(module, name)
+
+        def counted(files, *others, **options):
+            tasks.append(files.rdd.getNumPartitions())
+            return step(files, *others, **options)
+
+        monkeypatch.setattr(module, name, counted)
+
+    for step in ((sync, "copy_files"), (etl, "read_postings"), (daily, "load_api_files")):
+        count_tasks(*step)
+    for number in range(40):
+        write_file(Path(stores[LOCAL], f"raw/web/{number}.json"), json.dumps({"url": str(number)}))
+    load = stores, builtin_skill_terms(spark), lake, "web", "one", Outputs(lake_snapshot=False)
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.minPartitionNum": "1"}):
+        assert upload_store(spark, stores) == 40
+        assert load_from_stores(*load) == (REMOTE, LoadCounts(40, 0))
+        assert run_daily_path(table(spark, "api_offers", SIGHTINGS), stores, lake) == DailyCounts(3, 3, 3)
+    assert max(tasks) == 1
+    assert "spark.sql.files.openCostInBytes" not in spark.conf.getAll
+
+
 def test_one_command_lands_uploads_and_loads_the_records(lake, stores, tmp_path, capsys):
     data = write_tables(tmp_path, {"web_postings": RECORDS})
     main(["relay", "--lake", lake.root, "--data", data, "--skip-snapshot", *store_options(stores)])
