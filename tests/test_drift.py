@@ -3,10 +3,17 @@
 from datetime import date
 
 from pyspark.sql import functions as F
+from pyspark.util import PythonEvalType
 
-from hirelake.plans.scraping.drift import FIELDS, page_selector_extract, selector_drift, selector_drift_report
+from hirelake.plans.scraping.drift import (
+    FIELDS,
+    extract_by_chains,
+    page_selector_extract,
+    selector_drift,
+    selector_drift_report,
+)
 from tests import plain_scraper
-from tests.helpers import at, rows_of, stored_rows, table
+from tests.helpers import at, plan_of, rows_of, stored_rows, table
 
 
 def test_each_selector_is_counted_by_month(spark):
@@ -51,5 +58,12 @@ def test_chains_find_what_the_named_selectors_find_and_the_report_accounts_for_i
     assert used == {field: sum(row[field] is not None for row in extracted) for field in FIELDS}
 
 
+def test_extraction_streams_its_parsed_pages_and_keeps_each_with_its_row(spark):
+    pages = spark.range(0, 330, 1, 1).withColumn("html", F.format_string("<h1>%d</h1>", "id"))
+    extracted = extract_by_chains(pages, dict.fromkeys(FIELDS, {}) | {"title": {1: "h1"}}).select("id", "title")
+    assert f"], {PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF}\n" in plan_of(extracted)
+    assert extracted.collect() == [(number, str(number)) for number in range(330)]
+
+
 def test_no_pages_and_no_selectors(spark, empty_dir):
     assert page_selector_extract(spark, empty_dir).isEmpty() and selector_drift_report(spark, empty_dir).isEmpty()
