@@ -4,18 +4,20 @@ The filters are those of Xiao et al., "Efficient Similarity Joins for Near Dupli
 and of Sandes et al., "Bitmap Filter" (2017). None of them can lose a match. All steps are DataFrame code.
 
 1. Lines with equal sets of words become one set, so a line that is everywhere is joined only once.
+   Texts are cut into words only here; all later steps work on the stored hashes of the distinct sets.
 2. Each set orders its words from rare to common. Two similar sets share a word of their short prefixes.
 3. A semi-join keeps the prefix entries that have any partner within the length, position and bitmap bounds.
 4. One earlier match settles a line. So these entries first meet only the earliest holders of their word,
    which settles most of a large group of near copies, and just the rest meet all earlier holders.
 """
 
-from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.common import empty_if_null, let
+from hirelake.functions.common import empty_if_null
 from hirelake.llm.corpus import KEY, keyed, least_overlap, lines, quotient, without_lines
 from hirelake.operators.ranking import top_per_group
 from hirelake.session import task_count
@@ -31,6 +33,12 @@ EARLIEST_HOLDERS = 16
 _LEVELS_PER_BIT = 3
 _HASH_BITS = 56
 
+# The part of a rank that entries are joined on. A shorter key shuffles faster, and a collision only adds a candidate.
+_TOKEN_MASK = 2**32 - 1
+
+# What parts words, besides the plain space.
+_OTHER_SPACES = "\t\v\f\r"
+
 
 def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Each row with the rest of its `text`, and the numbers of its `removed_lines`, counted from 0.
@@ -45,16 +53,13 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = keyed(documents)
-    worded = texts.select(*KEY, "text")
     with scratch_tables(documents.sparkSession) as keep:
-        counts = keep(_counts_by_cell(worded))
-        sets = keep(_distinct_sets(worded, counts, percent))
-        places = sets.select("set", "place")
-        entries = keep(_entries_with_partner(sets, counts, percent).join(places, "set"))
-        staying = places.join(_sets_with_earlier_match(entries, worded, percent, keep), "set", "left_anti")
+        sets = _distinct_sets(texts, None, percent, keep)
+        matched = _sets_with_earlier_match(keep(_entries_with_partner(sets, percent)), sets, percent, keep)
+        staying = sets.select("set", "place").join(matched, "set", "left_anti")
         by_document = pin(staying.select("place.*").groupBy(*KEY).agg(F.collect_list("line").alias("numbers")))
 
-    numbers = F.transform(lines("text"), lambda line, number: F.when(line.rlike(r"\S"), number))
+    numbers = F.transform(lines("text"), lambda line, number: F.when(_has_word(line), number))
     removed = F.array_except(F.array_compact(numbers), F.coalesce("numbers", F.array()))
     judged = texts.drop("text").join(by_document, KEY, "left").withColumn("text", empty_if_null("row.text"))
     rest = without_lines(F.col("row.text"), F.col("removed"))
@@ -62,96 +67,121 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     return judged.withColumn("removed", removed).select(row.alias("row")).select("row.*")
 
 
-def _token_set(line: Column, token: Callable[[Column], Column]) -> Column:
-    """The distinct values of `token` for the lower-cased words of a line."""
-    words = F.array_remove(F.split(F.lower(line), r"\s"), "")
-    return F.array_distinct(F.transform(words, lambda word: token(word)))
+def _has_word(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" " + _OTHER_SPACES)) != ""
+
+
+def _token_set(line: Column) -> Column:
+    """The distinct hashes of the words of a line, in ascending order."""
+    # Splitting at one character needs no regular expression, and takes half the time.
+    has_other_spaces = reduce(or_, map(line.contains, _OTHER_SPACES))
+    spaced = F.when(has_other_spaces, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(line)
+    hashes = F.transform(F.split(F.lower(spaced), " "), lambda word: F.xxhash64(word))
+    return F.sort_array(F.array_except(hashes, F.array(F.xxhash64(F.lit("")))))
+
+
+def _with_bitmap(sets: DataFrame) -> DataFrame:
+    """Each of the sorted `tokens` flips one bit: a negative one in `low_bits`, any other in `high_bits`."""
+
+    def parities(tokens: Column) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            place = token.bitwiseAND(63).cast("int")
+            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+        return F.aggregate(tokens, zero, flip)
+
+    zero, middle = F.lit(0).cast("bigint"), F.col("middle")
+    place_of_zero = F.array_position(F.sort_array(F.concat("tokens", F.array(zero))), zero).cast("int")
+    low, high = F.slice("tokens", 1, middle - 1), F.slice("tokens", middle, F.size("tokens"))
+    halves = {"low_bits": parities(low), "high_bits": parities(high)}
+    return sets.withColumn("middle", place_of_zero).withColumns(halves).drop("middle")
 
 
-def _counts_by_cell(texts: DataFrame) -> DataFrame:
-    """Every `cell` with a `count` of one more than its words occur. For this it is enough to split at spaces."""
-    words = texts.select(F.explode_outer(F.split(F.lower("text"), " ")).alias("word"))
-    cells = words.select(_cell(F.col("word")).alias("cell"))
-    return cells.union(texts.sparkSession.range(RARITY_CELLS)).groupBy("cell").count()
+def _counts_by_cell(sets: DataFrame) -> DataFrame:
+    """Every `cell` with a `count` of one more than its words occur in the sets."""
+    spark = sets.sparkSession
+    # Each task hands on most of the cells however little it reads, so fewer and longer tasks shuffle less.
+    tasks = max(spark.sparkContext.defaultParallelism, task_count(spark) // 8)
+    tokens = sets.coalesce(tasks).select(F.explode_outer("tokens").alias("token"))
+    counted = tokens.groupBy(_cell(F.col("token")).alias("cell")).count()
+    every_cell = spark.range(RARITY_CELLS).withColumn("count", F.lit(1))
+    return counted.union(every_cell).groupBy("cell").agg(F.sum("count").alias("count"))
 
 
 def _level(count: Column) -> Column:
     return F.least(F.floor(_LEVELS_PER_BIT * F.log2(count)), F.lit(127))
 
 
-def _cell(word: Column) -> Column:
-    return F.hash(word).bitwiseAND(RARITY_CELLS - 1)
+def _cell(token: Column) -> Column:
+    return token.bitwiseAND(RARITY_CELLS - 1).cast("int")
 
 
-def _distinct_sets(texts: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
-    """Each `set` with the `place` of its first line, its `prefix`, and a bitmap of which each token flips one bit."""
+def _distinct_sets(texts: DataFrame, counts: DataFrame | None, percent: int, keep: Pin = pin) -> DataFrame:
+    """Each `set` with the `place` of its first line, its `tokens`, their `size`, their bitmap and their `prefix`.
+
+    The prefix has the ranks of the rarest tokens, by `counts` or, without them, by how many sets hold a token.
+    It is not stored, so only a step that reads it pays for it.
+    """
+    numbered = texts.select(*KEY, F.posexplode_outer(lines("text")).alias("line", "content"))
+    hashed = numbered.select(F.struct(*KEY, "line").alias("place"), _token_set(F.col("content")).alias("tokens"))
+    equal = hashed.groupBy(F.xxhash64("tokens").alias("set"))
+    firsts = equal.agg(F.min("place").alias("place"), F.first("tokens").alias("tokens"))
+    sets = keep(_with_bitmap(firsts.withColumn("size", F.size("tokens")).where("size > 0")))
+
+    if counts is None:
+        counts = keep(_counts_by_cell(sets))
     by_cell = F.sort_array(F.collect_list(F.col("cell") * 128 + _level(F.col("count"))))
     # This list has a fixed size. It is used in one place only, so Spark looks it up there and copies it into no row.
     levels = counts.select(F.transform(by_cell, lambda entry: (entry % 128).cast("tinyint"))).scalar()
 
-    def rank(word: Column) -> Column:
-        level = F.shiftleft(F.get("levels", _cell(word)).cast("bigint"), _HASH_BITS)
+    def rank(token: Column) -> Column:
+        level = F.shiftleft(F.get("levels", _cell(token)).cast("bigint"), _HASH_BITS)
         # Spark sorts several times faster where it knows that there are no nulls.
-        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)), F.lit(0))
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(token, 64 - _HASH_BITS)), F.lit(0))
 
-    def parities(weight: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", weight(token), token.bitwiseAND(63).cast("int")))
+    size = F.col("size")
+    prefix = F.slice(F.sort_array(F.transform("tokens", rank)), 1, size - least_overlap(size, percent) + 1)
+    return sets.withColumn("levels", levels).withColumn("prefix", prefix).drop("levels")
 
-        return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
 
-    numbered = texts.select(*KEY, F.posexplode_outer(lines("text")).alias("line", "content"))
-    tokens = F.sort_array(_token_set(F.col("content"), rank)).alias("tokens")
-    worded = numbered.where(F.col("content").rlike(r"\S")).withColumn("levels", levels)
-    ranked = worded.select(F.struct(*KEY, "line").alias("place"), tokens)
-    size = F.size("tokens")
-    traits = {
-        "size": size,
-        "prefix": F.slice("tokens", 1, size - least_overlap(size, percent) + 1),
-        "all_bits": parities(lambda _: F.lit(1).cast("bigint")),
-        "high_bits": parities(lambda token: F.shiftright(token, 6).bitwiseAND(1)),
-    }
-    described = ranked.withColumns({"set": F.xxhash64("tokens"), **traits})
-    sets = described.groupBy("set").agg(F.min("place").alias("place"), *(F.first(name).alias(name) for name in traits))
-    return sets.withColumn("low_bits", F.col("all_bits").bitwiseXOR(F.col("high_bits"))).drop("all_bits")
-
-
-def _entries_with_partner(sets: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
-    """The prefix tokens of each set that may lead to a match.
+def _entries_with_partner(sets: DataFrame, percent: int) -> DataFrame:
+    """Each `token` in the prefix of a `set` that may lead to a match.
 
     An entry's `reach` is the largest size of a set that can match if this is the first token that they share.
     At the first position that is the length filter, and it shrinks with every token `before`.
     """
-    exploded = sets.select("set", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("before", "rank"))
+    ranks = F.posexplode_outer("prefix").alias("before", "rank")
+    exploded = sets.select("set", "size", "low_bits", "high_bits", ranks)
     reach = quotient((F.col("size") - F.col("before")).cast("bigint") * (100 + percent), percent) - F.col("size")
-    # A shorter key shuffles faster, and a collision only adds a candidate.
-    entries = exploded.withColumns({"reach": reach, "token": F.col("rank").bitwiseAND(2**32 - 1)}).drop("before")
 
-    # A semi-join holds all entries of a token in one task. Tokens that could exceed a task's share pass unseen.
-    share = counts.agg(F.sum("count")).first()[0] * (101 - percent) / 100 / task_count(sets.sparkSession)
+    # A semi-join holds all entries of a token in one task. Tokens that could exceed a task's share pass unseen:
+    # their entries are spread by their set, under negative keys, and count as their own partners.
+    all_tokens = RARITY_CELLS + (sets.agg(F.sum("size")).first()[0] or 0)
+    share = all_tokens * (101 - percent) / 100 / task_count(sets.sparkSession)
     is_heavy = F.shiftright("rank", _HASH_BITS) >= _level(F.lit(share))
-    light, heavy = (entries.where(condition).drop("rank") for condition in (~is_heavy, is_heavy))
-    partner = _may_match(percent) & (F.col("x.set") != F.col("y.set"))
-    return light.alias("x").join(light.alias("y"), partner, "left_semi").union(heavy)
+    salt = F.when(is_heavy, F.col("set").bitwiseOR(-(2**63)).bitwiseAND(~_TOKEN_MASK)).otherwise(0)
+    token = F.col("rank").bitwiseAND(_TOKEN_MASK).bitwiseOR(salt)
+    entries = exploded.withColumns({"reach": reach, "token": token}).drop("before", "rank")
+
+    partner = (_may_match(percent) & (F.col("x.set") != F.col("y.set"))) | (F.col("x.token") < 0)
+    found = entries.alias("x").join(entries.alias("y"), F.expr("x.token = y.token") & partner, "left_semi")
+    return found.select("set", "reach", F.col("token").bitwiseAND(_TOKEN_MASK).alias("token"))
 
 
 def _may_match(percent: int) -> Column:
-    """Whether entries `x` and `y` can be the first token that two similar sets share."""
+    """Whether the token of two entries `x` and `y` can be the first that two similar sets share."""
     flipped = "(bit_count(x.low_bits ^ y.low_bits) + bit_count(x.high_bits ^ y.high_bits))"
     bitmaps_fit = f"{100 + percent} * {flipped} <= {100 - percent} * (bigint(x.size) + y.size)"
-    return F.expr(f"x.token = y.token AND y.size <= x.reach AND x.size <= y.reach AND {bitmaps_fit}")
-
-
-def _sets_with_earlier_match(entries: DataFrame, texts: DataFrame, percent: int, keep: Pin) -> DataFrame:
-    """Fetch the words of just the lines that have entries, and verify those."""
-    suspects = entries.select("set", "place.*").distinct()
-    wanted = suspects.groupBy(*KEY).agg(F.collect_list(F.struct("set", "line")).alias("of"))
+    # The bitmaps come first because they rule out nearly every pair.
+    return F.expr(f"{bitmaps_fit} AND y.size <= x.reach AND x.size <= y.reach")
 
-    def picked(all_lines: Column) -> Column:
-        return F.transform("of", lambda each: each.withField("tokens", _token_set(all_lines[each["line"]], F.xxhash64)))
 
-    sources = texts.join(wanted, KEY).dropDuplicates(KEY)
-    tokens = keep(sources.select(F.inline_outer(let(lines("text"), picked))).drop("line"))
+def _sets_with_earlier_match(found: DataFrame, sets: DataFrame, percent: int, keep: Pin) -> DataFrame:
+    """Fetch just the sets for which entries were `found`, and verify those."""
+    by_set = found.groupBy("set").agg(F.collect_list(F.struct("token", "reach")).alias("entries"))
+    suspects = keep(sets.drop("prefix").join(by_set, "set"))
+    entries = suspects.select("set", "place", "size", "low_bits", "high_bits", F.inline("entries"))
+    tokens = suspects.select("set", "tokens")
     earliest = top_per_group(entries, ["token"], ["place"], EARLIEST_HOLDERS)
     settled = keep(_verified(entries, earliest, tokens, percent))
     return settled.union(_verified(entries.join(settled, "set", "left_anti"), entries, tokens, percent))
@@ -159,7 +189,8 @@ def _sets_with_earlier_match(entries: DataFrame, texts: DataFrame, percent: int,
 
 def _verified(probes: DataFrame, holders: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Each `set` of `probes` that is similar to an earlier set of `holders`."""
-    met = probes.alias("x").join(holders.alias("y"), _may_match(percent) & (F.col("y.place") < F.col("x.place")))
+    holds_it_earlier = F.expr("x.token = y.token AND y.place < x.place")
+    met = probes.alias("x").join(holders.alias("y"), _may_match(percent) & holds_it_earlier)
     pairs = met.select("x.set", F.col("y.set").alias("earlier")).distinct()
     compared = pairs.join(tokens, "set").join(tokens.toDF("earlier", "earlier_tokens"), "earlier")
     shared = F.size(F.array_intersect("tokens", "earlier_tokens")).cast("bigint")

@@ -62,5 +62,18 @@ def test_the_frequency_table_is_looked_up_in_place_and_copied_into_no_row(spark)
     assert "Subquery" in plan and "levels#" not in plan
 
 
+def test_texts_are_read_once_for_their_words_and_once_for_the_result(spark):
+    rows, reads = similar_documents(), spark.sparkContext.accumulator(0)
+    watched = spark.sparkContext.parallelize(rows, 2).map(lambda row: reads.add(1) or row)
+    result = remove_similar_lines(spark.createDataFrame(watched, "doc_id bigint, text string"))
+    assert_same_rows(rows_of(result), by_brute_force(rows, 80))
+    assert reads.value == 2 * len(rows)
+
+
+def test_every_ascii_space_parts_words_and_no_other_does(spark):
+    rows = [(1, "a b"), (2, "\n".join(f"{space}A{space}{space}b\n{space}" for space in " \t\v\f\r\x85\xa0\u2028"))]
+    assert_same_rows(deduplicated(spark, rows), by_brute_force(rows, 80))
+
+
 def test_no_documents(spark):
     assert deduplicated(spark, []) == []
